@@ -1,5 +1,6 @@
 """The six dimensions of the star schema and their listed members."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -22,13 +23,15 @@ class Dimension:
 
     def listed_id(self, normalised: Column) -> Column:
         """The fixed id of a lower-cased, trimmed name; null if it isn't listed."""
-        names = F.array(*[F.lit(name.lower()) for name in self.listed])
-        return F.nullif(F.array_position(names, normalised), F.lit(0))
+        return self._translate(normalised, range(1, len(self.listed) + 1)).cast("bigint")
 
     def listed_name(self, normalised: Column) -> Column:
         """The display spelling of a lower-cased, trimmed name; null if it isn't listed."""
-        names = F.array(*[F.lit(name) for name in self.listed])
-        return F.element_at(names, self.listed_id(normalised).cast("int"))
+        return self._translate(normalised, self.listed)
+
+    def _translate(self, normalised: Column, results: Sequence) -> Column:
+        entries = [F.lit(part) for name, result in zip(self.listed, results) for part in (name.lower(), result)]
+        return F.try_element_at(F.create_map(*entries), normalised)
 
 
 # The accepted names of each dimension, in id order.

@@ -3,6 +3,7 @@
 import logging
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from promolake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def run_batch(warehouse: Warehouse, lines: DataFrame, run_id: str) -> None:
+def run_batch(warehouse: Warehouse, read_lines: Callable[[], DataFrame], run_id: str) -> None:
     """Run the stages in order, each on what the one before it stored.
 
     A stage that raises ends the run. Calling again with the same `run_id` resumes at that stage;
@@ -27,7 +28,7 @@ def run_batch(warehouse: Warehouse, lines: DataFrame, run_id: str) -> None:
         raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-': {run_id!r}")
 
     stages = {
-        "ingest": lambda: run_ingest(warehouse, lines),
+        "ingest": lambda: run_ingest(warehouse, read_lines()),
         "clean": lambda: run_cleaning(warehouse, warehouse.read(LANDED)),
         "star": lambda: rebuild_star(warehouse),
         "tests": lambda: check_star(warehouse),
@@ -52,5 +53,5 @@ def run_batch(warehouse: Warehouse, lines: DataFrame, run_id: str) -> None:
 def batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files through every batch stage, and return the monthly channel mart."""
     warehouse = Warehouse.temporary(spark)
-    run_batch(warehouse, inputs.DELIVERY_LINES.read(spark, data_dir), uuid.uuid4().hex)
+    run_batch(warehouse, lambda: inputs.DELIVERY_LINES.read(spark, data_dir), uuid.uuid4().hex)
     return BY_CHANNEL.published(warehouse)

@@ -96,9 +96,11 @@ def audit(records: DataFrame) -> DataFrame:
 
 def run_cleaning(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Replace the cleaned table and return it. The null counts are logged from the same single scan."""
-    census = Observation()
-    cleaned = warehouse.replace(CLEANED, deduplicated(normalised(typed(landed).observe(census, *null_counts()))))
-    log.info("Nulls after typing and before filtering: %s", census.get)
+    records, census = typed(landed), Observation()
+    cleaned = warehouse.replace(CLEANED, deduplicated(normalised(records.observe(census, *null_counts()))))
+    # When no row survives, Spark drops the scan from its final plan, and the observation with it.
+    nulls = records.agg(*null_counts()).first().asDict() if cleaned.isEmpty() else census.get
+    log.info("Nulls after typing and before filtering: %s", nulls)
     log.info("Cleaned schema:\n%s", cleaned.schema.treeString())
     return cleaned
 

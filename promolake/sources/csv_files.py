@@ -47,7 +47,9 @@ def export_csv(warehouse: Warehouse, table: Table, rows: DataFrame, single_file:
         log.info("No rows for %s; nothing was written", table.name)
         return None
     warehouse.replace(table, rows.repartition(1) if single_file else rows)
-    return warehouse.location(table)
+    folder = warehouse.location(table)
+    log.info("Exported %s to %s", table.name, folder)
+    return folder
 
 
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:

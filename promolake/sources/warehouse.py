@@ -22,6 +22,10 @@ _MARKER = "_complete.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class TableNotLoadedError(LookupError):
+    """A job reads a table that no job has written yet."""
+
+
 @dataclass(frozen=True)
 class Table:
     """How a table is stored. `zone` is the folder that groups it with the tables of its stage."""
@@ -114,6 +118,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows in place. Unlike a replacement, an append that is stopped may leave some of its rows."""
         _writer(table, rows).mode("append").save(self.open_for_appends(table, rows.schema))
+        self.refresh(table)
 
     def refresh(self, table: Table) -> str:
         """Make the catalog show the table's newest complete version, and return its qualified name."""
@@ -149,7 +154,7 @@ class Warehouse:
     def _required_version(self, table: Table) -> Version:
         version = self.version(table)
         if version is None:
-            raise FileNotFoundError(f"Table {table.name} has not been loaded under {self.base}")
+            raise TableNotLoadedError(f"Table {table.name} has not been loaded under {self.base}")
         return version
 
     def _folders(self, table: Table) -> list[str]:

@@ -41,8 +41,9 @@ def resumable(writer: DataStreamWriter, warehouse: Warehouse, job_name: str) ->
 
 def appending(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataStreamWriter:
     """A job that appends a stream to an unpartitioned table, each row exactly once."""
-    writer = rows.writeStream.format(table.file_format).option("path", warehouse.open_for_appends(table, rows.schema))
-    return resumable(writer, warehouse, table.name)
+    folder = warehouse.open_for_appends(table, rows.schema)
+    warehouse.refresh(table)
+    return resumable(rows.writeStream.format(table.file_format).option("path", folder), warehouse, table.name)
 
 
 def maintaining(
