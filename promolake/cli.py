@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from promolake.jobs import JOBS, FailedTestsError, MissingInputError, Run
+from promolake.jobs import JOBS, FailedTestsError
 from promolake.queries import all_queries
+from promolake.run import FACT_TABLES, LANDED_TABLES, MissingInputError, Run
 from promolake.session import build_session
 from promolake.sources.object_store import BUCKET_SETTING, MissingCredentialsError, connect_bucket
 from promolake.sources.warehouse import TableNotLoadedError, Warehouse
@@ -41,8 +42,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run_job(spark: SparkSession, options: argparse.Namespace, base: str | None) -> None:
     if base is None:
         raise MissingInputError(f"Pass --warehouse or set {BUCKET_SETTING}")
-    warehouse = Warehouse(spark, base, options.database)
-    run = Run(warehouse, options.data, options.deliveries, options.run_id, options.every, options.single_file)
+    run = Run(
+        Warehouse(spark, base, options.database),
+        data_dir=options.data,
+        deliveries=options.deliveries,
+        landed_tables=[table for table in LANDED_TABLES if table.name in options.landed],
+        fact_table=next(table for table in FACT_TABLES if table.name == options.facts),
+        growing_members=options.growing_members,
+        run_id=options.run_id,
+        every=options.every,
+        single_file=options.single_file,
+    )
     JOBS[options.command](run)
 
 
@@ -64,6 +74,10 @@ def _parser() -> argparse.ArgumentParser:
     of_jobs.add_argument("--database", default="promolake", help="its database in Spark's catalog")
     of_jobs.add_argument("--data", help="folder of input tables (default: the warehouse's own tables)")
     of_jobs.add_argument("--deliveries", help="folder of delivered CSV files")
+    landed, facts = [table.name for table in LANDED_TABLES], [table.name for table in FACT_TABLES]
+    of_jobs.add_argument("--landed", nargs="+", choices=landed, default=landed[:1], help="the landed tables to read")
+    of_jobs.add_argument("--facts", choices=facts, default=facts[0], help="the fact table to read")
+    of_jobs.add_argument("--growing-members", action="store_true", help="use the ids that add-members has given")
     of_jobs.add_argument("--run-id", help="the batch run to start or resume")
     of_jobs.add_argument("--every", help="keep a streaming job running at this interval, such as '1 minute'")
     of_jobs.add_argument("--single-file", action="store_true", help="write CSV as one file")

@@ -1,27 +1,35 @@
 """Reading one line of a delivery as an RFC 4180 record.
 
-Spark's CSV parser repairs broken quoting and pads short lines without saying so. The shape of
-a line is therefore checked by pattern first, and only well-formed lines are parsed.
+Spark's CSV parser repairs broken quoting and pads short lines without saying so, so it is given
+only lines that a pattern has vouched for. Nearly all lines are plain, and cost one match and one
+parse. The few others are split by pattern and checked cell by cell.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from promolake.functions.text import parse_double, parse_integer
-from promolake.schema import RECORD, ddl
+from promolake.schema import NUMERIC_FIELDS, RECORD, ddl
+
+Cells = Mapping[str, Column]
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
+# Characters that Spark's parser drops or takes for the end of the line, even inside quotes.
+_CONTROLS = r"\x00\r\n\x{FFFF}"
+_PLAIN_TEXT = rf'(?:"[^"{_CONTROLS}]*+(?:""[^"{_CONTROLS}]*+)*+"|[^",{_CONTROLS}]*+)'
+
 # Unquoted numbers that are too short to overflow their type.
-_SHORT_NUMBER = {
-    "bigint": r"-?[0-9]{1,18}+",
-    "int": r"-?[0-9]{1,9}+",
-    "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?+",
+_PLAIN_NUMBER = {
+    "bigint": r"(?:-?[0-9]{1,18}+)",
+    "int": r"(?:-?[0-9]{1,9}+)",
+    "double": r"(?:-?[0-9]{1,18}+(?:\.[0-9]++)?+)",
 }
 
-# Characters that Spark's parser drops or takes for the end of the line, even inside quotes.
-_PARSER_CONTROLS = r"[\x00\r\n\x{FFFF}]"
+_PARSER_OPTIONS = {"escape": '"'}
 
 
 def is_well_formed(line: Column) -> Column:
@@ -34,35 +42,62 @@ def has_record_shape(line: Column) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD) - 1}}}\z")
 
 
-def is_plain_record(line: Column) -> Column:
-    """A quick test that nearly all good lines pass, and no line with a fault or an empty number."""
-    return line.rlike(r"\A" + ",".join(_SHORT_NUMBER.get(kind, _FIELD) for kind in RECORD.values()) + r"\z")
+def is_plain_record(line: Column, numbers_required: bool = False) -> Column:
+    """A quick test that nearly all sound lines pass, and no line with a fault."""
+    optional = "" if numbers_required else "?+"
+    fields = [_PLAIN_TEXT if kind == "string" else _PLAIN_NUMBER[kind] + optional for kind in RECORD.values()]
+    return line.rlike(rf"\A{','.join(fields)}\z")
 
 
 def split_cells(line: Column) -> Column:
     """A struct of the line's unquoted cells, null where a cell is empty. The line must have the record's shape."""
-    parsed = F.from_csv(line, ddl(dict.fromkeys(RECORD, "string")), {"escape": '"'})
-    return F.when(line.rlike(_PARSER_CONTROLS), _split_by_pattern(line)).otherwise(parsed)
+    by_pattern = _from_cells(line, lambda cells: F.struct(*[cell.alias(name) for name, cell in cells.items()]))
+    by_parser = F.from_csv(line, ddl(dict.fromkeys(RECORD, "string")), _PARSER_OPTIONS)
+    return F.when(line.rlike(f"[{_CONTROLS}]"), by_pattern).otherwise(by_parser)
+
+
+def typed_record(line: Column, numbers_required: bool = False) -> Column:
+    """A struct of the line's cells as their declared types, null where empty; null as a whole if it has a fault."""
+
+    def checked(cells: Cells) -> Column:
+        typed = F.struct(*[cells[name].try_cast(kind).alias(name) for name, kind in RECORD.items()])
+        return F.when(_first_bad_number(cells, numbers_required).isNull(), typed)
+
+    by_parser, by_pattern = F.from_csv(line, ddl(RECORD), _PARSER_OPTIONS), _from_cells(line, checked)
+    return F.when(is_plain_record(line, numbers_required), by_parser).when(has_record_shape(line), by_pattern)
+
+
+def fault(line: Column, numbers_required: bool = False) -> tuple[Column, Column]:
+    """Why `typed_record` refuses a line and, for 'bad_number', the leftmost column at fault. Null for a sound line."""
+    bad_column = F.when(
+        has_record_shape(line), _from_cells(line, lambda cells: _first_bad_number(cells, numbers_required))
+    )
+    reason = (
+        F.when(is_plain_record(line, numbers_required), None)
+        .when(~is_well_formed(line), "bad_quoting")
+        .when(~has_record_shape(line), "field_count")
+        .when(bad_column.isNotNull(), "bad_number")
+    )
+    return reason, bad_column
 
 
-def is_bad_number(cell: Column, kind: str) -> Column:
-    """True if a cell is neither empty nor a number that fits the type `kind`."""
-    number = parse_double(cell) if kind == "double" else parse_integer(cell, kind)
-    return cell.isNotNull() & number.isNull()
+def _first_bad_number(cells: Cells, required: bool) -> Column:
+    def is_bad(cell: Column, kind: str) -> Column:
+        is_missing = (parse_double(cell) if kind == "double" else parse_integer(cell, kind)).isNull()
+        return is_missing if required else cell.isNotNull() & is_missing
 
+    return F.coalesce(*[F.when(is_bad(cells[name], RECORD[name]), name) for name in NUMERIC_FIELDS])
 
-def typed_cell(cell: Column, kind: str) -> Column:
-    """A checked cell as its declared type. Empty text is '', an empty number null."""
-    return F.coalesce(cell, F.lit("")) if kind == "string" else cell.try_cast(kind)
 
+def _from_cells(line: Column, build: Callable[[Cells], Column]) -> Column:
+    """An expression of the line's cells. Binding them to a lambda's argument has the line split only once."""
 
-def _split_by_pattern(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-    def named(cells: Column) -> Column:
-        return F.struct(*[F.get(cells, place).alias(name) for place, name in enumerate(RECORD)])
+    def built(cells: Column) -> Column:
+        return build({name: F.get(cells, place) for place, name in enumerate(RECORD)})
 
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.transform(F.array(F.transform(fields, unquoted)), named)[0]
+    return F.transform(F.array(F.transform(fields, unquoted)), built)[0]

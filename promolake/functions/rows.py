@@ -1,20 +1,10 @@
 """Expressions over whole rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-# Campaign ids are dealt to the buckets in runs, so that the recent campaigns which a load
-# touches share a few buckets while any set of ids fills a bounded number of them.
-IDS_PER_RUN = 1 << 18
-CAMPAIGN_BUCKETS = 256
-
-
-def campaign_bucket() -> Column:
-    """The storage partition of a campaign's rows in the tables that are merged by campaign."""
-    return F.pmod(F.expr(f"campaign_id div {IDS_PER_RUN}"), F.lit(CAMPAIGN_BUCKETS)).cast("int")
-
 
 def of_latest_message(columns: Iterable[Column | str]) -> Column:
     """Aggregate: a struct of these columns from the message sent last, ties going to the greater id."""
@@ -26,13 +16,20 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
 
 
-def unpacked(struct: Column) -> Column:
-    """The fields of a costly struct as columns, evaluated once per row.
+def share_so_far(amount: str, order: Sequence[Column | str]) -> Column:
+    """The share of a column's total that lies up to each row. Only for summaries of a fixed, small size."""
+    so_far = Window.orderBy(*order)
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.try_divide(F.sum(amount).over(so_far), F.sum(amount).over(overall))
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly value that later filters and projections share.
 
     Catalyst copies a projection's expressions into any filter that it pushes through it.
     Filters on the output of a generator stay above the generator.
     """
-    return F.inline(F.array(struct))
+    return F.inline(F.array(F.struct(value)))
 
 
 def spreader(columns: Iterable[str]) -> Column:

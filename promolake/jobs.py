@@ -1,14 +1,10 @@
 """The jobs that a scheduler starts, each working on one lasting warehouse.
 
-A job reads its input from the data folder if one is given, and otherwise from what the earlier
-jobs stored. Its name on the command line is its function's name with hyphens.
+A job's name on the command line is its function's name with hyphens.
 """
 
 import datetime
 from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
 
 from promolake.analytics import dashboard, locations
 from promolake.models import campaign_return, deposit_propensity
@@ -21,14 +17,15 @@ from promolake.plans import (
     incremental,
     ingest,
     monthly_marts,
+    remote_landing,
     serving,
-    staging,
     star,
 )
 from promolake.quality import suites
-from promolake.sources import csv_files, inputs
-from promolake.sources.topics import Topic, configured_topic
-from promolake.sources.warehouse import Table, Warehouse
+from promolake.run import Run
+from promolake.sources import inputs
+from promolake.sources.topics import configured_topic
+from promolake.sources.warehouse import Table
 from promolake.streaming import (
     campaign_activity,
     consumer,
@@ -45,69 +42,10 @@ DEPOSIT_SCORES = Table("deposit_scores", "marts")
 PREDICTED_RETURNS = Table("predicted_returns", "marts")
 
 
-class MissingInputError(ValueError):
-    """A job was started without an input that it needs."""
-
-
 class FailedTestsError(Exception):
     """At least one data test has failures."""
 
 
-@dataclass(frozen=True)
-class Run:
-    """The warehouse, inputs and options with which a job was started."""
-
-    warehouse: Warehouse
-    data_dir: str | None = None
-    deliveries: str | None = None
-    run_id: str | None = None
-    every: str | None = None
-    single_file: bool = False
-
-    def table(self, source: inputs.Input) -> DataFrame:
-        return source.read(self.warehouse.spark, self.folder_of(source))
-
-    def stream(self, source: inputs.Input) -> DataFrame:
-        return source.stream(self.warehouse.spark, self.folder_of(source))
-
-    def folder_of(self, source: inputs.Input) -> str:
-        if self.data_dir is None:
-            raise MissingInputError(f"This job needs a data folder that holds {source.name}.parquet")
-        return self.data_dir
-
-    def lines(self) -> DataFrame:
-        if self.deliveries:
-            return csv_files.read_delivery_lines(self.warehouse.spark, self.deliveries)
-        return self.table(inputs.DELIVERY_LINES)
-
-    def line_stream(self) -> DataFrame:
-        if self.deliveries:
-            return csv_files.stream_delivery_lines(self.warehouse.spark, self.deliveries)
-        return self.stream(inputs.DELIVERY_LINES)
-
-    def topic_stream(self, topic: Topic) -> DataFrame:
-        return self.stream(inputs.TOPIC_RECORDS) if self.data_dir else topic.stream(self.warehouse.spark)
-
-    def landed(self) -> DataFrame:
-        return self.table(inputs.RAW_CAMPAIGNS) if self.data_dir else self.warehouse.read(ingest.LANDED)
-
-    def incoming_facts(self) -> DataFrame:
-        return star.fact_rows(cleaning.clean(self.landed()))
-
-    def star_tables(self) -> tuple[str, str]:
-        if self.data_dir:
-            return staging.attach_star(self.warehouse, self.data_dir)
-        return self.warehouse.refresh(star.FACT_TABLE), star.publish_members(self.warehouse)
-
-    def facts(self) -> DataFrame:
-        return self.table(inputs.FACTS) if self.data_dir else self.warehouse.read(star.FACT_TABLE)
-
-    def members(self) -> DataFrame:
-        if self.data_dir:
-            return self.table(inputs.MEMBERS)
-        return self.warehouse.spark.table(star.publish_members(self.warehouse))
-
-
 Job = Callable[[Run], None]
 JOBS: dict[str, Job] = {}
 
@@ -131,8 +69,14 @@ def ingest_csv(run: Run) -> None:
 
 @job
 def land_deliveries(run: Run) -> None:
-    """Add deliveries to the external table, leaving earlier ones untouched."""
-    ingest.land_deliveries(run.warehouse, ingest.accepted_records(run.lines()))
+    """Add deliveries and their receipts to the external tables, leaving earlier ones untouched."""
+    ingest.add_deliveries(run.warehouse, run.lines())
+
+
+@job
+def land_export(run: Run) -> None:
+    """Copy a Parquet export into the raw zone."""
+    run.warehouse.replace(remote_landing.LANDED_EXPORT, run.table(inputs.RAW_CAMPAIGNS))
 
 
 @job
@@ -151,7 +95,8 @@ def build_star(run: Run) -> None:
 @job
 def check_star(run: Run) -> None:
     """Run the declared data tests, and exit with status 1 if any fails."""
-    dimensions = suites.by_dimension(run.members()) if run.data_dir else star.stored_dimensions(run.warehouse)
+    in_one_table = run.data_dir or run.growing_members
+    dimensions = suites.by_dimension(run.members()) if in_one_table else star.stored_dimensions(run.warehouse)
     if not suites.run_tests(run.warehouse, run.facts(), dimensions):
         raise FailedTestsError(f"Data tests failed; see the table {suites.TEST_RESULTS.name}")
 
@@ -189,7 +134,7 @@ def append_campaigns(run: Run) -> None:
 @job
 def add_members(run: Run) -> None:
     """Give the landed export's new category names their own ids."""
-    incremental.add_members(run.warehouse, run.members(), run.landed())
+    incremental.add_members(run.warehouse, run.first_members(), run.landed())
 
 
 @job
@@ -318,3 +263,18 @@ def watch_messages(run: Run) -> None:
 def score_messages(run: Run) -> None:
     """Score messages with the stored conversion model as they arrive."""
     run_streams(scoring.scoring_job(run.warehouse, run.stream(inputs.MESSAGES), run.members()), every=run.every)
+
+
+@job
+def compact(run: Run) -> None:
+    """Merge the small files that micro-batches have appended. Run it while the streams are stopped."""
+    for table in (live_warehouse.LIVE_CLEANED, feed_monitors.SEEN_REPORTS):
+        if run.warehouse.exists(table):
+            run.warehouse.compact(table)
+
+
+@job
+def list_superseded(run: Run) -> None:
+    """Print the folders that no table reads any more, one per line. Nothing is deleted."""
+    for folder in run.warehouse.all_superseded():
+        print(folder)

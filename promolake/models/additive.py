@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from promolake.dimensions import DIMENSIONS
-from promolake.operators.joins import broadcast_if_small
+from promolake.operators.joins import with_looked_up
 from promolake.session import checkpointed, local_frame
 
 INTERCEPT = "intercept"
@@ -25,6 +25,10 @@ CATEGORY_FEATURES = tuple(dimension.id_column for dimension in DIMENSIONS)
 # The loss is the mean over the examples plus PENALTY / 2 times the sum of squared weights.
 PENALTY = 0.001
 
+# The loss, and with it the scores, settles many iterations before the weights of rare values do.
+SCORING_TOLERANCE = 1e-6
+WEIGHT_TOLERANCE = 1e-9
+
 # MLlib holds all weights in one vector. Features with more values than this are identifiers, not categories.
 MAX_TERMS = 1_000_000
 
@@ -36,14 +40,16 @@ def with_category_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.coalesce(F.col(name).cast("string"), F.lit("none")) for name in CATEGORY_FEATURES})
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+def fit_logistic(examples: DataFrame, features: Sequence[str], tolerance: float = SCORING_TOLERANCE) -> DataFrame:
     """Weights for the log odds that `label` is 1. Without both labels there is only a smoothed intercept."""
     cells = checkpointed(examples.groupBy(*features, "label").agg(F.count("*").alias("n_rows")))
     terms = _terms(cells, features)
     n_rows, n_positive = _totals(terms, features)
     if not 0 < n_positive < n_rows:
         return _weights(cells, n_rows, math.log((n_positive + 1) / (n_rows - n_positive + 1)))
-    estimator = LogisticRegression(weightCol="n_rows", regParam=PENALTY, standardization=False, tol=1e-9, maxIter=1000)
+    estimator = LogisticRegression(
+        weightCol="n_rows", regParam=PENALTY, standardization=False, tol=tolerance, maxIter=1000
+    )
     model = estimator.fit(_vectorised(cells, features, terms))
     return _weights(cells, n_rows, model.intercept, terms, model.coefficients.toArray())
 
@@ -63,14 +69,10 @@ def fit_linear(examples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def with_prediction(rows: DataFrame, weights: DataFrame, features: Sequence[str], name: str) -> DataFrame:
     """Add the intercept plus the weights of each row's values. A value that the model never saw adds nothing."""
-    prediction = F.lit(weights.where(F.col("feature") == INTERCEPT).first().weight)
-    weights = broadcast_if_small(weights)
-    weighted = rows
-    for feature in features:
-        own = weights.where(F.col("feature") == feature).select("feature_value", "weight")
-        weighted = weighted.join(own.toDF(feature, f"_{feature}_weight"), feature, "left")
-        prediction += F.zeroifnull(f"_{feature}_weight")
-    return weighted.select(*rows.columns, prediction.alias(name))
+    intercept = F.lit(weights.where(F.col("feature") == INTERCEPT).first().weight)
+    keys = {f"_{feature}_weight": (F.lit(feature), F.col(feature)) for feature in features}
+    weighted = with_looked_up(rows, weights.select("feature", "feature_value", "weight"), keys)
+    return weighted.select(*rows.columns, sum(map(F.zeroifnull, keys), intercept).alias(name))
 
 
 def with_probability(rows: DataFrame, weights: DataFrame, features: Sequence[str], name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promolake.functions.text import normalise
-from promolake.models.additive import INTERCEPT, fit_logistic, holdout_split
+from promolake.models.additive import INTERCEPT, WEIGHT_TOLERANCE, fit_logistic, holdout_split
 from promolake.sources import inputs
 
 TEXT_FEATURES = ("job", "marital", "education", "credit", "housing", "loan", "contact", "day_of_week", "poutcome")
@@ -74,7 +74,7 @@ def rank_features(calls: DataFrame) -> DataFrame:
 
 def odds_ratios(calls: DataFrame) -> DataFrame:
     """The factor by which each feature value changes the odds, the others held equal. Empty without both answers."""
-    weights = fit_logistic(answered_calls(calls), CLIENT_FEATURES)
+    weights = fit_logistic(answered_calls(calls), CLIENT_FEATURES, WEIGHT_TOLERANCE)
     is_fitted = not weights.where(F.col("feature") != INTERCEPT).isEmpty()
     return weights.where(F.lit(is_fitted)).select(
         "feature", "feature_value", F.col("n_rows").alias("n_calls"), F.exp("weight").alias("odds_ratio")

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolake.functions.rows import share_so_far
 from promolake.models.additive import fit_logistic, with_probability
 from promolake.models.deposit_features import CLIENT_FEATURES, answered_calls, prepared_calls
 from promolake.models.evaluation import classifier_quality
@@ -33,6 +34,25 @@ def score_calls(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     return scored.select("call_id", "data_split", "label", "score")
 
 
+def gains(scored: DataFrame, n_groups: int = 10) -> DataFrame:
+    """Labelled calls in equal groups from the best score down: what calling only the first groups would win.
+
+    Where `mean_score` is close to `deposit_rate`, the scores can be taken as probabilities.
+    """
+    ranked = with_row_number(scored.select("call_id", "label", "score"), [F.desc("score"), "call_id"], "rank_no")
+    group_no = F.floor(F.try_divide((F.col("rank_no") - 1) * n_groups, F.lit(ranked.count()))) + 1
+    return (
+        ranked.groupBy(group_no.cast("int").alias("group_no"))
+        .agg(
+            F.count("*").alias("n_calls"),
+            F.sum("label").alias("n_deposits"),
+            F.avg("score").alias("mean_score"),
+            F.avg("label").alias("deposit_rate"),
+        )
+        .withColumns({f"share_of_{name}": share_so_far(f"n_{name}", ["group_no"]) for name in ("calls", "deposits")})
+    )
+
+
 def call_list(calls: DataFrame, percent: int = 10) -> DataFrame:
     """The given percentage, rounded up, of the clients with a planned call, most promising first.
 
@@ -60,6 +80,11 @@ def deposit_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_calls(warehouse, calls)
 
 
+def deposit_gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On calls that the model hasn't seen, the share of deposits won by calling each further tenth."""
+    return gains(deposit_propensity_scores(spark, data_dir).where(F.col("data_split") == "test"))
+
+
 def deposit_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the tenth of the waiting clients who are most likely to agree."""
     return store_call_list(Warehouse.temporary(spark), inputs.DEPOSIT_CALLS.read(spark, data_dir))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from promolake.functions.rows import share_so_far
 from promolake.models.deposit_features import CLIENT_FEATURES, answered_calls
 from promolake.session import checkpointed
 from promolake.sources import inputs
@@ -63,12 +64,7 @@ def targeting_rules(calls: DataFrame, max_conditions: int = MAX_CONDITIONS) -> D
         return F.sum(F.when(F.col("data_split") == split, F.col(name)).otherwise(0))
 
     # The windows see one row per rule.
-    calling_order = Window.orderBy(F.desc("deposit_rate"), "rule")
-    all_rules = calling_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def share_so_far(name: str) -> Column:
-        return F.try_divide(F.sum(name).over(calling_order), F.sum(name).over(all_rules))
-
+    calling_order = [F.desc("deposit_rate"), "rule"]
     return (
         cells.groupBy(wordings[_rule_number(rules)].alias("rule"))
         .agg(
@@ -79,10 +75,10 @@ def targeting_rules(calls: DataFrame, max_conditions: int = MAX_CONDITIONS) -> D
             F.try_divide(total("n_deposits", "test"), total("n_calls", "test")).alias("test_deposit_rate"),
         )
         .select(
-            F.row_number().over(calling_order).alias("rank_no"),
+            F.row_number().over(Window.orderBy(*calling_order)).alias("rank_no"),
             "*",
-            share_so_far("n_calls").alias("share_of_calls"),
-            share_so_far("n_deposits").alias("share_of_deposits"),
+            share_so_far("n_calls", calling_order).alias("share_of_calls"),
+            share_so_far("n_deposits", calling_order).alias("share_of_deposits"),
         )
     )
 

@@ -1,14 +1,7 @@
 WITH answered AS (
-    SELECT *, trim(lower(y), ' ') = 'yes' AS agreed FROM deposit_calls WHERE trim(lower(y), ' ') IN ('yes', 'no')
-), cells AS (
-    SELECT agreed,
-           unnest(['job', 'marital', 'education', 'credit', 'housing', 'loan', 'contact', 'day_of_week', 'poutcome',
-                   'age']) AS feature,
-           unnest([job, marital, education, credit, housing, loan, contact, day_of_week, poutcome,
-                   (floor(age / 10) * 10)::BIGINT::TEXT]) AS value
-    FROM answered
+    SELECT *, answer = 'yes' AS agreed FROM {{call_features}} WHERE answer IN ('yes', 'no')
 )
-SELECT feature, coalesce(trim(lower(value), ' '), 'unknown') AS feature_value,
+SELECT feature, feature_value,
        count(*) AS n_calls, count(*) FILTER (agreed) AS n_deposits, n_deposits / n_calls AS deposit_rate,
        deposit_rate / nullif((SELECT avg(agreed::INT) FROM answered), 0) AS lift
-FROM cells GROUP BY 1, 2
+FROM answered GROUP BY 1, 2

@@ -1,10 +1,10 @@
 """Joins that broadcast only what has been measured, and split hot keys otherwise."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolake.functions.rows import spreader
@@ -36,6 +36,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_looked_up(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Add one column per entry of `keys`: the value that `lookup` has under that key, else null.
+
+    `lookup` holds the parts of a unique key and then the value. It is joined whole each time, so
+    that Spark builds one broadcast for all the columns. `rows` may be a stream.
+    """
+    *parts, value = lookup.columns
+    entries = broadcast_if_small(lookup).select(F.struct(*parts), value)
+    for name, key in keys.items():
+        wanted = F.struct(*[column.alias(part) for column, part in zip(key, parts)])
+        rows = rows.join(entries.toDF("_key", name), F.col("_key") == wanted, "left").drop("_key")
+    return rows
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join skewed `rows` to a `lookup` that has at most one row per key; null equals null.
 

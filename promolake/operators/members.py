@@ -5,12 +5,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.dimensions import DIMENSIONS, Dimension
 from promolake.functions.text import normalise
-from promolake.operators.joins import broadcast_if_small
+from promolake.operators.joins import broadcast_if_small, with_looked_up
+from promolake.session import local_frame
+from promolake.sources import inputs
+
+
+def listed_members(spark: SparkSession) -> DataFrame:
+    """Every listed name of every dimension, with its fixed id."""
+    rows = [(each.name, member_id, name) for each in DIMENSIONS for member_id, name in enumerate(each.listed, start=1)]
+    return local_frame(spark, rows, inputs.MEMBERS.ddl)
 
 
 def with_member_names(facts: DataFrame, members: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
@@ -29,17 +37,9 @@ def with_member_names(facts: DataFrame, members: DataFrame, dimensions: Sequence
 
 def with_member_ids(records: DataFrame, members: DataFrame) -> DataFrame:
     """Add the six id columns: the least id whose name matches, ignoring case and outer spaces, else null."""
-    ids_by_name = broadcast_if_small(
-        members.groupBy("dimension", normalise("member_name").alias("member_name")).agg(F.min("member_id"))
-    )
-    for dimension in DIMENSIONS:
-        # Joining all six on one whole lookup lets Spark build it once.
-        ids = ids_by_name.toDF("_dimension", "_name", dimension.id_column).select(
-            F.struct("_dimension", "_name").alias("_member"), dimension.id_column
-        )
-        member = F.struct(F.lit(dimension.name).alias("_dimension"), normalise(dimension.record_column).alias("_name"))
-        records = records.join(ids, F.col("_member") == member, "left").drop("_member")
-    return records
+    ids = members.groupBy("dimension", normalise("member_name").alias("name")).agg(F.min("member_id").alias("id"))
+    keys = {each.id_column: (F.lit(each.name), normalise(each.record_column)) for each in DIMENSIONS}
+    return with_looked_up(records, ids, keys)
 
 
 def category_counts(records: DataFrame) -> DataFrame:

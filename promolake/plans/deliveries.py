@@ -1,15 +1,15 @@
 """What the deliveries hold: the column types of each file, and the changes from week to week."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promolake.functions import csv_line
-from promolake.functions.rows import names_where, unpacked
+from promolake.functions.rows import evaluated_once, names_where
 from promolake.functions.text import FLOATING, parse_date, parse_integer
 from promolake.operators.partitions import partition_values
 from promolake.plans.ingest import accepted_records, is_record_line
 from promolake.schema import RECORD
-from promolake.session import local_frame
+from promolake.session import checkpointed, local_frame
 from promolake.sources import inputs
 
 
@@ -27,17 +27,17 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
     cells_by_kind = (
         lines.where(is_record_line() & csv_line.has_record_shape(text))
-        .select("file_name", unpacked(csv_line.split_cells(text)))
-        .where(~F.col("campaign_id").endswith("Campaign_ID").eqNullSafe(True))
-        .select("file_name", F.posexplode(F.array(*RECORD)).alias("place", "cell"))
+        .select("file_name", evaluated_once(csv_line.split_cells(text)).alias("cells"))
+        .where(~F.col("cells.campaign_id").endswith("Campaign_ID").eqNullSafe(True))
+        .select("file_name", F.posexplode(F.array("cells.*")).alias("place", "cell"))
         .groupBy("file_name", (F.col("place") + 1).alias("column_no"), kind.alias("kind"))
         .count()
     )
 
-    def cells_of(*kinds: str):
+    def cells_of(*kinds: str) -> Column:
         return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
 
-    def all_fit(*kinds: str):
+    def all_fit(*kinds: str) -> Column:
         return F.bool_and(F.col("kind").isin("null", *kinds))
 
     return cells_by_kind.groupBy("file_name", "column_no").agg(
@@ -61,8 +61,13 @@ def delivery_changes(records: DataFrame) -> DataFrame:
     however often it is listed, so the window over its rows is short.
     """
     fields = [name for name in RECORD if name != "campaign_id"]
-    records = records.where(F.col("campaign_id").isNotNull())
-    days = sorted(partition_values(records, "delivered_on"))
+    last_listed = checkpointed(
+        records.where(F.col("campaign_id").isNotNull())
+        .groupBy("campaign_id", "delivered_on")
+        .agg(F.max_by(F.struct(*fields), F.struct("file_name", "line_no")).alias("now"))
+    )
+    # One row per day of delivery, so the calendar bounds what is broadcast.
+    days = sorted(partition_values(last_listed, "delivered_on"))
     calendar = local_frame(
         records.sparkSession,
         list(zip(days, [None, *days], [*days[1:], None])),
@@ -71,9 +76,7 @@ def delivery_changes(records: DataFrame) -> DataFrame:
 
     history = Window.partitionBy("campaign_id").orderBy("delivered_on")
     listings = (
-        records.groupBy("campaign_id", "delivered_on")
-        .agg(F.max_by(F.struct(*fields), F.struct("file_name", "line_no")).alias("now"))
-        .join(F.broadcast(calendar), "delivered_on")
+        last_listed.join(F.broadcast(calendar), "delivered_on")
         .withColumns(
             {
                 "before": F.lag("now").over(history),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from promolake.functions.measures import has_valid_measures
 from promolake.functions.periods import month_of
-from promolake.functions.rows import campaign_bucket
 from promolake.operators.joins import broadcast_if_small, lookup_join
 from promolake.operators.members import unknown_categories
 from promolake.operators.ordering import with_running_total
@@ -22,9 +21,10 @@ from promolake.plans.star import fact_rows
 from promolake.schema import FACT
 from promolake.session import checkpointed
 from promolake.sources import inputs
+from promolake.sources.buckets import bucketed_table, campaign_bucket
 from promolake.sources.warehouse import Table, Warehouse
 
-FACTS_BY_CAMPAIGN = Table("facts_by_campaign", "star", ("campaign_bucket",))
+FACTS_BY_CAMPAIGN = bucketed_table("facts_by_campaign", "star")
 FACTS_BY_MONTH = Table("facts_by_month", "star", ("month_date",))
 FACTS_BY_LOAD = Table("facts_by_load", "star", ("load_no", "month_date"))
 GROWING_MEMBERS = Table("growing_members", "star")

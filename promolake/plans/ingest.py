@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.functions import csv_line
-from promolake.functions.rows import unpacked
-from promolake.schema import NUMERIC_FIELDS, RECORD
+from promolake.functions.rows import evaluated_once
+from promolake.schema import RECORD
 from promolake.session import checkpointed
 from promolake.sources import inputs
 from promolake.sources.csv_files import CSV_SUFFIX
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 LANDED = Table("landed_campaigns", "raw")
 LANDED_DELIVERIES = Table("landed_deliveries", "raw", ("delivered_on",))
 REJECTED_LINES = Table("rejected_lines", "quarantine")
+RECEIPTS = Table("delivery_receipts", "quality", ("delivered_on",))
 
 
 def in_csv_file() -> Column:
@@ -33,51 +34,53 @@ def is_record_line() -> Column:
     return in_csv_file() & ~F.col("line_no").eqNullSafe(1) & (F.col("line_text") != "")
 
 
-def first_bad_number(required: bool = False) -> Column:
-    """The name of the leftmost numeric cell that is unreadable or, if numbers are required, empty."""
-    faults = {name: csv_line.is_bad_number(F.col(name), RECORD[name]) for name in NUMERIC_FIELDS}
-    if required:
-        faults = {name: fault | F.col(name).isNull() for name, fault in faults.items()}
-    return F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
-
-
 def accepted_records(lines: DataFrame, numbers_required: bool = False) -> DataFrame:
-    """The typed record of each sound line, after its file_name, delivered_on and line_no."""
-    text = F.col("line_text")
+    """The typed record of each sound line, after its file_name, delivered_on and line_no. Empty text is ''."""
     place = ["file_name", "delivered_on", "line_no"]
+    record = csv_line.typed_record(F.col("line_text"), numbers_required)
     return (
-        lines.where(is_record_line() & csv_line.has_record_shape(text))
-        .select(*place, unpacked(csv_line.split_cells(text)))
-        .where(first_bad_number(numbers_required).isNull())
-        .select(*place, *[csv_line.typed_cell(F.col(name), kind).alias(name) for name, kind in RECORD.items()])
+        lines.where(is_record_line())
+        .select(*place, evaluated_once(record).alias("record"))
+        .where(F.col("record").isNotNull())
+        .select(*place, "record.*")
+        .fillna("")
     )
 
 
 def rejected_lines(lines: DataFrame, numbers_required: bool = False) -> DataFrame:
     """The lines that `accepted_records` refuses, with the first cause that applies."""
-    text = F.col("line_text")
-    reason = (
-        F.when(~csv_line.is_well_formed(text), "bad_quoting")
-        .when(~csv_line.has_record_shape(text), "field_count")
-        .when(F.col("bad_column").isNotNull(), "bad_number")
+    reason, bad_column = csv_line.fault(F.col("line_text"), numbers_required)
+    return lines.where(is_record_line() & reason.isNotNull()).select(
+        "file_name", "line_no", reason.alias("reason"), bad_column.alias("bad_column"), "line_text"
     )
+
+
+def file_receipts(lines: DataFrame) -> DataFrame:
+    """How many lines of each delivered file are skipped, accepted and rejected, and where the first fault is."""
+    reason, _ = csv_line.fault(F.col("line_text"))
+    outcome = F.when(~is_record_line(), "skipped").when(reason.isNull(), "accepted").otherwise("rejected")
+    counts = [F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("skipped", "accepted", "rejected")]
+    first_fault = F.min(F.when(F.col("outcome") == "rejected", F.col("line_no")))
     return (
-        lines.where(is_record_line() & ~csv_line.is_plain_record(text))
-        .select("*", unpacked(F.when(csv_line.has_record_shape(text), csv_line.split_cells(text))))
-        .withColumn("bad_column", first_bad_number(numbers_required))
-        .select("file_name", "line_no", reason.alias("reason"), "bad_column", "line_text")
-        .where(F.col("reason").isNotNull())
+        lines.withColumn("outcome", outcome)
+        .groupBy("delivered_on", "file_name")
+        .agg(F.count("*").alias("n_lines"), *counts, first_fault.alias("first_rejected_line"))
     )
 
 
+def set_aside(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Log the files that aren't CSV, and replace the quarantine with the rejected lines."""
+    for row in lines.where(~in_csv_file()).select("file_name").distinct().toLocalIterator():
+        log.warning("Skipping %s: not a CSV file", row.file_name)
+    warehouse.replace(REJECTED_LINES, rejected_lines(lines))
+
+
 def run_ingest(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Quarantine the rejected lines, then replace the landed table with the accepted ones and return it.
 
     The external table is switched last, so a run that fails anywhere leaves it as it was.
     """
-    for row in lines.where(~in_csv_file()).select("file_name").distinct().toLocalIterator():
-        log.warning("Skipping %s: not a CSV file", row.file_name)
-    warehouse.replace(REJECTED_LINES, rejected_lines(lines))
+    set_aside(warehouse, lines)
     return warehouse.replace(LANDED, accepted_records(lines).select("file_name", *RECORD))
 
 
@@ -86,6 +89,13 @@ def land_deliveries(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return warehouse.replace_partitions(LANDED_DELIVERIES, records)
 
 
+def add_deliveries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Like `run_ingest`, but earlier deliveries stay, and each file gets a receipt. Pass a day's files together."""
+    set_aside(warehouse, lines)
+    warehouse.replace_partitions(RECEIPTS, file_receipts(lines))
+    return land_deliveries(warehouse, accepted_records(lines))
+
+
 def delivery_totals(landed: DataFrame) -> DataFrame:
     return landed.groupBy("delivered_on").agg(
         F.count("*").alias("n_rows"),
@@ -104,6 +114,11 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(inputs.DELIVERY_LINES.read(spark, data_dir))
 
 
+def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receipt for each delivered file, which accounts for every one of its lines."""
+    return file_receipts(inputs.DELIVERY_LINES.read(spark, data_dir))
+
+
 def refresh_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the newest delivery after the others, and show the external table 'before' and 'after' it."""
     warehouse = Warehouse.temporary(spark)

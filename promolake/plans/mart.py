@@ -25,27 +25,30 @@ _DERIVED_KEYS = {
 
 @dataclass(frozen=True)
 class Mart:
+    """`measures` maps each output column to its SQL aggregate; `order_by` holds SQL sort keys."""
+
     name: str
     keys: tuple[str, ...]
     measures: Mapping[str, str]
     order_by: tuple[str, ...]
 
     def query(self, staged: str) -> str:
-        """The mart as SQL over a relation of staged facts.
-
-        The keys end the sort order: without them, all rows that tie would be sorted by one task.
-        """
+        """The mart's rows, in no order, as SQL over a relation of staged facts."""
         keys = {key: _DERIVED_KEYS.get(key, key) for key in self.keys}
         columns = ", ".join(f"{expression} AS {name}" for name, expression in {**keys, **self.measures}.items())
-        order = ", ".join([*self.order_by, *self.keys])
-        return f"SELECT {columns} FROM {staged} GROUP BY {', '.join(keys.values())} ORDER BY {order}"
+        return f"SELECT {columns} FROM {staged} GROUP BY {', '.join(keys.values())}"
 
     def compute(self, facts: DataFrame, members: DataFrame) -> DataFrame:
-        """The mart straight from the star, joining only the dimensions among its keys."""
+        """The mart in its order, straight from the star, joining only the dimensions among its keys.
+
+        The keys end the sort order: without them, all rows that tie would be sorted by one task.
+        """
         staged = with_member_names(facts, members, dimensions_named_in(self.keys))
-        return facts.sparkSession.sql(self.query("{staged}"), staged=staged)
+        order = ", ".join([*self.order_by, *self.keys])
+        return facts.sparkSession.sql(f"{self.query('{staged}')} ORDER BY {order}", staged=staged)
 
     def publish(self, warehouse: Warehouse, staged: str) -> str:
+        """Publish the mart as a view. It is left unsorted, or every reader would pay for the sort."""
         return warehouse.publish_view(self.name, self.query(staged))
 
     def published(self, warehouse: Warehouse) -> DataFrame:

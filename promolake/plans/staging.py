@@ -1,6 +1,7 @@
 """The facts staged for the marts, with member names in place of category ids."""
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,13 @@ MONTHLY_MART_COLUMNS = (
 )
 
 
+class StarTables(NamedTuple):
+    """The qualified names under which views find the facts and the members."""
+
+    facts: str
+    members: str
+
+
 def dimensions_named_in(columns: Collection[str]) -> list[Dimension]:
     return [dimension for dimension in DIMENSIONS if dimension.name_column in columns]
 
@@ -77,9 +85,9 @@ def publish_staged_facts(warehouse: Warehouse, facts_table: str, members_table:
     return warehouse.publish_view("stg_fact_subs", query)
 
 
-def attach_star(warehouse: Warehouse, data_dir: str) -> tuple[str, str]:
+def attach_star(warehouse: Warehouse, data_dir: str) -> StarTables:
     """Declare the stored facts and members as tables, and return their names."""
-    return warehouse.attach(inputs.FACTS, data_dir), warehouse.attach(inputs.MEMBERS, data_dir)
+    return StarTables(warehouse.attach(inputs.FACTS, data_dir), warehouse.attach(inputs.MEMBERS, data_dir))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every column triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let streams and micro-batches reuse each other's compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 Item = TypeVar("Item")

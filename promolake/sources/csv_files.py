@@ -35,7 +35,7 @@ _DIALECT = {
 
 def csv_table(name: str, zone: str, partition_by: tuple[str, ...] = ()) -> Table:
     """A table stored as CSV files that each start with the header. Null and '' both become an empty cell."""
-    return Table(name, zone, partition_by, "csv", _DIALECT)
+    return Table(name, zone, partition_by, "csv", _DIALECT, lanes=None)
 
 
 def export_csv(warehouse: Warehouse, table: Table, rows: DataFrame, single_file: bool = False) -> str | None:

@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from promolake.session import shared_folder
@@ -28,13 +29,18 @@ class TableNotLoadedError(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is stored. `zone` is the folder that groups it with the tables of its stage."""
+    """How a table is stored. `zone` is the folder that groups it with the tables of its stage.
+
+    Before a write, each partition's rows are gathered into `lanes` groups, so that not every task
+    writes a file to every partition. With None the rows are written from where they are.
+    """
 
     name: str
     zone: str
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    lanes: int | None = 1
 
 
 @dataclass(frozen=True)
@@ -51,6 +57,10 @@ class Version:
     partitions: dict[str, str] | None
     label: str | None = None
 
+    def locations(self, root: str) -> dict[str, str]:
+        """The path of each partition, given the table's root."""
+        return {part: f"{root}/{folder}/{part}" for part, folder in (self.partitions or {}).items()}
+
 
 class Warehouse:
     """One database and the folder behind it. Each table must have one writer at a time."""
@@ -61,6 +71,7 @@ class Warehouse:
         self.base = self.files.root
         self.database = database
         self._declared: dict[str, Version] = {}
+        self._written: dict[str, Version] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(self.base)}")
 
     @classmethod
@@ -77,10 +88,11 @@ class Warehouse:
 
     def version(self, table: Table) -> Version | None:
         """The newest complete version, or None if the table has never been loaded."""
+        if version := self._own_newest(table):
+            return version
         for folder in reversed(self._folders(table)):
-            marker = f"{self.root(table)}/{folder}/{_MARKER}"
-            if self.files.exists(marker):
-                return Version(**json.loads(self.files.read_text(marker)))
+            if version := self._version_in(table, folder):
+                return version
         return None
 
     def exists(self, table: Table) -> bool:
@@ -120,13 +132,18 @@ class Warehouse:
         _writer(table, rows).mode("append").save(self.open_for_appends(table, rows.schema))
         self.refresh(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the many small files that `append` leaves as few. Later appends go to the new folder."""
+        rows, folder = self.read(table), self._next_folder(table)
+        _writer(table, rows).mode("errorifexists").save(f"{self.root(table)}/{folder}")
+        self._mark_complete(table, Version(folder, rows.schema.toDDL(), None))
+        self.refresh(table)
+
     def refresh(self, table: Table) -> str:
         """Make the catalog show the table's newest complete version, and return its qualified name."""
         name, version = self.qualified(table.name), self._required_version(table)
         if self._declared.get(table.name) != version:
-            root = self.root(table)
-            partitions = {part: f"{root}/{folder}/{part}" for part, folder in (version.partitions or {}).items()}
-            self._declare(table, version.columns, f"{root}/{version.folder}", partitions)
+            self._point_at(table, version, self._declared.pop(table.name, None))
             self._declared[table.name] = version
         if version.partitions is None:
             if table.partition_by:
@@ -145,11 +162,39 @@ class Warehouse:
         return self.qualified(name)
 
     def superseded(self, table: Table) -> list[str]:
-        """The earlier folders that the table no longer reads, for the storage's retention rules to expire."""
-        version = self._required_version(table)
-        in_use = set((version.partitions or {}).values())
-        earlier = [folder for folder in self._folders(table) if _number(folder) < _number(version.folder)]
-        return [f"{self.root(table)}/{folder}" for folder in earlier if folder not in in_use]
+        """The earlier folders that the table no longer reads, for the storage's retention rules to expire.
+
+        A version that still holds a current partition contributes only its replaced partitions.
+        """
+        current, root = self._required_version(table), self.root(table)
+        holders = current.partitions or {}
+        unused = []
+        for folder in self._folders(table):
+            if folder == current.folder:
+                break
+            if folder not in holders.values():
+                unused.append(f"{root}/{folder}")
+                continue
+            written = [part for part, holder in self._version_in(table, folder).partitions.items() if holder == folder]
+            unused += [f"{root}/{folder}/{part}" for part in written if holders[part] != folder]
+        return unused
+
+    def all_superseded(self) -> list[str]:
+        """`superseded` of every table under the base path."""
+        roots = {tuple(path.split("/")[:2]) for path in self.files.matching(self.base, "*/*/v[0-9]*")}
+        tables = [Table(name, zone) for zone, name in sorted(roots)]
+        return [folder for table in tables if self.exists(table) for folder in self.superseded(table)]
+
+    def _own_newest(self, table: Table) -> Version | None:
+        """The version last written here, if none has followed. It spares a stream from listing all its batches."""
+        version = self._written.get(table.name)
+        if version is None or self.files.exists(f"{self.root(table)}/{_folder_after(version.folder)}"):
+            return None
+        return version
+
+    def _version_in(self, table: Table, folder: str) -> Version | None:
+        marker = f"{self.root(table)}/{folder}/{_MARKER}"
+        return Version(**json.loads(self.files.read_text(marker))) if self.files.exists(marker) else None
 
     def _required_version(self, table: Table) -> Version:
         version = self.version(table)
@@ -162,7 +207,8 @@ class Warehouse:
         return sorted((name for name in names if name[0] == "v" and name[1:].isdigit()), key=_number)
 
     def _next_folder(self, table: Table) -> str:
-        return f"v{max(map(_number, self._folders(table)), default=0) + 1:06d}"
+        newest = self._own_newest(table)
+        return _folder_after(newest.folder if newest else max(self._folders(table), key=_number, default="v0"))
 
     def _write_version(self, table: Table, rows: DataFrame, kept: Mapping[str, str], label: str | None) -> None:
         folder = self._next_folder(table)
@@ -174,6 +220,19 @@ class Warehouse:
 
     def _mark_complete(self, table: Table, version: Version) -> None:
         self.files.create_text(f"{self.root(table)}/{version.folder}/{_MARKER}", json.dumps(asdict(version)))
+        self._written[table.name] = version
+
+    def _point_at(self, table: Table, version: Version, shown: Version | None) -> None:
+        """Move the catalog on from the version that it shows, in a single statement where there is one."""
+        name, root = self.qualified(table.name), self.root(table)
+        location, partitions = f"{root}/{version.folder}", version.locations(root)
+        is_alike = shown is not None and shown.columns == version.columns
+        if is_alike and not table.partition_by:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+        elif is_alike and shown.partitions and shown.locations(root).items() <= partitions.items():
+            self._add_partitions(name, {part: at for part, at in partitions.items() if part not in shown.partitions})
+        else:
+            self._declare(table, version.columns, location, partitions)
 
     def _declare(self, table: Table, columns: str, location: str, partitions: Mapping[str, str]) -> None:
         """Declare a table in full before it takes its name, so that no reader sees half of its partitions."""
@@ -190,14 +249,17 @@ class Warehouse:
             + (f" PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else "")
             + f" LOCATION {sql_text(location)}"
         )
-        if partitions:
-            clauses = [f"PARTITION ({_partition_spec(part)}) LOCATION {sql_text(at)}" for part, at in partitions.items()]
-            self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(clauses)}")
+        self._add_partitions(draft, partitions)
 
         if replacing:
             self._undeclare(name)
             self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
+    def _add_partitions(self, name: str, partitions: Mapping[str, str]) -> None:
+        clauses = [f"PARTITION ({_partition_spec(part)}) LOCATION {sql_text(at)}" for part, at in partitions.items()]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
     def _undeclare(self, name: str) -> None:
         """Take an external table out of the catalog. Dropping any other kind would destroy its contents."""
         if not self.spark.catalog.tableExists(name):
@@ -213,11 +275,12 @@ def sql_text(text: str) -> str:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    writer = rows.write
-    if table.partition_by:
-        # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        writer = rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by)
-    return writer.format(table.file_format).options(**table.options)
+    if table.partition_by and table.lanes:
+        # Rebalancing gives small lanes to one task and splits a large lane among many.
+        lane = F.pmod(F.hash(*rows.columns), F.lit(table.lanes)) if table.lanes > 1 else F.lit(0)
+        rows = rows.withColumn("_lane", lane).hint("rebalance", *table.partition_by, "_lane").drop("_lane")
+    writer = rows.write.format(table.file_format).options(**table.options)
+    return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
 
 def _partition_spec(partition: str) -> str:
@@ -231,3 +294,7 @@ def _partition_spec(partition: str) -> str:
 
 def _number(folder: str) -> int:
     return int(folder[1:])
+
+
+def _folder_after(folder: str) -> str:
+    return f"v{_number(folder) + 1:06d}"

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from promolake.functions.periods import micros, period_number, utc_day
-from promolake.functions.rows import campaign_bucket, of_latest_message
+from promolake.functions.rows import of_latest_message
 from promolake.sources import inputs
-from promolake.sources.warehouse import Table, Warehouse
+from promolake.sources.buckets import bucketed_table, campaign_bucket
+from promolake.sources.warehouse import Warehouse
 from promolake.streaming.sinks import maintaining, merge, merge_once, run_streams
 
-CLICK_GROWTH = Table("click_growth", "live", ("campaign_bucket",))
-UPDATE_BURSTS = Table("update_bursts", "live", ("campaign_bucket",))
+CLICK_GROWTH = bucketed_table("click_growth", "live")
+UPDATE_BURSTS = bucketed_table("update_bursts", "live")
 
 BURST_GAP = timedelta(minutes=30)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from promolake.functions import avro
 from promolake.functions.avro import AvroSchema
-from promolake.functions.rows import unpacked
+from promolake.functions.rows import evaluated_once
 from promolake.schema import STREAM_RECORD, ddl
 from promolake.session import local_frame
 from promolake.sources import inputs
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 DRAINED = csv_table("drained_campaigns", "raw", ("batch_no",))
 DRAINED_FILE = csv_table("drained_campaigns_file", "raw")
-UNREADABLE_RECORDS = Table("unreadable_records", "quarantine", ("batch_no",))
+UNREADABLE_RECORDS = Table("unreadable_records", "quarantine", ("batch_no",), lanes=None)
 FAULTY_RECORDS = Table("faulty_records", "quarantine")
 
 _QUARANTINED = (*inputs.TOPIC_RECORDS.columns, "reason")
@@ -37,8 +37,7 @@ def decode_values(records: DataFrame, schema: AvroSchema = VALUE_SCHEMA) -> Data
         .when(~F.startswith(value, F.lit(schema.frame)), "unknown_schema")
         .when(record.isNull() | ~avro.has_valid_text(record, schema), "bad_body")
     )
-    decoded = unpacked(F.struct(avro.decode(value, schema).alias("record")))
-    return records.select("*", decoded).withColumn("reason", reason)
+    return records.withColumn("record", evaluated_once(avro.decode(value, schema))).withColumn("reason", reason)
 
 
 def faulty_records(

@@ -6,21 +6,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from promolake.dimensions import CHANNEL
 from promolake.functions.periods import month_of
-from promolake.functions.rows import campaign_bucket, of_latest_message
+from promolake.functions.rows import of_latest_message
 from promolake.operators.joins import join_null_safe, lookup_join
 from promolake.operators.members import with_member_ids
 from promolake.plans.cleaning import clean, valid_reports
 from promolake.plans.staging import read_star
 from promolake.schema import FACT, MEASURES, RECORD
 from promolake.sources import inputs
+from promolake.sources.buckets import bucketed_table, campaign_bucket
 from promolake.sources.warehouse import Table, Warehouse
 from promolake.streaming.sinks import cached, maintaining, merge, run_streams, stored_beside
 
-LIVE_CLEANED = Table("live_cleaned_campaigns", "live", ("campaign_bucket",))
-LIVE_FACTS = Table("live_facts", "live", ("campaign_bucket",))
+LIVE_CLEANED = bucketed_table("live_cleaned_campaigns", "live")
+LIVE_FACTS = bucketed_table("live_facts", "live")
 LIVE_CHANNEL_MART = Table("live_channel_mart", "live")
-LATEST_REPORTS = Table("latest_reports", "state", ("campaign_bucket",))
-CHANNEL_SUBTOTALS = Table("channel_subtotals", "state", ("campaign_bucket",))
+LATEST_REPORTS = bucketed_table("latest_reports", "state")
+CHANNEL_SUBTOTALS = bucketed_table("channel_subtotals", "state")
 
 
 def latest_per_campaign(reports: DataFrame) -> DataFrame:

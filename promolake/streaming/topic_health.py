@@ -1,4 +1,4 @@
-"""What the topic has delivered: running totals, missing offsets and records sent twice."""
+"""What the topic has delivered: running totals, missing offsets, records sent twice and uneven load."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +35,8 @@ def offset_gaps(records: DataFrame, span: int = OFFSETS_PER_SPAN) -> DataFrame:
     and then between the spans, each reduced to its first and last offset.
     """
     offsets = records.select("partition_no", F.expr(f"offset_no div {span:d}").alias("span"), "offset_no")
-    spans = offsets.groupBy("partition_no", "span").agg(F.min("offset_no").alias("low"), F.max("offset_no").alias("high"))
+    ends = F.min("offset_no").alias("low"), F.max("offset_no").alias("high")
+    spans = offsets.groupBy("partition_no", "span").agg(*ends)
 
     def gaps(stretches: DataFrame, keys: list[str], low: str, high: str) -> DataFrame:
         previous = F.lag(high).over(Window.partitionBy(*keys).orderBy(low))
@@ -65,6 +66,26 @@ def redeliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(records: DataFrame) -> DataFrame:
+    """Each partition's records and keys, the share of its busiest key, and its keys that other partitions have too.
+
+    Order is kept only within a partition, so a stray key's reports may reach the consumer out of order.
+    """
+    has_key, n_records = F.col("msg_key").isNotNull(), F.col("count")
+    return (
+        records.groupBy("partition_no", "msg_key")
+        .count()
+        .withColumn("n_partitions", F.count("*").over(Window.partitionBy("msg_key")))
+        .groupBy("partition_no")
+        .agg(
+            F.sum(n_records).alias("n_records"),
+            F.count("msg_key").alias("n_keys"),
+            (F.max(F.when(has_key, n_records)) / F.sum(n_records)).alias("busiest_key_share"),
+            F.count_if(has_key & (F.col("n_partitions") > 1)).alias("stray_keys"),
+        )
+    )
+
+
 def stream_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's records, offsets and bytes per partition and day, kept current from the stream."""
     warehouse = Warehouse.temporary(spark)
@@ -80,3 +101,8 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's repeated messages, which tell how many of a drain's rows are retries."""
     return redeliveries(inputs.TOPIC_RECORDS.read(spark, data_dir))
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the campaigns load the topic's partitions, and whether each key keeps to one of them."""
+    return partition_load(inputs.TOPIC_RECORDS.read(spark, data_dir))

@@ -1,13 +1,10 @@
 import os
-import uuid
 
 import pytest
 
-from promolake.operators.joins import BROADCAST_LIMIT_SETTING
 from promolake.session import build_session
-from promolake.sources.warehouse import Warehouse
 from tests import awkward
-from tests.helpers import settings
+from tests.helpers import AS_ON_A_CLUSTER, new_warehouse, settings
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +13,9 @@ def spark(tmp_path_factory):
         "promolake-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # The tables are too small to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -30,20 +29,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small tables take the paths of large ones: no broadcasts, and every shuffle in several parts."""
-    large = {
-        BROADCAST_LIMIT_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+    return new_warehouse(spark, tmp_path / "warehouse")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,10 @@
 """Comparing results, and running DuckDB over a data folder."""
 
 import math
+import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,12 +13,31 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from promolake import expected
+from promolake.operators.joins import BROADCAST_LIMIT_SETTING
 from promolake.sources import inputs
 from promolake.sources.warehouse import Warehouse
 from tests.awkward import INPUTS
 
 ONE_FILE_PER_BATCH = {"maxFilesPerTrigger": "1"}
 
+# Makes small tables take the paths of large ones: no broadcasts, and every shuffle in several parts.
+AS_ON_A_CLUSTER = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
+
+def side_by_side(request, action: Callable[[str], object]) -> dict[str, Future]:
+    """Finish an action for the `name` of each selected test that uses the requesting fixture.
+
+    One small job leaves most cores idle. Each test takes its own result, or error, from its future.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+        return {name: pool.submit(action, name) for name in dict.fromkeys(names)}
+
 
 def duck(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -45,19 +67,24 @@ def write_deliveries(data_dir: str, folder: Path) -> str:
 
 
 def assert_same_rows(actual, wanted) -> None:
-    """Compare a DataFrame with an Arrow table or a list of tuples: in any order, repeats included, floats closely."""
+    """Compare a result with an Arrow table or a list of tuples: in any order, repeats included, floats closely."""
+    actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
     if isinstance(wanted, pa.Table):
-        assert actual.columns == wanted.column_names
+        assert actual.column_names == wanted.column_names
         wanted = _tuples(wanted)
-    got, wanted = sorted(_tuples(actual.toArrow()), key=_sort_key), sorted(wanted, key=_sort_key)
+    got, wanted = sorted(_tuples(actual), key=_sort_key), sorted(wanted, key=_sort_key)
     for got_row, wanted_row in zip(got, wanted):
         assert len(got_row) == len(wanted_row) and all(map(_close, got_row, wanted_row)), (got_row, wanted_row)
     assert len(got) == len(wanted)
 
 
+def new_warehouse(spark, base: Path | str) -> Warehouse:
+    return Warehouse(spark, str(base), f"test_{uuid.uuid4().hex}")
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same files as a later process finds them, with nothing in its catalog."""
-    return Warehouse(warehouse.spark, warehouse.base, f"test_{uuid.uuid4().hex}")
+    return new_warehouse(warehouse.spark, warehouse.base)
 
 
 def lose_last_commits(warehouse: Warehouse) -> None:

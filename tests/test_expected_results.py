@@ -1,29 +1,50 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+import pyarrow.compute as pc
 import pytest
 
 from promolake import expected
 from promolake.queries import all_queries
-from tests.helpers import assert_same_rows, expected_result
+from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, expected_result, settings, side_by_side
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in expected.names()]
 
 
+def results_on(request, spark, data_dir: str):
+    return side_by_side(request, lambda name: QUERIES[name](spark, data_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def typical_results(request, spark, small_dir):
+    return results_on(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with settings(spark, AS_ON_A_CLUSTER):
+        return results_on(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return results_on(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_typical_data(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), expected_result(name, small_dir))
+def test_on_typical_data(typical_results, small_dir, name):
+    assert_same_rows(typical_results[name].result(), expected_result(name, small_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_without_broadcasts(spark, as_on_a_cluster, awkward_dir, name):
+def test_on_awkward_data_without_broadcasts(awkward_results, awkward_dir, name):
     wanted = expected_result(name, awkward_dir)
     assert wanted.num_rows
-    assert_same_rows(QUERIES[name](spark, awkward_dir), wanted)
+    assert_same_rows(awkward_results[name].result(), wanted)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(empty_results, empty_dir, name):
     wanted = expected_result(name, empty_dir) if name in STATED else []
-    result = QUERIES[name](spark, empty_dir)
-    assert_same_rows(result.where("n_rows > 0") if name == "approx_column_profile" else result, wanted)
+    result = empty_results[name].result()
+    assert_same_rows(result.filter(pc.field("n_rows") > 0) if name == "approx_column_profile" else result, wanted)

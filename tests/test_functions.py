@@ -9,8 +9,8 @@ from promolake.dimensions import CHANNEL
 from promolake.functions import csv_line, text
 from promolake.functions.measures import as_ratio
 from promolake.functions.periods import utc_day, utc_hour
-from promolake.functions.rows import CAMPAIGN_BUCKETS, campaign_bucket
 from promolake.session import local_frame
+from promolake.sources.buckets import CAMPAIGN_BUCKETS, campaign_bucket
 from tests.helpers import settings
 
 

@@ -9,7 +9,18 @@ from promolake.sources.warehouse import Warehouse
 from promolake.streaming import campaign_activity, feed_monitors, live_warehouse, topic_health
 from promolake.streaming.sinks import run_streams
 from tests import awkward
-from tests.helpers import ONE_FILE_PER_BATCH, assert_same_rows, expected_result, input_rows, lose_last_commits, reopened
+from tests.helpers import (
+    AS_ON_A_CLUSTER,
+    ONE_FILE_PER_BATCH,
+    assert_same_rows,
+    expected_result,
+    input_rows,
+    lose_last_commits,
+    new_warehouse,
+    reopened,
+    settings,
+    side_by_side,
+)
 
 JOBS = {
     "stream_clean_campaigns": (live_warehouse.cleaning_job, live_warehouse.LIVE_CLEANED),
@@ -28,16 +39,30 @@ def assert_table_is_right(warehouse: Warehouse, name: str, data_dir: str) -> Non
     assert_same_rows(warehouse.read(JOBS[name][1]).select(*wanted.column_names), wanted)
 
 
+@pytest.fixture(scope="module")
+def after_replays(request, spark, awkward_dir, tmp_path_factory):
+    """Each job's warehouse after uneven arrivals, with a restart and a replayed batch after every one."""
+
+    def run(name: str) -> Warehouse:
+        folder = base / name
+        warehouse = new_warehouse(spark, folder / "warehouse")
+        source = inputs.TOPIC_RECORDS if name == "stream_delivery_report" else inputs.MESSAGES
+        stored = read_star(spark, awkward_dir) if name == "stream_fact_upsert" else ()
+        rows = input_rows(source, awkward_dir)
+        for no, arrived in enumerate([rows[:150], rows[150:155], rows[155:], []]):
+            awkward.write_file(folder, source.name, f"arrival-{no}", arrived)
+            run_streams(JOBS[name][0](reopened(warehouse), source.stream(spark, str(folder)), *stored))
+            lose_last_commits(warehouse)
+        return warehouse
+
+    base = tmp_path_factory.mktemp("live")
+    with settings(spark, AS_ON_A_CLUSTER):
+        return side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_arrivals_with_restarts_and_replays(spark, as_on_a_cluster, warehouse, awkward_dir, tmp_path, name):
-    source = inputs.TOPIC_RECORDS if name == "stream_delivery_report" else inputs.MESSAGES
-    stored = read_star(spark, awkward_dir) if name == "stream_fact_upsert" else ()
-    rows = input_rows(source, awkward_dir)
-    for no, arrived in enumerate([rows[:150], rows[150:155], rows[155:], []]):
-        awkward.write_file(tmp_path, source.name, f"arrival-{no}", arrived)
-        run_streams(JOBS[name][0](reopened(warehouse), source.stream(spark, str(tmp_path)), *stored))
-        lose_last_commits(warehouse)
-    assert_table_is_right(warehouse, name, awkward_dir)
+def test_shuffled_arrivals_with_restarts_and_replays(after_replays, awkward_dir, name):
+    assert_table_is_right(after_replays[name].result(), name, awkward_dir)
 
 
 @pytest.mark.parametrize(
