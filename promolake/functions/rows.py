@@ -1,11 +1,17 @@
 """Expressions over whole rows."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
+def array_literal(values: Sequence, kind: str) -> Column:
+    """A constant array, sent to the JVM in one piece; `lit` would send it element by element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
 def of_latest_message(columns: Iterable[Column | str]) -> Column:
     """Aggregate: a struct of these columns from the message sent last, ties going to the greater id."""
     return F.max_by(F.struct(*columns), F.struct("sent_at", "message_id"))

@@ -7,7 +7,7 @@ import datetime
 from collections.abc import Callable
 
 from promolake.analytics import dashboard, locations
-from promolake.models import campaign_return, deposit_propensity
+from promolake.models import campaign_return, deposit_propensity, forecast
 from promolake.plans import (
     batch_run,
     campaign_marts,
@@ -40,6 +40,7 @@ from promolake.streaming.sinks import run_streams
 
 DEPOSIT_SCORES = Table("deposit_scores", "marts")
 PREDICTED_RETURNS = Table("predicted_returns", "marts")
+CLICK_OUTLOOK = Table("click_outlook", "marts")
 
 
 class FailedTestsError(Exception):
@@ -201,6 +202,12 @@ def predict_returns(run: Run) -> None:
     run.warehouse.replace(PREDICTED_RETURNS, campaign_return.predict_returns(run.warehouse, run.facts()))
 
 
+@job
+def forecast_clicks(run: Run) -> None:
+    """Store each channel's expected clicks for the four weeks after the latest fact."""
+    run.warehouse.replace(CLICK_OUTLOOK, forecast.outlook(run.facts()))
+
+
 @job
 def run_stream(run: Run) -> None:
     """Run the whole stream path: publish the new CSV lines, then drain the topic."""

@@ -1,7 +1,7 @@
 """Additive models over categories: an intercept plus one weight per feature value.
 
 Examples with equal features are first summed into weighted cells, so the data is scanned once
-and MLlib iterates over the cells. A fitted model is a table of weights, with the columns feature,
+and the solver passes over cells. A fitted model is a table of weights, with the columns feature,
 feature_value, n_rows and weight. It can be stored and read like any other, and scoring is a join
 that works on streams too. Features are text and never null.
 """
@@ -9,27 +9,24 @@ that works on streams too. Features are text and never null.
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from promolake.dimensions import DIMENSIONS
+from promolake.models import newton
 from promolake.operators.joins import with_looked_up
 from promolake.session import checkpointed, local_frame
 
 INTERCEPT = "intercept"
 CATEGORY_FEATURES = tuple(dimension.id_column for dimension in DIMENSIONS)
 
-# The loss is the mean over the examples plus PENALTY / 2 times the sum of squared weights.
+# The logistic loss is the mean over the examples plus PENALTY / 2 times the sum of squared weights.
 PENALTY = 0.001
 
-# The loss, and with it the scores, settles many iterations before the weights of rare values do.
-SCORING_TOLERANCE = 1e-6
-WEIGHT_TOLERANCE = 1e-9
+# The values of one feature add up to the intercept's column, so without a penalty the weights aren't determined.
+_LEAST_PENALTY = 1e-9
 
-# MLlib holds all weights in one vector. Features with more values than this are identifiers, not categories.
+# All weights are held in one vector while fitting. Features with more values are identifiers, not categories.
 MAX_TERMS = 1_000_000
 
 _WEIGHT_COLUMNS = "feature string, feature_value string, n_rows bigint, weight double"
@@ -40,37 +37,31 @@ def with_category_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.coalesce(F.col(name).cast("string"), F.lit("none")) for name in CATEGORY_FEATURES})
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], tolerance: float = SCORING_TOLERANCE) -> DataFrame:
+def fit_logistic(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Weights for the log odds that `label` is 1. Without both labels there is only a smoothed intercept."""
-    cells = checkpointed(examples.groupBy(*features, "label").agg(F.count("*").alias("n_rows")))
-    terms = _terms(cells, features)
+    cells, terms = _cells_and_terms(examples, features)
     n_rows, n_positive = _totals(terms, features)
     if not 0 < n_positive < n_rows:
-        return _weights(cells, n_rows, math.log((n_positive + 1) / (n_rows - n_positive + 1)))
-    estimator = LogisticRegression(
-        weightCol="n_rows", regParam=PENALTY, standardization=False, tol=tolerance, maxIter=1000
-    )
-    model = estimator.fit(_vectorised(cells, features, terms))
-    return _weights(cells, n_rows, model.intercept, terms, model.coefficients.toArray())
+        return _weight_table(cells, n_rows, [], [math.log((n_positive + 1) / (n_rows - n_positive + 1))])
+    weights = newton.minimise(_numbered(cells, features, terms), len(terms) + 1, newton.log_loss, PENALTY)
+    return _weight_table(cells, n_rows, terms, weights)
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Least-squares weights for a finite `label`. The penalty counts as much as one example."""
-    cells = checkpointed(examples.groupBy(*features).agg(F.avg("label").alias("label"), F.count("*").alias("n_rows")))
-    terms = _terms(cells, features)
-    n_rows, label_sum = _totals(terms, features)
-    if len(terms) <= len(features):
-        return _weights(cells, n_rows, label_sum / max(n_rows, 1))
-    model = LinearRegression(weightCol="n_rows", regParam=1 / n_rows, standardization=False).fit(
-        _vectorised(cells, features, terms)
-    )
-    return _weights(cells, n_rows, model.intercept, terms, model.coefficients.toArray())
+    """Least-squares weights for a finite `label`. The penalty counts about as much as one example."""
+    cells, terms = _cells_and_terms(examples, features)
+    n_rows, _ = _totals(terms, features)
+    if not n_rows:
+        return _weight_table(cells, n_rows, [], [0.0])
+    penalty = max(1 / n_rows, _LEAST_PENALTY)
+    weights = newton.minimise(_numbered(cells, features, terms), len(terms) + 1, newton.squared_loss, penalty)
+    return _weight_table(cells, n_rows, terms, weights)
 
 
 def with_prediction(rows: DataFrame, weights: DataFrame, features: Sequence[str], name: str) -> DataFrame:
     """Add the intercept plus the weights of each row's values. A value that the model never saw adds nothing."""
     intercept = F.lit(weights.where(F.col("feature") == INTERCEPT).first().weight)
-    keys = {f"_{feature}_weight": (F.lit(feature), F.col(feature)) for feature in features}
+    keys = _term_keys(features)
     weighted = with_looked_up(rows, weights.select("feature", "feature_value", "weight"), keys)
     return weighted.select(*rows.columns, sum(map(F.zeroifnull, keys), intercept).alias(name))
 
@@ -85,33 +76,48 @@ def holdout_split(identifier: str, is_labelled: Column) -> Column:
     return F.when(is_labelled, F.when(F.col(identifier) % 5 == 0, "test").otherwise("train")).otherwise("unlabelled")
 
 
-def _terms(cells: DataFrame, features: Sequence[str]) -> list[Row]:
+def _cells_and_terms(examples: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[Row]]:
+    """The examples summed by their features, and the feature values that occur, most frequent first."""
+    cells = checkpointed(examples.groupBy(*features).agg(F.count("*").alias("n_rows"), F.sum("label").alias("labels")))
     terms = (
-        cells.unpivot(["n_rows", "label"], list(features), "feature", "feature_value")
+        cells.unpivot(["n_rows", "labels"], list(features), "feature", "feature_value")
         .groupBy("feature", "feature_value")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum(F.col("n_rows") * F.col("label")).alias("label_sum"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("labels").alias("labels"))
         .take(MAX_TERMS + 1)
     )
     if len(terms) > MAX_TERMS:
         raise ValueError(f"The features {', '.join(features)} have more than {MAX_TERMS} values")
-    return sorted(terms)
+    return cells, sorted(terms, key=lambda term: (-term.n_rows, term))
 
 
 def _totals(terms: Sequence[Row], features: Sequence[str]) -> tuple[int, float]:
     """The number of examples and the sum of their labels: each has one value of any one feature."""
     of_one_feature = [term for term in terms if term.feature == features[0]]
-    return sum(term.n_rows for term in of_one_feature), sum(term.label_sum for term in of_one_feature)
+    return sum(term.n_rows for term in of_one_feature), sum(term.labels for term in of_one_feature)
+
 
+def _term_keys(features: Sequence[str]) -> dict[str, tuple[Column, Column]]:
+    return {f"_{feature}_term": (F.lit(feature), F.col(feature)) for feature in features}
 
-def _vectorised(cells: DataFrame, features: Sequence[str], terms: Sequence[Row]) -> DataFrame:
-    vocabulary = [f"{term.feature}={term.feature_value}" for term in terms]
-    tokens = F.array(*[F.concat(F.lit(f"{feature}="), feature) for feature in features])
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    return encoder.transform(cells.select(tokens.alias("tokens"), "label", "n_rows"))
+
+def _numbered(cells: DataFrame, features: Sequence[str], terms: Sequence[Row]) -> DataFrame:
+    """The cells in the form that `newton.minimise` passes over."""
+    numbers = local_frame(
+        cells.sparkSession,
+        [(term.feature, term.feature_value, number) for number, term in enumerate(terms, start=1)],
+        "feature string, feature_value string, number int",
+    )
+    keys, (n_rows, _) = _term_keys(features), _totals(terms, features)
+    return checkpointed(
+        with_looked_up(cells, numbers, keys).select(
+            F.array(F.lit(0), *keys).alias("terms"),
+            (F.col("labels") / F.col("n_rows")).alias("label"),
+            (F.col("n_rows") / n_rows).alias("share"),
+        )
+    )
 
 
-def _weights(
-    cells: DataFrame, n_rows: int, intercept: float, terms: Sequence[Row] = (), coefficients: Sequence[float] = ()
-) -> DataFrame:
-    rows = [(term.feature, term.feature_value, term.n_rows, float(weight)) for term, weight in zip(terms, coefficients)]
-    return local_frame(cells.sparkSession, [(INTERCEPT, "", n_rows, intercept), *rows], _WEIGHT_COLUMNS)
+def _weight_table(cells: DataFrame, n_rows: int, terms: Sequence[Row], weights: Sequence[float]) -> DataFrame:
+    described = [(INTERCEPT, "", n_rows), *[(term.feature, term.feature_value, term.n_rows) for term in terms]]
+    rows = [(*term, float(weight)) for term, weight in zip(described, weights)]
+    return local_frame(cells.sparkSession, rows, _WEIGHT_COLUMNS)

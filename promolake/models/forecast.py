@@ -21,26 +21,40 @@ def daily_clicks(facts: DataFrame) -> DataFrame:
 
 
 def forecast(daily: DataFrame, first_day: datetime.date | None, days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the days from `first_day` on, for each channel with earlier days and from those alone."""
+    """Forecast the days from `first_day` on, for each channel with earlier days and from those alone.
+
+    A weekday's share of the week is its median over the weeks, so one extraordinary day doesn't bend the pattern.
+    """
     start = F.lit(first_day).cast("date")
-    age = F.datediff(start, "date")
+    weeks_ago, week_clicks = F.col("weeks_ago"), F.col("week_clicks")
+
+    def clicks_where(condition: Column, clicks: str) -> Column:
+        return F.sum(F.when(condition, F.col(clicks)).otherwise(0))
 
-    def clicks_within(weeks: int, weekday: int | None = None) -> Column:
-        on_weekday = F.lit(True) if weekday is None else F.weekday("date") == weekday
-        return F.sum(F.when((age <= 7 * weeks) & on_weekday, F.col("actual_clicks")).otherwise(0))
+    def usual_share(weekday: int) -> Column:
+        share = F.try_divide(F.col("weekday_clicks")[weekday], week_clicks)
+        return F.zeroifnull(F.median(F.when(weeks_ago <= PATTERN_WEEKS, share)))
 
+    weekday_clicks = F.array(*[clicks_where(F.weekday("date") == weekday, "actual_clicks") for weekday in range(7)])
     # A channel younger than the level's window has its clicks divided by the weeks that it has had.
-    weekly_level = clicks_within(LEVEL_WEEKS) / F.least(F.greatest(F.max(age) / 7, F.lit(1)), F.lit(LEVEL_WEEKS))
-    shares = [F.try_divide(clicks_within(PATTERN_WEEKS, weekday), clicks_within(PATTERN_WEEKS)) for weekday in range(7)]
+    level = clicks_where(weeks_ago <= LEVEL_WEEKS, "week_clicks") / F.least(F.max(weeks_ago), F.lit(LEVEL_WEEKS))
     return (
-        daily.where(age > 0)
+        daily.where(F.col("date") < start)
+        .groupBy("channel_id", F.ceil(F.datediff(start, "date") / 7).alias("weeks_ago"))
+        .agg(F.sum("actual_clicks").alias("week_clicks"), weekday_clicks.alias("weekday_clicks"))
         .groupBy("channel_id")
-        .agg(F.array(*[weekly_level * F.zeroifnull(share) for share in shares]).alias("week"))
+        .agg(F.array(*[level * usual_share(weekday) for weekday in range(7)]).alias("week"))
         .withColumn("date", F.explode(F.sequence(start, F.date_add(start, days - 1))))
         .select("channel_id", "date", F.col("week")[F.weekday("date")].alias("forecast_clicks"))
     )
 
 
+def outlook(facts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast the days that follow the latest fact."""
+    daily = checkpointed(daily_clicks(facts))
+    return forecast(daily, daily.agg(F.date_add(F.max("date"), 1)).first()[0], days)
+
+
 def backtest(facts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the latest days from the ones before, beside the clicks that they really had."""
     daily = checkpointed(daily_clicks(facts))

@@ -1,0 +1,83 @@
+"""Newton's method for additive models, in which each step is one aggregation of the examples.
+
+MLlib's solvers divide every feature by its standard deviation. Under a penalty on the unscaled
+weights, that makes the problem the harder the rarer a value is, so they need ever more passes as
+the data grows. Newton's method needs fewer than ten at any size.
+"""
+
+import logging
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from promolake.functions.rows import array_literal
+
+log = logging.getLogger(__name__)
+
+# From a score and a label: the loss, and its first and second derivative by the score.
+Loss = Callable[[Column, Column], tuple[Column, Column, Column]]
+
+# The first terms are solved for together, and any others each on its own. That bounds the matrix,
+# and leads to the same minimum because the gradient is always complete.
+JOINT_TERMS = 500
+
+_SETTLED_STEP = 1e-4
+_MAX_PASSES = 100
+
+
+def log_loss(score: Column, label: Column) -> tuple[Column, Column, Column]:
+    chance = 1 / (1 + F.exp(-score))
+    return F.log1p(F.exp(score)) - label * score, chance - label, chance * (1 - chance)
+
+
+def squared_loss(score: Column, label: Column) -> tuple[Column, Column, Column]:
+    return F.pow(score - label, 2) / 2, score - label, F.lit(1.0)
+
+
+def minimise(examples: DataFrame, n_terms: int, loss: Loss, penalty: float) -> np.ndarray:
+    """The weights with the least mean loss plus `penalty` / 2 times the sum of their squares.
+
+    An example has a `label`, its `share` of all examples, and the numbers of the `terms` whose
+    weights add up to its score. Term 0 is the intercept: every example has it, and it isn't
+    penalised. Frequent terms should have low numbers.
+    """
+    penalties = penalty * (np.arange(n_terms) > 0)
+    weights, step, least_loss = np.zeros(n_terms), np.zeros(n_terms), np.inf
+    for _ in range(_MAX_PASSES):
+        trial_loss, next_step = _assess(examples, weights + step, loss, penalties)
+        if trial_loss <= least_loss:
+            weights, step, least_loss = weights + step, next_step, trial_loss
+        else:
+            step = step / 2
+        if np.abs(step).max() < _SETTLED_STEP:
+            return weights + step
+    log.warning("The weights have not settled after %d passes", _MAX_PASSES)
+    return weights
+
+
+def _assess(examples: DataFrame, weights: np.ndarray, loss: Loss, penalties: np.ndarray) -> tuple[float, np.ndarray]:
+    """The penalised loss at these weights, and the step to take from them."""
+    weight_of = array_literal(weights.tolist(), "double")
+    score = F.aggregate("terms", F.lit(0.0), lambda total, term: total + weight_of[term])
+    parts = dict(zip(("loss", "slope", "curvature"), loss(F.col("score"), F.col("label"))))
+    sums = (
+        examples.withColumn("score", score)
+        .withColumns({name: F.col("share") * part for name, part in parts.items()})
+        .withColumn("term", F.explode("terms"))
+        .withColumn("other", F.explode("terms"))
+        .where(f"term = other OR (term < other AND other < {JOINT_TERMS})")
+        .groupBy("term", "other")
+        .sum(*parts)
+        .toArrow()
+    )
+    term, other, losses, slopes, curvatures = (column.to_numpy() for column in sums.sort_by("term").columns)
+
+    is_own, n_joint = term == other, min(len(weights), JOINT_TERMS)
+    gradient, own_curvatures = slopes[is_own] + penalties * weights, curvatures[is_own] + penalties
+    hessian = np.diag(own_curvatures[:n_joint])
+    hessian[term[~is_own], other[~is_own]] = hessian[other[~is_own], term[~is_own]] = curvatures[~is_own]
+    step = -gradient / own_curvatures
+    step[:n_joint] = -np.linalg.solve(hessian, gradient[:n_joint])
+    return losses[is_own][0] + penalties @ weights**2 / 2, step

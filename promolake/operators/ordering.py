@@ -6,12 +6,12 @@ rows per block carry the result across block boundaries.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolake.functions.rows import spreader
+from promolake.functions.rows import array_literal, spreader
 from promolake.operators.joins import join_null_safe
 from promolake.session import checkpointed
 
@@ -38,9 +38,9 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     """Number all rows from 1 in the given order. The result's partitions are in that order too."""
     blocks = ordered_blocks(rows, order)
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
-    rows_before = np.cumsum([0] + [sizes.get(block, 0) for block in range(max(sizes, default=0))], dtype=np.int64)
+    rows_before = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0))
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return blocks.withColumn(name, F.lit(rows_before)[F.col(BLOCK)] + place + 1).drop(BLOCK)
+    return blocks.withColumn(name, array_literal(rows_before, "bigint")[F.col(BLOCK)] + place + 1).drop(BLOCK)
 
 
 def with_running_total(

@@ -6,6 +6,7 @@ as a DataFrame.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,13 @@ _DERIVED_KEYS = {
 }
 
 
+class Subtotals(NamedTuple):
+    """A first aggregation, by a mart's keys and one more expression, from which its measures are computed."""
+
+    also_by: str
+    columns: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class Mart:
     """`measures` maps each output column to its SQL aggregate; `order_by` holds SQL sort keys."""
@@ -31,12 +39,15 @@ class Mart:
     keys: tuple[str, ...]
     measures: Mapping[str, str]
     order_by: tuple[str, ...]
+    subtotals: Subtotals | None = None
 
     def query(self, staged: str) -> str:
         """The mart's rows, in no order, as SQL over a relation of staged facts."""
         keys = {key: _DERIVED_KEYS.get(key, key) for key in self.keys}
-        columns = ", ".join(f"{expression} AS {name}" for name, expression in {**keys, **self.measures}.items())
-        return f"SELECT {columns} FROM {staged} GROUP BY {', '.join(keys.values())}"
+        if self.subtotals is None:
+            return _aggregation(staged, keys, self.measures)
+        subtotals = _aggregation(staged, {**keys, "subgroup": self.subtotals.also_by}, self.subtotals.columns)
+        return _aggregation(f"({subtotals})", {key: key for key in self.keys}, self.measures)
 
     def compute(self, facts: DataFrame, members: DataFrame) -> DataFrame:
         """The mart in its order, straight from the star, joining only the dimensions among its keys.
@@ -53,3 +64,8 @@ class Mart:
 
     def published(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.spark.table(warehouse.qualified(self.name))
+
+
+def _aggregation(source: str, keys: Mapping[str, str], aggregates: Mapping[str, str]) -> str:
+    columns = ", ".join(f"{expression} AS {name}" for name, expression in {**keys, **aggregates}.items())
+    return f"SELECT {columns} FROM {source} GROUP BY {', '.join(keys.values())}"

@@ -1,7 +1,9 @@
 """The monthly marts: distinct campaigns, means and totals per month and one or two categories.
 
-Distinct counts are exact. Spark first shuffles them by group and campaign together, so a large
-group is spread over all tasks and a campaign with many rows is combined before the shuffle.
+Distinct counts are exact. Each run of 64 campaign ids is one word with a bit per id, and a group's
+count is the number of bits set in its words. Campaigns of one month have neighbouring ids, so far
+fewer rows are shuffled than by `count(DISTINCT)`, and never more. A large group's words are spread
+over all tasks, and a campaign with many rows is combined before the shuffle.
 """
 
 from functools import reduce
@@ -9,25 +11,43 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolake.plans.mart import Mart
+from promolake.plans.mart import Mart, Subtotals
 from promolake.plans.staging import attach_star, publish_staged_facts, read_star
+from promolake.schema import MEASURES
 from promolake.sources.warehouse import Warehouse
 
+_SUMMED = (*MEASURES, "acquisition_cost")
+
+# Catalyst prunes the columns that a mart doesn't use.
+_PER_WORD = Subtotals(
+    also_by="shiftright(campaign_id, 6)",
+    columns={
+        "campaign_bits": "bit_or(shiftleft(1L, int(campaign_id & 63)))",
+        **{f"sum_{name}": f"sum({name})" for name in _SUMMED},
+        **{f"n_{name}": f"count({name})" for name in _SUMMED},
+    },
+)
+
+
+def _mean(name: str) -> str:
+    """Divided as a double, because `avg` of a decimal would round the mean."""
+    return f"try_divide(double(sum(sum_{name})), sum(n_{name}))"
+
+
 MONTHLY_MEASURES = {
-    "total_campaigns": "count(DISTINCT campaign_id)",
-    "avg_conversion_rate": "avg(conversion_rate)",
-    "avg_engagement_score": "avg(engagement_score)",
-    "avg_roi": "avg(roi)",
-    # Summed exactly and divided as a double: `avg` of a decimal would round the mean.
-    "avg_acquisition_cost": "try_divide(double(sum(acquisition_cost)), count(acquisition_cost))",
-    "total_clicks": "sum(clicks)",
-    "total_impressions": "sum(impressions)",
+    "total_campaigns": "coalesce(sum(bit_count(campaign_bits)), 0)",
+    "avg_conversion_rate": _mean("conversion_rate"),
+    "avg_engagement_score": _mean("engagement_score"),
+    "avg_roi": _mean("roi"),
+    "avg_acquisition_cost": _mean("acquisition_cost"),
+    "total_clicks": "sum(sum_clicks)",
+    "total_impressions": "sum(sum_impressions)",
 }
 
 
 def _monthly(name: str, keys: tuple[str, ...], measures: tuple[str, ...]) -> Mart:
     chosen = {measure: MONTHLY_MEASURES[measure] for measure in ("total_campaigns", *measures)}
-    return Mart(name, ("month_date", *keys), chosen, ("month_date NULLS LAST",))
+    return Mart(name, ("month_date", *keys), chosen, ("month_date NULLS LAST",), _PER_WORD)
 
 
 BY_CHANNEL = _monthly(

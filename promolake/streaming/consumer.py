@@ -67,14 +67,17 @@ def drain(
     """
     counts: Counter = Counter()
     is_readable = F.col("reason").isNull()
+    # Only the unreadable records need their original bytes in the cache.
+    as_sent = F.when(~is_readable, F.struct(*_QUARANTINED)).alias("as_sent")
 
     def land(batch: DataFrame, batch_no: int) -> None:
-        with cached(decode_values(batch, schema).withColumn("batch_no", F.lit(batch_no))) as decoded:
+        partition = F.lit(batch_no).alias("batch_no")
+        with cached(decode_values(batch, schema).select(*_fields(schema), "reason", as_sent)) as decoded:
             fetched, readable = decoded.agg(F.count("*"), F.count_if(is_readable)).first()
             if readable:
-                warehouse.replace_partitions(DRAINED, decoded.where(is_readable).select(*_fields(schema), "batch_no"))
+                warehouse.replace_partitions(DRAINED, decoded.where(is_readable).select(*schema.fields, partition))
             if readable < fetched:
-                unreadable = decoded.where(~is_readable).select(*_QUARANTINED, "batch_no")
+                unreadable = decoded.where(~is_readable).select("as_sent.*", partition)
                 warehouse.replace_partitions(UNREADABLE_RECORDS, unreadable)
         counts.update(fetched=fetched, landed=readable)
 

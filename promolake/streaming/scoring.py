@@ -19,11 +19,14 @@ _FEATURES = (*CATEGORY_FEATURES, "channel_and_segment")
 
 
 def train_conversion_model(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Fit and store the chance of a high conversion rate, from the facts with a plausible one."""
+    """Fit and store the chance of a high conversion rate, from the facts with a plausible one.
+
+    A campaign's agreeing reports count once, or one that is reported very often would set the weights alone.
+    """
     rate = F.col("conversion_rate")
-    examples = _with_features(facts.where(rate.between(0, 1)))
-    labelled = examples.withColumn("label", (rate > HIGH_CONVERSION_RATE).cast("int"))
-    warehouse.replace(CONVERSION_MODEL, fit_logistic(labelled, _FEATURES))
+    label = (rate > HIGH_CONVERSION_RATE).cast("int").alias("label")
+    examples = facts.where(rate.between(0, 1)).select("campaign_id", *CATEGORY_FEATURES, label).distinct()
+    warehouse.replace(CONVERSION_MODEL, fit_logistic(_with_features(examples), _FEATURES))
 
 
 def scoring_job(warehouse: Warehouse, messages: DataFrame, members: DataFrame) -> DataStreamWriter:

@@ -6,10 +6,12 @@ import logging
 import pyarrow.parquet as pq
 import pytest
 
+from promolake.operators.members import listed_members
 from promolake.plans import batch_run, campaign_marts, cleaning, exports, incremental, ingest, monthly_marts, star
 from promolake.plans.staging import MONTHLY_MART_COLUMNS, read_star
 from promolake.quality.suites import TEST_RESULTS
 from promolake.queries import all_queries
+from promolake.session import local_frame
 from promolake.sources import inputs
 from promolake.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, expected_result, local_path, reopened
@@ -67,6 +69,16 @@ def test_results_come_in_order(spark, as_on_a_cluster, awkward_dir, name, sort_k
     assert keys == sorted(keys)
 
 
+def test_campaigns_are_counted_exactly_across_word_boundaries(spark):
+    ids = [*range(-130, 131), 2**63 - 1, 2**63 - 64, -(2**63), -(2**63) + 63, 2**32, 2**38]
+    rows = [(campaign_id, 15) for campaign_id in ids * 2] + [(None, 15), (None, 30)]
+    facts = local_frame(spark, rows, "campaign_id bigint, duration int").unionByName(
+        local_frame(spark, [], inputs.FACTS.ddl), allowMissingColumns=True
+    )
+    mart = monthly_marts.BY_DURATION.compute(facts, listed_members(spark))
+    assert_same_rows(mart.select("duration_bucket", "total_campaigns"), [("Short", len(ids)), ("Medium", 0)])
+
+
 def test_an_upsert_can_be_repeated_and_rewrites_only_its_buckets(spark, warehouse, awkward_dir, incoming):
     facts = inputs.FACTS.read(spark, awkward_dir)
     files_before = set(incremental.upsert_facts(warehouse, facts, incoming).inputFiles())

@@ -1,25 +1,37 @@
 import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from promolake import cli
 from promolake.dimensions import DIMENSIONS
 from promolake.jobs import JOBS
+from promolake.plans import cleaning
 from promolake.plans.monthly_marts import BY_CHANNEL
 from promolake.streaming import consumer
 from tests import awkward
-from tests.helpers import assert_same_rows, expected_result, write_deliveries
+from tests.helpers import assert_same_rows, expected_result, new_warehouse, side_by_side, write_deliveries
 
 CHAINS = {
     "batch": ["ingest-csv", "clean", "build-star", "build-campaign-marts", "build-monthly-marts"],
     "stream": ["publish", "drain"],
 }
+TESTED_ALONE = {"run-batch", "run-stream", "check-star", "compact", "list-superseded"}.union(*CHAINS.values())
+PREREQUISITES = {
+    "score-calls": "train-deposit-model",
+    "predict-returns": "train-campaign-models",
+    "score-messages": "train-campaign-models",
+}
+
+
+def command(warehouse, *words: str) -> int:
+    return cli.main([*words, "--warehouse", warehouse.base, "--database", warehouse.database])
 
 
 @pytest.fixture
 def run(warehouse):
-    return lambda *words: cli.main([*words, "--warehouse", warehouse.base, "--database", warehouse.database])
+    return partial(command, warehouse)
 
 
 @pytest.fixture
@@ -39,15 +51,57 @@ def test_from_real_files_through_the_topic(run, warehouse, deliveries, small_dir
     assert_same_rows(consumer.drained_records(warehouse), expected_result("stream_end_to_end", small_dir))
 
 
-def test_every_other_job_adds_tables_with_rows(spark, run, warehouse, small_dir):
-    def tables() -> set[str]:
-        return {row.tableName for row in spark.sql(f"SHOW TABLES IN {warehouse.database}").collect()}
+@pytest.fixture(scope="module")
+def tables_added(request, spark, small_dir, tmp_path_factory):
+    """The number of rows in each table that a job adds to a new warehouse."""
+
+    def run_job(name: str) -> list[int]:
+        warehouse = new_warehouse(spark, base / name)
 
-    covered = {"run-batch", "run-stream", "check-star", *CHAINS["batch"], *CHAINS["stream"]}
-    for job in (name for name in JOBS if name not in covered):
+        def tables() -> set[str]:
+            return {row.tableName for row in spark.sql(f"SHOW TABLES IN {warehouse.database}").collect()}
+
+        if name in PREREQUISITES:
+            assert command(warehouse, PREREQUISITES[name], "--data", small_dir) == 0
         before = tables()
-        assert run(job, "--data", small_dir) == 0, job
-        assert any(not spark.table(warehouse.qualified(name)).isEmpty() for name in tables() - before), job
+        assert command(warehouse, name, "--data", small_dir) == 0
+        return [spark.table(warehouse.qualified(table)).count() for table in tables() - before]
+
+    base = tmp_path_factory.mktemp("jobs")
+    return side_by_side(request, run_job)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in TESTED_ALONE])
+def test_every_other_job_adds_tables_with_rows(tables_added, name):
+    assert any(tables_added[name].result())
+
+
+def test_one_cleaning_serves_batch_and_stream(run, warehouse, small_dir):
+    assert run("land-export", "--data", small_dir) == run("drain", "--data", small_dir) == 0
+    assert run("clean", "--landed", "landed_export", "drained_campaigns") == 0
+    n_streamed = cleaning.clean(consumer.drained_records(warehouse)).count()
+    n_exported = expected_result("clean_campaigns", small_dir).num_rows
+    assert n_streamed and warehouse.read(cleaning.CLEANED).count() == n_exported + n_streamed
+
+
+def test_a_new_channel_reaches_the_marts_without_a_rebuild(run, warehouse, tmp_path, capsys):
+    def land(week: str, *reports: tuple[int, str, int]) -> None:
+        figures = {"conversion_rate": 0.1, "roi": 1.0, "impressions": 9, "engagement_score": 5, "date": "2024-05-06"}
+        rows = [dict(zip(("campaign_id", "channel_used", "clicks"), report), **figures) for report in reports]
+        assert run("land-export", "--data", awkward.write_tables(tmp_path / week, {"campaigns_raw": rows})) == 0
+
+    exported = ("--landed", "landed_export")
+    land("first", (1, "Email", 10), (2, "Email", 20))
+    assert run("clean", *exported) == run("build-star") == 0
+    land("second", (2, "Email", 25), (3, "Podcast", 7), (4, "Website", 1))
+    assert run("add-members", *exported) == run("upsert-facts", *exported, "--growing-members") == 0
+    assert run("build-monthly-marts", "--growing-members", "--facts", "facts_by_campaign") == 0
+    mart = BY_CHANNEL.published(warehouse).select("channel_type", "total_campaigns", "total_clicks")
+    assert_same_rows(mart, [("Email", 2, 35), ("podcast", 1, 7), ("Website", 1, 1)])
+
+    assert run("compact") == run("list-superseded") == 0
+    listed = [folder.removeprefix(warehouse.base) for folder in capsys.readouterr().out.split()]
+    assert listed == ["/raw/landed_export/v000001", "/star/facts_by_campaign/v000001"]
 
 
 def test_the_status_tells_whether_all_data_tests_passed(run, awkward_dir, tmp_path):

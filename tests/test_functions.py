@@ -9,6 +9,7 @@ from promolake.dimensions import CHANNEL
 from promolake.functions import csv_line, text
 from promolake.functions.measures import as_ratio
 from promolake.functions.periods import utc_day, utc_hour
+from promolake.schema import NUMERIC_FIELDS, RECORD
 from promolake.session import local_frame
 from promolake.sources.buckets import CAMPAIGN_BUCKETS, campaign_bucket
 from tests.helpers import settings
@@ -78,22 +79,45 @@ def test_neighbouring_campaigns_share_a_bucket_and_all_buckets_are_in_range(spar
     assert all(0 <= bucket < CAMPAIGN_BUCKETS for bucket in buckets.values())
 
 
+def any_cells(draw: random.Random) -> list[str]:
+    alphabet = ["a", " ", '"', ",", "\t", "\\", "#", "'", "é", "😀", "\ufeff", "\u2028", "\x85"]
+    letters = alphabet + draw.choice([[], ["\0", "\r", "\n", "\uffff"]])
+    return ["".join(draw.choices(letters, k=draw.randint(0, 4))) for _ in RECORD]
+
+
+def csv_text(draw: random.Random, cells: list[str], needless_quotes: float) -> str:
+    return ",".join(
+        '"' + cell.replace('"', '""') + '"' if set(cell) & set('",\r\n') or draw.random() < needless_quotes else cell
+        for cell in cells
+    )
+
+
 def test_any_cells_survive_quoting_and_splitting(spark):
     draw = random.Random(2)
-    alphabet = ["a", " ", '"', ",", "\t", "\\", "#", "'", "é", "😀", "\ufeff", "\u2028", "\x85"]
     cases = {}
     for _ in range(3000):
-        letters = alphabet + draw.choice([[], ["\0", "\r", "\n", "\uffff"]])
-        cells = ["".join(draw.choices(letters, k=draw.randint(0, 4))) for _ in range(16)]
-        quoted = [
-            '"' + cell.replace('"', '""') + '"' if set(cell) & set('",\r\n') or draw.random() < 0.3 else cell
-            for cell in cells
-        ]
-        cases[",".join(quoted)] = tuple(cell or None for cell in cells)
+        cells = any_cells(draw)
+        cases[csv_text(draw, cells, 0.3)] = tuple(cell or None for cell in cells)
     assert all(applied(spark, csv_line.has_record_shape, cases).values())
     assert applied(spark, csv_line.split_cells, cases) == cases
 
 
+def test_plain_and_other_lines_are_typed_alike(spark):
+    draw = random.Random(4)
+    cases = {}
+    for _ in range(3000):
+        cells = dict(zip(RECORD, any_cells(draw)))
+        values = {name: cell or None for name, cell in cells.items()}
+        for name in NUMERIC_FIELDS:
+            number = float if RECORD[name] == "double" else int
+            usual = str(number(draw.uniform(-1e6, 1e6)))
+            cells[name] = draw.choice([usual] * 20 + ["", "007", "-0", " 5 ", "+5", "2147483647"])
+            values[name] = number(cells[name]) if cells[name] else None
+        cases[csv_text(draw, list(cells.values()), 0.05)] = tuple(values.values())
+    assert 500 < sum(applied(spark, csv_line.is_plain_record, cases).values()) < 2500
+    assert applied(spark, csv_line.typed_record, cases) == cases
+
+
 def test_broken_quoting_is_recognised(spark):
     cases = {'a,"b,c",""': True, ",": True, 'a"b': False, '"a"b': False, ' "a"': False, '"a': False, '"""': False}
     assert applied(spark, csv_line.is_well_formed, cases) == cases

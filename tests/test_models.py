@@ -10,7 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolake.dimensions import CHANNEL, CUSTOMER_SEGMENT
-from promolake.models import additive, campaign_return, clusters, deposit_features, deposit_propensity, deposit_rules, forecast
+from promolake.models import (
+    additive,
+    campaign_return,
+    clusters,
+    deposit_features,
+    deposit_propensity,
+    deposit_rules,
+    forecast,
+    newton,
+)
 from promolake.models.deposit_features import CLIENT_FEATURES
 from promolake.session import local_frame
 from promolake.sources import inputs
@@ -63,6 +72,25 @@ def test_odds_ratios_are_those_of_the_true_minimum(spark, data_dir):
     assert fitted.odds_ratio.to_dict() == pytest.approx(wanted.to_dict(), rel=0.005)
 
 
+def test_terms_beyond_the_joint_ones_reach_the_same_minimum(spark, small_dir, monkeypatch):
+    calls, features = plain_calls(small_dir)
+    monkeypatch.setattr(newton, "JOINT_TERMS", 42)
+    fitted = deposit_features.deposit_driver_odds(spark, small_dir).collect()
+    wanted = np.exp(newton_fit(features, calls.label.dropna()))
+    assert len(fitted) > 48
+    for row in fitted:
+        assert row.odds_ratio == pytest.approx(wanted[f"{row.feature}={row.feature_value}"], rel=0.005)
+
+
+def test_a_value_as_rare_as_one_in_a_trillion_does_not_hinder_the_fit(spark, caplog):
+    cells = [([0, 1], 0.1, 0.7), ([0, 2], 0.9, 0.3 - 1e-12), ([0, 3], 1.0, 1e-12)]
+    examples = local_frame(spark, cells, "terms array<int>, label double, share double")
+    weights = newton.minimise(examples, 4, newton.log_loss, 0.001)
+    slopes = [share * (1 / (1 + math.exp(-weights[terms].sum())) - label) for terms, label, share in cells]
+    assert [sum(slopes), *(slopes + 0.001 * weights[1:])] == pytest.approx([0] * 4, abs=1e-9)
+    assert "not settled" not in caplog.text
+
+
 def test_one_answer_gives_no_odds_but_still_scores(spark, warehouse, small_dir):
     calls = inputs.DEPOSIT_CALLS.read(spark, small_dir).withColumn("y", F.lit("no"))
     assert deposit_features.odds_ratios(calls).isEmpty()
@@ -116,6 +144,26 @@ def test_the_call_list_is_the_best_tenth(spark, as_on_a_cluster, data_dir):
     assert chance[[row.call_id for row in listed]].mean() >= 0.99 * best
 
 
+def test_gains_equal_those_of_a_sorted_list(spark, as_on_a_cluster):
+    calls = [(call_id, int(call_id % 7 > 4 or call_id % 11 == 0), call_id % 7 / 10) for call_id in range(-3, 100)]
+    groups = defaultdict(list)
+    for place, call in enumerate(sorted(calls, key=lambda call: (-call[2], call[0]))):
+        groups[place * 10 // len(calls) + 1].append(call)
+    wanted, called = [], []
+    for group_no, group in groups.items():
+        _, labels, scores = zip(*group)
+        called += labels
+        shares = len(called) / len(calls), sum(called) / sum(call[1] for call in calls)
+        wanted.append((group_no, len(group), sum(labels), np.mean(scores), np.mean(labels), *shares))
+    scored = local_frame(spark, calls, "call_id bigint, label int, score double")
+    assert_same_rows(deposit_propensity.gains(scored), wanted)
+
+
+def test_the_best_tenth_of_unseen_calls_wins_far_more_than_a_tenth(spark, medium_dir):
+    deciles = sorted(deposit_propensity.deposit_gains_by_decile(spark, medium_dir).collect())
+    assert len(deciles) == 10 and deciles[0].share_of_deposits > 0.2 and deciles[-1].share_of_deposits == 1
+
+
 def test_targeting_rules_cover_each_call_once_and_hold_on_test_calls(spark, large_dir):
     calls, _ = plain_calls(large_dir)
     train = calls[calls.label.notna() & (calls.index % 5 != 0)]
@@ -217,6 +265,23 @@ def test_a_steady_weekly_pattern_is_continued_without_seeing_the_test_days(spark
     assert_same_rows(predicted, [(1, day, 999, 10.0 * day.weekday()) for day in days[56:]])
 
 
+def test_one_extraordinary_day_does_not_bend_the_outlook(spark):
+    days = [datetime.date(2024, 1, 1) + datetime.timedelta(number) for number in range(112)]
+    rows = [(1, day, 10**9 if number == 20 else 10 + day.weekday()) for number, day in enumerate(days[:84])]
+    predicted = forecast.outlook(local_frame(spark, rows, "channel_id bigint, date date, clicks int"))
+    assert_same_rows(predicted, [(1, day, 10.0 + day.weekday()) for day in days[84:]])
+
+
+def test_copies_of_one_fact_do_not_move_the_conversion_model(spark, warehouse, small_dir):
+    def weights(facts) -> dict:
+        scoring.train_conversion_model(warehouse, facts)
+        return {row[:2]: row.weight for row in warehouse.read(scoring.CONVERSION_MODEL).collect()}
+
+    facts = inputs.FACTS.read(spark, small_dir)
+    copies = local_frame(spark, [facts.where("conversion_rate > 0.05").first()] * 1000, inputs.FACTS.ddl)
+    assert weights(facts.union(copies)) == pytest.approx(weights(facts), abs=0.05)
+
+
 def test_conversion_scores_rank_as_well_as_shares_by_channel_and_segment(spark, large_dir):
     outcomes = defaultdict(list)
     for fact in input_rows(inputs.FACTS, large_dir):
