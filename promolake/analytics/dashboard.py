@@ -16,6 +16,7 @@ from promolake.sources.warehouse import Table, Warehouse
 CUBE = Table("dashboard_cube", "marts")
 
 FILTERS = ("month_date", "company_name", "channel_type", "customer_segment_type")
+DETAILS = ("campaign_id", "date", "location", "acquisition_cost", "conversion_rate", "roi", "clicks", "impressions")
 ROWS_PER_STRATUM = 100
 
 
@@ -70,7 +71,7 @@ def drill_through(
     return (
         with_member_names(facts.where(F.col("date").between(first_day, last_day)), members, [COMPANY, CHANNEL])
         .where((F.col("company_name") == company) & (F.col("channel_type") == channel))
-        .select("campaign_id", "date", "location", "acquisition_cost", "conversion_rate", "roi", "clicks", "impressions")
+        .select(*DETAILS)
     )
 
 

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT row_no, channel_id,
-           unnest(['acquisition_cost', 'clicks', 'conversion_rate', 'duration', 'engagement_score', 'impressions', 'roi'])
+           unnest(['acquisition_cost', 'clicks', 'conversion_rate', 'duration', 'engagement_score',
+                   'impressions', 'roi'])
                AS measure,
            unnest([acquisition_cost::DOUBLE, clicks, conversion_rate, duration, engagement_score, impressions, roi])
                AS value

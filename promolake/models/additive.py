@@ -2,7 +2,7 @@
 
 Examples with equal features are first summed into weighted cells, so the data is scanned once
 and the solver passes over cells. A fitted model is a table of weights, with the columns feature,
-feature_value, n_rows and weight. It can be stored and read like any other, and scoring is a join
+feature_value, n_rows and weight. It can be stored and read like any other, and scoring is a lookup
 that works on streams too. Features are text and never null.
 """
 
@@ -60,10 +60,9 @@ def fit_linear(examples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def with_prediction(rows: DataFrame, weights: DataFrame, features: Sequence[str], name: str) -> DataFrame:
     """Add the intercept plus the weights of each row's values. A value that the model never saw adds nothing."""
-    intercept = F.lit(weights.where(F.col("feature") == INTERCEPT).first().weight)
-    keys = _term_keys(features)
+    intercept, keys = weights.where(F.col("feature") == INTERCEPT).first().weight, _term_keys(features)
     weighted = with_looked_up(rows, weights.select("feature", "feature_value", "weight"), keys)
-    return weighted.select(*rows.columns, sum(map(F.zeroifnull, keys), intercept).alias(name))
+    return weighted.select(*rows.columns, sum(map(F.zeroifnull, keys), F.lit(intercept)).alias(name))
 
 
 def with_probability(rows: DataFrame, weights: DataFrame, features: Sequence[str], name: str) -> DataFrame:
@@ -96,8 +95,8 @@ def _totals(terms: Sequence[Row], features: Sequence[str]) -> tuple[int, float]:
     return sum(term.n_rows for term in of_one_feature), sum(term.labels for term in of_one_feature)
 
 
-def _term_keys(features: Sequence[str]) -> dict[str, tuple[Column, Column]]:
-    return {f"_{feature}_term": (F.lit(feature), F.col(feature)) for feature in features}
+def _term_keys(features: Sequence[str]) -> dict[str, tuple[str, Column]]:
+    return {f"_{feature}_term": (feature, F.col(feature)) for feature in features}
 
 
 def _numbered(cells: DataFrame, features: Sequence[str], terms: Sequence[Row]) -> DataFrame:
@@ -120,4 +119,4 @@ def _numbered(cells: DataFrame, features: Sequence[str], terms: Sequence[Row]) -
 def _weight_table(cells: DataFrame, n_rows: int, terms: Sequence[Row], weights: Sequence[float]) -> DataFrame:
     described = [(INTERCEPT, "", n_rows), *[(term.feature, term.feature_value, term.n_rows) for term in terms]]
     rows = [(*term, float(weight)) for term, weight in zip(described, weights)]
-    return local_frame(cells.sparkSession, rows, _WEIGHT_COLUMNS)
+    return local_frame(cells.sparkSession, rows, _WEIGHT_COLUMNS).coalesce(1)

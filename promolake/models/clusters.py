@@ -10,7 +10,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +80,9 @@ def _centres(cells: DataFrame, n_cells: int, n_clusters: int) -> list[list[float
         own_centres = sorted(cell.features.toArray().tolist() for cell in cells.collect())
         return own_centres or [[0.0] * len(PROFILE_MEASURES)]
 
-    def fit(seed: int):
-        return KMeans(k=n_clusters, weightCol="weight", initMode=_STARTS[seed], seed=seed, tol=0.01, maxIter=50).fit(cells)
+    def fit(seed: int) -> KMeansModel:
+        estimator = KMeans(k=n_clusters, weightCol="weight", initMode=_STARTS[seed], seed=seed, tol=0.01, maxIter=50)
+        return estimator.fit(cells)
 
     models = map_concurrently(cells.sparkSession, fit, range(len(_STARTS)))
     best = min(models, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))

@@ -40,7 +40,9 @@ def feature_counts(calls: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_calls"), F.sum("label").alias("n_deposits"))
     )
     # One row per feature, ten in all.
-    totals = counts.groupBy("feature").agg(F.sum("n_calls").alias("all_calls"), F.sum("n_deposits").alias("all_deposits"))
+    totals = counts.groupBy("feature").agg(
+        F.sum("n_calls").alias("all_calls"), F.sum("n_deposits").alias("all_deposits")
+    )
     return counts.join(F.broadcast(totals), "feature")
 
 

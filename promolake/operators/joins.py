@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolake.functions.rows import spreader
+from promolake.functions.rows import array_literal, spreader
 
 BROADCAST_LIMIT_SETTING = "spark.promolake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
+# Spark searches a constant map from its start, which beats a hash join only while the map is short.
+INLINE_ENTRIES = 256
+
 # A key with at least this share of the rows is salted. There are at most 1 / share of them.
 HOT_KEY_SHARE = 0.002
 
@@ -21,7 +24,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
     fixed = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
     size = rows.agg(F.sum(sum(lengths, fixed))).first()[0] or 0
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size <= _broadcast_limit(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -36,17 +39,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def with_looked_up(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """Add one column per entry of `keys`: the value that `lookup` has under that key, else null.
+def with_looked_up(rows: DataFrame, code_lists: DataFrame, wanted: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    """Add a column for each entry of `wanted`, which names a list and the key to look up in it; null if absent.
 
-    `lookup` holds the parts of a unique key and then the value. It is joined whole each time, so
-    that Spark builds one broadcast for all the columns. `rows` may be a stream.
+    `code_lists` has three columns: the list's name, a key that is unique in it, and the value. A
+    few entries become constants in the plan, which needs no join at all. More are broadcast if
+    they fit, and shuffled if not. `rows` may be a stream.
     """
-    *parts, value = lookup.columns
-    entries = broadcast_if_small(lookup).select(F.struct(*parts), value)
-    for name, key in keys.items():
-        wanted = F.struct(*[column.alias(part) for column, part in zip(key, parts)])
-        rows = rows.join(entries.toDF("_key", name), F.col("_key") == wanted, "left").drop("_key")
+    entries = code_lists.take(INLINE_ENTRIES + 1)
+    if len(entries) <= INLINE_ENTRIES and sum(len(str(entry)) for entry in entries) <= _broadcast_limit(rows):
+        _, (_, key_kind), (_, value_kind) = code_lists.dtypes
+
+        def value_in(list_name: str, key: Column) -> Column:
+            own = {entry[1]: entry[2] for entry in entries if entry[0] == list_name}
+            values = F.map_from_arrays(array_literal([*own], key_kind), array_literal([*own.values()], value_kind))
+            return F.try_element_at(values, key)
+
+        return rows.withColumns({name: value_in(*source) for name, source in wanted.items()})
+
+    code_lists = broadcast_if_small(code_lists)
+    for name, (list_name, key) in wanted.items():
+        own = code_lists.toDF("_list", "_key", name).where(F.col("_list") == list_name)
+        rows = rows.join(own, F.col("_key") == key, "left").drop("_list", "_key")
     return rows
 
 
@@ -69,3 +83,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_null_safe(
         rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how
     ).drop("_salt")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

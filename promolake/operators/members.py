@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from promolake.dimensions import DIMENSIONS, Dimension
 from promolake.functions.text import normalise
-from promolake.operators.joins import broadcast_if_small, with_looked_up
+from promolake.operators.joins import with_looked_up
 from promolake.session import local_frame
 from promolake.sources import inputs
 
@@ -22,23 +22,17 @@ def listed_members(spark: SparkSession) -> DataFrame:
 
 
 def with_member_names(facts: DataFrame, members: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Add the name column of each wanted dimension, and join no others. A null or unlisted id has no name."""
+    """Add the name column of each wanted dimension, and of no others. A null or unlisted id has no name."""
     if not dimensions:
         return facts
-    members = broadcast_if_small(members)
-    named = facts
-    for dimension in dimensions:
-        names = members.where(F.col("dimension") == dimension.name).select(
-            F.col("member_id").alias(dimension.id_column), F.col("member_name").alias(dimension.name_column)
-        )
-        named = named.join(names, dimension.id_column, "left")
-    return named
+    names = {each.name_column: (each.name, F.col(each.id_column)) for each in dimensions}
+    return with_looked_up(facts, members.select(*inputs.MEMBERS.columns), names)
 
 
 def with_member_ids(records: DataFrame, members: DataFrame) -> DataFrame:
     """Add the six id columns: the least id whose name matches, ignoring case and outer spaces, else null."""
     ids = members.groupBy("dimension", normalise("member_name").alias("name")).agg(F.min("member_id").alias("id"))
-    keys = {each.id_column: (F.lit(each.name), normalise(each.record_column)) for each in DIMENSIONS}
+    keys = {each.id_column: (each.name, normalise(each.record_column)) for each in DIMENSIONS}
     return with_looked_up(records, ids, keys)
 
 

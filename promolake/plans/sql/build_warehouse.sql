@@ -1,6 +1,7 @@
 WITH carried AS (
     SELECT unnest(['campaign_type', 'company', 'audience', 'channel', 'language', 'customer_segment']) AS dimension,
-           unnest([campaign_type_id, company_id, audience_id, channel_id, language_id, customer_segment_id]) AS member_id,
+           unnest([campaign_type_id, company_id, audience_id, channel_id, language_id, customer_segment_id])
+               AS member_id,
            clicks
     FROM {{fact_marketing}}
 )

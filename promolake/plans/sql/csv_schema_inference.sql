@@ -5,7 +5,8 @@ WITH cells AS (
 ), counts AS (
     SELECT file_name, column_no, count(*) AS n_cells,
            count(*) FILTER (cell = '') AS n_empty,
-           count(*) FILTER (regexp_full_match(cell, ' *[+-]?\d+ *') AND try_cast(cell AS BIGINT) IS NOT NULL) AS n_whole,
+           count(*) FILTER (regexp_full_match(cell, ' *[+-]?\d+ *') AND try_cast(cell AS BIGINT) IS NOT NULL)
+               AS n_whole,
            count(*) FILTER (regexp_full_match(cell, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *')) AS n_numbers,
            count(*) FILTER (regexp_full_match(cell, '\d{4}-\d\d-\d\d') AND year(try_cast(cell AS DATE)) > 0) AS n_dates
     FROM cells GROUP BY ALL

@@ -1,8 +1,10 @@
 -- Each record line with the reason for rejecting it, null if there is none.
 WITH numbers AS (
     SELECT *,
-           [c = '' OR regexp_full_match(c, ' *[+-]?\d+ *') AND try_cast(c AS BIGINT) IS NOT NULL FOR c IN cells] AS longs,
-           [c = '' OR regexp_full_match(c, ' *[+-]?\d+ *') AND try_cast(c AS INT) IS NOT NULL FOR c IN cells] AS ints,
+           [c = '' OR regexp_full_match(c, ' *[+-]?\d+ *')
+                AND try_cast(c AS BIGINT) IS NOT NULL FOR c IN cells] AS longs,
+           [c = '' OR regexp_full_match(c, ' *[+-]?\d+ *')
+                AND try_cast(c AS INT) IS NOT NULL FOR c IN cells] AS ints,
            [c = '' OR regexp_full_match(c, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *')
                 AND coalesce(isfinite(try_cast(c AS DOUBLE)), false) FOR c IN cells] AS doubles
     FROM {{split_lines}}

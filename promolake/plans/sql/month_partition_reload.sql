@@ -1,4 +1,6 @@
-WITH incoming AS (SELECT *, date_trunc('month', date)::DATE AS month_date FROM {{fact_marketing}} WHERE date IS NOT NULL),
+WITH incoming AS (
+    SELECT *, date_trunc('month', date)::DATE AS month_date FROM {{fact_marketing}} WHERE date IS NOT NULL
+),
      earlier AS (SELECT *, date_trunc('month', date)::DATE AS month_date FROM campaign_facts)
 SELECT month_date, origin, count(*) AS n_rows, count(DISTINCT campaign_id) AS n_campaigns,
        sum(clicks)::BIGINT AS total_clicks, sum(acquisition_cost)::DECIMAL(28, 2) AS total_cost

@@ -45,8 +45,8 @@ def unlisted_values(records: DataFrame) -> DataFrame:
     value = F.col("value")
     failing_column = F.coalesce(
         *[
-            F.when((F.col("dimension") == dimension.name) & dimension.listed_id(value).isNull(), dimension.record_column)
-            for dimension in DIMENSIONS
+            F.when((F.col("dimension") == each.name) & each.listed_id(value).isNull(), each.record_column)
+            for each in DIMENSIONS
         ]
     )
     return (

@@ -40,6 +40,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def measure_quantiles(records: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of each measure's finite values, per normalised channel."""
     shares = [percentile / 100 for percentile in percentiles]
+    pct = F.lit(list(percentiles))[F.col("place")]
 
     def summary(name: str) -> Column:
         value = F.when(is_finite(F.col(name)), F.col(name).cast("double"))
@@ -51,7 +52,7 @@ def measure_quantiles(records: DataFrame, percentiles: Sequence[int] = PERCENTIL
         .agg(F.array(*map(summary, MEASURES)).alias("summaries"))
         .select("channel_used", F.inline("summaries"))
         .select("*", F.posexplode("estimates").alias("place", "estimate"))
-        .select("channel_used", "measure", F.lit(list(percentiles))[F.col("place")].alias("pct"), "n_values", "estimate")
+        .select("channel_used", "measure", pct.alias("pct"), "n_values", "estimate")
     )
 
 

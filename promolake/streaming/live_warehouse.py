@@ -93,7 +93,8 @@ def channel_mart_job(warehouse: Warehouse, messages: DataFrame) -> DataStreamWri
     def update(batch: DataFrame, _: int) -> None:
         touched = merge(warehouse, LATEST_REPORTS, batch, latest_per_campaign)
         sums = [F.count("*").alias("n_campaigns"), *[F.sum(name).alias(name) for name in MEASURES]]
-        subtotals = warehouse.replace_partitions(CHANNEL_SUBTOTALS, touched.groupBy(*group, "campaign_bucket").agg(*sums))
+        fresh = touched.groupBy(*group, "campaign_bucket").agg(*sums)
+        subtotals = warehouse.replace_partitions(CHANNEL_SUBTOTALS, fresh)
         means = [
             (F.sum(name) / F.sum("n_campaigns")).alias(f"avg_{name}")
             for name in ("conversion_rate", "engagement_score", "roi")

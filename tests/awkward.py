@@ -36,12 +36,15 @@ _ARROW_TYPES = {
 }
 
 _IDS = [0, -7, 300_000, 600_001, 2**40, 2**63 - 1, -(2**63)]
-_LOCATIONS = ["", " ", " Øst, \"Old\" ", "ÅRE", "åre", "栖岚港", "back\\slash", "#1", "\tTab", "null", '""', "x" * 5000]
+_LOCATIONS = ["", " ", " Øst, \"Old\" ", "ÅRE", "åre", "栖岚港", "back\\slash", "#1", "\tTab"]
+_LOCATIONS += ["null", '""', "x" * 5000]
 _COSTS = ["", "pending", "€90.00", "($90.00)", "-$90.00", "$0.005", "-0.005", " $1,2,3 ", "1e3", "5.", ".5", "+7"]
 _WIDE_COSTS = ["$9999999999999999.99", "$9999999999999999.995", "9" * 50, "\t5", "５"]
-_DURATIONS = ["", "open", "30", "30 Days", " 45 days ", "-15 days", "1 day", "1 days5", "2147483648 days", "3.0", "\t30"]
+_DURATIONS = ["", "open", "30", "30 Days", " 45 days ", "-15 days", "1 day", "1 days5"]
+_DURATIONS += ["2147483648 days", "3.0", "\t30"]
 _DATES = ["", "tbd", "03/14/2024", "2024-02-30", "2024-02-29", "2024-1-5", " 2024-01-05", "2024-01-05T00", "0000-01-01"]
-_CELLS = ["", " 7 ", "+7", "-0", "1e2", "1.5", "412k", " ", "NaN", "1e999", "2147483648", "9" * 19, "0" * 30 + "1", "7d"]
+_CELLS = ["", " 7 ", "+7", "-0", "1e2", "1.5", "412k", " ", "NaN", "1e999"]
+_CELLS += ["2147483648", "9" * 19, "0" * 30 + "1", "7d"]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -149,7 +152,8 @@ def _csv_line(draw: random.Random, values: dict) -> str:
         '"' + cell.replace('"', '""') + '"' if set(cell) & set('",') or draw.random() < 0.03 else cell
         for cell in cells.values()
     )
-    damaged = ["", " ", line[:40], line + ",", '"' + line, line + '"', '"1"x' + line, HEADER, "\ufeff" + HEADER, "," * 15]
+    damaged = ["", " ", line[:40], line + ",", '"' + line, line + '"', '"1"x' + line]
+    damaged += [HEADER, "\ufeff" + HEADER, "," * 15]
     return _mostly(draw, line, damaged, 0.15)
 
 

@@ -101,7 +101,7 @@ def test_reloading_twice_leaves_the_same_table(spark, warehouse, awkward_dir, in
     assert warehouse.read(incremental.FACTS_WITHOUT_DATE).count() == incoming.where("date IS NULL").count() > 0
 
 
-def test_an_append_stopped_between_mart_and_facts_is_finished_once(spark, warehouse, awkward_dir, incoming, monkeypatch):
+def test_an_append_stopped_after_the_mart_is_finished_once(spark, warehouse, awkward_dir, incoming, monkeypatch):
     facts, members = read_star(spark, awkward_dir)
     replace_partitions = Warehouse.replace_partitions
 

@@ -67,8 +67,8 @@ def test_column_profile(spark, data_dir):
 
 def test_the_extract_holds_real_rows_in_the_right_numbers(spark, data_dir):
     rows = [
-        (fact["date"] and fact["date"].replace(day=1), fact["channel_id"], fact["campaign_id"], fact["engagement_score"])
-        for fact in input_rows(inputs.FACTS, data_dir)
+        (row["date"] and row["date"].replace(day=1), row["channel_id"], row["campaign_id"], row["engagement_score"])
+        for row in input_rows(inputs.FACTS, data_dir)
     ]
     sample = dashboard.dashboard_extract_sample(spark, data_dir).collect()
     sizes = Counter(row[:2] for row in rows)
@@ -89,8 +89,8 @@ def test_the_sample_ignores_row_order(spark, awkward_dir):
 
 def test_copies_are_drawn_as_often_and_as_independently_as_other_rows(spark):
     """In each of 400 strata, 30 of the 90 rows are copies: their number among 9 drawn is hypergeometric."""
-    place = F.floor(F.col("id") / 400)
-    rows = spark.range(400 * 90).select((F.col("id") % 400).alias("stratum"), F.greatest(place, F.lit(29)).alias("value"))
+    value = F.greatest(F.floor(F.col("id") / 400), F.lit(29))
+    rows = spark.range(400 * 90).select((F.col("id") % 400).alias("stratum"), value.alias("value"))
     drawn = dashboard.stratified_sample(rows, ["stratum"], 9).groupBy("stratum").agg(F.count_if(F.col("value") == 29))
     n_copies = [row[1] for row in drawn.collect()]
     assert statistics.fmean(n_copies) == pytest.approx(3, abs=0.25)

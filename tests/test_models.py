@@ -113,7 +113,8 @@ def test_propensity_on_held_out_calls(spark, warehouse, large_dir):
     reported = deposit_propensity.train_propensity(warehouse, table.drop("duration", "client_id"))
 
     scored = deposit_propensity.score_calls(reopened(warehouse), table).toPandas().set_index("call_id")
-    assert Counter(scored.data_split) == {"train": len(train), "test": len(test), "unlabelled": len(calls) - len(labels)}
+    sizes = {"train": len(train), "test": len(test), "unlabelled": len(calls) - len(labels)}
+    assert Counter(scored.data_split) == sizes
     assert scored.score.between(0, 1).all()
     reached = roc_auc(scored.score[test.index], test)
     assert reached >= roc_auc(features.loc[test.index] @ newton_fit(features, train), test) - 0.005
@@ -231,7 +232,9 @@ def test_clusters_are_as_tight_as_the_best_of_ten_plain_runs(spark, request, fol
     assert cost <= 1.05 * min(plain_k_means_cost(points, seed) for seed in range(10))
 
 
-@pytest.mark.parametrize("returns", [[1.0], [1.0, 2.0, 3.0], [0.0, 1e-3, 2e-3, 3e-3, 1e3], [0.0, 1.0, 2.0, 3.0, 4.0, 1e6]])
+@pytest.mark.parametrize(
+    "returns", [[1.0], [1.0, 2.0, 3.0], [0.0, 1e-3, 2e-3, 3e-3, 1e3], [0.0, 1.0, 2.0, 3.0, 4.0, 1e6]]
+)
 def test_few_distinct_points_use_as_many_clusters_as_they_can(spark, returns):
     rows = [(1, 0.5, roi, 7) for roi in [*returns, *returns, float("nan"), None]]
     facts = local_frame(spark, rows, "campaign_id bigint, conversion_rate double, roi double, engagement_score int")
@@ -261,7 +264,8 @@ def test_the_forecast_is_no_worse_than_weekday_means(spark, large_dir):
 def test_a_steady_weekly_pattern_is_continued_without_seeing_the_test_days(spark):
     days = [datetime.date(2024, 1, 1) + datetime.timedelta(number) for number in range(84)]
     rows = [(1, day, 10 * day.weekday() if number < 56 else 999) for number, day in enumerate(days)]
-    predicted = forecast.backtest(local_frame(spark, [*rows, (2, days[-1], 5)], "channel_id bigint, date date, clicks int"))
+    facts = local_frame(spark, [*rows, (2, days[-1], 5)], "channel_id bigint, date date, clicks int")
+    predicted = forecast.backtest(facts)
     assert_same_rows(predicted, [(1, day, 999, 10.0 * day.weekday()) for day in days[56:]])
 
 

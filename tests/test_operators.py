@@ -1,10 +1,19 @@
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from promolake.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_null_safe, lookup_join
+from promolake.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    fits_broadcast,
+    join_null_safe,
+    lookup_join,
+    with_looked_up,
+)
 from promolake.operators.ordering import BLOCK, ordered_blocks, with_row_number, with_running_total
 from promolake.operators.partitions import in_partitions
+from promolake.session import local_frame
 from tests.helpers import assert_same_rows, executed_plan, settings
 
 N_ROWS = 12_000
@@ -15,7 +24,8 @@ def skewed(spark):
     """Half of the rows are exact copies under key 7, and a tenth have no key."""
     is_copy = F.col("id") % 2 == 0
     key = F.when(is_copy, 7).when(F.col("id") % 10 != 1, F.col("id") % 1500)
-    return spark.range(N_ROWS, numPartitions=48).select(key.alias("key"), F.when(is_copy, 1).otherwise(F.col("id")).alias("value"))
+    value = F.when(is_copy, 1).otherwise(F.col("id"))
+    return spark.range(N_ROWS, numPartitions=48).select(key.alias("key"), value.alias("value"))
 
 
 @pytest.fixture
@@ -46,6 +56,20 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, as_on_a_cluster, ske
         assert "Broadcast" not in executed_plan(lookup_join(skewed, lookup, ["key"]))
 
 
+@pytest.mark.parametrize(
+    "n_keys, limit, join", [(20, "100000", None), (400, "100000", "BroadcastHashJoin"), (20, "100", "SortMergeJoin")]
+)
+def test_code_lists_of_any_size_give_the_same_values(spark, as_on_a_cluster, skewed, n_keys, limit, join):
+    entries = [(name, key, f'"{name}" \\ é😀 {key}') for name in ("a", "b") for key in range(n_keys)]
+    code_lists = local_frame(spark, entries, "list string, key bigint, value string")
+    wanted = {"in_a": ("a", F.col("key")), "in_none": ("c", F.col("key"))}
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        found = with_looked_up(skewed, code_lists, wanted)
+    assert set(re.findall(r"\w+Join", executed_plan(found))) == ({join} if join else set())
+    values = {key: value for name, key, value in entries if name == "a"}
+    assert_same_rows(found, [(*row, values.get(row.key), None) for row in skewed.collect()])
+
+
 def test_blocks_split_a_run_of_identical_rows(as_on_a_cluster, skewed):
     blocks = ordered_blocks(skewed, ["key"])
     assert largest_task_share(blocks) < 0.25
@@ -61,13 +85,13 @@ def test_row_numbers_equal_those_of_one_window(as_on_a_cluster, skewed):
 def test_running_totals_equal_those_of_one_window_per_group(as_on_a_cluster, skewed):
     rows = skewed.withColumn("place", F.monotonically_increasing_id())
     group = Window.partitionBy("key")
-    wanted = rows.withColumns(
-        {"running_total": F.sum("value").over(group.orderBy(F.desc("place"))), "group_total": F.sum("value").over(group)}
-    )
+    so_far = group.orderBy(F.desc("place"))
+    wanted = rows.withColumns({"running_total": F.sum("value").over(so_far), "group_total": F.sum("value").over(group)})
     assert_same_rows(with_running_total(rows, ["key"], [F.desc("place")], "value"), wanted.toArrow())
 
 
 @pytest.mark.parametrize("values", [[], [None], [1], [2, None]])
 def test_the_partition_filter_is_never_null(spark, values):
     rows = spark.range(3).select(F.nullif("id", F.lit(0)).alias("part"))
-    assert_same_rows(rows.select("part", in_partitions("part", values)), [(part, part in values) for part in (None, 1, 2)])
+    wanted = [(part, part in values) for part in (None, 1, 2)]
+    assert_same_rows(rows.select("part", in_partitions("part", values)), wanted)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from promolake.operators import joins
 from promolake.plans import campaign_marts, cleaning, ingest, monthly_marts, star
 from promolake.plans.staging import attach_star, read_star
 from promolake.queries import all_queries
@@ -42,13 +43,15 @@ def test_the_ingest_parses_each_line_once_without_a_shuffle(spark, small_dir):
 
 def test_staging_does_not_shuffle_the_facts(spark, small_dir):
     plan = executed_plan(QUERIES["stg_fact_campaign"](spark, small_dir))
-    assert plan.count("BroadcastHashJoin") == 6 and shuffles(plan) == 0
+    assert shuffles(plan) == 0
 
 
-def test_a_mart_reads_only_its_columns_and_joins_only_its_dimensions(spark, small_dir):
+@pytest.mark.parametrize("inline_entries, n_joins", [(joins.INLINE_ENTRIES, 0), (10, 2)])
+def test_a_mart_reads_only_its_columns_and_dimensions(spark, small_dir, monkeypatch, inline_entries, n_joins):
+    monkeypatch.setattr(joins, "INLINE_ENTRIES", inline_entries)
     plan = executed_plan(QUERIES["campaign_effectiveness_roi"](spark, small_dir))
     assert columns_read(plan, "campaign_facts") == {"campaign_type_id", "company_id", "roi"}
-    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 2
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == n_joins
 
 
 def test_a_published_mart_loses_the_joins_and_subtotals_that_it_does_not_use(spark, warehouse, small_dir):

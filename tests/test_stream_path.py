@@ -50,14 +50,15 @@ def data_dir(request):
 
 def test_published_bytes(spark, data_dir):
     wanted = [
-        (record["campaign_id"], plain_avro.encode(KEY_SCHEMA, record).hex(), plain_avro.encode(VALUE_SCHEMA, record).hex())
+        (record["campaign_id"], *[plain_avro.encode(schema, record).hex() for schema in (KEY_SCHEMA, VALUE_SCHEMA)])
         for record in expected_result("stream_end_to_end", data_dir).to_pylist()
     ]
     assert_same_rows(producer.stream_publish_campaigns(spark, data_dir).drop("partition_no"), wanted)
 
 
 def test_campaigns_keep_to_one_partition_and_fill_all_ten(spark, medium_dir):
-    placed = {(row.campaign_id, row.partition_no) for row in producer.stream_publish_campaigns(spark, medium_dir).collect()}
+    published = producer.stream_publish_campaigns(spark, medium_dir)
+    placed = {(row.campaign_id, row.partition_no) for row in published.collect()}
     partitions = [partition for _, partition in placed]
     assert len(dict(placed)) == len(placed) >= 1000
     assert set(partitions) == set(range(10))
