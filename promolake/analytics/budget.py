@@ -8,8 +8,10 @@ from promolake.operators.ordering import with_running_total
 from promolake.session import checkpointed
 from promolake.sources import inputs
 
+BUDGET_PERCENT = 80
 
-def fund_best_first(facts: DataFrame, budget_percent: int = 80) -> DataFrame:
+
+def fund_best_first(facts: DataFrame, budget_percent: int = BUDGET_PERCENT) -> DataFrame:
     """Add up each company's costs from the best return down, and fund rows while the sum fits the budget.
 
     Rows with equal return share one sum and one decision, so the sum runs over distinct returns.
@@ -27,6 +29,6 @@ def fund_best_first(facts: DataFrame, budget_percent: int = 80) -> DataFrame:
     return lookup_join(candidates, checkpointed(decisions), ["company_id", "roi"])
 
 
-def budget_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_cutoff(spark: SparkSession, data_dir: str, budget_percent: int = BUDGET_PERCENT) -> DataFrame:
     """Which campaigns each company would still fund, best return first, after cutting its spend by a fifth."""
-    return fund_best_first(inputs.FACTS.read(spark, data_dir))
+    return fund_best_first(inputs.FACTS.read(spark, data_dir), budget_percent)

@@ -1,13 +1,14 @@
 """The command line: `promolake JOB --warehouse PATH ...` runs a job, `promolake query NAME ...` a query."""
 
 import argparse
+import datetime
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from promolake.jobs import JOBS, FailedTestsError
-from promolake.queries import all_queries
+from promolake.queries import all_queries, parameters_of
 from promolake.run import FACT_TABLES, LANDED_TABLES, MissingInputError, Run
 from promolake.session import build_session
 from promolake.sources.object_store import BUCKET_SETTING, MissingCredentialsError, connect_bucket
@@ -57,7 +58,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace, base: str | None)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    result = query(spark, options.data, **{name: getattr(options, name) for name in parameters_of(query)})
     if options.output:
         result.write.mode("errorifexists").parquet(options.output)
     else:
@@ -93,7 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run one query over a data folder; 'query --help' lists them.")
     names = query.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in all_queries().items():
-        names.add_parser(name, parents=[of_queries], help=_summary(function), description=function.__doc__)
+        own = names.add_parser(name, parents=[of_queries], help=_summary(function), description=function.__doc__)
+        for parameter, default in parameters_of(function).items():
+            read = datetime.date.fromisoformat if isinstance(default, datetime.date) else type(default)
+            own.add_argument(f"--{parameter.replace('_', '-')}", type=read, default=default, help=f"default: {default}")
     return parser
 
 

@@ -107,8 +107,8 @@ def append_new_campaigns(
     mart = warehouse.ensure(STORED_CHANNEL_MART, BY_CHANNEL.compute(stored.select(*FACT), members))
 
     identified = incoming.where(F.col("campaign_id").isNotNull())
-    new = lookup_join(identified, stored.select("campaign_id").distinct(), ["campaign_id"], "left_anti")
-    new = checkpointed(_with_month(new))
+    stored_ids = checkpointed(stored.select("campaign_id").distinct())
+    new = checkpointed(_with_month(lookup_join(identified, stored_ids, ["campaign_id"], "left_anti")))
     months = partition_values(new, "month_date")
     is_refreshed = in_partitions("month_date", months)
     if months:

@@ -21,6 +21,12 @@ def all_queries() -> dict[str, Query]:
     return found
 
 
+def parameters_of(query: Query) -> dict[str, object]:
+    """A query's own parameters, which follow `spark` and `data_dir`, with their defaults."""
+    _, _, *own = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in own}
+
+
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

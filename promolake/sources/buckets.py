@@ -1,7 +1,8 @@
 """The layout of the tables that are merged by campaign.
 
-Campaign ids are dealt to the buckets in runs. The recent campaigns that a load touches then share
-a few buckets, which are all that the load rewrites, while any set of ids fills a bounded number.
+A bucket is a range of campaign ids. Ids rise with time, so the recent campaigns that a load
+touches share a few buckets, and only those are rewritten. Ranges widen as the ids grow: however
+large the table is, a bucket spans under one percent of the ids below it, and the buckets stay few.
 """
 
 from pyspark.sql import Column
@@ -9,16 +10,18 @@ from pyspark.sql import functions as F
 
 from promolake.sources.warehouse import Table
 
-IDS_PER_RUN = 1 << 18
-CAMPAIGN_BUCKETS = 1024
+# A bucket spans at least 2^18 ids, and at most 2^7 buckets lie between one power of two and the next.
+_LEAST_WIDTH_BITS = 18
+_DIVISION_BITS = 7
 
 # A load may touch a single bucket, and should still be written by several tasks.
 _LANES = 8
 
 
 def campaign_bucket() -> Column:
-    """The storage partition of a campaign's rows."""
-    return F.pmod(F.expr(f"campaign_id div {IDS_PER_RUN}"), F.lit(CAMPAIGN_BUCKETS)).cast("int")
+    """The storage partition of a campaign's rows: the first id of its range."""
+    width_bits = f"greatest(int(log2(abs(double(campaign_id)))) - {_DIVISION_BITS}, {_LEAST_WIDTH_BITS})"
+    return F.expr(f"shiftleft(shiftright(campaign_id, {width_bits}), {width_bits})")
 
 
 def bucketed_table(name: str, zone: str) -> Table:

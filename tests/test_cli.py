@@ -11,7 +11,7 @@ from promolake.plans import cleaning
 from promolake.plans.monthly_marts import BY_CHANNEL
 from promolake.streaming import consumer
 from tests import awkward
-from tests.helpers import assert_same_rows, expected_result, new_warehouse, side_by_side, write_deliveries
+from tests.helpers import assert_same_rows, duck, expected_result, new_warehouse, side_by_side, write_deliveries
 
 CHAINS = {
     "batch": ["ingest-csv", "clean", "build-star", "build-campaign-marts", "build-monthly-marts"],
@@ -123,3 +123,15 @@ def test_a_query_is_shown_or_written(spark, small_dir, tmp_path, capsys):
     assert "n_versions" in capsys.readouterr().out
     assert cli.main(["query", "dq_unique", "--data", small_dir, "--output", str(tmp_path / "result")]) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), expected_result("dq_unique", small_dir))
+
+
+def test_a_query_takes_its_parameters(spark, small_dir, tmp_path):
+    cell = ["--company", "NexGen Systems", "--channel", "YouTube", "--first-day", "2022-06-01"]
+    assert cli.main(["query", "campaign_drill_through", "--data", small_dir, "--output", f"{tmp_path}/out", *cell]) == 0
+    wanted = duck(
+        small_dir,
+        """SELECT campaign_id, date FROM campaign_facts
+           WHERE company_id = 2 AND channel_id = 2 AND date BETWEEN '2022-06-01' AND '2023-03-31'""",
+    )
+    assert wanted.num_rows
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("campaign_id", "date"), wanted)

@@ -11,7 +11,7 @@ from promolake.functions.measures import as_ratio
 from promolake.functions.periods import utc_day, utc_hour
 from promolake.schema import NUMERIC_FIELDS, RECORD
 from promolake.session import local_frame
-from promolake.sources.buckets import CAMPAIGN_BUCKETS, campaign_bucket
+from promolake.sources.buckets import campaign_bucket
 from tests.helpers import settings
 
 
@@ -72,11 +72,19 @@ def test_periods_ignore_the_session_time_zone(spark):
     assert (day, hour) == (datetime.date(1969, 12, 31), -3600)
 
 
-def test_neighbouring_campaigns_share_a_bucket_and_all_buckets_are_in_range(spark):
-    ids = local_frame(spark, [(1,), (2,), (-(2**63),), (2**63 - 1,), (-300_000,)], "campaign_id bigint")
-    buckets = dict(ids.select("campaign_id", campaign_bucket()).collect())
-    assert buckets[1] == buckets[2]
-    assert all(0 <= bucket < CAMPAIGN_BUCKETS for bucket in buckets.values())
+def test_neighbouring_campaigns_share_a_bucket_and_any_id_has_one(spark):
+    wanted = {0: 0, 1: 0, 2: 0, -300_000: -(2**19), -(2**63): -(2**63), 2**63 - 1: 2**63 - 2**56, None: None}
+    ids = local_frame(spark, [(campaign_id,) for campaign_id in wanted], "campaign_id bigint")
+    assert dict(ids.select("campaign_id", campaign_bucket()).collect()) == wanted
+
+
+@pytest.mark.parametrize("n_campaigns", [10**8, 10**13])
+def test_at_any_size_the_newest_campaigns_touch_little_of_the_table(spark, n_campaigns):
+    ids = spark.range(0, n_campaigns, n_campaigns // 20_000).toDF("campaign_id")
+    buckets = [row[0] for row in ids.select(campaign_bucket()).collect()]
+    touched_by_newest_twentieth = set(buckets[-1000:])
+    assert sum(bucket in touched_by_newest_twentieth for bucket in buckets) < 0.06 * len(buckets)
+    assert len(set(buckets)) < 2000
 
 
 def any_cells(draw: random.Random) -> list[str]:
