@@ -1,8 +1,8 @@
 """Newton's method for additive models, in which each step is one aggregation of the examples.
 
-MLlib's solvers divide every feature by its standard deviation. Under a penalty on the unscaled
-weights, that makes the problem the harder the rarer a value is, so they need ever more passes as
-the data grows. Newton's method needs fewer than ten at any size.
+MLlib's logistic regression divides every feature by its standard deviation. Under a penalty on the
+unscaled weights that makes the problem harder the rarer a value is, and larger data has rarer
+values. Newton's method is indifferent to such scaling, and usually settles in under ten passes.
 """
 
 import logging

@@ -44,7 +44,7 @@ def with_looked_up(rows: DataFrame, code_lists: DataFrame, wanted: Mapping[str,
 
     `code_lists` has three columns: the list's name, a key that is unique in it, and the value. A
     few entries become constants in the plan, which needs no join at all. More are broadcast if
-    they fit, and shuffled if not. `rows` may be a stream.
+    they fit, and otherwise joined plainly, so that adaptive execution splits hot keys. `rows` may be a stream.
     """
     entries = code_lists.take(INLINE_ENTRIES + 1)
     if len(entries) <= INLINE_ENTRIES and sum(len(str(entry)) for entry in entries) <= _broadcast_limit(rows):
@@ -69,7 +69,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     A small lookup is broadcast. Beyond the limit both sides are shuffled, with the rows of each
     hot key spread over all tasks and its one lookup row copied to them. Either side may be
-    evaluated twice, so pass stored or checkpointed tables.
+    evaluated twice, so checkpoint one that is large and costly.
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)

@@ -24,6 +24,8 @@ LANDED_DELIVERIES = Table("landed_deliveries", "raw", ("delivered_on",))
 REJECTED_LINES = Table("rejected_lines", "quarantine")
 RECEIPTS = Table("delivery_receipts", "quality", ("delivered_on",))
 
+_LOGGED_FILES = 100
+
 
 def in_csv_file() -> Column:
     return F.col("file_name").endswith(CSV_SUFFIX)
@@ -70,8 +72,11 @@ def file_receipts(lines: DataFrame) -> DataFrame:
 
 def set_aside(warehouse: Warehouse, lines: DataFrame) -> None:
     """Log the files that aren't CSV, and replace the quarantine with the rejected lines."""
-    for row in lines.where(~in_csv_file()).select("file_name").distinct().toLocalIterator():
+    skipped = lines.where(~in_csv_file()).select("file_name").distinct().sort("file_name").take(_LOGGED_FILES + 1)
+    for row in skipped[:_LOGGED_FILES]:
         log.warning("Skipping %s: not a CSV file", row.file_name)
+    if len(skipped) > _LOGGED_FILES:
+        log.warning("Skipping further files that aren't CSV; the query delivery_receipts lists them all")
     warehouse.replace(REJECTED_LINES, rejected_lines(lines))
 
 

@@ -77,6 +77,7 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         [(no, check.model, ",".join(check.columns), check.test_name) for no, check in enumerate(checks)],
         "check_no int, model string, column_name string, test_name string",
     )
+    # `failures` has at most one row per check.
     return (
         declared.join(F.broadcast(failures), "check_no", "left")
         .select("model", "column_name", "test_name", F.zeroifnull("failures").alias("failures"))

@@ -19,11 +19,13 @@ log = logging.getLogger(__name__)
 
 CSV_SUFFIX = ".csv"
 
-# RFC 4180 quoting with a header. By default Spark would escape quotes with a backslash and trim text.
+# RFC 4180 quoting with a header. By default Spark would escape quotes with a backslash, trim text,
+# and take a NUL character near a quote for an escape.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "lineSep": "\n",
     "multiLine": "true",
