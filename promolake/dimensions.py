@@ -1,6 +1,6 @@
 """The six dimensions of the star schema and their listed members."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -29,6 +29,11 @@ class Dimension:
         """The display spelling of a lower-cased, trimmed name; null if it isn't listed."""
         return self._translate(normalised, self.listed)
 
+    def derive(self, function: Callable[[Column], Column], normalised: Column) -> Column:
+        """A costly function of a name. For the listed names, which most rows have, Catalyst works it out once."""
+        of_listed = [function(F.lit(name.lower())) for name in self.listed]
+        return F.coalesce(self._translate(normalised, of_listed), function(normalised))
+
     def _translate(self, normalised: Column, results: Sequence) -> Column:
         entries = [F.lit(part) for name, result in zip(self.listed, results) for part in (name.lower(), result)]
         return F.try_element_at(F.create_map(*entries), normalised)

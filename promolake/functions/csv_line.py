@@ -15,12 +15,13 @@ from promolake.schema import NUMERIC_FIELDS, RECORD, ddl
 
 Cells = Mapping[str, Column]
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+# Atomic groups keep matching linear and off the stack, however long a field is. A doubled quote
+# is read as the end of one quoted piece and the start of the next.
+_FIELD = r'(?>(?>"[^"]*")++|[^",\r\n]*)'
 
 # Characters that Spark's parser drops or takes for the end of the line, even inside quotes.
 _CONTROLS = r"\x00\r\n\x{FFFF}"
-_PLAIN_TEXT = rf'(?:"[^"{_CONTROLS}]*+(?:""[^"{_CONTROLS}]*+)*+"|[^",{_CONTROLS}]*+)'
+_PLAIN_TEXT = rf'(?>(?>"[^"{_CONTROLS}]*")++|[^",{_CONTROLS}]*)'
 
 # Unquoted numbers that are too short to overflow their type.
 _PLAIN_NUMBER = {

@@ -144,6 +144,12 @@ def export_csv(run: Run) -> None:
     exports.export_staged_facts(run.warehouse, run.facts(), run.members(), run.single_file)
 
 
+@job
+def export_marts(run: Run) -> None:
+    """Export the five campaign marts and the five monthly marts as CSV."""
+    exports.export_marts(run.warehouse, run.facts(), run.members(), run.single_file)
+
+
 @job
 def export_sorted(run: Run) -> None:
     """Export the facts in campaign order."""

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from promolake.dimensions import AUDIENCE
 from promolake.functions import text
 from promolake.functions.measures import as_ratio, has_valid_measures
 from promolake.schema import MEASURES, RECORD
@@ -51,15 +52,13 @@ def normalised(records: DataFrame) -> DataFrame:
 
 def deduplicated(records: DataFrame) -> DataFrame:
     """Keep each record once. Gender and age group are derived afterwards, so they aren't shuffled."""
-    return (
-        records.select(*RECORD)
-        .distinct()
-        .withColumns({"gender": text.gender("target_audience"), "age_group": text.age_group("target_audience")})
-    )
+    audience = F.col("target_audience")
+    derived = {"gender": AUDIENCE.derive(text.gender, audience), "age_group": AUDIENCE.derive(text.age_group, audience)}
+    return records.select(*RECORD).distinct().withColumns(derived)
 
 
 def valid_reports(records: DataFrame) -> DataFrame:
-    """Every cleaning rule but de-duplication, which needs no shuffle. Other columns pass through."""
+    """Every cleaning rule but de-duplication, so no shuffle is needed. Other columns pass through."""
     return normalised(typed(records))
 
 

@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.operators.ordering import with_row_number
+from promolake.plans.campaign_marts import CAMPAIGN_MARTS
+from promolake.plans.mart import Mart
+from promolake.plans.monthly_marts import MONTHLY_MARTS
 from promolake.plans.staging import MONTHLY_MART_COLUMNS, read_star, staged_facts
+from promolake.session import map_concurrently
 from promolake.sources import inputs
-from promolake.sources.csv_files import csv_table, export_csv
+from promolake.sources.csv_files import csv_table, export_csv, in_files
 from promolake.sources.warehouse import Table, Warehouse
 
 STAGED_FACTS_CSV = csv_table("staged_facts_csv", "exports")
+MART_FILES = {mart.name: csv_table(f"{mart.name}_csv", "exports") for mart in (*CAMPAIGN_MARTS, *MONTHLY_MARTS)}
 SORTED_FACTS = Table("sorted_facts", "exports")
 
 # Spark numbers part files with five digits; with more parts, their names would sort out of order.
@@ -26,6 +31,16 @@ def export_staged_facts(
     return warehouse.read(STAGED_FACTS_CSV)
 
 
+def export_marts(warehouse: Warehouse, facts: DataFrame, members: DataFrame, single_file: bool = False) -> None:
+    """Write each grouped mart as CSV, for readers who cannot reach the catalog's views."""
+
+    def export(mart: Mart) -> None:
+        warehouse.replace(MART_FILES[mart.name], in_files(mart.compute(facts, members), single_file))
+
+    if not facts.isEmpty():
+        map_concurrently(warehouse.spark, export, (*CAMPAIGN_MARTS, *MONTHLY_MARTS))
+
+
 def export_sorted_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Write the facts by campaign and date, with a row_no that runs on through the files in name order."""
     if int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:

@@ -40,15 +40,17 @@ def csv_table(name: str, zone: str, partition_by: tuple[str, ...] = ()) -> Table
     return Table(name, zone, partition_by, "csv", _DIALECT, lanes=None)
 
 
-def export_csv(warehouse: Warehouse, table: Table, rows: DataFrame, single_file: bool = False) -> str | None:
-    """Replace a CSV export and return its folder. With no rows, nothing is written and None is returned.
+def in_files(rows: DataFrame, single_file: bool) -> DataFrame:
+    """A single file has to be written by a single task, so ask for one only when the export is small."""
+    return rows.repartition(1) if single_file else rows
 
-    A single file has to be written by a single task, so ask for one only when the export is small.
-    """
+
+def export_csv(warehouse: Warehouse, table: Table, rows: DataFrame, single_file: bool = False) -> str | None:
+    """Replace a CSV export and return its folder. With no rows, nothing is written and None is returned."""
     if rows.isEmpty():
         log.info("No rows for %s; nothing was written", table.name)
         return None
-    warehouse.replace(table, rows.repartition(1) if single_file else rows)
+    warehouse.replace(table, in_files(rows, single_file))
     folder = warehouse.location(table)
     log.info("Exported %s to %s", table.name, folder)
     return folder

@@ -69,10 +69,11 @@ def drain(
     is_readable = F.col("reason").isNull()
     # Only the unreadable records need their original bytes in the cache.
     as_sent = F.when(~is_readable, F.struct(*_QUARANTINED)).alias("as_sent")
+    checked = decode_values(records, schema).select(*_fields(schema), "reason", as_sent)
 
     def land(batch: DataFrame, batch_no: int) -> None:
         partition = F.lit(batch_no).alias("batch_no")
-        with cached(decode_values(batch, schema).select(*_fields(schema), "reason", as_sent)) as decoded:
+        with cached(batch) as decoded:
             fetched, readable = decoded.agg(F.count("*"), F.count_if(is_readable)).first()
             if readable:
                 warehouse.replace_partitions(DRAINED, decoded.where(is_readable).select(*schema.fields, partition))
@@ -81,7 +82,7 @@ def drain(
                 warehouse.replace_partitions(UNREADABLE_RECORDS, unreadable)
         counts.update(fetched=fetched, landed=readable)
 
-    run_streams(maintaining(warehouse, DRAINED, records, land), every=every)
+    run_streams(maintaining(warehouse, DRAINED, checked, land), every=every)
     log.info("Fetched %d records and landed %d", counts["fetched"], counts["landed"])
     return counts
 

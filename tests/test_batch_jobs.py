@@ -143,6 +143,14 @@ def test_another_csv_reader_understands_the_export(spark, warehouse, awkward_dir
     assert sorted(locations) == sorted(location or "" for location in wanted)
 
 
+def test_exported_marts_read_back_unchanged(spark, warehouse, awkward_dir):
+    exports.export_marts(warehouse, *read_star(spark, awkward_dir), single_file=True)
+    for name in ("subs_by_channel", "time_based_campaign_insights"):
+        exported = warehouse.read(exports.MART_FILES[name])
+        assert len(exported.inputFiles()) == 1
+        assert_same_rows(exported, expected_result(name, awkward_dir))
+
+
 def test_no_rows_no_export(spark, warehouse, empty_dir):
     assert exports.export_staged_facts(warehouse, *read_star(spark, empty_dir)).isEmpty()
     assert not local_path(warehouse.root(exports.STAGED_FACTS_CSV)).exists()

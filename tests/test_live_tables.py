@@ -1,5 +1,8 @@
 """The tables kept current from a stream don't depend on how it is cut, ordered, stopped or replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -87,3 +90,29 @@ def test_a_stop_between_the_writes_of_one_batch(spark, warehouse, awkward_dir, m
     assert not spark.streams.active
     run_streams(JOBS[name][0](warehouse, messages))
     assert_table_is_right(warehouse, name, awkward_dir)
+
+
+def test_a_job_with_an_interval_takes_files_that_arrive_while_it_runs(spark, warehouse, awkward_dir, tmp_path):
+    def arrive(name: str, rows: list[dict]) -> None:
+        awkward.write_file(tmp_path, inputs.MESSAGES.name, f"_{name}", rows)
+        (hidden,) = tmp_path.glob(f"*/_{name}.parquet")
+        hidden.rename(hidden.with_stem(name))
+
+    rows = input_rows(inputs.MESSAGES, awkward_dir)
+    arrive("early", rows[:300])
+    job = campaign_activity.update_bursts_job(warehouse, inputs.MESSAGES.stream(spark, str(tmp_path)))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_streams, job, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrive("late", rows[300:])
+            # A trigger that listed the folder just before the file came may end the first wait.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    running.result()
+    assert_table_is_right(warehouse, "stream_update_bursts", awkward_dir)
