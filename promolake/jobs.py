@@ -96,7 +96,7 @@ def build_star(run: Run) -> None:
 @job
 def check_star(run: Run) -> None:
     """Run the declared data tests, and exit with status 1 if any fails."""
-    in_one_table = run.data_dir or run.growing_members
+    in_one_table = run.growing_members or run.is_given(inputs.MEMBERS)
     dimensions = suites.by_dimension(run.members()) if in_one_table else star.stored_dimensions(run.warehouse)
     if not suites.run_tests(run.warehouse, run.facts(), dimensions):
         raise FailedTestsError(f"Data tests failed; see the table {suites.TEST_RESULTS.name}")

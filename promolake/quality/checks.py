@@ -8,9 +8,11 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from promolake.session import local_frame
 
@@ -50,10 +52,10 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     """One row per check: model, column_name, test_name, failures and passed."""
     wanted = defaultdict(list)
     for check_no, check in enumerate(checks):
-        wanted[check.model].append((F.lit(check_no), F.lit(False), _value_to_count(check)))
+        wanted[check.model].append((check_no, False, *_value_to_count(models[check.model], check)))
         if check.parent:
             parent_model, parent_column = check.parent
-            wanted[parent_model].append((F.lit(check_no), F.lit(True), F.col(parent_column).cast("string")))
+            wanted[parent_model].append((check_no, True, *_value_of(models[parent_model], parent_column)))
     values = reduce(DataFrame.union, (_stacked(models[model], entries) for model, entries in wanted.items()))
 
     def is_test(test_name: str) -> Column:
@@ -66,8 +68,8 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         .otherwise(F.col("n_rows"))
     )
     failures = (
-        values.where(F.col("value").isNotNull())
-        .groupBy("check_no", "value")
+        values.where("number IS NOT NULL OR text IS NOT NULL")
+        .groupBy("check_no", "number", "text")
         .agg(F.count("*").alias("n_rows"), F.bool_or("in_parent").alias("in_parent"))
         .groupBy("check_no")
         .agg(F.sum(failures_of_value).alias("failures"))
@@ -85,18 +87,31 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
-def _value_to_count(check: Check) -> Column:
-    """The text under which a row is counted for a check; null if the row cannot fail it."""
+class _Value(NamedTuple):
+    """What a row is counted under. Whole numbers stay numbers: making text of them would double the scan's cost."""
+
+    number: Column | None = None
+    text: Column | None = None
+
+
+def _value_of(rows: DataFrame, name: str) -> _Value:
+    if isinstance(rows.schema[name].dataType, IntegralType):
+        return _Value(number=F.col(name).cast("bigint"))
+    return _Value(text=F.col(name).cast("string"))
+
+
+def _value_to_count(rows: DataFrame, check: Check) -> _Value:
+    """Both parts are null where a row cannot fail the check."""
     if len(check.columns) > 1:
-        return F.to_json(F.struct(*[F.col(name).cast("string") for name in check.columns]))
-    column = F.col(check.columns[0])
+        return _Value(text=F.to_json(F.struct(*[F.col(name).cast("string") for name in check.columns])))
+    (name,) = check.columns
     if check.test_name == "not_null":
-        return F.when(column.isNull(), "")
+        return _Value(text=F.when(F.isnull(name), ""))
     if check.test_name == "accepted_values":
-        return F.when(~column.isin(*check.accepted), column.cast("string"))
-    return column.cast("string")
+        return _Value(text=F.when(~F.col(name).isin(*check.accepted), F.col(name).cast("string")))
+    return _value_of(rows, name)
 
 
-def _stacked(rows: DataFrame, entries: Sequence[tuple[Column, Column, Column]]) -> DataFrame:
-    cells = [cell for entry in entries for cell in entry]
-    return rows.select(F.stack(F.lit(len(entries)), *cells).alias("check_no", "in_parent", "value"))
+def _stacked(rows: DataFrame, entries: Sequence[tuple]) -> DataFrame:
+    cells = [F.lit(cell) for entry in entries for cell in entry]
+    return rows.select(F.stack(F.lit(len(entries)), *cells).alias("check_no", "in_parent", "number", "text"))

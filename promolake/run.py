@@ -1,5 +1,6 @@
-"""Where a job takes its input from: the data folder if one is given, and otherwise the warehouse's own tables."""
+"""Where a job takes each input from: the data folder if that holds it, and otherwise the warehouse's own tables."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,10 +11,13 @@ from promolake.operators.members import listed_members, with_member_ids
 from promolake.plans import cleaning, incremental, ingest, remote_landing, staging, star
 from promolake.schema import FACT, RECORD
 from promolake.sources import csv_files, inputs
+from promolake.sources.files import Files
 from promolake.sources.topics import Topic
 from promolake.sources.warehouse import Table, Warehouse
 from promolake.streaming import consumer, live_warehouse
 
+log = logging.getLogger(__name__)
+
 # The tables that hold landed records, and those that hold facts; the first of each is the default.
 LANDED_TABLES = (ingest.LANDED, ingest.LANDED_DELIVERIES, remote_landing.LANDED_EXPORT, consumer.DRAINED)
 FACT_TABLES = (
@@ -43,6 +47,17 @@ class Run:
     every: str | None = None
     single_file: bool = False
 
+    def is_given(self, source: inputs.Input) -> bool:
+        """Whether the data folder holds an input. A folder that doesn't exist is a mistake, not an empty one."""
+        if self.data_dir is None:
+            return False
+        files = Files(self.warehouse.spark, self.data_dir)
+        if not files.exists(self.data_dir):
+            raise MissingInputError(f"The data folder {self.data_dir} doesn't exist")
+        is_there = files.exists(source.path(self.data_dir))
+        log.info("%s %s in the data folder", source.name, "is" if is_there else "is not")
+        return is_there
+
     def table(self, source: inputs.Input) -> DataFrame:
         return source.read(self.warehouse.spark, self.folder_of(source))
 
@@ -50,7 +65,7 @@ class Run:
         return source.stream(self.warehouse.spark, self.folder_of(source))
 
     def folder_of(self, source: inputs.Input) -> str:
-        if self.data_dir is None:
+        if not self.is_given(source):
             raise MissingInputError(f"This job needs a data folder that holds {source.name}.parquet")
         return self.data_dir
 
@@ -65,11 +80,13 @@ class Run:
         return self.stream(inputs.DELIVERY_LINES)
 
     def topic_stream(self, topic: Topic) -> DataFrame:
-        return self.stream(inputs.TOPIC_RECORDS) if self.data_dir else topic.stream(self.warehouse.spark)
+        if self.is_given(inputs.TOPIC_RECORDS):
+            return self.stream(inputs.TOPIC_RECORDS)
+        return topic.stream(self.warehouse.spark)
 
     def landed(self) -> DataFrame:
         """The records to clean. Naming several landed tables lets one cleaning serve batch and stream."""
-        if self.data_dir:
+        if self.is_given(inputs.RAW_CAMPAIGNS):
             return self.table(inputs.RAW_CAMPAIGNS)
         return reduce(DataFrame.union, map(self._landed_in, self.landed_tables))
 
@@ -80,24 +97,26 @@ class Run:
         return star.fact_rows(cleaned)
 
     def facts(self) -> DataFrame:
-        return self.table(inputs.FACTS) if self.data_dir else self.warehouse.read(self.fact_table).select(*FACT)
+        if self.is_given(inputs.FACTS):
+            return self.table(inputs.FACTS)
+        return self.warehouse.read(self.fact_table).select(*FACT)
 
     def members(self) -> DataFrame:
         return self.warehouse.spark.table(self._members_table()).select(*inputs.MEMBERS.columns)
 
     def first_members(self) -> DataFrame:
         """What the growing members start from. Listed names keep their ids even if no record has had them yet."""
-        return self.table(inputs.MEMBERS) if self.data_dir else listed_members(self.warehouse.spark)
+        return self.table(inputs.MEMBERS) if self.is_given(inputs.MEMBERS) else listed_members(self.warehouse.spark)
 
     def star_tables(self) -> staging.StarTables:
-        if self.data_dir:
+        if self.is_given(inputs.FACTS):
             return staging.StarTables(self.warehouse.attach(inputs.FACTS, self.data_dir), self._members_table())
         return staging.StarTables(self.warehouse.refresh(self.fact_table), self._members_table())
 
     def _members_table(self) -> str:
         if self.growing_members:
             return self.warehouse.refresh(incremental.GROWING_MEMBERS)
-        if self.data_dir:
+        if self.is_given(inputs.MEMBERS):
             return self.warehouse.attach(inputs.MEMBERS, self.data_dir)
         return star.publish_members(self.warehouse)
 

@@ -32,3 +32,12 @@ def test_each_kind_of_check_passes_and_fails(spark):
             ("orders", "id", "relationships", 0, True),
         ],
     )
+
+
+def test_keys_that_are_not_numbers(spark):
+    models = {
+        "visits": local_frame(spark, [("a",), ("a",), ("A",), ("",), ("",), (None,), (None,)], "page string"),
+        "pages": local_frame(spark, [("a",), (None,)], "page string"),
+    }
+    results = run_checks(models, [unique("visits", "page"), relationships("visits", "page", "pages", "page")])
+    assert_same_rows(results.select("test_name", "failures"), [("unique", 2), ("relationships", 3)])

@@ -9,9 +9,19 @@ from promolake.dimensions import DIMENSIONS
 from promolake.jobs import JOBS
 from promolake.plans import cleaning
 from promolake.plans.monthly_marts import BY_CHANNEL
-from promolake.streaming import consumer
+from promolake.schema import MEASURES
+from promolake.sources import inputs
+from promolake.streaming import consumer, live_warehouse
 from tests import awkward
-from tests.helpers import assert_same_rows, duck, expected_result, new_warehouse, side_by_side, write_deliveries
+from tests.helpers import (
+    assert_same_rows,
+    duck,
+    expected_result,
+    input_rows,
+    new_warehouse,
+    side_by_side,
+    write_deliveries,
+)
 
 CHAINS = {
     "batch": ["ingest-csv", "clean", "build-star", "build-campaign-marts", "build-monthly-marts"],
@@ -104,6 +114,17 @@ def test_a_new_channel_reaches_the_marts_without_a_rebuild(run, warehouse, tmp_p
     assert listed == ["/raw/landed_export/v000001", "/star/facts_by_campaign/v000001"]
 
 
+def test_a_message_feed_is_merged_into_the_warehouses_own_facts(run, warehouse, small_dir, tmp_path):
+    assert run("clean", "--data", small_dir) == run("build-star") == 0
+    message = {**input_rows(inputs.MESSAGES, small_dir)[0], **dict.fromkeys(MEASURES, 1)}
+    message |= {"campaign_id": -1, "channel_used": " EMAIL"}
+    feed = awkward.write_tables(tmp_path / "feed", {"campaign_messages": [message]})
+    assert run("follow-messages", "--data", feed) == 0
+    live = warehouse.read(live_warehouse.LIVE_FACTS)
+    assert live.count() == expected_result("fact_marketing", small_dir).num_rows + 1
+    assert_same_rows(live.where("message_id IS NOT NULL").select("campaign_id", "channel_id"), [(-1, 5)])
+
+
 def test_the_status_tells_whether_all_data_tests_passed(run, awkward_dir, tmp_path):
     fact = {dimension.id_column: 1 for dimension in DIMENSIONS}
     fact |= {"campaign_id": 1, "date": datetime.date(2024, 1, 1), "acquisition_cost": Decimal(1)}
@@ -118,6 +139,11 @@ def test_missing_inputs_are_reported(run, caplog):
     assert "landed_campaigns has not been loaded" in caplog.text and "campaign_messages.parquet" in caplog.text
 
 
+def test_a_mistyped_data_folder_is_not_taken_for_an_empty_one(run, tmp_path, caplog):
+    assert run("clean", "--data", str(tmp_path / "nowhere")) == cli.BADLY_CONFIGURED
+    assert "nowhere doesn't exist" in caplog.text
+
+
 def test_a_query_is_shown_or_written(spark, small_dir, tmp_path, capsys):
     assert cli.main(["query", "dq_unique", "--data", small_dir]) == 0
     assert "n_versions" in capsys.readouterr().out
