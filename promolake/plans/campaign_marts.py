@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from promolake.functions.periods import month_of
 from promolake.plans.mart import Mart
 from promolake.plans.staging import CAMPAIGN_MART_COLUMNS, attach_star, read_star, staged_facts
-from promolake.sources.warehouse import Table, Warehouse
+from promolake.sources.warehouse import DETAIL_LANES, Table, Warehouse
 
-PERFORMANCE_BY_MONTH = Table("time_partitioned_campaign_performance", "marts", ("month_date",))
+PERFORMANCE_BY_MONTH = Table("time_partitioned_campaign_performance", "marts", ("month_date",), lanes=DETAIL_LANES)
 
 # A campaign converts well above this rate, and engages well above this score.
 HIGH_CONVERSION_RATE = 0.05

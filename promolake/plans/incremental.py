@@ -22,11 +22,11 @@ from promolake.schema import FACT
 from promolake.session import checkpointed
 from promolake.sources import inputs
 from promolake.sources.buckets import bucketed_table, campaign_bucket
-from promolake.sources.warehouse import Table, Warehouse
+from promolake.sources.warehouse import DETAIL_LANES, Table, Warehouse
 
 FACTS_BY_CAMPAIGN = bucketed_table("facts_by_campaign", "star")
-FACTS_BY_MONTH = Table("facts_by_month", "star", ("month_date",))
-FACTS_BY_LOAD = Table("facts_by_load", "star", ("load_no", "month_date"))
+FACTS_BY_MONTH = Table("facts_by_month", "star", ("month_date",), lanes=DETAIL_LANES)
+FACTS_BY_LOAD = Table("facts_by_load", "star", ("load_no", "month_date"), lanes=DETAIL_LANES)
 GROWING_MEMBERS = Table("growing_members", "star")
 STORED_CHANNEL_MART = Table("stored_channel_mart", "marts", ("month_date",))
 FACTS_WITHOUT_ID = Table("facts_without_id", "quarantine")

@@ -20,7 +20,7 @@ from promolake.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 LANDED = Table("landed_campaigns", "raw")
-LANDED_DELIVERIES = Table("landed_deliveries", "raw", ("delivered_on",))
+LANDED_DELIVERIES = Table("landed_deliveries", "raw", ("delivered_on",), lanes=None)
 REJECTED_LINES = Table("rejected_lines", "quarantine")
 RECEIPTS = Table("delivery_receipts", "quality", ("delivered_on",))
 

@@ -8,15 +8,12 @@ large the table is, a bucket spans under one percent of the ids below it, and th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from promolake.sources.warehouse import Table
+from promolake.sources.warehouse import DETAIL_LANES, Table
 
 # A bucket spans at least 2^18 ids, and at most 2^7 buckets lie between one power of two and the next.
 _LEAST_WIDTH_BITS = 18
 _DIVISION_BITS = 7
 
-# A load may touch a single bucket, and should still be written by several tasks.
-_LANES = 8
-
 
 def campaign_bucket() -> Column:
     """The storage partition of a campaign's rows: the first id of its range."""
@@ -26,4 +23,4 @@ def campaign_bucket() -> Column:
 
 def bucketed_table(name: str, zone: str) -> Table:
     """A table whose rows carry their `campaign_bucket`."""
-    return Table(name, zone, ("campaign_bucket",), lanes=_LANES)
+    return Table(name, zone, ("campaign_bucket",), lanes=DETAIL_LANES)

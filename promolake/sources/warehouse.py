@@ -19,6 +19,8 @@ from promolake.session import shared_folder
 from promolake.sources.files import Files
 from promolake.sources.inputs import Input
 
+DETAIL_LANES = 6
+
 _MARKER = "_complete.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,8 +33,9 @@ class TableNotLoadedError(LookupError):
 class Table:
     """How a table is stored. `zone` is the folder that groups it with the tables of its stage.
 
-    Before a write, each partition's rows are gathered into `lanes` groups, so that not every task
-    writes a file to every partition. With None the rows are written from where they are.
+    Before a write, each partition's rows are gathered into at most `lanes` groups, so that not every
+    task writes a file to every partition. One lane suits summaries, and `DETAIL_LANES` tables in which
+    a partition may hold much of the data. None, which moves no rows, suits loads of a single partition.
     """
 
     name: str
@@ -277,7 +280,7 @@ def sql_text(text: str) -> str:
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     if table.partition_by and table.lanes:
         # Rebalancing gives small lanes to one task and splits a large lane among many.
-        lane = F.pmod(F.hash(*rows.columns), F.lit(table.lanes)) if table.lanes > 1 else F.lit(0)
+        lane = F.spark_partition_id() % table.lanes
         rows = rows.withColumn("_lane", lane).hint("rebalance", *table.partition_by, "_lane").drop("_lane")
     writer = rows.write.format(table.file_format).options(**table.options)
     return writer.partitionBy(*table.partition_by) if table.partition_by else writer

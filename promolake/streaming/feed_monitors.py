@@ -12,12 +12,12 @@ from promolake.functions.text import normalise
 from promolake.operators.joins import lookup_join
 from promolake.schema import RECORD
 from promolake.sources import inputs
-from promolake.sources.warehouse import Table, Warehouse
+from promolake.sources.warehouse import DETAIL_LANES, Table, Warehouse
 from promolake.streaming.sinks import cached, maintaining, merge, merge_once, run_streams, stored_beside
 
 HOURLY_ACTIVITY = Table("hourly_activity", "live", ("sent_on",))
 QUALITY_ALERTS = Table("quality_alerts", "live", ("sent_on",))
-SEEN_REPORTS = Table("seen_reports", "state", ("sent_on",))
+SEEN_REPORTS = Table("seen_reports", "state", ("sent_on",), lanes=DETAIL_LANES)
 
 LATE_AFTER = timedelta(minutes=10)
 ALERT_WINDOW, ALERT_STEP = "6 hours", "1 hour"
