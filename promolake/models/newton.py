@@ -6,7 +6,10 @@ values. Newton's method is indifferent to such scaling, and usually settles in u
 """
 
 import logging
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,11 +23,22 @@ log = logging.getLogger(__name__)
 Loss = Callable[[Column, Column], tuple[Column, Column, Column]]
 
 # The first terms are solved for together, and any others each on its own. That bounds the matrix,
-# and leads to the same minimum because the gradient is always complete.
+# and takes more passes to the same minimum, because the gradient is always complete.
 JOINT_TERMS = 500
 
 _SETTLED_STEP = 1e-4
 _MAX_PASSES = 100
+_REMEMBERED_POINTS = 20
+
+
+class _Point(NamedTuple):
+    """Some weights, with the penalised loss and its derivatives there."""
+
+    weights: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    diagonal: np.ndarray
+    joint_hessian: np.ndarray
 
 
 def log_loss(score: Column, label: Column) -> tuple[Column, Column, Column]:
@@ -44,21 +58,36 @@ def minimise(examples: DataFrame, n_terms: int, loss: Loss, penalty: float) -> n
     penalised. Frequent terms should have low numbers.
     """
     penalties = penalty * (np.arange(n_terms) > 0)
-    weights, step, least_loss = np.zeros(n_terms), np.zeros(n_terms), np.inf
+    # With the whole Hessian at hand, earlier points have nothing to add.
+    path = deque(maxlen=1 if n_terms <= JOINT_TERMS else _REMEMBERED_POINTS)
+    path.append(_assess(examples, np.zeros(n_terms), loss, penalties))
+    step = _next_step(path)
     for _ in range(_MAX_PASSES):
-        trial_loss, next_step = _assess(examples, weights + step, loss, penalties)
-        if trial_loss <= least_loss:
-            weights, step, least_loss = weights + step, next_step, trial_loss
+        here = path[-1]
+        if np.abs(step).max() < _SETTLED_STEP:
+            return here.weights + step
+        trial = _assess(examples, here.weights + step, loss, penalties)
+        if trial.loss <= here.loss:
+            path.append(trial)
+            step = _next_step(path)
         else:
             step = step / 2
-        if np.abs(step).max() < _SETTLED_STEP:
-            return weights + step
     log.warning("The weights have not settled after %d passes", _MAX_PASSES)
-    return weights
+    return path[-1].weights
 
 
-def _assess(examples: DataFrame, weights: np.ndarray, loss: Loss, penalties: np.ndarray) -> tuple[float, np.ndarray]:
-    """The penalised loss at these weights, and the step to take from them."""
+def _assess(examples: DataFrame, weights: np.ndarray, loss: Loss, penalties: np.ndarray) -> _Point:
+    term, other, losses, slopes, curvatures = _sums_by_terms(examples, weights, loss)
+    is_own = term == other
+    diagonal = curvatures[is_own] + penalties
+    hessian = np.diag(diagonal[:JOINT_TERMS])
+    hessian[term[~is_own], other[~is_own]] = hessian[other[~is_own], term[~is_own]] = curvatures[~is_own]
+    penalised_loss = losses[is_own][0] + penalties @ weights**2 / 2
+    return _Point(weights, penalised_loss, slopes[is_own] + penalties * weights, diagonal, hessian)
+
+
+def _sums_by_terms(examples: DataFrame, weights: np.ndarray, loss: Loss) -> list[np.ndarray]:
+    """One pass: the loss and its derivatives, summed over the examples of each term and of each two joint terms."""
     weight_of = array_literal(weights.tolist(), "double")
     score = F.aggregate("terms", F.lit(0.0), lambda total, term: total + weight_of[term])
     parts = dict(zip(("loss", "slope", "curvature"), loss(F.col("score"), F.col("label"))))
@@ -70,14 +99,20 @@ def _assess(examples: DataFrame, weights: np.ndarray, loss: Loss, penalties: np.
         .where(f"term = other OR (term < other AND other < {JOINT_TERMS})")
         .groupBy("term", "other")
         .sum(*parts)
-        .toArrow()
     )
-    term, other, losses, slopes, curvatures = (column.to_numpy() for column in sums.sort_by("term").columns)
-
-    is_own, n_joint = term == other, min(len(weights), JOINT_TERMS)
-    gradient, own_curvatures = slopes[is_own] + penalties * weights, curvatures[is_own] + penalties
-    hessian = np.diag(own_curvatures[:n_joint])
-    hessian[term[~is_own], other[~is_own]] = hessian[other[~is_own], term[~is_own]] = curvatures[~is_own]
-    step = -gradient / own_curvatures
-    step[:n_joint] = -np.linalg.solve(hessian, gradient[:n_joint])
-    return losses[is_own][0] + penalties @ weights**2 / 2, step
+    return [column.to_numpy() for column in sums.toArrow().sort_by("term").columns]
+
+
+def _next_step(path: Sequence[_Point]) -> np.ndarray:
+    """Newton's step from the last point, corrected by the earlier ones as in L-BFGS (Nocedal, 1980)."""
+    here = path[-1]
+    moves = [(after.weights - before.weights, after.gradient - before.gradient) for before, after in pairwise(path)]
+    remainder, amounts = -here.gradient, []
+    for move, change in reversed(moves):
+        amounts.append(move @ remainder / (move @ change))
+        remainder = remainder - amounts[-1] * change
+    step = remainder / here.diagonal
+    step[:JOINT_TERMS] = np.linalg.solve(here.joint_hessian, remainder[:JOINT_TERMS])
+    for move, change in moves:
+        step += (amounts.pop() - change @ step / (move @ change)) * move
+    return step

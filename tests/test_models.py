@@ -82,6 +82,17 @@ def test_terms_beyond_the_joint_ones_reach_the_same_minimum(spark, small_dir, mo
         assert row.odds_ratio == pytest.approx(wanted[f"{row.feature}={row.feature_value}"], rel=0.005)
 
 
+def test_a_linear_fit_settles_when_most_values_are_beyond_the_joint_ones(spark, caplog):
+    shop, kind = F.col("id") % (4 * newton.JOINT_TERMS), F.col("id") % 7
+    examples = spark.range(40 * newton.JOINT_TERMS).select(
+        shop.cast("string").alias("shop"), kind.cast("string").alias("kind"), (5 + F.sin(shop) + kind).alias("label")
+    )
+    weights = additive.fit_linear(examples, ["shop", "kind"])
+    predicted = additive.with_prediction(examples, weights, ["shop", "kind"], "predicted")
+    assert predicted.agg(F.max(F.abs(F.col("predicted") - F.col("label")))).first()[0] < 0.2
+    assert "not settled" not in caplog.text
+
+
 def test_a_value_as_rare_as_one_in_a_trillion_does_not_hinder_the_fit(spark, caplog):
     cells = [([0, 1], 0.1, 0.7), ([0, 2], 0.9, 0.3 - 1e-12), ([0, 3], 1.0, 1e-12)]
     examples = local_frame(spark, cells, "terms array<int>, label double, share double")
