@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 
 from promolake.jobs import JOBS, FailedTestsError
 from promolake.queries import all_queries, parameters_of
-from promolake.run import FACT_TABLES, LANDED_TABLES, MissingInputError, Run
-from promolake.session import build_session
-from promolake.sources.object_store import BUCKET_SETTING, MissingCredentialsError, connect_bucket
+from promolake.run import FACT_TABLES, LANDED_TABLES, Run
+from promolake.session import ConfigurationError, build_session
+from promolake.sources.object_store import BUCKET_SETTING, connect_bucket
 from promolake.sources.warehouse import TableNotLoadedError, Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except FailedTestsError as error:
         log.error("%s", error)
         return TESTS_FAILED
-    except (MissingInputError, MissingCredentialsError, TableNotLoadedError) as error:
+    except (ConfigurationError, TableNotLoadedError) as error:
         log.error("%s", error)
         return BADLY_CONFIGURED
     return 0

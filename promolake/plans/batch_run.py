@@ -12,6 +12,7 @@ from promolake.plans.cleaning import run_cleaning
 from promolake.plans.ingest import LANDED, run_ingest
 from promolake.plans.monthly_marts import BY_CHANNEL, run_monthly_marts
 from promolake.plans.star import FACT_TABLE, check_star, publish_members, rebuild_star
+from promolake.session import ConfigurationError
 from promolake.sources import inputs
 from promolake.sources.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ def run_batch(warehouse: Warehouse, read_lines: Callable[[], DataFrame], run_id:
     a new id, such as next week's date, runs them all. Failing data tests don't end the run.
     """
     if not re.fullmatch(r"\w[\w.-]*", run_id):
-        raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-': {run_id!r}")
+        raise ConfigurationError(f"A run id may hold only letters, digits, '_', '.' and '-': {run_id!r}")
 
     stages = {
         "ingest": lambda: run_ingest(warehouse, read_lines()),

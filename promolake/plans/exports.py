@@ -8,7 +8,7 @@ from promolake.plans.campaign_marts import CAMPAIGN_MARTS
 from promolake.plans.mart import Mart
 from promolake.plans.monthly_marts import MONTHLY_MARTS
 from promolake.plans.staging import MONTHLY_MART_COLUMNS, read_star, staged_facts
-from promolake.session import map_concurrently
+from promolake.session import ConfigurationError, map_concurrently
 from promolake.sources import inputs
 from promolake.sources.csv_files import csv_table, export_csv, in_files
 from promolake.sources.warehouse import Table, Warehouse
@@ -44,7 +44,7 @@ def export_marts(warehouse: Warehouse, facts: DataFrame, members: DataFrame, sin
 def export_sorted_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Write the facts by campaign and date, with a row_no that runs on through the files in name order."""
     if int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
-        raise ValueError(f"A sorted export needs spark.sql.shuffle.partitions of at most {_MAX_ORDERED_FILES}")
+        raise ConfigurationError(f"A sorted export needs spark.sql.shuffle.partitions of at most {_MAX_ORDERED_FILES}")
     numbered = with_row_number(facts, [F.asc_nulls_last("campaign_id"), F.asc_nulls_last("date")], "row_no")
     return warehouse.replace(SORTED_FACTS, numbered.select("row_no", *facts.columns))
 

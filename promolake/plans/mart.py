@@ -50,7 +50,7 @@ class Mart:
         return _aggregation(f"({subtotals})", {key: key for key in self.keys}, self.measures)
 
     def compute(self, facts: DataFrame, members: DataFrame) -> DataFrame:
-        """The mart in its order, straight from the star, joining only the dimensions among its keys.
+        """The mart in its order, straight from the star, looking up only the dimensions among its keys.
 
         The keys end the sort order: without them, all rows that tie would be sorted by one task.
         """

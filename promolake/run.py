@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from promolake.operators.members import listed_members, with_member_ids
 from promolake.plans import cleaning, incremental, ingest, remote_landing, staging, star
 from promolake.schema import FACT, RECORD
+from promolake.session import ConfigurationError
 from promolake.sources import csv_files, inputs
 from promolake.sources.files import Files
 from promolake.sources.topics import Topic
@@ -29,7 +30,7 @@ FACT_TABLES = (
 )
 
 
-class MissingInputError(ValueError):
+class MissingInputError(ConfigurationError):
     """A job was started without an input that it needs."""
 
 

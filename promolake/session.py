@@ -27,6 +27,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class ConfigurationError(ValueError):
+    """A job cannot start as it was set up, so retrying it is of no use."""
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle partitions are left to the launcher."""
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
@@ -41,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="promolake-"))
     return spark.sparkContext.getCheckpointDir()
 

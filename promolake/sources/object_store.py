@@ -5,6 +5,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from promolake.session import ConfigurationError
+
 BUCKET_SETTING = "spark.promolake.store.bucket"
 PREFIX_SETTING = "spark.promolake.store.prefix"
 ENDPOINT_SETTING = "spark.promolake.store.endpoint"
@@ -17,7 +19,7 @@ _KEY_VARIABLES = {
 }
 
 
-class MissingCredentialsError(ValueError):
+class MissingCredentialsError(ConfigurationError):
     """A bucket is configured, but no way to sign in to it."""
 
 

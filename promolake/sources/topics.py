@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from promolake.functions.avro import AvroSchema
 from promolake.schema import STREAM_RECORD
+from promolake.session import ConfigurationError
 from promolake.sources.files import Files
 from promolake.sources.inputs import BATCH_SIZE, TOPIC_RECORDS
 from promolake.sources.warehouse import Warehouse
@@ -135,7 +136,7 @@ def configured_topic(warehouse: Warehouse) -> Topic:
     if not servers:
         return folder_topic(warehouse)
     if not registry_url:
-        raise ValueError(f"{SERVERS_SETTING} is set, but {REGISTRY_SETTING} is not")
+        raise ConfigurationError(f"{SERVERS_SETTING} is set, but {REGISTRY_SETTING} is not")
     name = settings.get(TOPIC_SETTING, "campaigns")
     key_schema = register_schema(registry_url, f"{name}-key", KEY_SCHEMA)
     return KafkaTopic(servers, name, key_schema, register_schema(registry_url, f"{name}-value", VALUE_SCHEMA))

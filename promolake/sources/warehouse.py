@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promolake.session import shared_folder
+from promolake.session import ConfigurationError, shared_folder
 from promolake.sources.files import Files
 from promolake.sources.inputs import Input
 
@@ -268,7 +268,7 @@ class Warehouse:
         if not self.spark.catalog.tableExists(name):
             return
         if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; choose another database")
+            raise ConfigurationError(f"{name} exists and is not an external table; choose another database")
         self.spark.sql(f"DROP TABLE {name}")
 
 

@@ -11,6 +11,7 @@ from promolake.plans import cleaning
 from promolake.plans.monthly_marts import BY_CHANNEL
 from promolake.schema import MEASURES
 from promolake.sources import inputs
+from promolake.sources.topics import SERVERS_SETTING
 from promolake.streaming import consumer, live_warehouse
 from tests import awkward
 from tests.helpers import (
@@ -19,6 +20,7 @@ from tests.helpers import (
     expected_result,
     input_rows,
     new_warehouse,
+    settings,
     side_by_side,
     write_deliveries,
 )
@@ -139,6 +141,12 @@ def test_missing_inputs_are_reported(run, caplog):
     assert "landed_campaigns has not been loaded" in caplog.text and "campaign_messages.parquet" in caplog.text
 
 
+def test_a_broker_without_a_registry_is_reported(spark, run, caplog):
+    with settings(spark, {SERVERS_SETTING: "broker.invalid:9092"}):
+        assert run("drain") == cli.BADLY_CONFIGURED
+    assert "schemaRegistryUrl is not" in caplog.text
+
+
 def test_a_mistyped_data_folder_is_not_taken_for_an_empty_one(run, tmp_path, caplog):
     assert run("clean", "--data", str(tmp_path / "nowhere")) == cli.BADLY_CONFIGURED
     assert "nowhere doesn't exist" in caplog.text
