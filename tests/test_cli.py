@@ -71,7 +71,8 @@ def tables_added(request, spark, small_dir, tmp_path_factory):
         warehouse = new_warehouse(spark, base / name)
 
         def tables() -> set[str]:
-            return {row.tableName for row in spark.sql(f"SHOW TABLES IN {warehouse.database}").collect()}
+            listed = spark.sql(f"SHOW TABLES IN {warehouse.database}").collect()
+            return {row.tableName for row in listed if not row.isTemporary}
 
         if name in PREREQUISITES:
             assert command(warehouse, PREREQUISITES[name], "--data", small_dir) == 0
