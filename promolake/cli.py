@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace, base: str | None) -> None:
     if base is None:
-        raise MissingInputError(f"Pass --warehouse or set {BUCKET_SETTING}")
+        raise ConfigurationError(f"Pass --warehouse or set {BUCKET_SETTING}")
     run = Run(
         Warehouse(spark, base, options.database),
         data_dir=options.data,
