@@ -67,13 +67,20 @@ def with_looked_up(rows: DataFrame, code_lists: DataFrame, wanted: Mapping[str,
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join skewed `rows` to a `lookup` that has at most one row per key; null equals null.
 
-    A small lookup is broadcast. Beyond the limit both sides are shuffled, with the rows of each
-    hot key spread over all tasks and its one lookup row copied to them. Either side may be
+    A small lookup is broadcast, and one beyond the limit goes to `salted_join`. Either side may be
     evaluated twice, so checkpoint one that is large and costly.
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
 
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup_join` for a lookup that is known to be large; `rows` is evaluated twice.
+
+    Both sides are shuffled, with the rows of each hot key spread over all tasks and its one
+    lookup row copied to them.
+    """
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
