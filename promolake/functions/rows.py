@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,13 @@ def evaluated_once(value: Column) -> Column:
     return F.inline(F.array(F.struct(value)))
 
 
+def unused_name(rows: DataFrame, name: str = "_result") -> str:
+    """A name for a working column, with which no column of `rows` begins."""
+    while any(column.lower().startswith(name) for column in rows.columns):
+        name = f"_{name}"
+    return name
+
+
 def spreader(columns: Iterable[str]) -> Column:
     """A number that spreads rows with equal keys, exact copies included, over many tasks.
 
