@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolake.functions.rows import evaluated_once
+from promolake.functions.rows import evaluated_once, unused_name
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -43,13 +43,5 @@ def with_joined(rows: DataFrame, key: str, results: DataFrame) -> DataFrame:
     return _spread(rows.join(packed, F.col(key) == F.col(f"{name}_key"), "left").drop(f"{name}_key"), name)
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name with which no column of `rows` begins."""
-    name = "_result"
-    while any(column.lower().startswith(name) for column in rows.columns):
-        name = f"_{name}"
-    return name
-
-
 def _spread(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)

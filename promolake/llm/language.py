@@ -28,6 +28,9 @@ _FEATURE_BITS = 14
 _N_FEATURES = 1 << _FEATURE_BITS
 _SEPARATOR, _MARK, _LETTER = range(3)
 
+# Features in fewer of the texts than this weigh alike, or one foreign name would count for more the larger the corpus.
+_LEAST_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -86,10 +89,10 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lea
     """Add `lang_pred`, its cosine as `score`, `n_features` and `rejected`, without a shuffle; `docs` may be a stream.
 
     A text is rejected, but keeps its nearest language, if its score is below `least_closeness` times
-    that of a typical training text of its size. A text that is null or has no letter is `und` with
-    score 0 and rejected, as is any text if the model knows no language. Ties go to the language that
-    sorts first. Long texts are read whole, and every row gets its own result, which replaces any
-    columns of the same names.
+    that of a typical training text of its size, by more than the 1 / √n_features that chance explains.
+    A text that is null or has no letter is `und` with score 0 and rejected, as is any text if the
+    model knows no language. Ties go to the language that sorts first. Long texts are read whole, and
+    every row gets its own result, which replaces any columns of the same names.
     """
     kinds = _character_kinds()
 
@@ -99,7 +102,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lea
         for content in texts.to_pylist():
             features, counts = _gram_counts(content or "", kinds)
             language, score, expected = model.nearest(features, counts)
-            rejected = score == 0 or score < least_closeness * expected
+            rejected = score == 0 or score + len(features) ** -0.5 < least_closeness * expected
             rows.append({"lang_pred": language, "score": score, "n_features": len(features), "rejected": rejected})
         return pa.Table.from_pylist(rows).to_struct_array().combine_chunks()
 
@@ -128,7 +131,7 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
     partial = labelled.select("text").mapInArrow(count_holders, "feature bigint, n bigint")
     totals = partial.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     holders = np.bincount(totals["feature"].to_numpy(), totals["n"].to_numpy(), _N_FEATURES + 1)
-    return (1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))).astype(np.float32)
+    return (1 - np.log(np.maximum(holders[:-1] / max(holders[-1], 1), _LEAST_SHARE))).astype(np.float32)
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:

@@ -7,6 +7,7 @@ short paragraphs. What the markup itself declares a menu, advert or comment has
 """
 
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -87,8 +88,10 @@ def _allowed_lines(lines: list[Line], elements: list[Element], plain: np.ndarray
     allowed = ~_within([each for each in elements if each.is_furniture and not wraps_page(each)], len(lines))
     declared = allowed & _within([each for each in elements if each.tag in ARTICLES], len(lines))
     titles = allowed & (np.diff(titles_before) > 0)
-    leaves_out_body = titles.any() and not titles[declared].any() and 2 * plain[declared].sum() < plain[allowed].sum()
-    return declared if plain[declared].any() and not leaves_out_body else allowed
+    if titles.any() and not titles[declared].any():
+        # Articles without the title and with little of the text are teasers beside the real one.
+        return declared | titles if 2 * plain[declared].sum() >= plain[allowed].sum() else allowed
+    return declared if plain[declared].any() else allowed
 
 
 def _content_span(lines: list[Line], plain: np.ndarray, dense: np.ndarray) -> tuple[int, int]:
@@ -108,22 +111,31 @@ def _content_span(lines: list[Line], plain: np.ndarray, dense: np.ndarray) -> tu
         own = [place for place in own if tags[place] in PROSE or dense[place] and tags[place] == usual]
         return own[0], own[-1] + 1
 
+    region = _region(best, mass, best in titled)
+    first = min(element.first for element in region)
+    if lines[first].element.tag not in HEADINGS and titled.isdisjoint(region):
+        before = reversed([place for place in holders if place < first])
+        first = min(takewhile(lambda place: lines[place].element.tag in HEADINGS, before), default=first)
+    return first, max(element.end for element in region)
+
+
+def _region(best: Element, mass: Counter, has_title: bool) -> list[Element]:
+    """The best holder of dense text, the holders around it that belong to it, and the like ones that continue it."""
+
+    def is_weighty(other: Element) -> bool:
+        return not has_title and mass[other] >= _PEER_SHARE * mass[best]
+
     region, outer = [best], best.outer
     while outer.outer is not None and region[-1].tag != "article":
-        if outer.tag == "article" or mass[outer] >= _PEER_SHARE * mass[best] and best not in titled:
+        if outer.tag == "article" or is_weighty(outer):
             region.append(outer)
         outer = outer.outer
-    for peer in mass:
-        if (peer.outer, peer.tag, peer.classes) == (best.outer, best.tag, best.classes) and best not in titled:
-            if best.classes or best.tag == "section" or mass[peer] >= _PEER_SHARE * mass[best]:
-                region.append(peer)
-
-    first = min(element.first for element in region)
-    for place in reversed([place for place in holders if place < first and not titled.intersection(region)]):
-        if lines[place].element.tag not in HEADINGS:
-            break
-        first = place
-    return first, max(element.end for element in region)
+    is_one_of_a_series = best.tag == "section" or best.classes and not has_title
+    for peer in +mass:
+        is_like = (peer.outer, peer.tag, peer.classes) == (best.outer, best.tag, best.classes)
+        if is_like and (is_one_of_a_series or is_weighty(peer)):
+            region.append(peer)
+    return region
 
 
 def _holder(line: Line) -> Element:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from promolake.functions.rows import unused_name
 from promolake.llm.batches import (
     Words,
     equal_runs,
@@ -35,7 +36,7 @@ from promolake.llm.batches import (
     ranges,
     sequence_hashes,
 )
-from promolake.llm.columns import SPACE, WORD, unused_name, with_fields
+from promolake.llm.columns import SPACE, WORD, with_fields
 from promolake.llm.groups import shuffle_partitions, with_group_facts
 from promolake.session import checkpointed
 

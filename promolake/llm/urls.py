@@ -16,7 +16,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolake.llm.columns import let, or_empty, unused_name, with_fields
+from promolake.functions.rows import unused_name
+from promolake.llm.columns import let, or_empty, with_fields
 from promolake.operators.joins import lookup_join, salted_join
 from promolake.session import checkpointed
 

@@ -66,3 +66,18 @@ def base_measurements(text: str | None) -> dict[str, int]:
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len({place for start in repeated for place in range(start, start + 5)}),
     }
+
+
+# Texts made up to be awkward: missing, blank, with every kind of white space, and outside Latin-1.
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n\x0b\x0c\r ",
+    "one",
+    "  two words  ",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00nul",
+    "ÉCOLE İstanbul ΟΔΟΣ Straße",
+    "日本語のテキスト、句読点。 😀👩‍👩‍👧 𝒜",
+    "line\r\nline\r\nline\n\n \nline",
+    "12 34 56 --- ### <b>",
+]
