@@ -7,16 +7,13 @@ from promolake.functions.rows import share_so_far
 from promolake.models.deposit_features import answered_calls
 from promolake.sources import inputs
 
-# This attempt and all later ones form one class.
-LAST_ATTEMPT = 10
 
-
-def attempt_returns(calls: DataFrame, last_attempt: int = LAST_ATTEMPT) -> DataFrame:
+def attempt_returns(calls: DataFrame) -> DataFrame:
     """Deposits and talk time per attempt, and the shares of both that stopping after it would keep.
 
     Calls whose attempt is missing or below 1 come last, with a null `attempt_no`.
     """
-    attempt_no = F.when(F.col("campaign") >= 1, F.least("campaign", F.lit(last_attempt)))
+    attempt_no = F.when(F.col("campaign") >= 1, F.col("campaign"))
     in_order = [F.asc_nulls_last("attempt_no")]
     return (
         answered_calls(calls)

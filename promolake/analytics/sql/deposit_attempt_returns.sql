@@ -1,5 +1,5 @@
 WITH attempts AS (
-    SELECT CASE WHEN campaign > 10 THEN 10 WHEN campaign > 0 THEN campaign END AS attempt_no, count(*) AS n_calls,
+    SELECT CASE WHEN campaign > 0 THEN campaign END AS attempt_no, count(*) AS n_calls,
            count(*) FILTER (trim(lower(y), ' ') = 'yes') AS n_deposits,
            coalesce(sum(duration) FILTER (duration > 0), 0)::BIGINT AS talk_seconds
     FROM deposit_calls WHERE trim(lower(y), ' ') IN ('yes', 'no') GROUP BY 1

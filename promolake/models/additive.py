@@ -1,20 +1,28 @@
 """Additive models over categories: an intercept plus one weight per feature value.
 
 Examples with equal features are first summed into weighted cells, so the data is scanned once
-and the solver passes over cells. A fitted model is a table of weights, with the columns feature,
-feature_value, n_rows and weight. It can be stored and read like any other, and scoring is a lookup
-that works on streams too. Features are text and never null.
+and MLlib passes over cells. Feature values are numbered in Spark, and MLlib sees only the numbers.
+A fitted model is a table of weights, with the columns feature, feature_value, n_rows and weight.
+It can be stored and read like any other, and scoring is a lookup that works on streams too.
+Features are text and never null.
 """
 
 import math
 from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from promolake.dimensions import DIMENSIONS
-from promolake.models import newton
 from promolake.operators.joins import with_looked_up
+from promolake.operators.ordering import with_row_number
 from promolake.session import checkpointed, local_frame
 
 INTERCEPT = "intercept"
@@ -23,39 +31,53 @@ CATEGORY_FEATURES = tuple(dimension.id_column for dimension in DIMENSIONS)
 # The logistic loss is the mean over the examples plus PENALTY / 2 times the sum of squared weights.
 PENALTY = 0.001
 
-# The values of one feature add up to the intercept's column, so without a penalty the weights aren't determined.
-_LEAST_PENALTY = 1e-9
+SOLVER_SETTINGS = {"standardization": False, "weightCol": "share", "tol": 1e-11, "maxIter": 100_000}
 
-# All weights are held in one vector while fitting. Features with more values are identifiers, not categories.
-MAX_TERMS = 1_000_000
+_BALLAST_VALUE = 1e12
+_BALLAST_VARIANCE = 0.1
 
 _WEIGHT_COLUMNS = "feature string, feature_value string, n_rows bigint, weight double"
 
 
+class NotSettledError(ArithmeticError):
+    """The solver gave up before it reached the minimum, so there are no weights to store."""
+
+
+class _Cells(NamedTuple):
+    """The examples summed by their features, and over all: their number, weight and mean label."""
+
+    rows: DataFrame
+    features: Sequence[str]
+    n_rows: int
+    mass: float
+    mean_label: float
+
+
 def with_category_features(rows: DataFrame) -> DataFrame:
     """Turn the six category ids into features. A missing id is a value of its own."""
     return rows.withColumns({name: F.coalesce(F.col(name).cast("string"), F.lit("none")) for name in CATEGORY_FEATURES})
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+def fit_logistic(examples: DataFrame, features: Sequence[str], importance: Column | float = 1.0) -> DataFrame:
     """Weights for the log odds that `label` is 1. Without both labels there is only a smoothed intercept."""
-    cells, terms = _cells_and_terms(examples, features)
-    n_rows, n_positive = _totals(terms, features)
-    if not 0 < n_positive < n_rows:
-        return _weight_table(cells, n_rows, [], [math.log((n_positive + 1) / (n_rows - n_positive + 1))])
-    weights = newton.minimise(_numbered(cells, features, terms), len(terms) + 1, newton.log_loss, PENALTY)
-    return _weight_table(cells, n_rows, terms, weights)
+    cells = _cells(examples, features, importance)
+    if not 0 < cells.mean_label < 1:
+        positives = cells.mass * cells.mean_label
+        return _intercept_row(cells, math.log((positives + 1) / (cells.mass - positives + 1)))
+    terms, vectors, n_terms = _numbered(cells)
+    outcomes = vectors.selectExpr("features", "stack(2, 1D, share * label, 0D, share * (1 - label)) AS (label, share)")
+    solver = LogisticRegression(regParam=PENALTY, **SOLVER_SETTINGS)
+    return _fitted(solver, outcomes.union(_ballast(cells, n_terms)), cells, terms)
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Least-squares weights for a finite `label`. The penalty counts about as much as one example."""
-    cells, terms = _cells_and_terms(examples, features)
-    n_rows, _ = _totals(terms, features)
-    if not n_rows:
-        return _weight_table(cells, n_rows, [], [0.0])
-    penalty = max(1 / n_rows, _LEAST_PENALTY)
-    weights = newton.minimise(_numbered(cells, features, terms), len(terms) + 1, newton.squared_loss, penalty)
-    return _weight_table(cells, n_rows, terms, weights)
+    """Least-squares weights for a finite `label`. A penalty about as strong as one example makes them unique."""
+    cells = _cells(examples, features, 1.0)
+    if not cells.n_rows:
+        return _intercept_row(cells, 0.0)
+    terms, vectors, _ = _numbered(cells)
+    solver = LinearRegression(regParam=1 / cells.n_rows, solver="l-bfgs", **SOLVER_SETTINGS)
+    return _fitted(solver, vectors, cells, terms)
 
 
 def with_prediction(rows: DataFrame, weights: DataFrame, features: Sequence[str], name: str) -> DataFrame:
@@ -75,48 +97,60 @@ def holdout_split(identifier: str, is_labelled: Column) -> Column:
     return F.when(is_labelled, F.when(F.col(identifier) % 5 == 0, "test").otherwise("train")).otherwise("unlabelled")
 
 
-def _cells_and_terms(examples: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[Row]]:
-    """The examples summed by their features, and the feature values that occur, most frequent first."""
-    cells = checkpointed(examples.groupBy(*features).agg(F.count("*").alias("n_rows"), F.sum("label").alias("labels")))
-    terms = (
-        cells.unpivot(["n_rows", "labels"], list(features), "feature", "feature_value")
-        .groupBy("feature", "feature_value")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("labels").alias("labels"))
-        .take(MAX_TERMS + 1)
+def _cells(examples: DataFrame, features: Sequence[str], importance: Column | float) -> _Cells:
+    sums = {"n_rows": F.count("*"), "mass": F.sum(F.lit(importance)), "labels": F.sum(importance * F.col("label"))}
+    rows = checkpointed(examples.groupBy(*features).agg(*[total.alias(name) for name, total in sums.items()]))
+    n_rows, mass, labels = rows.agg(*[F.zeroifnull(F.sum(name)) for name in sums]).first()
+    return _Cells(rows, features, n_rows, mass, labels / mass if mass else 0.0)
+
+
+def _numbered(cells: _Cells) -> tuple[DataFrame, DataFrame, int]:
+    """The feature values with a `number` from 1, the cells as one-hot vectors, and the number of values."""
+    values = cells.rows.unpivot("n_rows", list(cells.features), "feature", "feature_value")
+    values = values.groupBy("feature", "feature_value").agg(F.sum("n_rows").alias("n_rows"))
+    terms = with_row_number(values, ["feature", "feature_value"], "number")
+    keys, n_terms = _term_keys(cells.features), terms.count()
+    places = F.sort_array(F.array(*[F.col(key) - 1 for key in keys]))
+    vectors = with_looked_up(cells.rows, terms.drop("n_rows"), keys).select(
+        _sparse_vector(n_terms, places, 1.0),
+        (F.col("labels") / F.col("mass")).alias("label"),
+        (F.col("mass") / cells.mass).alias("share"),
     )
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"The features {', '.join(features)} have more than {MAX_TERMS} values")
-    return cells, sorted(terms, key=lambda term: (-term.n_rows, term))
+    return terms, vectors, n_terms
 
 
-def _totals(terms: Sequence[Row], features: Sequence[str]) -> tuple[int, float]:
-    """The number of examples and the sum of their labels: each has one value of any one feature."""
-    of_one_feature = [term for term in terms if term.feature == features[0]]
-    return sum(term.n_rows for term in of_one_feature), sum(term.labels for term in of_one_feature)
+def _ballast(cells: _Cells, n_terms: int) -> DataFrame:
+    """One example that gives every feature some variance, while adding less than 1e-12 to the loss's gradient.
 
+    MLlib divides each feature by its standard deviation even when it penalises the unscaled weights.
+    The penalty on a very rare value would then be so steep that the solver crawls.
+    """
+    everywhere = _sparse_vector(n_terms, F.sequence(F.col("id"), F.lit(n_terms - 1)), _BALLAST_VALUE)
+    share = F.lit(_BALLAST_VARIANCE / _BALLAST_VALUE**2)
+    return cells.rows.sparkSession.range(1, numPartitions=1).select(everywhere, F.lit(0.0), share)
 
-def _term_keys(features: Sequence[str]) -> dict[str, tuple[str, Column]]:
-    return {f"_{feature}_term": (feature, F.col(feature)) for feature in features}
 
+def _fitted(
+    solver: LogisticRegression | LinearRegression, examples: DataFrame, cells: _Cells, terms: DataFrame
+) -> DataFrame:
+    model = solver.fit(checkpointed(examples))
+    if model.summary.totalIterations >= solver.getMaxIter():
+        raise NotSettledError(f"The weights have not settled after {solver.getMaxIter()} passes")
+    found = model.coefficients.toArray()
+    weights = terms.sparkSession.createDataFrame(pa.table({"number": np.arange(len(found)) + 1, "weight": found}))
+    return checkpointed(_intercept_row(cells, model.intercept).union(terms.join(weights, "number").drop("number")))
+
+
+def _sparse_vector(size: int, places: Column, value: float) -> Column:
+    """MLlib's `features`. SQL has no function that makes a sparse vector, but it can read one from JSON."""
+    parts = {"type": 0, "size": size, "indices": places, "values": F.array_repeat(F.lit(value), F.size(places))}
+    vector = F.struct(*[F.lit(part).alias(name) for name, part in parts.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"].alias("features")
 
-def _numbered(cells: DataFrame, features: Sequence[str], terms: Sequence[Row]) -> DataFrame:
-    """The cells in the form that `newton.minimise` passes over."""
-    numbers = local_frame(
-        cells.sparkSession,
-        [(term.feature, term.feature_value, number) for number, term in enumerate(terms, start=1)],
-        "feature string, feature_value string, number int",
-    )
-    keys, (n_rows, _) = _term_keys(features), _totals(terms, features)
-    return checkpointed(
-        with_looked_up(cells, numbers, keys).select(
-            F.array(F.lit(0), *keys).alias("terms"),
-            (F.col("labels") / F.col("n_rows")).alias("label"),
-            (F.col("n_rows") / n_rows).alias("share"),
-        )
-    )
 
+def _intercept_row(cells: _Cells, weight: float) -> DataFrame:
+    return local_frame(cells.rows.sparkSession, [(INTERCEPT, "", cells.n_rows, weight)], _WEIGHT_COLUMNS)
 
-def _weight_table(cells: DataFrame, n_rows: int, terms: Sequence[Row], weights: Sequence[float]) -> DataFrame:
-    described = [(INTERCEPT, "", n_rows), *[(term.feature, term.feature_value, term.n_rows) for term in terms]]
-    rows = [(*term, float(weight)) for term, weight in zip(described, weights)]
-    return local_frame(cells.sparkSession, rows, _WEIGHT_COLUMNS).coalesce(1)
+
+def _term_keys(features: Sequence[str]) -> dict[str, tuple[str, Column]]:
+    return {f"_{feature}_term": (feature, F.col(feature)) for feature in features}

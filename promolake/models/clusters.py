@@ -1,8 +1,7 @@
 """Performance profiles: k-means over the campaigns' conversion, return and engagement.
 
-K-means passes over its input many times. So the facts are first summed into the cells of a fine
-grid, each standing at its points' mean with their count as weight, and MLlib iterates over the
-cells. Every fact row is then given the centre nearest to its own values.
+K-means passes over its input many times, so it is given each distinct point once, with its count as
+weight. Every fact row is then given the centre nearest to its own values.
 """
 
 import math
@@ -21,9 +20,8 @@ from promolake.sources import inputs
 
 PROFILE_MEASURES = ("conversion_rate", "roi", "engagement_score")
 
-# Cells per standard deviation. A finer grid is tried while the points fill too few cells.
-_GRID_STEPS = (5, 500)
-_MIN_CELLS = 500
+# A run ends when no centre moves further than this, in standard deviations, however many passes that takes.
+_SETTLED = {"tol": 0.005, "maxIter": 2**31 - 1}
 
 # One run can end in a poor local optimum, so several start differently and the best is kept.
 _STARTS = ("k-means||", "k-means||", "k-means||", "random")
@@ -34,7 +32,7 @@ def performance_profiles(facts: DataFrame, n_clusters: int = 5) -> DataFrame:
     is_usable = reduce(operator.and_, (is_finite(F.col(name)) for name in PROFILE_MEASURES))
     points = facts.where(is_usable).select("campaign_id", *PROFILE_MEASURES)
     coordinates = _standardised(points)
-    centres = _centres(*_grid_cells(points, coordinates), n_clusters)
+    centres = _centres(_weighted_points(points, coordinates), n_clusters)
 
     def squared_distance(centre: Sequence[float]) -> Column:
         return sum((coordinate - at) * (coordinate - at) for coordinate, at in zip(coordinates, centre))
@@ -63,27 +61,19 @@ def _standardised(points: DataFrame) -> list[Column]:
     ]
 
 
-def _grid_cells(points: DataFrame, coordinates: Sequence[Column]) -> tuple[DataFrame, int]:
-    """The weighted cells of the coarsest grid that shows enough detail, or else the distinct points."""
-    grids = [[F.floor(coordinate * steps) for coordinate in coordinates] for steps in _GRID_STEPS]
-    position = array_to_vector(F.array(*map(F.avg, coordinates)))
-    for grid in [*grids, PROFILE_MEASURES]:
-        cells = checkpointed(points.groupBy(*grid).agg(position.alias("features"), F.count("*").alias("weight")))
-        n_cells = cells.count()
-        if n_cells >= _MIN_CELLS:
-            break
-    return cells.select("features", "weight"), n_cells
+def _weighted_points(points: DataFrame, coordinates: Sequence[Column]) -> DataFrame:
+    counted = points.groupBy(*PROFILE_MEASURES).agg(F.count("*").alias("weight"))
+    return checkpointed(counted.select(array_to_vector(F.array(*coordinates)).alias("features"), "weight"))
 
 
-def _centres(cells: DataFrame, n_cells: int, n_clusters: int) -> list[list[float]]:
-    if n_cells <= n_clusters:
-        own_centres = sorted(cell.features.toArray().tolist() for cell in cells.collect())
-        return own_centres or [[0.0] * len(PROFILE_MEASURES)]
+def _centres(points: DataFrame, n_clusters: int) -> list[list[float]]:
+    few = points.take(n_clusters + 1)
+    if len(few) <= n_clusters:
+        return sorted(point.features.toArray().tolist() for point in few) or [[0.0] * len(PROFILE_MEASURES)]
 
     def fit(seed: int) -> KMeansModel:
-        estimator = KMeans(k=n_clusters, weightCol="weight", initMode=_STARTS[seed], seed=seed, tol=0.01, maxIter=50)
-        return estimator.fit(cells)
+        return KMeans(k=n_clusters, weightCol="weight", initMode=_STARTS[seed], seed=seed, **_SETTLED).fit(points)
 
-    models = map_concurrently(cells.sparkSession, fit, range(len(_STARTS)))
+    models = map_concurrently(points.sparkSession, fit, range(len(_STARTS)))
     best = min(models, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -1,32 +1,23 @@
-"""The quality of a model on held-out rows, each from one aggregation."""
+"""The quality of a model on held-out rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Scores are compared in this many steps, which bounds the histogram however many rows there are.
-SCORE_STEPS = 10_000
+from promolake.operators.ordering import with_running_total
 
 
 def classifier_quality(scored: DataFrame) -> dict:
-    """Rows, mean `label`, mean `score` and ROC AUC. A figure that the rows don't define is None."""
-    histogram = (
-        scored.groupBy(F.floor(F.col("score") * SCORE_STEPS))
-        .agg(F.sum("label"), F.sum(1 - F.col("label")), F.sum("score"))
-        .collect()
+    """Rows, mean `label`, mean `score` and the exact ROC AUC. A figure that the rows don't define is None."""
+    label, positives, negatives = F.col("label").cast("double"), F.col("positives"), F.col("negatives")
+    by_score = scored.groupBy("score").agg(F.sum(label).alias("positives"), F.sum(1 - label).alias("negatives"))
+    n_rows, ordered_pairs = F.sum(positives + negatives), F.sum(positives * (F.col("running_total") - negatives / 2))
+    figures = with_running_total(by_score, [], ["score"], negatives).agg(
+        F.zeroifnull(n_rows).cast("bigint").alias("n_rows"),
+        (F.sum(positives) / n_rows).alias("mean_label"),
+        (F.sum(F.col("score") * (positives + negatives)) / n_rows).alias("mean_score"),
+        F.try_divide(ordered_pairs, F.sum(positives) * F.sum(negatives)).alias("roc_auc"),
     )
-    positives = negatives = ordered_pairs = score_sum = 0
-    for _, step_positives, step_negatives, step_score_sum in sorted(histogram):
-        ordered_pairs += step_positives * (negatives + step_negatives / 2)
-        positives += step_positives
-        negatives += step_negatives
-        score_sum += step_score_sum
-    n_rows = positives + negatives
-    return {
-        "n_rows": n_rows,
-        "mean_label": positives / n_rows if n_rows else None,
-        "mean_score": score_sum / n_rows if n_rows else None,
-        "roc_auc": ordered_pairs / (positives * negatives) if positives and negatives else None,
-    }
+    return figures.first().asDict()
 
 
 def regression_quality(predicted: DataFrame, actual: str, prediction: str) -> dict:

@@ -1,6 +1,7 @@
 """Forecasting each channel's daily clicks: its recent level times its usual weekly pattern."""
 
 import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from promolake.sources import inputs
 
 HORIZON_DAYS = 28
 
-# The level follows the latest weeks; the pattern is steadier, and is read from more of them.
-LEVEL_WEEKS = 4
-PATTERN_WEEKS = 26
+
+class Memory(NamedTuple):
+    """The latest weeks that set the level, and the weekly pattern, which is steadier and is read from more of them."""
+
+    level_weeks: int = 4
+    pattern_weeks: int = 26
 
 
 def daily_clicks(facts: DataFrame) -> DataFrame:
@@ -20,7 +24,9 @@ def daily_clicks(facts: DataFrame) -> DataFrame:
     return usable.groupBy("channel_id", "date").agg(F.sum("clicks").alias("actual_clicks"))
 
 
-def forecast(daily: DataFrame, first_day: datetime.date | None, days: int = HORIZON_DAYS) -> DataFrame:
+def forecast(
+    daily: DataFrame, first_day: datetime.date | None, days: int = HORIZON_DAYS, memory: Memory = Memory()
+) -> DataFrame:
     """Forecast the days from `first_day` on, for each channel with earlier days and from those alone.
 
     A weekday's share of the week is its median over the weeks, so one extraordinary day doesn't bend the pattern.
@@ -33,11 +39,12 @@ def forecast(daily: DataFrame, first_day: datetime.date | None, days: int = HORI
 
     def usual_share(weekday: int) -> Column:
         share = F.try_divide(F.col("weekday_clicks")[weekday], week_clicks)
-        return F.zeroifnull(F.median(F.when(weeks_ago <= PATTERN_WEEKS, share)))
+        return F.zeroifnull(F.median(F.when(weeks_ago <= memory.pattern_weeks, share)))
 
     weekday_clicks = F.array(*[clicks_where(F.weekday("date") == weekday, "actual_clicks") for weekday in range(7)])
     # A channel younger than the level's window has its clicks divided by the weeks that it has had.
-    level = clicks_where(weeks_ago <= LEVEL_WEEKS, "week_clicks") / F.least(F.max(weeks_ago), F.lit(LEVEL_WEEKS))
+    level_weeks = F.least(F.max(weeks_ago), F.lit(memory.level_weeks))
+    level = clicks_where(weeks_ago <= memory.level_weeks, "week_clicks") / level_weeks
     return (
         daily.where(F.col("date") < start)
         .groupBy("channel_id", F.ceil(F.datediff(start, "date") / 7).alias("weeks_ago"))
@@ -49,23 +56,28 @@ def forecast(daily: DataFrame, first_day: datetime.date | None, days: int = HORI
     )
 
 
-def outlook(facts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+def outlook(facts: DataFrame, days: int = HORIZON_DAYS, memory: Memory = Memory()) -> DataFrame:
     """Forecast the days that follow the latest fact."""
     daily = checkpointed(daily_clicks(facts))
-    return forecast(daily, daily.agg(F.date_add(F.max("date"), 1)).first()[0], days)
+    return forecast(daily, daily.agg(F.date_add(F.max("date"), 1)).first()[0], days, memory)
 
 
-def backtest(facts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+def backtest(facts: DataFrame, days: int = HORIZON_DAYS, memory: Memory = Memory()) -> DataFrame:
     """Forecast the latest days from the ones before, beside the clicks that they really had."""
     daily = checkpointed(daily_clicks(facts))
     first_day = daily.agg(F.date_sub(F.max("date"), days - 1)).first()[0]
     return (
-        forecast(daily, first_day, days)
+        forecast(daily, first_day, days, memory)
         .join(daily, ["channel_id", "date"], "left")
         .select("channel_id", "date", F.zeroifnull("actual_clicks").alias("actual_clicks"), "forecast_clicks")
     )
 
 
-def channel_clicks_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_clicks_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    level_weeks: int = Memory().level_weeks,
+    pattern_weeks: int = Memory().pattern_weeks,
+) -> DataFrame:
     """Each channel's daily clicks forecast four weeks ahead, tested on the latest four weeks."""
-    return backtest(inputs.FACTS.read(spark, data_dir))
+    return backtest(inputs.FACTS.read(spark, data_dir), memory=Memory(level_weeks, pattern_weeks))

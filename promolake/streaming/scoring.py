@@ -1,6 +1,6 @@
 """Scoring each streamed campaign's chance of converting well, with a model learned from the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,14 +19,17 @@ _FEATURES = (*CATEGORY_FEATURES, "channel_and_segment")
 
 
 def train_conversion_model(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Fit and store the chance of a high conversion rate, from the facts with a plausible one.
+    """Fit and store the chance of a high conversion rate, from all facts with a plausible one.
 
-    A campaign's agreeing reports count once, or one that is reported very often would set the weights alone.
+    A campaign's rows share one vote, or one that is reported very often would set the weights alone.
+    A row without a campaign id has a vote of its own.
     """
-    rate = F.col("conversion_rate")
+    rate, n_rows = F.col("conversion_rate"), F.col("count")
     label = (rate > HIGH_CONVERSION_RATE).cast("int").alias("label")
-    examples = facts.where(rate.between(0, 1)).select("campaign_id", *CATEGORY_FEATURES, label).distinct()
-    warehouse.replace(CONVERSION_MODEL, fit_logistic(_with_features(examples), _FEATURES))
+    alike = facts.where(rate.between(0, 1)).groupBy("campaign_id", *CATEGORY_FEATURES, label).count()
+    sharing = F.when(F.isnull("campaign_id"), 1).otherwise(F.sum(n_rows).over(Window.partitionBy("campaign_id")))
+    examples = _with_features(alike.withColumn("votes", n_rows / sharing))
+    warehouse.replace(CONVERSION_MODEL, fit_logistic(examples, _FEATURES, F.col("votes")))
 
 
 def scoring_job(warehouse: Warehouse, messages: DataFrame, members: DataFrame) -> DataStreamWriter:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from promolake.analytics.call_effort import attempt_returns
 from promolake.dimensions import CHANNEL, CUSTOMER_SEGMENT
 from promolake.models import (
     additive,
@@ -17,8 +18,8 @@ from promolake.models import (
     deposit_features,
     deposit_propensity,
     deposit_rules,
+    evaluation,
     forecast,
-    newton,
 )
 from promolake.models.deposit_features import CLIENT_FEATURES
 from promolake.session import local_frame
@@ -72,34 +73,47 @@ def test_odds_ratios_are_those_of_the_true_minimum(spark, data_dir):
     assert fitted.odds_ratio.to_dict() == pytest.approx(wanted.to_dict(), rel=0.005)
 
 
-def test_terms_beyond_the_joint_ones_reach_the_same_minimum(spark, small_dir, monkeypatch):
-    calls, features = plain_calls(small_dir)
-    monkeypatch.setattr(newton, "JOINT_TERMS", 42)
-    fitted = deposit_features.deposit_driver_odds(spark, small_dir).collect()
-    wanted = np.exp(newton_fit(features, calls.label.dropna()))
-    assert len(fitted) > 48
-    for row in fitted:
-        assert row.odds_ratio == pytest.approx(wanted[f"{row.feature}={row.feature_value}"], rel=0.005)
+def slopes_at(weights, examples: pd.DataFrame, features: list[str]) -> list[float]:
+    """The gradient of the penalised logistic loss, which is zero at the minimum."""
+    found = {(row.feature, row.feature_value): row.weight for row in weights.collect()}
+    scores = found["intercept", ""] + sum(np.array([found[name, each] for each in examples[name]]) for name in features)
+    errors = (1 / (1 + np.exp(-scores)) - examples.label) * examples.votes / examples.votes.sum()
+    sums = {name: errors.groupby(examples[name]).sum() for name in features}
+    return [errors.sum(), *[sums[name][value] + 0.001 * found[name, value] for name, value in found if name in sums]]
 
 
-def test_a_linear_fit_settles_when_most_values_are_beyond_the_joint_ones(spark, caplog):
-    shop, kind = F.col("id") % (4 * newton.JOINT_TERMS), F.col("id") % 7
-    examples = spark.range(40 * newton.JOINT_TERMS).select(
+def test_thousands_of_feature_values_all_reach_the_minimum(spark):
+    shop, kind = F.col("id") % 3001, F.col("id") % 7
+    label = (F.pmod(F.hash("id"), F.lit(12)) < kind + shop % 3).cast("int")
+    examples = spark.range(30_000).select(shop.cast("string"), kind.cast("string"), label, F.lit(1.0))
+    examples = examples.toDF("shop", "kind", "label", "votes")
+    slopes = slopes_at(additive.fit_logistic(examples, ["shop", "kind"]), examples.toPandas(), ["shop", "kind"])
+    assert slopes == pytest.approx([0] * 3009, abs=1e-6)
+
+
+def test_a_linear_fit_settles_with_thousands_of_feature_values(spark):
+    shop, kind = F.col("id") % 2000, F.col("id") % 7
+    examples = spark.range(20_000).select(
         shop.cast("string").alias("shop"), kind.cast("string").alias("kind"), (5 + F.sin(shop) + kind).alias("label")
     )
     weights = additive.fit_linear(examples, ["shop", "kind"])
     predicted = additive.with_prediction(examples, weights, ["shop", "kind"], "predicted")
     assert predicted.agg(F.max(F.abs(F.col("predicted") - F.col("label")))).first()[0] < 0.2
-    assert "not settled" not in caplog.text
 
 
-def test_a_value_as_rare_as_one_in_a_trillion_does_not_hinder_the_fit(spark, caplog):
-    cells = [([0, 1], 0.1, 0.7), ([0, 2], 0.9, 0.3 - 1e-12), ([0, 3], 1.0, 1e-12)]
-    examples = local_frame(spark, cells, "terms array<int>, label double, share double")
-    weights = newton.minimise(examples, 4, newton.log_loss, 0.001)
-    slopes = [share * (1 / (1 + math.exp(-weights[terms].sum())) - label) for terms, label, share in cells]
-    assert [sum(slopes), *(slopes + 0.001 * weights[1:])] == pytest.approx([0] * 4, abs=1e-9)
-    assert "not settled" not in caplog.text
+def test_a_value_as_rare_as_one_in_a_trillion_does_not_hinder_the_fit(spark, monkeypatch):
+    monkeypatch.setitem(additive.SOLVER_SETTINGS, "maxIter", 100)
+    rows = [("a", 1, 0.07), ("a", 0, 0.63), ("b", 1, 0.27), ("b", 0, 0.03), ("c", 1, 1e-12)]
+    examples = local_frame(spark, rows, "kind string, label int, votes double")
+    weights = additive.fit_logistic(examples, ["kind"], F.col("votes"))
+    assert slopes_at(weights, examples.toPandas(), ["kind"]) == pytest.approx([0] * 4, abs=1e-9)
+
+
+def test_unsettled_weights_are_not_stored(spark, warehouse, small_dir, monkeypatch):
+    monkeypatch.setitem(additive.SOLVER_SETTINGS, "maxIter", 3)
+    with pytest.raises(additive.NotSettledError):
+        deposit_propensity.train_propensity(warehouse, inputs.DEPOSIT_CALLS.read(spark, small_dir))
+    assert not warehouse.exists(deposit_propensity.PROPENSITY_MODEL)
 
 
 def test_one_answer_gives_no_odds_but_still_scores(spark, warehouse, small_dir):
@@ -109,11 +123,16 @@ def test_one_answer_gives_no_odds_but_still_scores(spark, warehouse, small_dir):
     assert all(0 < row.score < 0.01 for row in deposit_propensity.score_calls(warehouse, calls).collect())
 
 
-def test_identifiers_are_refused_as_features(spark, monkeypatch):
-    monkeypatch.setattr(additive, "MAX_TERMS", 10)
-    examples = spark.range(11).select(F.col("id").cast("string"), (F.col("id") % 2).alias("label"))
-    with pytest.raises(ValueError, match="more than 10 values"):
-        additive.fit_logistic(examples, ["id"])
+def test_the_auc_tells_the_tiniest_scores_apart(spark, as_on_a_cluster):
+    rows = [(int(number % 9 > 5 or number % 13 == 0), number % 9 * 1e-12) for number in range(200)]
+    reported = evaluation.classifier_quality(local_frame(spark, rows, "label int, score double"))
+    labels, scores = zip(*rows)
+    assert reported["n_rows"] == 200 and reported["roc_auc"] == pytest.approx(roc_auc(scores, labels), abs=1e-12)
+
+
+def test_every_attempt_has_its_own_row(spark, small_dir):
+    calls = inputs.DEPOSIT_CALLS.read(spark, small_dir).withColumn("campaign", (F.col("call_id") % 25 + 1).cast("int"))
+    assert sorted(row.attempt_no for row in attempt_returns(calls).collect()) == list(range(1, 26))
 
 
 def test_propensity_on_held_out_calls(spark, warehouse, large_dir):
@@ -297,6 +316,13 @@ def test_copies_of_one_fact_do_not_move_the_conversion_model(spark, warehouse, s
     assert weights(facts.union(copies)) == pytest.approx(weights(facts), abs=0.05)
 
 
+def test_facts_without_a_campaign_id_each_count_in_the_conversion_model(spark, warehouse):
+    facts = local_frame(spark, [(0.2,)] * 90 + [(0.01,)] * 10, "conversion_rate double")
+    scoring.train_conversion_model(warehouse, facts.unionByName(local_frame(spark, [], inputs.FACTS.ddl), True))
+    log_odds = sum(row.weight for row in warehouse.read(scoring.CONVERSION_MODEL).collect())
+    assert log_odds == pytest.approx(math.log(9), abs=1e-4)
+
+
 def test_conversion_scores_rank_as_well_as_shares_by_channel_and_segment(spark, large_dir):
     outcomes = defaultdict(list)
     for fact in input_rows(inputs.FACTS, large_dir):
