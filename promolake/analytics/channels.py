@@ -85,27 +85,24 @@ def active_spend(facts: DataFrame, members: DataFrame) -> DataFrame:
 
 def correlations(facts: DataFrame) -> DataFrame:
     """Pearson's coefficient for each pair of measures in each channel, over the rows where both are finite."""
-    pairs = list(combinations(CORRELATED, 2))
     finite = facts.select(
         "channel_id", *[F.when(is_finite(F.col(name)), F.col(name).cast("double")).alias(name) for name in CORRELATED]
     )
 
-    def beside(name: str, other: str) -> Column:
-        return F.when(F.col(other).isNotNull(), F.col(name))
-
-    def varies(name: str) -> Column:
+    def of_pair(first: str, second: str) -> Column:
+        a, b = F.when(F.isnotnull(second), F.col(first)), F.when(F.isnotnull(first), F.col(second))
         # Merging partial results can leave a constant with a variance just above zero.
-        return F.min(name) < F.max(name)
+        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        pearson = F.try_divide(F.covar_pop(first, second), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.struct(
+            F.lit(first).alias("measure_a"),
+            F.lit(second).alias("measure_b"),
+            F.count(a).alias("n_pairs"),
+            F.when(both_vary, pearson).alias("correlation"),
+        )
 
-    cells = [cell for no, (a, b) in enumerate(pairs) for cell in (F.lit(no), beside(a, b), beside(b, a))]
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    firsts, seconds = (F.lit(list(names))[F.col("pair_no")] for names in zip(*pairs))
-    return (
-        finite.select("channel_id", F.stack(F.lit(len(pairs)), *cells).alias("pair_no", "a", "b"))
-        .groupBy("channel_id", "pair_no")
-        .agg(F.count("a").alias("n_pairs"), F.when(varies("a") & varies("b"), pearson).alias("correlation"))
-        .select("channel_id", firsts.alias("measure_a"), seconds.alias("measure_b"), "n_pairs", "correlation")
-    )
+    pairs = F.array(*[of_pair(*names) for names in combinations(CORRELATED, 2)])
+    return finite.groupBy("channel_id").agg(pairs.alias("pairs")).select("channel_id", F.inline("pairs"))
 
 
 def channel_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

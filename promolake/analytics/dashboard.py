@@ -67,9 +67,19 @@ def store_cube(warehouse: Warehouse, facts: DataFrame, members: DataFrame) -> Da
 def drill_through(
     facts: DataFrame, members: DataFrame, company: str, channel: str, first_day: datetime.date, last_day: datetime.date
 ) -> DataFrame:
-    """The fact rows of one company and channel, named exactly, in a period that includes both its ends."""
+    """The fact rows of one company and channel, named exactly, in a period that includes both its ends.
+
+    A name has one id as a rule. Its least and greatest are looked up first, so that the scan can skip the others.
+    """
+    names = {COMPANY: company, CHANNEL: channel}
+    ids = [
+        F.when((F.col("dimension") == dimension.name) & (F.col("member_name") == name), F.col("member_id"))
+        for dimension, name in names.items()
+    ]
+    for dimension, ends in zip(names, members.agg(*[F.array(F.min(each), F.max(each)) for each in ids]).first()):
+        facts = facts.where(F.col(dimension.id_column).between(*ends))
     return (
-        with_member_names(facts.where(F.col("date").between(first_day, last_day)), members, [COMPANY, CHANNEL])
+        with_member_names(facts.where(F.col("date").between(first_day, last_day)), members, list(names))
         .where((F.col("company_name") == company) & (F.col("channel_type") == channel))
         .select(*DETAILS)
     )

@@ -3,38 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promolake.operators.ordering import BLOCK, ordered_blocks
+from promolake.operators.ordering import BLOCK, sort_evenly
 from promolake.schema import MEASURES
+from promolake.session import checkpointed
 from promolake.sources import inputs
 from promolake.sources.warehouse import Table, Warehouse
 
 VERSION_HISTORY = Table("campaign_version_history", "star")
 
 _SENDING_ORDER = ("sent_at", "message_id")
+_PIECE = ["campaign_id", BLOCK]
+_VERSION = ("campaign_id", "version_no", "valid_from", "valid_to", "figures.*", "n_messages")
 
 
 def version_history(messages: DataFrame) -> DataFrame:
     """One row per run of a campaign's consecutive messages with equal figures, numbered from 1.
 
-    One campaign may send much of the feed, so its messages are not ordered in one task. Versions
-    are found within blocks of the sorted feed, and those that straddle a boundary are put together.
+    One campaign may send much of the feed, so its messages are not ordered in one task. Each block
+    of the sorted feed is reduced to runs once. Only the runs at the ends of a block's first and
+    last campaign, at most four per block, are then looked at together.
     """
+    runs = checkpointed(runs_in_blocks(messages))
+    outer_campaigns = F.array_distinct(F.array(F.min("campaign_id"), F.max("campaign_id")))
+    outer_pieces = runs.groupBy(BLOCK).agg(F.explode(outer_campaigns).alias("campaign_id"))
+    is_end = (F.col("run_no") == 1) | F.isnull("valid_to")
+    ends = checkpointed(_with_shift(runs.where(is_end).join(F.broadcast(outer_pieces), _PIECE)))
+
+    version_no = (F.col("run_no") + F.zeroifnull("shift")).alias("version_no")
+    shifted = runs.join(F.broadcast(ends.select(*_PIECE, "shift").distinct()), _PIECE, "left")
+    whole = shifted.where(F.isnull("shift") | ~is_end).withColumn("version_no", version_no)
+    joined = ends.groupBy("campaign_id", version_no).agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", BLOCK).alias("valid_to"),
+        F.min_by("figures", BLOCK).alias("figures"),
+        F.sum("n_messages").alias("n_messages"),
+    )
+    return whole.select(*_VERSION).union(joined.select(*_VERSION))
+
+
+def runs_in_blocks(messages: DataFrame) -> DataFrame:
+    """The runs of equal figures in each piece, that is, campaign and block. A piece's last has no `valid_to`."""
     reports = messages.select("campaign_id", *_SENDING_ORDER, F.struct(*MEASURES).alias("figures"))
-    blocks = ordered_blocks(reports, ["campaign_id", *_SENDING_ORDER])
-    piece = Window.partitionBy("campaign_id", BLOCK).orderBy(*_SENDING_ORDER)
+    piece = Window.partitionBy(*_PIECE).orderBy(*_SENDING_ORDER)
     is_change = ~F.col("figures").eqNullSafe(F.lag("figures").over(piece))
-    marked = blocks.withColumns(
-        {"is_change": is_change.cast("int"), "next_sent_at": F.lead("sent_at").over(piece)}
-    ).withColumn("run_no", F.sum("is_change").over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
     return (
-        marked.join(F.broadcast(_seams(marked)), ["campaign_id", BLOCK], "left")
-        .withColumn("next_sent_at", F.coalesce("next_sent_at", "next_piece_sent_at"))
-        .groupBy("campaign_id", (F.col("run_no") + F.zeroifnull("versions_before")).alias("version_no"))
+        sort_evenly(reports, ["campaign_id", *_SENDING_ORDER])
+        .withColumn(BLOCK, F.spark_partition_id())
+        .withColumns({"is_change": is_change, "next_sent_at": F.lead("sent_at").over(piece)})
+        .withColumn("run_no", F.count_if("is_change").over(piece.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*_PIECE, "run_no", "figures")
         .agg(
             F.min("sent_at").alias("valid_from"),
-            F.when(F.bool_and(F.col("next_sent_at").isNotNull()), F.max("next_sent_at")).alias("valid_to"),
-            *[F.any_value(F.col("figures")[name]).alias(name) for name in MEASURES],
+            F.when(F.bool_and(F.isnotnull("next_sent_at")), F.max("next_sent_at")).alias("valid_to"),
             F.count("*").alias("n_messages"),
         )
     )
@@ -49,29 +69,15 @@ def campaign_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_version_history(Warehouse.temporary(spark), inputs.MESSAGES.read(spark, data_dir))
 
 
-def _seams(marked: DataFrame) -> DataFrame:
-    """For the campaigns that span blocks, at most two per block: how each piece joins its neighbours."""
-    pieces = marked.groupBy("campaign_id", BLOCK).agg(
-        F.max("run_no").alias("n_runs"),
-        F.min("sent_at").alias("first_sent_at"),
-        F.min_by("figures", "run_no").alias("opening"),
-        F.max_by("figures", "run_no").alias("closing"),
-    )
-    campaign = Window.partitionBy("campaign_id").orderBy(BLOCK)
-    continues_version = F.col("opening").eqNullSafe(F.lag("closing").over(campaign))
-    return (
-        pieces.withColumns(
-            {
-                "n_new": F.col("n_runs") - continues_version.cast("int"),
-                "next_piece_sent_at": F.lead("first_sent_at").over(campaign),
-                "piece_no": F.row_number().over(campaign),
-            }
-        )
-        .where((F.col("piece_no") > 1) | F.col("next_piece_sent_at").isNotNull())
-        .select(
-            "campaign_id",
-            BLOCK,
-            "next_piece_sent_at",
-            (F.sum("n_new").over(campaign) - F.col("n_runs")).alias("versions_before"),
-        )
+def _with_shift(ends: DataFrame) -> DataFrame:
+    """Add the `shift` from a piece's run numbers to version numbers, and end each piece where the next begins."""
+    campaign = Window.partitionBy("campaign_id").orderBy(BLOCK, "run_no")
+    continues = (F.col("run_no") == 1) & F.col("figures").eqNullSafe(F.lag("figures").over(campaign))
+    runs_of_piece = F.when(F.isnull("valid_to"), F.col("run_no"))
+    runs_before = F.sum(runs_of_piece).over(campaign.rowsBetween(Window.unboundedPreceding, -1))
+    return ends.withColumn("continues", continues).withColumns(
+        {
+            "shift": F.zeroifnull(runs_before) - F.count_if("continues").over(campaign),
+            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(campaign)),
+        }
     )

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from promolake.dimensions import DIMENSIONS, Dimension
-from promolake.operators.joins import fits_broadcast
 from promolake.operators.members import with_member_names
 from promolake.sources import inputs
 from promolake.sources.warehouse import Warehouse
@@ -68,7 +67,8 @@ def publish_staged_facts(warehouse: Warehouse, facts_table: str, members_table:
     """Publish the view that the monthly marts read, and return its name.
 
     Grouping each dimension by id proves to Catalyst that its join cannot multiply rows, so a
-    query on the view loses the joins whose names it doesn't use.
+    query on the view loses the joins whose names it doesn't use. The members may grow after the view
+    is published, so it leaves the choice of broadcasting them to each query.
     """
     wanted = dimensions_named_in(MONTHLY_MART_COLUMNS)
     joins = "".join(
@@ -79,9 +79,7 @@ def publish_staged_facts(warehouse: Warehouse, facts_table: str, members_table:
         ) AS {dimension.table} USING ({dimension.id_column})"""
         for dimension in wanted
     )
-    is_small = fits_broadcast(warehouse.spark.table(members_table))
-    hint = f"/*+ BROADCAST({', '.join(dimension.table for dimension in wanted)}) */" if is_small else ""
-    query = f"SELECT {hint} {', '.join(MONTHLY_MART_COLUMNS)} FROM {facts_table}{joins}"
+    query = f"SELECT {', '.join(MONTHLY_MART_COLUMNS)} FROM {facts_table}{joins}"
     return warehouse.publish_view("stg_fact_subs", query)
 
 

@@ -1,21 +1,24 @@
 """Declared data tests: not_null, unique, accepted_values and relationships.
 
-However many tests are declared, each table is scanned once. Every test names the values it
-has to look at; these are counted together, and each test's failures follow from the counts.
+Null and relationship tests judge single rows, and share one scan of their table from which only
+failing rows go on. The other two group by their own columns, and share a shuffle where these have
+the same types.
 """
 
+import operator
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
+from promolake.operators.joins import with_looked_up
 from promolake.session import local_frame
 
+_OF_SINGLE_ROWS = ("not_null", "relationships")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -50,32 +53,10 @@ def relationships(model: str, column: str, parent_model: str, parent_column: str
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check: model, column_name, test_name, failures and passed."""
-    wanted = defaultdict(list)
-    for check_no, check in enumerate(checks):
-        wanted[check.model].append((check_no, False, *_value_to_count(models[check.model], check)))
-        if check.parent:
-            parent_model, parent_column = check.parent
-            wanted[parent_model].append((check_no, True, *_value_of(models[parent_model], parent_column)))
-    values = reduce(DataFrame.union, (_stacked(models[model], entries) for model, entries in wanted.items()))
-
-    def is_test(test_name: str) -> Column:
-        return F.col("check_no").isin([no for no, check in enumerate(checks) if check.test_name == test_name])
-
-    failures_of_value = (
-        F.when(is_test("unique"), (F.col("n_rows") > 1).cast("bigint"))
-        .when(is_test("accepted_values"), 1)
-        .when(F.col("in_parent"), 0)
-        .otherwise(F.col("n_rows"))
-    )
-    failures = (
-        values.where("number IS NOT NULL OR text IS NOT NULL")
-        .groupBy("check_no", "number", "text")
-        .agg(F.count("*").alias("n_rows"), F.bool_or("in_parent").alias("in_parent"))
-        .groupBy("check_no")
-        .agg(F.sum(failures_of_value).alias("failures"))
-    )
+    each_failure = reduce(DataFrame.union, [*_failing_rows(models, checks), *_failing_values(models, checks)])
+    failures = each_failure.groupBy("check_no").agg(F.count("*").alias("failures"))
     declared = local_frame(
-        values.sparkSession,
+        failures.sparkSession,
         [(no, check.model, ",".join(check.columns), check.test_name) for no, check in enumerate(checks)],
         "check_no int, model string, column_name string, test_name string",
     )
@@ -87,31 +68,50 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
-class _Value(NamedTuple):
-    """What a row is counted under. Whole numbers stay numbers: making text of them would double the scan's cost."""
-
-    number: Column | None = None
-    text: Column | None = None
-
-
-def _value_of(rows: DataFrame, name: str) -> _Value:
-    if isinstance(rows.schema[name].dataType, IntegralType):
-        return _Value(number=F.col(name).cast("bigint"))
-    return _Value(text=F.col(name).cast("string"))
-
-
-def _value_to_count(rows: DataFrame, check: Check) -> _Value:
-    """Both parts are null where a row cannot fail the check."""
-    if len(check.columns) > 1:
-        return _Value(text=F.to_json(F.struct(*[F.col(name).cast("string") for name in check.columns])))
-    (name,) = check.columns
-    if check.test_name == "not_null":
-        return _Value(text=F.when(F.isnull(name), ""))
-    if check.test_name == "accepted_values":
-        return _Value(text=F.when(~F.col(name).isin(*check.accepted), F.col(name).cast("string")))
-    return _value_of(rows, name)
-
-
-def _stacked(rows: DataFrame, entries: Sequence[tuple]) -> DataFrame:
-    cells = [F.lit(cell) for entry in entries for cell in entry]
-    return rows.select(F.stack(F.lit(len(entries)), *cells).alias("check_no", "in_parent", "number", "text"))
+def _failing_rows(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """For each model, a `check_no` for every null or relationship test that one of its rows fails."""
+    by_model = defaultdict(dict)
+    for check_no, check in enumerate(checks):
+        if check.test_name in _OF_SINGLE_ROWS:
+            by_model[check.model][check_no] = check
+    for model, own in by_model.items():
+        rows = _with_parents(models, model, {no: check for no, check in own.items() if check.parent})
+        fails = {
+            no: F.isnotnull(*check.columns) & F.isnull(f"_parent_{no}") if check.parent else F.isnull(*check.columns)
+            for no, check in own.items()
+        }
+        failed = F.array_remove(F.array(*[F.when(each, no).otherwise(-1) for no, each in fails.items()]), -1)
+        yield rows.where(reduce(operator.or_, fails.values())).select(F.explode(failed).alias("check_no"))
+
+
+def _with_parents(models: Mapping[str, DataFrame], model: str, checks: Mapping[int, Check]) -> DataFrame:
+    """Add `_parent_<check_no>` for each relationship: true if the parent has the row's value, and else null."""
+    rows, by_type = models[model], defaultdict(dict)
+    for check_no, check in checks.items():
+        by_type[rows.schema[check.columns[0]].dataType][f"_parent_{check_no}"] = check
+    for alike in by_type.values():
+        keys = [
+            models[each.parent[0]].select(F.lit(name), each.parent[1], F.lit(True)).toDF("list", "key", "found")
+            for name, each in alike.items()
+        ]
+        wanted = {name: (name, F.col(*each.columns)) for name, each in alike.items()}
+        rows = with_looked_up(rows, reduce(DataFrame.union, keys).where("key IS NOT NULL").distinct(), wanted)
+    return rows
+
+
+def _failing_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """A `check_no` for every value that fails a uniqueness or accepted-values test."""
+    alike = defaultdict(list)
+    for check_no, check in enumerate(checks):
+        rows = models[check.model]
+        if check.test_name == "accepted_values":
+            rows = rows.where(~F.col(*check.columns).isin(*check.accepted))
+        elif check.test_name == "unique" and len(check.columns) == 1:
+            rows = rows.where(F.isnotnull(*check.columns))
+        if check.test_name not in _OF_SINGLE_ROWS:
+            types = tuple(models[check.model].schema[name].dataType for name in check.columns)
+            alike[check.test_name, types].append(rows.select(F.lit(check_no).alias("check_no"), *check.columns))
+    for (test_name, _), parts in alike.items():
+        values = reduce(DataFrame.union, parts)
+        counted = values.groupBy(*values.columns).agg(F.count("*").alias("_n_rows"))
+        yield counted.where(F.col("_n_rows") > (1 if test_name == "unique" else 0)).select("check_no")
