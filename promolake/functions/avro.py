@@ -6,7 +6,7 @@ work on Arrow batches, one field of all messages at a time.
 """
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +41,21 @@ class AvroSchema:
         fields = [{"name": name, "type": _AVRO_TYPES[kind]} for name, kind in self.fields.items()]
         return {"type": "record", "name": self.name, "namespace": "promolake", "fields": fields}
 
+    @classmethod
+    def parse(cls, schema_id: int, definition: object) -> "AvroSchema | None":
+        """The reverse of `definition`; None unless it is a flat record of the types known here."""
+        kinds = {avro_type: kind for kind, avro_type in _AVRO_TYPES.items()}
+        if not isinstance(definition, dict) or definition.get("type") != "record":
+            return None
+        fields = {field["name"]: kinds.get(str(field["type"])) for field in definition["fields"]}
+        return cls(definition["name"], schema_id, fields) if all(fields.values()) else None
+
+    def provides(self, reader: "AvroSchema") -> bool:
+        """Whether it has each of the reader's fields, in any case and order. An int may stand for a long."""
+        own = {name.lower(): kind for name, kind in self.fields.items()}
+        found = [(own.get(name.lower()), kind) for name, kind in reader.fields.items()]
+        return all(have == want or (have, want) == ("int", "bigint") for have, want in found)
+
 
 def encode(schema: AvroSchema) -> Column:
     """The framed message made of the columns that the schema names, none of which may be null."""
@@ -72,6 +87,21 @@ def decode(message: Column, schema: AvroSchema) -> Column:
     return decode_avro(F.coalesce(body, F.lit(b"")))
 
 
+def read_as(message: Column, writers: Sequence[AvroSchema], reader: AvroSchema) -> Column:
+    """`decode` by whichever of the writers' schemas the message names, as a struct of the reader's fields."""
+    kinds = {name: "binary" if kind == "string" else kind for name, kind in reader.fields.items()}
+
+    def resolved(writer: AvroSchema) -> Column:
+        decoded, spelling = decode(message, writer), {name.lower(): name for name in writer.fields}
+        if list(writer.fields.items()) == list(reader.fields.items()):
+            return decoded
+        fields = [decoded[spelling[name.lower()]].cast(kind).alias(name) for name, kind in kinds.items()]
+        return F.when(decoded.isNotNull(), F.struct(*fields))
+
+    unreadable = F.lit(None).cast(f"struct<{', '.join(f'{name}: {kind}' for name, kind in kinds.items())}>")
+    return F.coalesce(*map(resolved, writers), unreadable)
+
+
 def has_valid_text(decoded: Column, schema: AvroSchema) -> Column:
     """True if every text field of a decoded record is valid UTF-8."""
     texts = [decoded[name].cast("string") for name, kind in schema.fields.items() if kind == "string"]

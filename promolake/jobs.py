@@ -3,7 +3,6 @@
 A job's name on the command line is its function's name with hyphens.
 """
 
-import datetime
 from collections.abc import Callable
 
 from promolake.analytics import dashboard, locations
@@ -58,8 +57,8 @@ def job(function: Job) -> Job:
 
 @job
 def run_batch(run: Run) -> None:
-    """Run the whole batch path, or resume the run with this id (by default, today's)."""
-    batch_run.run_batch(run.warehouse, run.lines, run.run_id or str(datetime.date.today()))
+    """Run the whole batch path, or resume the run with this id (by default, the last one if it is unfinished)."""
+    batch_run.run_batch(run.warehouse, run.lines, run.run_id or batch_run.next_run_id(run.warehouse))
 
 
 @job
@@ -229,8 +228,8 @@ def publish(run: Run) -> None:
 @job
 def drain(run: Run) -> None:
     """Land the topic's records as CSV."""
-    topic = configured_topic(run.warehouse)
-    consumer.drain(run.warehouse, run.topic_stream(topic), topic.value_schema, run.every)
+    topic = configured_topic(run.warehouse, publishing=False)
+    consumer.drain(run.warehouse, run.topic_stream(topic), topic.value_schemas, run.every)
     if run.single_file:
         consumer.export_drained(run.warehouse)
 
@@ -238,11 +237,11 @@ def drain(run: Run) -> None:
 @job
 def watch_topic(run: Run) -> None:
     """Keep the topic's delivery report and quarantine current."""
-    topic = configured_topic(run.warehouse)
+    topic = configured_topic(run.warehouse, publishing=False)
     records = run.topic_stream(topic)
     run_streams(
         topic_health.delivery_report_job(run.warehouse, records),
-        consumer.quarantine_job(run.warehouse, records, topic.key_schema, topic.value_schema),
+        consumer.quarantine_job(run.warehouse, records, topic.key_schemas(), topic.value_schemas()),
         every=run.every,
     )
 
@@ -280,10 +279,10 @@ def score_messages(run: Run) -> None:
 
 @job
 def compact(run: Run) -> None:
-    """Merge the small files that micro-batches have appended. Run it while the streams are stopped."""
-    for table in (live_warehouse.LIVE_CLEANED, feed_monitors.SEEN_REPORTS):
+    """Reduce what micro-batches have appended to few files of current rows. Run it while the streams are stopped."""
+    for table, current in (*live_warehouse.COMPACTED, *campaign_activity.COMPACTED, *feed_monitors.COMPACTED):
         if run.warehouse.exists(table):
-            run.warehouse.compact(table)
+            run.warehouse.compact(table, run.warehouse.read(current))
 
 
 @job

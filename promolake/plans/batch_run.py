@@ -51,6 +51,14 @@ def run_batch(warehouse: Warehouse, read_lines: Callable[[], DataFrame], run_id:
     run_monthly_marts(warehouse, warehouse.refresh(FACT_TABLE), publish_members(warehouse))
 
 
+def next_run_id(warehouse: Warehouse) -> str:
+    """The id for a run that was given none: that of the last such run if it is unfinished, and else a new one."""
+    names = warehouse.files.names_in(f"{warehouse.base}/runs")
+    last = max((int(name[4:]) for name in names if re.fullmatch("run-[0-9]+", name)), default=1)
+    is_finished = warehouse.files.exists(f"{warehouse.base}/runs/run-{last}/marts.finished")
+    return f"run-{last + is_finished}"
+
+
 def batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files through every batch stage, and return the monthly channel mart."""
     warehouse = Warehouse.temporary(spark)

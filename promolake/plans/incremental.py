@@ -50,7 +50,7 @@ def upsert_facts(warehouse: Warehouse, initial_facts: DataFrame, incoming: DataF
         FACTS_BY_CAMPAIGN, initial_facts.withColumns({"action": F.lit("kept"), "campaign_bucket": campaign_bucket()})
     )
     has_id = F.col("campaign_id").isNotNull()
-    warehouse.replace(FACTS_WITHOUT_ID, incoming.where(~has_id))
+    _set_aside(warehouse, FACTS_WITHOUT_ID, incoming.where(~has_id))
 
     winners = checkpointed(newest_per_campaign(incoming.where(has_id)).withColumn("campaign_bucket", campaign_bucket()))
     is_touched = in_partitions("campaign_bucket", partition_values(winners, "campaign_bucket"))
@@ -74,7 +74,7 @@ def reload_months(warehouse: Warehouse, initial_facts: DataFrame, incoming: Data
     """
     warehouse.ensure(FACTS_BY_MONTH, _with_month(initial_facts))
     has_date = F.col("date").isNotNull()
-    warehouse.replace(FACTS_WITHOUT_DATE, incoming.where(~has_date))
+    _set_aside(warehouse, FACTS_WITHOUT_DATE, incoming.where(~has_date))
 
     before = warehouse.version(FACTS_BY_MONTH).partitions
     stored = warehouse.replace_partitions(FACTS_BY_MONTH, _with_month(incoming.where(has_date)))
@@ -165,5 +165,12 @@ def dimension_add_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_members(Warehouse.temporary(spark), members, records)
 
 
+def _set_aside(warehouse: Warehouse, quarantine: Table, rows: DataFrame) -> None:
+    """Add rows to those of earlier loads. They are named by their digest, so a repeated load adds nothing."""
+    rows = checkpointed(rows)
+    digest = rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()[0]
+    warehouse.append(quarantine, rows, f"rows-{digest or 0}")
+
+
 def _with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("month_date", month_of("date"))

@@ -1,7 +1,8 @@
 """The weekly ingest: delivered CSV lines become typed Parquet in the raw zone.
 
 Every line is exactly one of skipped (headers, empty lines, files that aren't CSV), accepted, or
-rejected with a cause. One broken line never affects another.
+rejected with a cause. One broken line never affects another. Each line is judged once and stored
+in the folder of its outcome, so the landed records and their quarantine change together.
 """
 
 import logging
@@ -11,20 +12,46 @@ from pyspark.sql import functions as F
 
 from promolake.functions import csv_line
 from promolake.functions.rows import evaluated_once
+from promolake.operators.joins import lookup_join
+from promolake.operators.partitions import partition_values
 from promolake.schema import RECORD
 from promolake.session import checkpointed
 from promolake.sources import inputs
 from promolake.sources.csv_files import CSV_SUFFIX
-from promolake.sources.warehouse import Table, Warehouse
+from promolake.sources.warehouse import Table, View, Warehouse
 
 log = logging.getLogger(__name__)
 
-LANDED = Table("landed_campaigns", "raw")
-LANDED_DELIVERIES = Table("landed_deliveries", "raw", ("delivered_on",), lanes=None)
-REJECTED_LINES = Table("rejected_lines", "quarantine")
-RECEIPTS = Table("delivery_receipts", "quality", ("delivered_on",))
+ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+REJECTION = ("file_name", "line_no", "reason", "bad_column", "line_text")
 
-_LOGGED_FILES = 100
+_PLACE = ("file_name", "delivered_on", "line_no")
+_FILE = ["delivered_on", "file_name"]
+_HEADER = r"(?i)\A\uFEFF?" + ",".join(f'"?{name}"?' for name in RECORD) + r"\z"
+_SKIPPED_FILES = (
+    f"SELECT DISTINCT delivered_on, file_name FROM {{0}} WHERE outcome = '{SKIPPED}'"
+    f" AND NOT endswith(file_name, '{CSV_SUFFIX}')"
+)
+
+
+def _lines_of(outcome: str, *columns: str) -> str:
+    return f"SELECT {', '.join(columns)} FROM {{0}} WHERE outcome = '{outcome}'"
+
+
+# What the latest ingest has stored.
+INGESTED_LINES = Table("ingested_lines", "raw", ("outcome",), lanes=None)
+LANDED = View("landed_campaigns", (INGESTED_LINES,), _lines_of(ACCEPTED, "file_name", *RECORD))
+REJECTED_LINES = View("rejected_lines", (INGESTED_LINES,), _lines_of(REJECTED, *REJECTION))
+SKIPPED_FILES = View("skipped_files", (INGESTED_LINES,), _SKIPPED_FILES)
+
+# What all loads of deliveries have stored.
+DELIVERED_LINES = Table("delivered_lines", "raw", ("delivered_on", "load_no", "outcome"), lanes=None)
+LANDED_DELIVERIES = View("landed_deliveries", (DELIVERED_LINES,), _lines_of(ACCEPTED, *_PLACE, *RECORD))
+REJECTED_DELIVERY_LINES = View(
+    "rejected_delivery_lines", (DELIVERED_LINES,), _lines_of(REJECTED, "delivered_on", *REJECTION)
+)
+SKIPPED_DELIVERY_FILES = View("skipped_delivery_files", (DELIVERED_LINES,), _SKIPPED_FILES)
+RECEIPTS = Table("delivery_receipts", "quality")
 
 
 def in_csv_file() -> Column:
@@ -36,69 +63,76 @@ def is_record_line() -> Column:
     return in_csv_file() & ~F.col("line_no").eqNullSafe(1) & (F.col("line_text") != "")
 
 
-def accepted_records(lines: DataFrame, numbers_required: bool = False) -> DataFrame:
-    """The typed record of each sound line, after its file_name, delivered_on and line_no. Empty text is ''."""
-    place = ["file_name", "delivered_on", "line_no"]
-    record = csv_line.typed_record(F.col("line_text"), numbers_required)
-    return (
-        lines.where(is_record_line())
-        .select(*place, evaluated_once(record).alias("record"))
-        .where(F.col("record").isNotNull())
-        .select(*place, "record.*")
-        .fillna("")
+def judged_lines(lines: DataFrame, numbers_required: bool = False) -> DataFrame:
+    """Every line's place and `outcome`, with the typed record if it is accepted, and cause and text if it is rejected.
+
+    `header_differs` tells of a CSV file's first line whether it fails to name the record's columns in their order.
+    """
+    text, record = F.col("line_text"), F.col("record")
+    is_accepted, is_rejected = record.isNotNull(), is_record_line() & record.isNull()
+    fields = {name: record[name] for name in RECORD}
+    empty_text = F.when(is_accepted, "")
+    fields |= {name: F.coalesce(record[name], empty_text) for name, kind in RECORD.items() if kind == "string"}
+    faults = zip(REJECTION[2:], [*csv_line.fault(text, numbers_required), text])
+    typed = F.when(is_record_line(), csv_line.typed_record(text, numbers_required))
+    return lines.select(*_PLACE, text, evaluated_once(typed).alias("record")).select(
+        *_PLACE,
+        F.when(is_accepted, ACCEPTED).when(is_rejected, REJECTED).otherwise(SKIPPED).alias("outcome"),
+        *[value.alias(name) for name, value in fields.items()],
+        *[F.when(is_rejected, value).alias(name) for name, value in faults],
+        F.when((F.col("line_no") == 1) & in_csv_file(), ~text.rlike(_HEADER)).alias("header_differs"),
     )
 
 
-def rejected_lines(lines: DataFrame, numbers_required: bool = False) -> DataFrame:
+def accepted_records(lines: DataFrame) -> DataFrame:
+    """The typed record of each sound line, after its file_name, delivered_on and line_no. Empty text is ''."""
+    return judged_lines(lines.where(is_record_line())).where(F.col("outcome") == ACCEPTED).select(*_PLACE, *RECORD)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that `accepted_records` refuses, with the first cause that applies."""
-    reason, bad_column = csv_line.fault(F.col("line_text"), numbers_required)
+    reason, bad_column = csv_line.fault(F.col("line_text"))
     return lines.where(is_record_line() & reason.isNotNull()).select(
         "file_name", "line_no", reason.alias("reason"), bad_column.alias("bad_column"), "line_text"
     )
 
 
-def file_receipts(lines: DataFrame) -> DataFrame:
-    """How many lines of each delivered file are skipped, accepted and rejected, and where the first fault is."""
-    reason, _ = csv_line.fault(F.col("line_text"))
-    outcome = F.when(~is_record_line(), "skipped").when(reason.isNull(), "accepted").otherwise("rejected")
-    counts = [F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("skipped", "accepted", "rejected")]
-    first_fault = F.min(F.when(F.col("outcome") == "rejected", F.col("line_no")))
-    return (
-        lines.withColumn("outcome", outcome)
-        .groupBy("delivered_on", "file_name")
-        .agg(F.count("*").alias("n_lines"), *counts, first_fault.alias("first_rejected_line"))
+def file_receipts(judged: DataFrame) -> DataFrame:
+    """For each file, its lines of each outcome, where its first fault is, and whether its header differs."""
+    counts = [F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in (ACCEPTED, REJECTED)]
+    return judged.groupBy(*_FILE).agg(
+        F.count("line_no").alias("n_lines"),
+        F.count(F.when(F.col("outcome") == SKIPPED, F.col("line_no"))).alias("n_skipped"),
+        *counts,
+        F.min(F.when(F.col("outcome") == REJECTED, F.col("line_no"))).alias("first_rejected_line"),
+        F.bool_or("header_differs").alias("header_differs"),
     )
 
 
-def set_aside(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Log the files that aren't CSV, and replace the quarantine with the rejected lines."""
-    skipped = lines.where(~in_csv_file()).select("file_name").distinct().sort("file_name").take(_LOGGED_FILES + 1)
-    for row in skipped[:_LOGGED_FILES]:
-        log.warning("Skipping %s: not a CSV file", row.file_name)
-    if len(skipped) > _LOGGED_FILES:
-        log.warning("Skipping further files that aren't CSV; the query delivery_receipts lists them all")
-    warehouse.replace(REJECTED_LINES, rejected_lines(lines))
-
-
 def run_ingest(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Quarantine the rejected lines, then replace the landed table with the accepted ones and return it.
-
-    The external table is switched last, so a run that fails anywhere leaves it as it was.
-    """
-    set_aside(warehouse, lines)
-    return warehouse.replace(LANDED, accepted_records(lines).select("file_name", *RECORD))
-
-
-def land_deliveries(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Land each delivery in its own folder and refresh the external table; other deliveries stay untouched."""
-    return warehouse.replace_partitions(LANDED_DELIVERIES, records)
+    """Replace the landed records and their quarantine, and return the records. A run that fails changes neither."""
+    warehouse.replace(INGESTED_LINES, judged_lines(lines))
+    warehouse.refresh(REJECTED_LINES)
+    _log_skipped(warehouse, SKIPPED_FILES)
+    return warehouse.read(LANDED)
 
 
 def add_deliveries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Like `run_ingest`, but earlier deliveries stay, and each file gets a receipt. Pass a day's files together."""
-    set_aside(warehouse, lines)
-    warehouse.replace_partitions(RECEIPTS, file_receipts(lines))
-    return land_deliveries(warehouse, accepted_records(lines))
+    """Land the files that have no receipt yet, and return the records of all deliveries.
+
+    A file is known by its name and day. Each load gets new folders within its days, so earlier
+    records, rejected lines and receipts stay untouched, and a repeated load adds nothing.
+    """
+    load_no = 1
+    if warehouse.exists(DELIVERED_LINES):
+        # The last load may have stopped before its receipts.
+        load_no += _write_receipts(warehouse)
+        lines = lookup_join(lines, warehouse.read(RECEIPTS).select(*_FILE), _FILE, "left_anti")
+    _land(warehouse, lines, load_no)
+    _write_receipts(warehouse)
+    warehouse.refresh(REJECTED_DELIVERY_LINES)
+    _log_skipped(warehouse, SKIPPED_DELIVERY_FILES)
+    return warehouse.read(LANDED_DELIVERIES)
 
 
 def delivery_totals(landed: DataFrame) -> DataFrame:
@@ -121,14 +155,34 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for each delivered file, which accounts for every one of its lines."""
-    return file_receipts(inputs.DELIVERY_LINES.read(spark, data_dir))
+    return file_receipts(judged_lines(inputs.DELIVERY_LINES.read(spark, data_dir)))
 
 
 def refresh_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the newest delivery after the others, and show the external table 'before' and 'after' it."""
-    warehouse = Warehouse.temporary(spark)
-    records = accepted_records(inputs.DELIVERY_LINES.read(spark, data_dir))
-    is_newest = F.col("delivered_on") == records.agg(F.max("delivered_on")).first()[0]
-    before = checkpointed(delivery_totals(land_deliveries(warehouse, records.where(~is_newest))))
-    after = delivery_totals(land_deliveries(warehouse, records.where(is_newest)))
+    warehouse, lines = Warehouse.temporary(spark), inputs.DELIVERY_LINES.read(spark, data_dir)
+    delivered_on = F.col("delivered_on")
+    days = sorted(filter(None, partition_values(lines, "delivered_on")), reverse=True)
+    newest = next((day for day in days if not accepted_records(lines.where(delivered_on == day)).isEmpty()), None)
+    before = checkpointed(delivery_totals(_land(warehouse, lines.where(~delivered_on.eqNullSafe(newest)), load_no=1)))
+    after = delivery_totals(_land(warehouse, lines.where(delivered_on.eqNullSafe(newest)), load_no=2))
     return before.select(F.lit("before").alias("stage"), "*").union(after.select(F.lit("after"), "*"))
+
+
+def _land(warehouse: Warehouse, lines: DataFrame, load_no: int) -> DataFrame:
+    judged = judged_lines(lines).withColumn("load_no", F.lit(load_no))
+    warehouse.replace_partitions(DELIVERED_LINES, judged, label=str(load_no))
+    return warehouse.read(LANDED_DELIVERIES)
+
+
+def _write_receipts(warehouse: Warehouse) -> int:
+    """See that the latest load has its receipts, and return its number."""
+    load_no = int(warehouse.version(DELIVERED_LINES).label)
+    stored = warehouse.read(DELIVERED_LINES).where(F.col("load_no") == load_no)
+    warehouse.append(RECEIPTS, file_receipts(stored), f"load-{load_no}")
+    return load_no
+
+
+def _log_skipped(warehouse: Warehouse, skipped: View) -> None:
+    if n_files := warehouse.read(skipped).count():
+        log.warning("Skipped %d files that aren't CSV; %s names them", n_files, warehouse.qualified(skipped.name))

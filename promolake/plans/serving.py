@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from promolake.functions.rows import of_latest_message
 from promolake.functions.text import ISO_DATE, strip_currency
-from promolake.operators.joins import fits_broadcast
 from promolake.plans.staging import attach_star
 from promolake.schema import MEASURES, RECORD
 from promolake.sources import inputs
-from promolake.sources.warehouse import Warehouse, sql_text
+from promolake.sources.catalog import sql_text
+from promolake.sources.warehouse import Warehouse
 
 # Each side is reduced before the two meet: the stream to one row per campaign, the facts to one
 # per campaign, month and channel. So no campaign is large in the join, whatever its share of rows.
@@ -32,13 +32,13 @@ stored AS (
     FROM {facts} GROUP BY campaign_id, trunc(date, 'month'), channel_id
 ),
 both_sides AS (
-    SELECT {hint_by_id} month_date, member_name AS channel_type, n_rows AS batch_rows, 0 AS stream_rows,
+    SELECT month_date, member_name AS channel_type, n_rows AS batch_rows, 0 AS stream_rows,
            clicks, impressions, roi, n_roi
     FROM stored
     LEFT ANTI JOIN latest USING (campaign_id)
     LEFT JOIN channels ON channel_id = member_id
     UNION ALL
-    SELECT {hint_by_name} trunc(CASE WHEN report.date RLIKE {iso_date} THEN try_cast(report.date AS date) END, 'month'),
+    SELECT trunc(CASE WHEN report.date RLIKE {iso_date} THEN try_cast(report.date AS date) END, 'month'),
            member_name, 0, 1, report.clicks, report.impressions, double(report.roi), 1
     FROM latest
     LEFT JOIN channels_by_name ON trim(lower(report.channel_used)) = name
@@ -64,15 +64,12 @@ def combine_origins(landed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def publish_serving_view(warehouse: Warehouse, facts_table: str, members_table: str, messages_table: str) -> str:
     """Publish monthly channel figures in which a campaign's latest valid message stands in for its stored rows."""
-    is_small = fits_broadcast(warehouse.spark.table(members_table))
     query = _SERVING_VIEW.format(
         facts=facts_table,
         members=members_table,
         messages=messages_table,
         is_valid=" AND ".join(f"{name} >= 0" for name in MEASURES),
         iso_date=sql_text(ISO_DATE),
-        hint_by_id="/*+ BROADCAST(channels) */" if is_small else "",
-        hint_by_name="/*+ BROADCAST(channels_by_name) */" if is_small else "",
     )
     return warehouse.publish_view("lambda_serving_view", query)
 

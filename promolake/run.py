@@ -14,7 +14,7 @@ from promolake.session import ConfigurationError
 from promolake.sources import csv_files, inputs
 from promolake.sources.files import Files
 from promolake.sources.topics import Topic
-from promolake.sources.warehouse import Table, Warehouse
+from promolake.sources.warehouse import Table, View, Warehouse
 from promolake.streaming import consumer, live_warehouse
 
 log = logging.getLogger(__name__)
@@ -41,8 +41,8 @@ class Run:
     warehouse: Warehouse
     data_dir: str | None = None
     deliveries: str | None = None
-    landed_tables: Sequence[Table] = LANDED_TABLES[:1]
-    fact_table: Table = FACT_TABLES[0]
+    landed_tables: Sequence[Table | View] = LANDED_TABLES[:1]
+    fact_table: Table | View = FACT_TABLES[0]
     growing_members: bool = False
     run_id: str | None = None
     every: str | None = None
@@ -121,7 +121,7 @@ class Run:
             return self.warehouse.attach(inputs.MEMBERS, self.data_dir)
         return star.publish_members(self.warehouse)
 
-    def _landed_in(self, table: Table) -> DataFrame:
+    def _landed_in(self, table: Table | View) -> DataFrame:
         if table is consumer.DRAINED:
             return consumer.drained_records(self.warehouse)
         return self.warehouse.read(table).select(*RECORD)

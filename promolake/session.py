@@ -1,6 +1,5 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
-import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from promolake.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -39,14 +40,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it is then given a temporary folder.
+    Only a local session may leave it unset; it is then given a temporary folder in its warehouse directory.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="promolake-"))
+    warehouse_directory = Files(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    spark.sparkContext.setCheckpointDir(warehouse_directory.create_temporary_folder("promolake-scratch-"))
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from promolake.functions.periods import utc_day
 from promolake.functions.text import parse_date
 from promolake.operators.joins import broadcast_if_small
-from promolake.schema import RECORD
 from promolake.session import checkpointed
-from promolake.sources.files import Files
 from promolake.sources.inputs import BATCH_SIZE
 from promolake.sources.warehouse import Table, Warehouse
 
@@ -19,6 +17,9 @@ log = logging.getLogger(__name__)
 
 CSV_SUFFIX = ".csv"
 
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_SPLIT = ["file_name", "split_start", "split_length", "task_no"]
+
 # RFC 4180 quoting with a header. By default Spark would escape quotes with a backslash, trim text,
 # and take a NUL character near a quote for an escape.
 _DIALECT = {
@@ -28,16 +29,18 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "lineSep": "\n",
+    # A cell may hold a line break, so one task has to read a whole file, and files are kept small.
     "multiLine": "true",
+    "maxRecordsPerFile": "1000000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
 
 
-def csv_table(name: str, zone: str, partition_by: tuple[str, ...] = ()) -> Table:
+def csv_table(name: str, zone: str) -> Table:
     """A table stored as CSV files that each start with the header. Null and '' both become an empty cell."""
-    return Table(name, zone, partition_by, "csv", _DIALECT, lanes=None)
+    return Table(name, zone, file_format="csv", options=_DIALECT)
 
 
 def in_files(rows: DataFrame, single_file: bool) -> DataFrame:
@@ -57,50 +60,48 @@ def export_csv(warehouse: Warehouse, table: Table, rows: DataFrame, single_file:
 
 
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's CSV files, with file_name, delivered_on and line_no.
+    """The `numbered` lines of a folder's CSV files. Any other file is left unread, and is one row without a line."""
+    # By default, splits follow the number of executors, which may change between the two passes over them.
+    if spark.conf.get(_LEAST_SPLITS_SETTING, None) is None:
+        spark.conf.set(_LEAST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    lines = numbered(_with_splits(spark.read.text(folder, pathGlobFilter=f"*{CSV_SUFFIX}")))
+    files = spark.read.format("binaryFile").load(folder).select(*_file_columns())
+    return lines.unionByName(files.where(~F.col("file_name").endswith(CSV_SUFFIX)), allowMissingColumns=True)
+
+
+def stream_delivery_lines(spark: SparkSession, folder: str, batch_size: Mapping[str, str] = BATCH_SIZE) -> DataFrame:
+    """The lines of the CSV files that arrive in a folder, as a stream whose micro-batches are to be `numbered`."""
+    return _with_splits(spark.readStream.options(**batch_size).text(folder, pathGlobFilter=f"*{CSV_SUFFIX}"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Lines as file_name, delivered_on, line_no and line_text; those that have their numbers stay as they are.
 
-    A large file is read in splits. A line's number is its place in its split plus the lines of
-    the splits before, so no file is ever sorted or read by one task.
+    A large file is read in splits. A first pass counts the lines of each, and keeps nothing else. A line's
+    number is then its place in its split plus the lines of the splits before, so no file is ever sorted.
     """
-    for name in Files(spark, folder).names_in(folder):
-        if not name.endswith(CSV_SUFFIX):
-            log.warning("Skipping %s: not a CSV file", name)
-
-    lines = checkpointed(
-        spark.read.text(folder, pathGlobFilter=f"*{CSV_SUFFIX}").select(
-            *_file_columns(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_no"),
-            "value",
-        )
-    )
-    earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    first_line_no = F.zeroifnull(F.sum("n_lines").over(earlier_splits)) + 1
-    shifts = (
-        lines.groupBy("file_name", "split")
+    if "line_no" in lines.columns:
+        return lines
+    lines = lines.withColumns({"task_no": F.spark_partition_id(), "read_no": F.monotonically_increasing_id()})
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    first_line_no = F.zeroifnull(F.sum("n_lines").over(earlier)) + 1
+    shifts = checkpointed(
+        lines.groupBy(*_SPLIT)
         .agg(F.count("*").alias("n_lines"), F.min("read_no").alias("first_read_no"))
-        .select("file_name", "split", (first_line_no - F.col("first_read_no")).alias("shift"))
+        .select(*_SPLIT, (first_line_no - F.col("first_read_no")).alias("shift"))
     )
-    return lines.join(broadcast_if_small(shifts), ["file_name", "split"]).select(
-        "file_name",
-        "delivered_on",
-        (F.col("read_no") + F.col("shift")).alias("line_no"),
-        F.col("value").alias("line_text"),
+    shift = F.coalesce("shift", F.raise_error("The files were split differently when their lines were counted"))
+    return lines.join(broadcast_if_small(shifts), _SPLIT, "left").select(
+        "file_name", "delivered_on", (F.col("read_no") + shift).alias("line_no"), "line_text"
     )
 
 
-def stream_delivery_lines(spark: SparkSession, folder: str, batch_size: Mapping[str, str] = BATCH_SIZE) -> DataFrame:
-    """The lines of the CSV files that arrive in a folder, as a stream.
-
-    A stream cannot count lines across splits: headers get line_no 1 and all other lines null.
-    """
-    is_header = F.lower(F.replace("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))) == ",".join(RECORD)
-    return (
-        spark.readStream.options(**batch_size)
-        .text(folder, pathGlobFilter=f"*{CSV_SUFFIX}")
-        .select(
-            *_file_columns(), F.when(is_header, 1).cast("bigint").alias("line_no"), F.col("value").alias("line_text")
-        )
+def _with_splits(text: DataFrame) -> DataFrame:
+    return text.select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
+        F.col("value").alias("line_text"),
     )
 
 

@@ -1,6 +1,7 @@
 """Listing folders and keeping small marker files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,24 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def add_once(self, folder: str, drafts: str, write: Callable[[str], None], pattern: str) -> None:
+        """Add the files that `write` makes to a folder, once for each folder of `drafts` however often this is called.
+
+        The first draft to be written in full is chosen, and whichever of its files match the pattern are moved over.
+        """
+        choice = f"{drafts}/chosen"
+        if not self.exists(choice):
+            attempt = uuid.uuid4().hex
+            write(f"{drafts}/{attempt}")
+            self.create_text(choice, attempt)
+        draft = f"{drafts}/{self.read_text(choice)}"
+        self.create_folder(folder)
+        for name in self.matching(draft, pattern):
+            target = self._path(f"{folder}/{name}")
+            self._system.mkdirs(target.getParent())
+            if not self._system.rename(self._path(f"{draft}/{name}"), target):
+                raise OSError(f"Could not move {name} from {draft} to {folder}")
+
     def create_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

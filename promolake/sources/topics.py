@@ -4,21 +4,18 @@ Both kinds take and give the columns of `inputs.TOPIC_RECORDS`, so producer and
 know which one they use.
 """
 
-import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
-from urllib.parse import quote
-from urllib.request import Request, urlopen
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from promolake.functions.avro import AvroSchema
 from promolake.schema import STREAM_RECORD
 from promolake.session import ConfigurationError
 from promolake.sources.files import Files
 from promolake.sources.inputs import BATCH_SIZE, TOPIC_RECORDS
+from promolake.sources.registry import register_schema, writer_schemas
 from promolake.sources.warehouse import Warehouse
 
 TOPIC_PARTITIONS = 10
@@ -38,12 +35,11 @@ _PRODUCER_OPTIONS = {
     "kafka.batch.size": "131072",
 }
 _RECORDS_PER_BATCH = 200_000_000
-_REGISTRY_TIMEOUT_SECONDS = 30
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files per partition. The file sink's log delivers each record exactly once.
+    """A folder of Parquet files per partition. A batch's files are added once, even if it is replayed.
 
     Readers keep their position by file, so records have no offsets.
     """
@@ -54,9 +50,16 @@ class FolderTopic:
     value_schema: AvroSchema = VALUE_SCHEMA
     transport = "folder"
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        stamped = messages.withColumn("sent_at", F.current_timestamp())
-        return stamped.writeStream.format("parquet").partitionBy("partition_no").option("path", self.path)
+    def key_schemas(self) -> list[AvroSchema]:
+        return [self.key_schema]
+
+    def value_schemas(self) -> list[AvroSchema]:
+        return [self.value_schema]
+
+    def send(self, messages: DataFrame, batch_no: int) -> None:
+        writer = messages.withColumn("sent_at", F.current_timestamp()).write.partitionBy("partition_no")
+        drafts = f"{self.path}-loads/batch-{batch_no}"
+        Files(messages.sparkSession, self.path).add_once(self.path, drafts, writer.parquet, "partition_no=*/part-*")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         # A consumer may start before the producer has made the folder.
@@ -75,6 +78,7 @@ class KafkaTopic:
     """
 
     bootstrap_servers: str
+    registry_url: str
     name: str
     key_schema: AvroSchema = KEY_SCHEMA
     value_schema: AvroSchema = VALUE_SCHEMA
@@ -92,8 +96,14 @@ class KafkaTopic:
             "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
         }
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka_columns(messages).writeStream.format("kafka").options(**self.writer_options())
+    def key_schemas(self) -> list[AvroSchema]:
+        return writer_schemas(self.registry_url, f"{self.name}-key", KEY_SCHEMA)
+
+    def value_schemas(self) -> list[AvroSchema]:
+        return writer_schemas(self.registry_url, f"{self.name}-value", VALUE_SCHEMA)
+
+    def send(self, messages: DataFrame, batch_no: int) -> None:
+        to_kafka_columns(messages).write.format("kafka").options(**self.writer_options()).save()
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.reader_options(spark))
@@ -114,23 +124,15 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", "timestamp", "key", "value").toDF(*TOPIC_RECORDS.columns)
 
 
-def register_schema(registry_url: str, subject: str, schema: AvroSchema) -> AvroSchema:
-    """Register a schema, which changes nothing if it is known, and return it with the registry's id."""
-    request = Request(
-        f"{registry_url.rstrip('/')}/subjects/{quote(subject, safe='')}/versions",
-        data=json.dumps({"schema": json.dumps(schema.definition())}).encode(),
-        headers={"Content-Type": "application/vnd.schemaregistry.v1+json"},
-    )
-    with urlopen(request, timeout=_REGISTRY_TIMEOUT_SECONDS) as response:
-        return replace(schema, schema_id=json.load(response)["id"])
-
-
 def folder_topic(warehouse: Warehouse) -> FolderTopic:
     return FolderTopic(f"{warehouse.base}/topics/campaigns")
 
 
-def configured_topic(warehouse: Warehouse) -> Topic:
-    """The Kafka topic that the session's settings name or, if they name no broker, the warehouse's folder topic."""
+def configured_topic(warehouse: Warehouse, publishing: bool = True) -> Topic:
+    """The Kafka topic that the session's settings name or, if they name no broker, the warehouse's folder topic.
+
+    Only for `publishing` are the own schemas registered.
+    """
     settings = warehouse.spark.conf
     servers, registry_url = settings.get(SERVERS_SETTING, None), settings.get(REGISTRY_SETTING, None)
     if not servers:
@@ -138,5 +140,6 @@ def configured_topic(warehouse: Warehouse) -> Topic:
     if not registry_url:
         raise ConfigurationError(f"{SERVERS_SETTING} is set, but {REGISTRY_SETTING} is not")
     name = settings.get(TOPIC_SETTING, "campaigns")
-    key_schema = register_schema(registry_url, f"{name}-key", KEY_SCHEMA)
-    return KafkaTopic(servers, name, key_schema, register_schema(registry_url, f"{name}-value", VALUE_SCHEMA))
+    own = {"key": KEY_SCHEMA, "value": VALUE_SCHEMA} if publishing else {}
+    registered = [register_schema(registry_url, f"{name}-{part}", schema) for part, schema in own.items()]
+    return KafkaTopic(servers, registry_url, name, *registered)

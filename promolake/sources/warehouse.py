@@ -6,23 +6,26 @@ at it once it is complete. A job that stops leaves the table as it was, and a jo
 table that it replaces. Earlier folders are never deleted here; `superseded` lists them.
 """
 
+import atexit
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promolake.session import ConfigurationError, shared_folder
+from promolake.descriptions import described
+from promolake.session import shared_folder
+from promolake.sources.catalog import Catalog, table_definition
 from promolake.sources.files import Files
 from promolake.sources.inputs import Input
 
 DETAIL_LANES = 6
 
 _MARKER = "_complete.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_temporary_databases: list[str] = []
 
 
 class TableNotLoadedError(LookupError):
@@ -46,6 +49,15 @@ class Table:
     lanes: int | None = 1
 
 
+@dataclass(frozen=True)
+class View:
+    """A query that is read like a table. `{0}`, `{1}` and so on stand for its sources."""
+
+    name: str
+    sources: tuple["Table | View", ...]
+    query: str
+
+
 @dataclass(frozen=True)
 class Version:
     """What the marker of a complete load says.
@@ -73,18 +85,21 @@ class Warehouse:
         self.files = Files(spark, base)
         self.base = self.files.root
         self.database = database
-        self._declared: dict[str, Version] = {}
+        self._catalog = Catalog(spark, database, self.base)
+        self._declared: dict[str, tuple[Version, str]] = {}
+        self._published: dict[str, str] = {}
         self._written: dict[str, Version] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(self.base)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's shared folder, whose files last as long as the application."""
+        """An empty warehouse in the cluster's shared folder, which lasts as long as the application."""
         folder = Files(spark, shared_folder(spark)).create_temporary_folder("promolake_")
-        return cls(spark, folder, database=folder.rpartition("/")[2])
+        warehouse = cls(spark, folder, database=folder.rpartition("/")[2])
+        _temporary_databases.append(warehouse.database)
+        return warehouse
 
     def qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+        return self._catalog.qualified(name)
 
     def root(self, table: Table) -> str:
         return f"{self.base}/{table.zone}/{table.name}"
@@ -105,7 +120,7 @@ class Warehouse:
         """The folder of the newest complete version."""
         return f"{self.root(table)}/{self._required_version(table).folder}"
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table | View) -> DataFrame:
         """The table's current rows."""
         return self.spark.table(self.refresh(table))
 
@@ -127,42 +142,52 @@ class Warehouse:
     def open_for_appends(self, table: Table, columns: StructType) -> str:
         """The folder of a table that only grows, created empty on first use."""
         if not self.exists(table):
-            self._mark_complete(table, Version(self._next_folder(table), columns.toDDL(), None))
+            self._mark_complete(table, Version(self._next_folder(table), described(columns).toDDL(), None))
         return self.location(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows in place. Unlike a replacement, an append that is stopped may leave some of its rows."""
-        _writer(table, rows).mode("append").save(self.open_for_appends(table, rows.schema))
+    def append(self, table: Table, rows: DataFrame, load: str) -> None:
+        """Add rows in place, once for each name of a `load`. Calling again finishes an append that was stopped."""
+        folder, drafts = self.open_for_appends(table, rows.schema), f"{self.root(table)}/loads/{load}"
+        self.files.add_once(folder, drafts, _writer(table, rows).save, "*=*/" * len(table.partition_by) + "part-*")
         self.refresh(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the many small files that `append` leaves as few. Later appends go to the new folder."""
-        rows, folder = self.read(table), self._next_folder(table)
-        _writer(table, rows).mode("errorifexists").save(f"{self.root(table)}/{folder}")
-        self._mark_complete(table, Version(folder, rows.schema.toDDL(), None))
+    def compact(self, table: Table, rows: DataFrame | None = None) -> None:
+        """Rewrite the small files that `append` leaves as few, or as the `rows` that stand for them all."""
+        stored, folder = self.read(table), self._next_folder(table)
+        rows = stored if rows is None else rows.to(stored.schema)
+        _writer(table, rows.hint("rebalance")).save(f"{self.root(table)}/{folder}")
+        self._mark_complete(table, Version(folder, self.version(table).columns, None))
         self.refresh(table)
 
-    def refresh(self, table: Table) -> str:
+    def refresh(self, table: Table | View) -> str:
         """Make the catalog show the table's newest complete version, and return its qualified name."""
-        name, version = self.qualified(table.name), self._required_version(table)
-        if self._declared.get(table.name) != version:
-            self._point_at(table, version, self._declared.pop(table.name, None))
-            self._declared[table.name] = version
+        if isinstance(table, View):
+            query = table.query.format(*map(self.refresh, table.sources))
+            if table.name not in self._published:
+                self._published[table.name] = self.publish_view(table.name, query)
+            return self._published[table.name]
+        version, root = self._required_version(table), self.root(table)
+        shown, external = self._declared.get(table.name, (None, None))
+        if shown != version:
+            layout = table.file_format, table.options, table.partition_by
+            definition = table_definition(version.columns, f"{root}/{version.folder}", *layout)
+            external = self._catalog.publish_files(table.name, definition, version.locations(root))
+            self._declared[table.name] = version, external
         if version.partitions is None:
             if table.partition_by:
-                self.spark.catalog.recoverPartitions(name)
-            self.spark.catalog.refreshTable(name)
-        return name
+                self.spark.catalog.recoverPartitions(external)
+            self.spark.catalog.refreshTable(external)
+        return self.qualified(table.name)
 
     def attach(self, source: Input, data_dir: str) -> str:
         """Declare an input as an external table where it lies, and return its qualified name."""
-        self._declare(Table(source.name, zone=""), source.ddl, Files(self.spark, source.path(data_dir)).root, {})
+        location = Files(self.spark, source.path(data_dir)).root
+        self._catalog.publish_files(source.name, table_definition(source.ddl, location, "parquet", {}, ()), {})
         return self.qualified(source.name)
 
     def publish_view(self, name: str, query: str) -> str:
-        """Create or replace a view, and return its qualified name."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        return self.qualified(name)
+        """Create or change a view, and return its qualified name."""
+        return self._catalog.publish_view(name, query)
 
     def superseded(self, table: Table) -> list[str]:
         """The earlier folders that the table no longer reads, for the storage's retention rules to expire.
@@ -219,62 +244,19 @@ class Warehouse:
         _writer(table, rows).mode("errorifexists").save(path)
         pattern = "/".join(f"{column}=*" for column in table.partition_by)
         written = dict.fromkeys(self.files.matching(path, pattern) if pattern else [], folder)
-        self._mark_complete(table, Version(folder, rows.schema.toDDL(), {**kept, **written}, label))
+        self._mark_complete(table, Version(folder, described(rows.schema).toDDL(), {**kept, **written}, label))
 
     def _mark_complete(self, table: Table, version: Version) -> None:
         self.files.create_text(f"{self.root(table)}/{version.folder}/{_MARKER}", json.dumps(asdict(version)))
         self._written[table.name] = version
 
-    def _point_at(self, table: Table, version: Version, shown: Version | None) -> None:
-        """Move the catalog on from the version that it shows, in a single statement where there is one."""
-        name, root = self.qualified(table.name), self.root(table)
-        location, partitions = f"{root}/{version.folder}", version.locations(root)
-        is_alike = shown is not None and shown.columns == version.columns
-        if is_alike and not table.partition_by:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
-        elif is_alike and shown.partitions and shown.locations(root).items() <= partitions.items():
-            self._add_partitions(name, {part: at for part, at in partitions.items() if part not in shown.partitions})
-        else:
-            self._declare(table, version.columns, location, partitions)
-
-    def _declare(self, table: Table, columns: str, location: str, partitions: Mapping[str, str]) -> None:
-        """Declare a table in full before it takes its name, so that no reader sees half of its partitions."""
-        name = self.qualified(table.name)
-        replacing = self.spark.catalog.tableExists(name)
-        draft = self.qualified(f"{table.name}__next") if replacing else name
-        if replacing:
-            self._undeclare(draft)
-
-        options = ", ".join(f"{sql_text(key)} {sql_text(value)}" for key, value in table.options.items())
-        self.spark.sql(
-            f"CREATE TABLE {draft} ({columns}) USING {table.file_format}"
-            + (f" OPTIONS ({options})" if options else "")
-            + (f" PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else "")
-            + f" LOCATION {sql_text(location)}"
-        )
-        self._add_partitions(draft, partitions)
-
-        if replacing:
-            self._undeclare(name)
-            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-
-    def _add_partitions(self, name: str, partitions: Mapping[str, str]) -> None:
-        clauses = [f"PARTITION ({_partition_spec(part)}) LOCATION {sql_text(at)}" for part, at in partitions.items()]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
-
-    def _undeclare(self, name: str) -> None:
-        """Take an external table out of the catalog. Dropping any other kind would destroy its contents."""
-        if not self.spark.catalog.tableExists(name):
-            return
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ConfigurationError(f"{name} exists and is not an external table; choose another database")
-        self.spark.sql(f"DROP TABLE {name}")
-
-
-def sql_text(text: str) -> str:
-    """Quote text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+@atexit.register
+def drop_temporary_warehouses() -> None:
+    """Drop the temporary warehouses that this process has made. Results that read them end with them."""
+    spark = SparkSession.getActiveSession()
+    while spark is not None and _temporary_databases:
+        spark.sql(f"DROP DATABASE IF EXISTS `{_temporary_databases.pop()}` CASCADE")
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
@@ -286,15 +268,6 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
 
-def _partition_spec(partition: str) -> str:
-    """Turn a partition's folder name, such as `month_date=2024-05-01/load_no=2`, into SQL."""
-    values = dict(level.split("=") for level in partition.split("/"))
-    return ", ".join(
-        f"{column} = {'NULL' if value == _NULL_PARTITION else sql_text(unquote(value))}"
-        for column, value in values.items()
-    )
-
-
 def _number(folder: str) -> int:
     return int(folder[1:])
 

@@ -1,52 +1,76 @@
 """Each campaign's course on the stream: its daily growth, and its bursts of updates.
 
-Both reduce a campaign's messages to one row per period before ordering them, so a campaign that
-floods the topic is no larger in the window than the calendar is long.
+A micro-batch is reduced to one row per campaign and period, and appended. The views reduce those rows
+the same way before ordering them, so a campaign that floods the topic is no larger in the window than
+the calendar is long.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from promolake.functions.periods import micros, period_number, utc_day
 from promolake.functions.rows import of_latest_message
 from promolake.sources import inputs
-from promolake.sources.buckets import bucketed_table, campaign_bucket
-from promolake.sources.warehouse import Warehouse
-from promolake.streaming.sinks import maintaining, merge, merge_once, run_streams
-
-CLICK_GROWTH = bucketed_table("click_growth", "live")
-UPDATE_BURSTS = bucketed_table("update_bursts", "live")
+from promolake.sources.warehouse import Table, View, Warehouse
+from promolake.streaming.sinks import logging_changes, run_streams
 
 BURST_GAP = timedelta(minutes=30)
 
-_TOTALS = ("clicks", "impressions")
+DAILY_TOTALS = Table("daily_totals", "state")
+CLICK_GROWTH = View(
+    "click_growth",
+    (DAILY_TOTALS,),
+    """
+    WITH days AS (
+        SELECT campaign_id, sent_on, max(struct(sent_at, message_id, clicks, impressions)) AS closing
+        FROM {0} GROUP BY campaign_id, sent_on
+    )
+    SELECT campaign_id, sent_on, closing.*,
+           bigint(closing.clicks) - lag(closing.clicks, 1, 0) OVER in_order AS new_clicks,
+           bigint(closing.impressions) - lag(closing.impressions, 1, 0) OVER in_order AS new_impressions
+    FROM days WINDOW in_order AS (PARTITION BY campaign_id ORDER BY sent_on)
+    """,
+)
+
+SHORT_BURSTS = Table("short_bursts", "state")
+UPDATE_BURSTS = View(
+    "update_bursts",
+    (SHORT_BURSTS,),
+    f"""
+    WITH periods AS (
+        SELECT campaign_id, min(first_sent_at) AS began, max(last_sent_at) AS ended, sum(n_messages) AS n_messages
+        FROM {{0}}
+        GROUP BY campaign_id, unix_micros(first_sent_at) - pmod(unix_micros(first_sent_at), {micros(BURST_GAP)})
+    ), pauses AS (
+        SELECT *, unix_micros(began) - unix_micros(max(ended) OVER earlier) AS pause FROM periods
+        WINDOW earlier AS (PARTITION BY campaign_id ORDER BY began ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    ), numbered AS (
+        SELECT *, count_if(pause > {micros(BURST_GAP)}) OVER (PARTITION BY campaign_id ORDER BY began) AS burst_no
+        FROM pauses
+    )
+    SELECT campaign_id, min(began) AS first_sent_at, max(ended) AS last_sent_at, sum(n_messages) AS n_messages
+    FROM numbered GROUP BY campaign_id, burst_no
+    """,
+)
 
+COMPACTED = ((DAILY_TOTALS, CLICK_GROWTH), (SHORT_BURSTS, UPDATE_BURSTS))
 
-def daily_growth(reports: DataFrame) -> DataFrame:
-    """Each campaign's last running totals of each UTC day, and their change since its previous day."""
-    days = Window.partitionBy("campaign_id").orderBy("sent_on")
-    changes = {f"new_{name}": F.col(name).cast("bigint") - F.lag(name, default=0).over(days) for name in _TOTALS}
-    return (
-        reports.groupBy("campaign_id", utc_day("sent_at").alias("sent_on"), "campaign_bucket")
-        .agg(of_latest_message(["sent_at", "message_id", *_TOTALS]).alias("last"))
-        .select("campaign_id", "sent_on", "last.*", "campaign_bucket")
-        .withColumns(changes)
-    )
+_REPORT = ("sent_at", "message_id", "clicks", "impressions")
 
 
-def click_growth_job(warehouse: Warehouse, messages: DataFrame) -> DataStreamWriter:
-    """Keep the daily growth. A stored day competes with new messages, so a late one corrects it and the next."""
-    reports = messages.where((F.col("clicks") >= 0) & (F.col("impressions") >= 0)).select(
-        "campaign_id", "sent_at", "message_id", *_TOTALS, campaign_bucket().alias("campaign_bucket")
-    )
+def daily_totals(reports: DataFrame) -> DataFrame:
+    """Each campaign's last running totals of each UTC day."""
+    days = reports.groupBy("campaign_id", utc_day("sent_at").alias("sent_on"))
+    return days.agg(of_latest_message(_REPORT).alias("last")).select("campaign_id", "sent_on", "last.*")
 
-    def update(batch: DataFrame, _: int) -> None:
-        merge(warehouse, CLICK_GROWTH, batch, daily_growth)
 
-    return maintaining(warehouse, CLICK_GROWTH, reports, update)
+def click_growth_job(warehouse: Warehouse, messages: DataFrame) -> DataStreamWriter:
+    """Keep the daily growth. A stored day competes with new messages, so a late one corrects it and the next."""
+    reports = messages.where((F.col("clicks") >= 0) & (F.col("impressions") >= 0)).select("campaign_id", *_REPORT)
+    return logging_changes(warehouse, CLICK_GROWTH, reports, daily_totals)
 
 
 def short_bursts(messages: DataFrame) -> DataFrame:
@@ -59,46 +83,23 @@ def short_bursts(messages: DataFrame) -> DataFrame:
             F.count("*").alias("n_messages"),
         )
         .drop("period")
-        .withColumn("campaign_bucket", campaign_bucket())
-    )
-
-
-def joined_bursts(bursts: DataFrame) -> DataFrame:
-    """Join the bursts of a campaign that overlap or lie at most the gap apart."""
-    by_start = Window.partitionBy("campaign_id").orderBy("first_sent_at", "last_sent_at")
-    reached = F.max("last_sent_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    follows_gap = F.unix_micros("first_sent_at") - F.unix_micros(reached) > micros(BURST_GAP)
-    return (
-        bursts.withColumn("follows_gap", follows_gap)
-        .withColumn("burst_no", F.count_if("follows_gap").over(by_start))
-        .groupBy("campaign_id", "burst_no", "campaign_bucket")
-        .agg(
-            F.min("first_sent_at").alias("first_sent_at"),
-            F.max("last_sent_at").alias("last_sent_at"),
-            F.sum("n_messages").alias("n_messages"),
-        )
-        .drop("burst_no")
     )
 
 
 def update_bursts_job(warehouse: Warehouse, messages: DataFrame) -> DataStreamWriter:
     """Keep the bursts. Unlike with `session_window`, open ones are visible and a late message may join two."""
-
-    def update(batch: DataFrame, batch_no: int) -> None:
-        merge_once(warehouse, UPDATE_BURSTS, short_bursts(batch), joined_bursts, batch_no)
-
-    return maintaining(warehouse, UPDATE_BURSTS, messages.select("campaign_id", "sent_at"), update)
+    return logging_changes(warehouse, UPDATE_BURSTS, messages.select("campaign_id", "sent_at"), short_bursts)
 
 
 def stream_click_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's running totals turned into new clicks and impressions per day."""
     warehouse = Warehouse.temporary(spark)
     run_streams(click_growth_job(warehouse, inputs.MESSAGES.stream(spark, data_dir)))
-    return warehouse.read(CLICK_GROWTH).drop("sent_at", "message_id", "campaign_bucket")
+    return warehouse.read(CLICK_GROWTH).drop("sent_at", "message_id")
 
 
 def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's runs of messages at most half an hour apart, which show who floods the topic."""
     warehouse = Warehouse.temporary(spark)
     run_streams(update_bursts_job(warehouse, inputs.MESSAGES.stream(spark, data_dir)))
-    return warehouse.read(UPDATE_BURSTS).drop("campaign_bucket")
+    return warehouse.read(UPDATE_BURSTS)

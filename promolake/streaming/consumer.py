@@ -2,8 +2,9 @@
 
 import logging
 from collections import Counter
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,73 +17,77 @@ from promolake.sources import inputs
 from promolake.sources.csv_files import csv_table, export_csv
 from promolake.sources.topics import KEY_SCHEMA, VALUE_SCHEMA
 from promolake.sources.warehouse import Table, Warehouse
-from promolake.streaming.sinks import appending, cached, maintaining, run_streams
+from promolake.streaming.sinks import append_batch, appending, cached, maintaining, run_streams
 
 log = logging.getLogger(__name__)
 
-DRAINED = csv_table("drained_campaigns", "raw", ("batch_no",))
+DRAINED = csv_table("drained_campaigns", "raw")
 DRAINED_FILE = csv_table("drained_campaigns_file", "raw")
-UNREADABLE_RECORDS = Table("unreadable_records", "quarantine", ("batch_no",), lanes=None)
+UNREADABLE_RECORDS = Table("unreadable_records", "quarantine")
 FAULTY_RECORDS = Table("faulty_records", "quarantine")
 
 _QUARANTINED = (*inputs.TOPIC_RECORDS.columns, "reason")
 
 
-def decode_values(records: DataFrame, schema: AvroSchema = VALUE_SCHEMA) -> DataFrame:
-    """Add the decoded `record`, and the `reason` why the value is unreadable, which is null if it isn't."""
+def decode_values(records: DataFrame, schemas: Sequence[AvroSchema]) -> DataFrame:
+    """Add the `record`, decoded by the schema that it names, and the `reason` why it is unreadable, if it is."""
     value, record = F.col("msg_value"), F.col("record")
     reason = (
         F.when(value.isNull(), "no_value")
         .when((F.length(value) < avro.FRAME_BYTES) | ~F.startswith(value, F.lit(b"\x00")), "bad_frame")
-        .when(~F.startswith(value, F.lit(schema.frame)), "unknown_schema")
-        .when(record.isNull() | ~avro.has_valid_text(record, schema), "bad_body")
+        .when(~value.substr(1, avro.FRAME_BYTES).isin([schema.frame for schema in schemas]), "unknown_schema")
+        .when(record.isNull() | ~avro.has_valid_text(record, VALUE_SCHEMA), "bad_body")
     )
-    return records.withColumn("record", evaluated_once(avro.decode(value, schema))).withColumn("reason", reason)
+    decoded = evaluated_once(avro.read_as(value, schemas, VALUE_SCHEMA))
+    return records.withColumn("record", decoded).withColumn("reason", reason)
 
 
 def faulty_records(
-    records: DataFrame, key_schema: AvroSchema = KEY_SCHEMA, value_schema: AvroSchema = VALUE_SCHEMA
+    records: DataFrame,
+    key_schemas: Sequence[AvroSchema] = (KEY_SCHEMA,),
+    value_schemas: Sequence[AvroSchema] = (VALUE_SCHEMA,),
 ) -> DataFrame:
     """The records, with their original bytes, whose value is unreadable or whose key isn't the value's campaign."""
-    key = avro.decode(F.col("msg_key"), key_schema)
+    key = avro.read_as(F.col("msg_key"), key_schemas, KEY_SCHEMA)
     key_fault = F.when(~key["campaign_id"].eqNullSafe(F.col("record.campaign_id")), "bad_key")
     return (
-        decode_values(records, value_schema)
+        decode_values(records, value_schemas)
         .withColumn("reason", F.coalesce("reason", key_fault))
         .where(F.col("reason").isNotNull())
         .select(*_QUARANTINED)
     )
 
 
-def quarantine_job(warehouse: Warehouse, records: DataFrame, *schemas: AvroSchema) -> DataStreamWriter:
+def quarantine_job(warehouse: Warehouse, records: DataFrame, *schemas: Sequence[AvroSchema]) -> DataStreamWriter:
     return appending(warehouse, FAULTY_RECORDS, faulty_records(records, *schemas))
 
 
 def drain(
-    warehouse: Warehouse, records: DataFrame, schema: AvroSchema = VALUE_SCHEMA, every: str | None = None
+    warehouse: Warehouse,
+    records: DataFrame,
+    schemas: Callable[[], Sequence[AvroSchema]] = lambda: [VALUE_SCHEMA],
+    every: str | None = None,
 ) -> Counter:
     """Land a topic's readable records as CSV, quarantine the others, and count 'fetched' and 'landed'.
 
-    Each micro-batch is one partition of both tables, so a replayed batch replaces itself.
+    The writers' `schemas` are asked for anew in each micro-batch, since a producer may have changed its own.
     """
     counts: Counter = Counter()
     is_readable = F.col("reason").isNull()
+    fields = [F.col("record")[name].cast(kind).alias(name) for name, kind in STREAM_RECORD.items()]
     # Only the unreadable records need their original bytes in the cache.
     as_sent = F.when(~is_readable, F.struct(*_QUARANTINED)).alias("as_sent")
-    checked = decode_values(records, schema).select(*_fields(schema), "reason", as_sent)
 
     def land(batch: DataFrame, batch_no: int) -> None:
-        partition = F.lit(batch_no).alias("batch_no")
-        with cached(batch) as decoded:
+        with cached(decode_values(batch, schemas()).select(*fields, "reason", as_sent)) as decoded:
             fetched, readable = decoded.agg(F.count("*"), F.count_if(is_readable)).first()
             if readable:
-                warehouse.replace_partitions(DRAINED, decoded.where(is_readable).select(*schema.fields, partition))
+                append_batch(warehouse, DRAINED, decoded.where(is_readable).select(*STREAM_RECORD), batch_no)
             if readable < fetched:
-                unreadable = decoded.where(~is_readable).select("as_sent.*", partition)
-                warehouse.replace_partitions(UNREADABLE_RECORDS, unreadable)
+                append_batch(warehouse, UNREADABLE_RECORDS, decoded.where(~is_readable).select("as_sent.*"), batch_no)
         counts.update(fetched=fetched, landed=readable)
 
-    run_streams(maintaining(warehouse, DRAINED, checked, land), every=every)
+    run_streams(maintaining(warehouse, DRAINED, records, land), every=every)
     log.info("Fetched %d records and landed %d", counts["fetched"], counts["landed"])
     return counts
 
@@ -113,7 +118,3 @@ def stream_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FAULTY_RECORDS).select(
         "partition_no", "offset_no", "reason", F.length("msg_value").alias("value_bytes")
     )
-
-
-def _fields(schema: AvroSchema) -> list[Column]:
-    return [F.col("record")[name].cast(kind).alias(name) for name, kind in schema.fields.items()]

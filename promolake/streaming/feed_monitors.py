@@ -10,17 +10,18 @@ from promolake.functions.measures import has_valid_measures
 from promolake.functions.periods import micros, utc_day, utc_hour
 from promolake.functions.text import normalise
 from promolake.operators.joins import lookup_join
-from promolake.schema import RECORD
+from promolake.schema import MEASURES, RECORD
 from promolake.sources import inputs
 from promolake.sources.warehouse import DETAIL_LANES, Table, Warehouse
-from promolake.streaming.sinks import cached, maintaining, merge, merge_once, run_streams, stored_beside
+from promolake.streaming.sinks import append_batch, cached, maintaining, merge_once, run_streams, stored_beside
 
 HOURLY_ACTIVITY = Table("hourly_activity", "live", ("sent_on",))
 QUALITY_ALERTS = Table("quality_alerts", "live", ("sent_on",))
 SEEN_REPORTS = Table("seen_reports", "state", ("sent_on",), lanes=DETAIL_LANES)
+COMPACTED = ((SEEN_REPORTS, SEEN_REPORTS),)
 
 LATE_AFTER = timedelta(minutes=10)
-ALERT_WINDOW, ALERT_STEP = "6 hours", "1 hour"
+ALERT_WINDOW = "6 hours"
 ALERT_PERCENT = 10
 
 _HOUR = ("window_start", "channel_used", "sent_on")
@@ -69,33 +70,32 @@ def hourly_activity_job(warehouse: Warehouse, messages: DataFrame) -> DataStream
     def update(batch: DataFrame, batch_no: int) -> None:
         with cached(distinct_reports(batch.withColumn("n_messages", F.lit(1)))) as reports:
             merge_once(warehouse, HOURLY_ACTIVITY, difference_made_by(reports), add_up, batch_no)
-            # A replay may append these twice, which is harmless: they are on both sides of any later difference.
-            warehouse.append(SEEN_REPORTS, reports)
+            append_batch(warehouse, SEEN_REPORTS, reports, batch_no)
 
     return maintaining(warehouse, HOURLY_ACTIVITY, messages, update)
 
 
 def quality_alerts_job(warehouse: Warehouse, messages: DataFrame) -> DataStreamWriter:
     """Keep, per sliding window and company, how many messages the cleaning rules would drop."""
-    windows = (
-        messages.groupBy(F.window("sent_at", ALERT_WINDOW, ALERT_STEP), normalise("company").alias("company"))
-        .agg(F.count("*").alias("n_messages"), F.count_if(~has_valid_measures()).alias("n_invalid"))
-        .select(F.col("window.start").alias("window_start"), "company", "n_messages", "n_invalid")
-        .withColumn("sent_on", utc_day("window_start"))
-    )
 
-    def newest(counts: DataFrame) -> DataFrame:
-        # A window's counts only grow, so the greatest are the newest, and a replay changes nothing.
+    def add_up(counts: DataFrame) -> DataFrame:
         return (
             counts.groupBy("window_start", "company", "sent_on")
-            .agg(F.max("n_messages").alias("n_messages"), F.max("n_invalid").alias("n_invalid"))
+            .agg(F.sum("n_messages").alias("n_messages"), F.sum("n_invalid").alias("n_invalid"))
             .withColumn("alert", F.col("n_invalid") * 100 > F.col("n_messages") * ALERT_PERCENT)
         )
 
-    def update(changed: DataFrame, _: int) -> None:
-        merge(warehouse, QUALITY_ALERTS, changed, newest)
+    def update(batch: DataFrame, batch_no: int) -> None:
+        # Messages are counted by the hour, and only those counts are copied into the six windows.
+        counts = (
+            batch.groupBy(utc_hour("sent_at").alias("hour"), normalise("company").alias("company"))
+            .agg(F.count("*").alias("n_messages"), F.count_if(~has_valid_measures()).alias("n_invalid"))
+            .withColumn("window_start", F.window("hour", ALERT_WINDOW, "1 hour")["start"])
+            .select("window_start", "company", "n_messages", "n_invalid", utc_day("window_start").alias("sent_on"))
+        )
+        merge_once(warehouse, QUALITY_ALERTS, counts, add_up, batch_no)
 
-    return maintaining(warehouse, QUALITY_ALERTS, windows, update).outputMode("update")
+    return maintaining(warehouse, QUALITY_ALERTS, messages.select("sent_at", "company", *MEASURES), update)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,66 @@
-"""The cleaned table, the fact table and the channel mart, kept current from campaign messages."""
+"""The cleaned table, the fact table and the channel mart, kept current from campaign messages.
 
-from pyspark.sql import DataFrame, SparkSession
+A micro-batch appends at most one row per message, however much is stored. `COMPACTED` pairs each
+table that grows in this way with the view of the rows that still count.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from promolake.dimensions import CHANNEL
+from promolake.functions.measures import is_finite
 from promolake.functions.periods import month_of
 from promolake.functions.rows import of_latest_message
-from promolake.operators.joins import join_null_safe, lookup_join
+from promolake.operators.joins import lookup_join
 from promolake.operators.members import with_member_ids
 from promolake.plans.cleaning import clean, valid_reports
 from promolake.plans.staging import read_star
 from promolake.schema import FACT, MEASURES, RECORD
 from promolake.sources import inputs
 from promolake.sources.buckets import bucketed_table, campaign_bucket
-from promolake.sources.warehouse import Table, Warehouse
-from promolake.streaming.sinks import cached, maintaining, merge, run_streams, stored_beside
+from promolake.sources.warehouse import Table, View, Warehouse
+from promolake.streaming.sinks import (
+    append_batch,
+    cached,
+    logging_changes,
+    maintaining,
+    merge_once,
+    run_streams,
+    stored_beside,
+)
+
+_LATEST = """
+    SELECT latest.* FROM (
+        SELECT max_by(struct(*), struct(sent_at, message_id)) AS latest
+        FROM {0} WHERE message_id IS NOT NULL GROUP BY campaign_id
+    )"""
+
+CLEANED_MESSAGES = Table("cleaned_messages", "state")
+LIVE_CLEANED = View("live_cleaned_campaigns", (CLEANED_MESSAGES,), "SELECT DISTINCT * FROM {0}")
+
+# The initial facts have no message_id and lie in files of their own, so each of the three scans skips the others.
+FACT_REPORTS = Table("fact_reports", "state")
+LIVE_FACTS = View(
+    "live_facts",
+    (FACT_REPORTS,),
+    f"""
+    SELECT * FROM {{0}} AS initial WHERE message_id IS NULL AND NOT EXISTS (
+        SELECT 1 FROM {{0}} WHERE message_id IS NOT NULL AND campaign_id = initial.campaign_id
+    )
+    UNION ALL {_LATEST}""",
+)
 
-LIVE_CLEANED = bucketed_table("live_cleaned_campaigns", "live")
-LIVE_FACTS = bucketed_table("live_facts", "live")
+CHANNEL_REPORTS = bucketed_table("channel_reports", "state")
+LATEST_REPORTS = View("latest_channel_reports", (CHANNEL_REPORTS,), _LATEST)
+CHANNEL_SUBTOTALS = Table("channel_sums", "state")
 LIVE_CHANNEL_MART = Table("live_channel_mart", "live")
-LATEST_REPORTS = bucketed_table("latest_reports", "state")
-CHANNEL_SUBTOTALS = bucketed_table("channel_subtotals", "state")
+
+COMPACTED = ((CLEANED_MESSAGES, LIVE_CLEANED), (FACT_REPORTS, LIVE_FACTS), (CHANNEL_REPORTS, LATEST_REPORTS))
+
+_GROUP = ("month_date", "channel_type")
+_COUNTS = ("engagement_score", "clicks", "impressions")
+_RATES = ("conversion_rate", "roi")
 
 
 def latest_per_campaign(reports: DataFrame) -> DataFrame:
@@ -31,23 +70,8 @@ def latest_per_campaign(reports: DataFrame) -> DataFrame:
 
 
 def cleaning_job(warehouse: Warehouse, messages: DataFrame) -> DataStreamWriter:
-    """Append the cleaned records that the table doesn't have yet.
-
-    The table is its own memory of what has been seen: a copy is dropped however late it comes,
-    and a replayed batch adds only what its first attempt didn't land.
-    """
-
-    def append_unseen(batch: DataFrame, _: int) -> None:
-        records = clean(batch).withColumn("campaign_bucket", campaign_bucket())
-        if not warehouse.exists(LIVE_CLEANED):
-            warehouse.append(LIVE_CLEANED, records)
-            return
-        with cached(records):
-            campaigns = records.select("campaign_id").distinct()
-            seen = lookup_join(stored_beside(warehouse, LIVE_CLEANED, records), campaigns, ["campaign_id"], "left_semi")
-            warehouse.append(LIVE_CLEANED, join_null_safe(records, seen, list(RECORD), "left_anti"))
-
-    return maintaining(warehouse, LIVE_CLEANED, messages.select(*RECORD), append_unseen)
+    """Append each batch's distinct cleaned records. The table shows a record once, however late its copies come."""
+    return logging_changes(warehouse, LIVE_CLEANED, messages.select(*RECORD), clean)
 
 
 def fact_upsert_job(
@@ -58,28 +82,20 @@ def fact_upsert_job(
     A row keeps the sent_at and message_id of its report, so an older or replayed one never replaces it.
     """
     unreported = {"sent_at": F.lit(None).cast("timestamp"), "message_id": F.lit(None).cast("bigint")}
-    warehouse.ensure(LIVE_FACTS, initial_facts.withColumns({**unreported, "campaign_bucket": campaign_bucket()}))
-    is_reported = F.col("message_id").isNotNull()
+    warehouse.append(FACT_REPORTS, initial_facts.withColumns(unreported), "initial")
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        reports = with_member_ids(valid_reports(batch), members).select(*FACT, *unreported)
-        with cached(latest_per_campaign(reports).withColumn("campaign_bucket", campaign_bucket())) as latest:
-            stored = stored_beside(warehouse, LIVE_FACTS, latest)
-            kept = lookup_join(stored.where(~is_reported), latest.select("campaign_id"), ["campaign_id"], "left_anti")
-            winners = latest_per_campaign(stored.where(is_reported).unionByName(latest))
-            warehouse.replace_partitions(LIVE_FACTS, kept.unionByName(winners))
+    def winners(batch: DataFrame) -> DataFrame:
+        return latest_per_campaign(with_member_ids(valid_reports(batch), members).select(*FACT, *unreported))
 
-    return maintaining(warehouse, LIVE_FACTS, messages, upsert)
+    return logging_changes(warehouse, LIVE_FACTS, messages, winners)
 
 
 def channel_mart_job(warehouse: Warehouse, messages: DataFrame) -> DataStreamWriter:
     """Keep the monthly channel mart over each campaign's latest valid report.
 
-    A newer report may move its campaign to another group. Subtracting the old figures would pile
-    up rounding errors and could never remove a NaN, so the touched buckets are summed afresh,
-    and the mart is the sum of all buckets' subtotals.
+    A newer report may move its campaign to another group. A batch looks up the reports that counted
+    for its own campaigns, and adds to the stored sums the difference that it makes.
     """
-    group = ["month_date", "channel_type"]
     reports = valid_reports(messages).select(
         "campaign_id",
         "sent_at",
@@ -90,27 +106,27 @@ def channel_mart_job(warehouse: Warehouse, messages: DataFrame) -> DataStreamWri
         campaign_bucket().alias("campaign_bucket"),
     )
 
-    def update(batch: DataFrame, _: int) -> None:
-        touched = merge(warehouse, LATEST_REPORTS, batch, latest_per_campaign)
-        sums = [F.count("*").alias("n_campaigns"), *[F.sum(name).alias(name) for name in MEASURES]]
-        fresh = touched.groupBy(*group, "campaign_bucket").agg(*sums)
-        subtotals = warehouse.replace_partitions(CHANNEL_SUBTOTALS, fresh)
-        means = [
-            (F.sum(name) / F.sum("n_campaigns")).alias(f"avg_{name}")
-            for name in ("conversion_rate", "engagement_score", "roi")
-        ]
-        totals = [F.sum(name).alias(f"total_{name}") for name in ("clicks", "impressions")]
-        mart = subtotals.groupBy(*group).agg(F.sum("n_campaigns").alias("total_campaigns"), *means, *totals)
-        warehouse.replace(LIVE_CHANNEL_MART, mart)
+    def difference_made_by(latest: DataFrame) -> DataFrame:
+        if not warehouse.exists(CHANNEL_REPORTS):
+            return _terms(latest, 1)
+        stored = stored_beside(warehouse, CHANNEL_REPORTS, latest)
+        before = latest_per_campaign(lookup_join(stored, latest.select("campaign_id"), ["campaign_id"], "left_semi"))
+        return _summed(_terms(latest_per_campaign(before.unionByName(latest)), 1).union(_terms(before, -1)))
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        with cached(latest_per_campaign(batch)) as latest:
+            merge_once(warehouse, CHANNEL_SUBTOTALS, difference_made_by(latest), _summed, batch_no)
+            append_batch(warehouse, CHANNEL_REPORTS, latest, batch_no)
+        warehouse.replace(LIVE_CHANNEL_MART, _channel_mart(warehouse.read(CHANNEL_SUBTOTALS)))
 
-    return maintaining(warehouse, LIVE_CHANNEL_MART, reports, update)
+    return maintaining(warehouse, CHANNEL_REPORTS, reports, update)
 
 
 def stream_clean_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the streamed records by the batch rules, and return each distinct one once."""
     warehouse = Warehouse.temporary(spark)
     run_streams(cleaning_job(warehouse, inputs.MESSAGES.stream(spark, data_dir)))
-    return warehouse.read(LIVE_CLEANED).drop("campaign_bucket")
+    return warehouse.read(LIVE_CLEANED)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +141,39 @@ def stream_monthly_channel_mart(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse.temporary(spark)
     run_streams(channel_mart_job(warehouse, inputs.MESSAGES.stream(spark, data_dir)))
     return warehouse.read(LIVE_CHANNEL_MART)
+
+
+def _terms(reports: DataFrame, sign: int) -> DataFrame:
+    """What reports add to the sums, or take from them, in a form in which the two cancel exactly.
+
+    A rate is held as decimal digits times a unit, a power of 10^10. Zero, NaN and infinity are their own units.
+    """
+    terms = {"n_campaigns": F.lit(sign), **{name: sign * F.col(name) for name in _COUNTS}}
+    for name in _RATES:
+        rate = F.col(name)
+        has_digits = is_finite(rate) & (rate != 0)
+        unit = F.when(has_digits, F.pow(1e10, F.floor(F.log10(F.abs(rate)) / 10))).otherwise(rate)
+        digits = F.when(has_digits, sign * rate / unit).otherwise(sign)
+        terms |= {name: digits.cast("decimal(38,15)"), f"{name}_unit": unit}
+    return reports.select(*_GROUP, *[term.alias(name) for name, term in terms.items()])
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_campaigns", *_COUNTS, *_RATES)]
+    return terms.groupBy(*_GROUP, *[f"{name}_unit" for name in _RATES]).agg(*sums)
+
+
+def _channel_mart(sums: DataFrame) -> DataFrame:
+    def mean(name: str) -> Column:
+        total = F.sum(F.col(name) * F.col(f"{name}_unit") if name in _RATES else name)
+        return (total / F.sum("n_campaigns")).alias(f"avg_{name}")
+
+    return (
+        sums.where(F.col("n_campaigns") > 0)
+        .groupBy(*_GROUP)
+        .agg(
+            F.sum("n_campaigns").alias("total_campaigns"),
+            *map(mean, ("conversion_rate", "engagement_score", "roi")),
+            *[F.sum(name).alias(f"total_{name}") for name in ("clicks", "impressions")],
+        )
+    )

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from promolake.functions import avro
 from promolake.functions.text import strip_currency
-from promolake.plans.ingest import accepted_records, rejected_lines
+from promolake.plans.ingest import ACCEPTED, REJECTION, is_record_line, judged_lines
+from promolake.schema import RECORD
 from promolake.sources import inputs
+from promolake.sources.csv_files import numbered
 from promolake.sources.topics import TOPIC_PARTITIONS, Topic, folder_topic
 from promolake.sources.warehouse import Table, Warehouse
-from promolake.streaming.sinks import appending, resumable, run_streams
+from promolake.streaming.sinks import cached, resumable, run_streams
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +25,8 @@ def partition_of_campaign() -> Column:
     return F.pmod(F.hash("campaign_id"), F.lit(TOPIC_PARTITIONS))
 
 
-def encode_lines(lines: DataFrame, topic: Topic) -> DataFrame:
-    """One message per sound line. The Avro schema has no nulls, so a line with an empty number gives none."""
-    records = accepted_records(lines, numbers_required=True)
+def encode_records(records: DataFrame, topic: Topic) -> DataFrame:
+    """One message per record."""
     return records.withColumn("acquisition_cost", strip_currency("acquisition_cost")).select(
         partition_of_campaign().alias("partition_no"),
         avro.encode(topic.key_schema).alias("msg_key"),
@@ -36,15 +37,22 @@ def encode_lines(lines: DataFrame, topic: Topic) -> DataFrame:
 def publish(warehouse: Warehouse, lines: DataFrame, topic: Topic, every: str | None = None) -> Counter:
     """Publish a stream of lines, quarantine those that can't be typed, and count 'delivered' and 'failed'.
 
-    Every task writes to all partitions, so there is no shuffle and ten partitions don't mean ten tasks.
+    Lines are numbered and judged once, as in the batch ingest. But the Avro schema has no nulls, so an
+    empty number is a fault here. Every task writes to all partitions, so ten of them don't mean ten tasks.
     """
-    messages = encode_lines(lines, topic).observe("messages", F.count("*").alias("delivered"))
-    refused = rejected_lines(lines, numbers_required=True).observe("refused", F.count("*").alias("failed"))
-    counts = run_streams(
-        resumable(topic.writer(messages), warehouse, f"{topic.transport}_producer"),
-        appending(warehouse, UNPUBLISHED_LINES, refused),
-        every=every,
-    )
+    counts: Counter = Counter()
+    job_name, is_accepted = f"{topic.transport}_producer", F.col("outcome") == ACCEPTED
+
+    def send(batch: DataFrame, batch_no: int) -> None:
+        with cached(judged_lines(numbered(batch).where(is_record_line()), numbers_required=True)) as judged:
+            delivered, failed = judged.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
+            if failed:
+                refused = judged.where(~is_accepted).select(*REJECTION)
+                warehouse.append(UNPUBLISHED_LINES, refused, f"{job_name}-{batch_no}")
+            topic.send(encode_records(judged.where(is_accepted).select(*RECORD), topic), batch_no)
+        counts.update(delivered=delivered, failed=failed)
+
+    run_streams(resumable(lines.writeStream.foreachBatch(send), warehouse, job_name), every=every)
     log.info("Delivered %d records; %d lines failed", counts["delivered"], counts["failed"])
     return counts
 

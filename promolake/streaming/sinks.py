@@ -2,19 +2,19 @@
 
 A job is a function that returns a `DataStreamWriter` with its checkpoint set, so that running it
 again resumes where it stopped. Every message counts however late it is, which rules out
-watermarks. State that grows with the messages is therefore kept in partitioned tables, not in
-the executors' memory, and a micro-batch reads and rewrites only the partitions that it touches.
+watermarks, so state is kept in tables and not in the executors' memory. Rows per campaign are
+appended and read through a view that combines them. Only sums per period are rewritten.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from promolake.operators.partitions import in_partitions, partition_values
-from promolake.sources.warehouse import Table, Warehouse
+from promolake.sources.warehouse import Table, View, Warehouse
 
 _POLL_SECONDS = 1
 
@@ -53,34 +53,46 @@ def maintaining(
     return resumable(rows.writeStream.foreachBatch(apply_batch), warehouse, table.name)
 
 
-def merge(
-    warehouse: Warehouse,
-    table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    label: str | None = None,
-) -> DataFrame:
-    """Rewrite the partitions that `changes` touch as `combine` of their rows and the changes; return them."""
-    if not warehouse.exists(table):
-        return warehouse.replace(table, combine(changes), label)
-    with cached(changes):
-        is_touched = _touches(table, changes)
-        together = warehouse.read(table).where(is_touched).select(*changes.columns).union(changes)
-        return warehouse.replace_partitions(table, combine(together), label).where(is_touched)
+def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_no: int) -> None:
+    """Add a micro-batch's rows to a table. A replayed batch adds only what its first attempt didn't."""
+    warehouse.append(table, rows, f"batch-{batch_no}")
+
+
+def logging_changes(
+    warehouse: Warehouse, live: View, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """A job that appends `reduce` of each micro-batch to the table behind a view, and reads nothing stored."""
+    (table,) = live.sources
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        append_batch(warehouse, table, reduce(batch), batch_no)
+        warehouse.refresh(live)
+
+    return maintaining(warehouse, table, rows, append)
 
 
 def merge_once(
     warehouse: Warehouse, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_no: int
 ) -> None:
-    """`merge` for changes that add up. The table records the batch number, and a replayed batch is skipped."""
+    """Rewrite a summary, or those of its partitions that `changes` touch, as `combine` of its rows and the changes.
+
+    The table records the batch number, and a replayed batch is skipped.
+    """
     version, label = warehouse.version(table), f"batch {batch_no}"
-    if version is None or version.label != label:
-        merge(warehouse, table, changes, combine, label)
+    if version is None:
+        warehouse.replace(table, combine(changes), label)
+    elif version.label != label:
+        with cached(changes):
+            together = stored_beside(warehouse, table, changes).select(*changes.columns).union(changes)
+            warehouse.replace_partitions(table, combine(together), label)
 
 
 def stored_beside(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """The stored rows in the partitions to which `rows` belong."""
-    return warehouse.read(table).where(_touches(table, rows))
+    stored = warehouse.read(table)
+    for column in table.partition_by:
+        stored = stored.where(in_partitions(column, partition_values(rows, column)))
+    return stored
 
 
 @contextmanager
@@ -92,11 +104,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _touches(table: Table, rows: DataFrame) -> Column:
-    (column,) = table.partition_by
-    return in_partitions(column, partition_values(rows, column))
-
-
 def _await_totals(queries: list[StreamingQuery]) -> Counter:
     """Spark keeps only a query's latest progress reports, so they are added up while it runs."""
     totals: Counter = Counter()

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolake.session import ConfigurationError
 from promolake.sources import inputs
 from promolake.sources.topics import SERVERS_SETTING, FolderTopic, Topic, configured_topic, folder_topic
 from promolake.sources.warehouse import Warehouse
@@ -14,10 +15,12 @@ from promolake.streaming.producer import partition_of_campaign, publish
 
 log = logging.getLogger(__name__)
 
+EXCHANGE_FOLDER_SETTING = "spark.promolake.kafka.exchangeFolder"
+
 
 def run_stream_path(warehouse: Warehouse, lines: DataFrame, topic: Topic) -> Counter:
     """Publish the new lines, then drain the new records. Each side resumes from its own checkpoint."""
-    counts = publish(warehouse, lines, topic) + drain(warehouse, topic.stream(warehouse.spark), topic.value_schema)
+    counts = publish(warehouse, lines, topic) + drain(warehouse, topic.stream(warehouse.spark), topic.value_schemas)
     log.info("Published %d records and landed %d", counts["delivered"], counts["landed"])
     return counts
 
@@ -32,9 +35,13 @@ def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_broker_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the delivered files through the configured broker, and compare each partition with what was landed.
 
+    Both sides keep their position in the exchange folder, so a second call handles only what is new.
     Where no broker is configured a folder takes its place; the `transport` column tells which was used.
     """
-    warehouse = Warehouse.temporary(spark)
+    folder = spark.conf.get(EXCHANGE_FOLDER_SETTING, None)
+    if spark.conf.get(SERVERS_SETTING, None) and not folder:
+        raise ConfigurationError(f"{SERVERS_SETTING} is set, but {EXCHANGE_FOLDER_SETTING} is not")
+    warehouse = Warehouse(spark, folder, "promolake_exchange") if folder else Warehouse.temporary(spark)
     topic = configured_topic(warehouse)
     if isinstance(topic, FolderTopic):
         log.warning("%s is not set; exchanging through %s instead", SERVERS_SETTING, topic.path)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from promolake.functions.periods import utc_day
 from promolake.sources import inputs
 from promolake.sources.warehouse import Table, Warehouse
-from promolake.streaming.sinks import maintaining, run_streams
+from promolake.streaming.sinks import maintaining, merge_once, run_streams
 
 DELIVERY_REPORT = Table("delivery_report", "live")
 
@@ -16,16 +16,25 @@ OFFSETS_PER_SPAN = 1 << 16
 
 def delivery_report_job(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     """Keep totals per partition and UTC day. That is ten rows a day, so the whole report is rewritten."""
-    report = records.groupBy("partition_no", utc_day("sent_at").alias("sent_on")).agg(
-        F.count("*").alias("n_records"),
-        F.min("offset_no").alias("first_offset"),
-        F.max("offset_no").alias("last_offset"),
-        F.sum(F.zeroifnull(F.length("msg_value"))).alias("value_bytes"),
-        F.count_if(F.col("msg_key").isNull()).alias("null_keys"),
-        F.count_if(F.col("msg_value").isNull()).alias("null_values"),
-    )
-    job = maintaining(warehouse, DELIVERY_REPORT, report, lambda rows, _: warehouse.replace(DELIVERY_REPORT, rows))
-    return job.outputMode("complete")
+    figures = {
+        "n_records": (F.sum, F.lit(1)),
+        "first_offset": (F.min, F.col("offset_no")),
+        "last_offset": (F.max, F.col("offset_no")),
+        "value_bytes": (F.sum, F.zeroifnull(F.length("msg_value"))),
+        "null_keys": (F.sum, F.isnull("msg_key").cast("int")),
+        "null_values": (F.sum, F.isnull("msg_value").cast("int")),
+    }
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = [combine(name).alias(name) for name, (combine, _) in figures.items()]
+        return rows.groupBy("partition_no", "sent_on").agg(*totals)
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        merge_once(warehouse, DELIVERY_REPORT, add_up(batch), add_up, batch_no)
+
+    of_record = [value.alias(name) for name, (_, value) in figures.items()]
+    rows = records.select("partition_no", utc_day("sent_at").alias("sent_on"), *of_record)
+    return maintaining(warehouse, DELIVERY_REPORT, rows, update)
 
 
 def offset_gaps(records: DataFrame, span: int = OFFSETS_PER_SPAN) -> DataFrame:

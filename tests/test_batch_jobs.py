@@ -1,6 +1,7 @@
 """What the batch jobs store, report and survive, beyond the rows that they return."""
 
 import csv
+import itertools
 import logging
 
 import pyarrow.parquet as pq
@@ -41,7 +42,7 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, warehouse, s
 
     later = reopened(warehouse)
     batch_run.run_batch(later, stop, "week-1")
-    assert not later.superseded(ingest.LANDED) and not later.superseded(cleaning.CLEANED)
+    assert not later.superseded(ingest.INGESTED_LINES) and not later.superseded(cleaning.CLEANED)
     assert_same_rows(monthly_marts.BY_CHANNEL.published(later), expected_result("batch_end_to_end", small_dir))
     assert later.read(TEST_RESULTS).count() == 39
     for mart in (*campaign_marts.CAMPAIGN_MARTS, *monthly_marts.MONTHLY_MARTS):
@@ -49,6 +50,18 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, warehouse, s
         assert not mart.published(later).isEmpty()
 
 
+def test_without_an_id_only_an_unfinished_run_is_resumed(spark, warehouse, small_dir, monkeypatch):
+    def run() -> str:
+        run_id = batch_run.next_run_id(warehouse)
+        batch_run.run_batch(warehouse, lambda: inputs.DELIVERY_LINES.read(spark, small_dir), run_id)
+        return run_id
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(batch_run, "run_cleaning", stop)
+        run()
+    assert run() == "run-1" and batch_run.next_run_id(warehouse) == "run-2"
+
+
 def test_a_run_id_cannot_leave_the_runs_folder(warehouse):
     with pytest.raises(ValueError, match="run id"):
         batch_run.run_batch(warehouse, stop, "../elsewhere")
@@ -88,6 +101,30 @@ def test_an_upsert_can_be_repeated_and_rewrites_only_its_buckets(spark, warehous
     assert_same_rows(again.drop("action"), expected_result("fact_upsert", awkward_dir).drop_columns("action"))
     assert_same_rows(again.where("action <> 'kept'").select("campaign_id", "action"), [(1000, "updated")])
     assert all("campaign_bucket=0/" in path for path in set(again.inputFiles()) - files_before)
+    assert warehouse.read(incremental.FACTS_WITHOUT_ID).count() == incoming.where("campaign_id IS NULL").count()
+
+
+def test_an_upsert_stopped_at_any_catalog_statement_leaves_table_and_view_readable(spark, warehouse, monkeypatch):
+    def upsert(clicks: int) -> None:
+        facts = local_frame(spark, [(1, clicks), (2**40, clicks)], "campaign_id bigint, clicks int")
+        facts = local_frame(spark, [], inputs.FACTS.ddl).unionByName(facts, allowMissingColumns=True)
+        incremental.upsert_facts(warehouse, facts, facts)
+
+    upsert(0)
+    table, sql = warehouse.refresh(incremental.FACTS_BY_CAMPAIGN), spark.sql
+    view = warehouse.publish_view("all_clicks", f"SELECT clicks FROM {table}")
+    for stop_at in itertools.count(1):
+        numbers = itertools.count(1)
+        monkeypatch.setattr(spark, "sql", lambda statement: stop() if next(numbers) == stop_at else sql(statement))
+        try:
+            upsert(stop_at)
+            break
+        except InterruptedError:
+            for name in (table, view):
+                one, other = spark.table(name).select("clicks").collect()
+                assert one == other
+    assert stop_at > 3
+    assert_same_rows(spark.table(view), [(stop_at,), (stop_at,)])
 
 
 def test_reloading_twice_leaves_the_same_table(spark, warehouse, awkward_dir, incoming):

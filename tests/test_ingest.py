@@ -1,17 +1,33 @@
 import datetime
-import logging
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from promolake.plans import ingest
+from promolake.schema import RECORD
 from promolake.session import local_frame
 from promolake.sources import inputs
-from promolake.sources.csv_files import read_delivery_lines
+from promolake.sources.csv_files import read_delivery_lines, stream_delivery_lines
+from promolake.sources.topics import folder_topic
+from promolake.sources.warehouse import Warehouse
+from promolake.streaming import consumer, producer, stream_run
 from tests.helpers import assert_same_rows, expected_result, input_rows, settings, write_deliveries
 
 SOUND = "1,TechCorp,Email,All Ages,30 days,Email,0.04,$5,1.5,Town,German,10,20,30,Foodies,2024-01-02"
+HEADER = ",".join(RECORD)
+
+
+def record(campaign_id: int) -> str:
+    return f"{campaign_id}{SOUND[1:]}"
+
+
+def deliver(folder: Path, files: dict[str, list[str]]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines), "utf-8")
+    return str(folder)
 
 
 def test_each_cause_of_rejection(spark):
@@ -38,7 +54,15 @@ def test_ingest_quarantines_logs_and_can_be_repeated(spark, warehouse, awkward_d
     assert_same_rows(landed, expected_result("weekly_csv_ingest", awkward_dir))
     assert_same_rows(warehouse.read(ingest.REJECTED_LINES), expected_result("csv_rejected_lines", awkward_dir))
     assert all("/warehouse/raw/" in path for path in landed.inputFiles())
-    assert "Skipping d.CSV" in caplog.text and "Skipping c.csv.tmp" in caplog.text
+    assert_same_rows(warehouse.read(ingest.SKIPPED_FILES).select("file_name"), [("d.CSV",), ("c.csv.tmp",)])
+    assert "Skipped 2 files" in caplog.text and "skipped_files" in caplog.text
+
+
+def test_every_skipped_file_is_named(spark, warehouse, tmp_path, caplog):
+    names = [f"copy-{number}.bak" for number in range(150)]
+    ingest.run_ingest(warehouse, read_delivery_lines(spark, deliver(tmp_path / "in", dict.fromkeys(names, [SOUND]))))
+    assert_same_rows(warehouse.read(ingest.SKIPPED_FILES).select("file_name"), [(name,) for name in names])
+    assert "Skipped 150 files" in caplog.text
 
 
 def test_a_failed_ingest_does_not_refresh_the_table(spark, warehouse, small_dir):
@@ -51,23 +75,74 @@ def test_a_failed_ingest_does_not_refresh_the_table(spark, warehouse, small_dir)
 
 
 def test_a_new_delivery_leaves_earlier_files_untouched(spark, warehouse, small_dir):
-    records = ingest.accepted_records(inputs.DELIVERY_LINES.read(spark, small_dir))
+    lines = inputs.DELIVERY_LINES.read(spark, small_dir)
+    records = ingest.accepted_records(lines)
     is_newest = F.col("delivered_on") == records.agg(F.max("delivered_on")).first()[0]
-    earlier_files = set(ingest.land_deliveries(warehouse, records.where(~is_newest)).inputFiles())
+    earlier_files = set(ingest.add_deliveries(warehouse, lines.where(~is_newest)).inputFiles())
     for _ in range(2):
-        landed = ingest.land_deliveries(warehouse, records.where(is_newest))
+        landed = ingest.add_deliveries(warehouse, lines.where(is_newest))
         assert earlier_files < set(landed.inputFiles())
         assert landed.count() == records.count()
 
 
-def test_lines_of_real_files_are_numbered_across_splits(spark, small_dir, tmp_path, caplog):
-    folder = write_deliveries(small_dir, tmp_path / "deliveries")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}), caplog.at_level(logging.WARNING):
-        lines = read_delivery_lines(spark, folder)
+def test_a_late_file_joins_its_day_and_a_repeat_adds_nothing(spark, warehouse, tmp_path):
+    files = {
+        "a_2024-01-01.csv": [HEADER, record(1), record(2), "cut short"],
+        "b_2024-01-08.csv": [HEADER, record(3)],
+        "c_2024-01-01.csv": [HEADER, record(4)],
+    }
+    for name, lines in files.items():
+        ingest.add_deliveries(warehouse, read_delivery_lines(spark, deliver(tmp_path / name[0], {name: lines})))
+    stored_files = set(warehouse.read(ingest.LANDED_DELIVERIES).inputFiles())
+
+    landed = ingest.add_deliveries(warehouse, read_delivery_lines(spark, deliver(tmp_path / "all", files)))
+    assert set(landed.inputFiles()) == stored_files
+    assert_same_rows(landed.select("campaign_id"), [(1,), (2,), (3,), (4,)])
+    assert_same_rows(warehouse.read(ingest.REJECTED_DELIVERY_LINES).select("line_no", "line_text"), [(4, "cut short")])
+    assert_same_rows(warehouse.read(ingest.RECEIPTS).select("file_name", "n_accepted"), list(zip(files, (2, 1, 1))))
+
+
+def test_a_load_stopped_before_its_receipts_is_not_landed_twice(spark, warehouse, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    lines = read_delivery_lines(spark, deliver(tmp_path / "in", {"a_2024-01-01.csv": [HEADER, record(1)]}))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "append", stop)
+        ingest.add_deliveries(warehouse, lines)
+    assert ingest.add_deliveries(warehouse, lines).count() == warehouse.read(ingest.RECEIPTS).count() == 1
+
+
+def test_lines_of_real_files_are_numbered_across_splits(spark, small_dir, tmp_path):
+    folder, delivered = write_deliveries(small_dir, tmp_path / "in"), input_rows(inputs.DELIVERY_LINES, small_dir)
     wanted = [
         (line["file_name"], line["delivered_on"], line["line_no"], line["line_text"])
-        for line in input_rows(inputs.DELIVERY_LINES, small_dir)
+        for line in delivered
         if line["file_name"].endswith(".csv") and line["line_no"] > 1
     ]
-    assert_same_rows(lines.where("line_no > 1"), wanted)
-    assert "not a CSV file" in caplog.text
+    others = {(line["file_name"],) for line in delivered if not line["file_name"].endswith(".csv")}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        lines = read_delivery_lines(spark, folder)
+        assert_same_rows(lines.where("line_no > 1"), wanted)
+        assert_same_rows(lines.where("line_no IS NULL").select("file_name"), list(others))
+    assert others and lines.inputFiles()
+
+
+def test_batch_and_stream_agree_on_missing_quoted_and_repeated_headers(spark, warehouse, tmp_path):
+    files = {
+        "headerless.csv": [record(7), record(8)],
+        "quoted.csv": [",".join(f'"{name.title()}"' for name in RECORD), record(1)],
+        "repeated.csv": [HEADER, record(2), HEADER, record(3)],
+        "swapped.csv": [HEADER.replace("location,language", "language,location"), record(4)],
+    }
+    folder = deliver(tmp_path / "in", files)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        landed = ingest.add_deliveries(warehouse, read_delivery_lines(spark, folder))
+        stream_run.run_stream_path(warehouse, stream_delivery_lines(spark, folder), folder_topic(warehouse))
+
+    for records in (landed, consumer.drained_records(warehouse)):
+        assert_same_rows(records.select("campaign_id"), [(1,), (2,), (3,), (4,), (8,)])
+    for quarantine in (ingest.REJECTED_DELIVERY_LINES, producer.UNPUBLISHED_LINES):
+        assert_same_rows(warehouse.read(quarantine).select("file_name", "line_no"), [("repeated.csv", 3)])
+    flagged = warehouse.read(ingest.RECEIPTS).where("header_differs")
+    assert_same_rows(flagged.select("file_name"), [("headerless.csv",), ("swapped.csv",)])

@@ -3,10 +3,13 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from promolake import jobs
 from promolake.plans.staging import read_star
+from promolake.run import Run
 from promolake.sources import inputs
 from promolake.sources.warehouse import Warehouse
 from promolake.streaming import campaign_activity, feed_monitors, live_warehouse, topic_health
@@ -18,6 +21,7 @@ from tests.helpers import (
     assert_same_rows,
     expected_result,
     input_rows,
+    local_path,
     lose_last_commits,
     new_warehouse,
     reopened,
@@ -68,11 +72,58 @@ def test_shuffled_arrivals_with_restarts_and_replays(after_replays, awkward_dir,
     assert_table_is_right(after_replays[name].result(), name, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def after_ten_more(request, spark, medium_dir, tmp_path_factory):
+    """Each job's warehouse after all but ten messages, compaction and those ten; and the rows that these wrote."""
+
+    def run(name: str) -> tuple[Warehouse, int]:
+        folder = base / name
+        warehouse = new_warehouse(spark, folder / "warehouse")
+        stored = read_star(spark, medium_dir) if name == "stream_fact_upsert" else ()
+
+        def rows_written_for(arrived: list[dict]) -> int:
+            before = set(local_path(warehouse.base).rglob("*.parquet"))
+            awkward.write_file(folder, inputs.MESSAGES.name, f"arrival-of-{len(arrived)}", arrived)
+            run_streams(JOBS[name][0](warehouse, inputs.MESSAGES.stream(spark, str(folder)), *stored))
+            new_files = set(local_path(warehouse.base).rglob("*.parquet")) - before
+            return sum(pq.read_metadata(path).num_rows for path in new_files if not summaries & set(path.parts))
+
+        assert rows_written_for(rows[:-10]) > 500
+        jobs.compact(Run(warehouse))
+        return warehouse, rows_written_for(rows[-10:])
+
+    base, rows = tmp_path_factory.mktemp("live"), input_rows(inputs.MESSAGES, medium_dir)
+    summaries = {live_warehouse.CHANNEL_SUBTOTALS.name, live_warehouse.LIVE_CHANNEL_MART.name}
+    return side_by_side(request, run)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_clean_campaigns",
+        "stream_fact_upsert",
+        "stream_monthly_channel_mart",
+        "stream_click_growth",
+        "stream_update_bursts",
+    ],
+)
+def test_ten_messages_write_at_most_ten_rows_into_a_large_table(after_ten_more, medium_dir, name):
+    warehouse, n_written = after_ten_more[name].result()
+    assert 0 < n_written <= 10
+    assert_table_is_right(warehouse, name, medium_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_job_keeps_state_in_the_executors(after_replays, name):
+    assert not list(local_path(after_replays[name].result().base).glob("checkpoints/*/state"))
+
+
 @pytest.mark.parametrize(
     "name, write, table",
     [
         ("stream_hourly_activity", "append", feed_monitors.SEEN_REPORTS),
         ("stream_monthly_channel_mart", "replace_partitions", live_warehouse.CHANNEL_SUBTOTALS),
+        ("stream_monthly_channel_mart", "append", live_warehouse.CHANNEL_REPORTS),
     ],
 )
 def test_a_stop_between_the_writes_of_one_batch(spark, warehouse, awkward_dir, monkeypatch, name, write, table):

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from promolake.operators import joins
-from promolake.plans import campaign_marts, cleaning, ingest, monthly_marts, star
-from promolake.plans.staging import attach_star, read_star
+from promolake.plans import campaign_marts, cleaning, history, ingest, monthly_marts, serving, star
+from promolake.plans.staging import attach_star, publish_staged_facts, read_star
 from promolake.queries import all_queries
 from promolake.schema import MEASURES
 from promolake.sources import inputs
@@ -41,6 +41,11 @@ def test_the_ingest_parses_each_line_once_without_a_shuffle(spark, small_dir):
     assert plan.count("from_csv(") == 1 and shuffles(plan) == 0
 
 
+def test_one_scan_gives_the_accepted_and_the_rejected_lines(spark, small_dir):
+    plan = executed_plan(ingest.judged_lines(inputs.DELIVERY_LINES.read(spark, small_dir)))
+    assert plan.count("FileScan") == plan.count("from_csv(") == 1 and shuffles(plan) == 0
+
+
 def test_staging_does_not_shuffle_the_facts(spark, small_dir):
     plan = executed_plan(QUERIES["stg_fact_campaign"](spark, small_dir))
     assert shuffles(plan) == 0
@@ -73,5 +78,37 @@ def test_each_task_keeps_its_best_rows_before_a_group_is_gathered(spark, small_d
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(QUERIES[name](spark, small_dir)))
 
 
-def test_all_data_tests_share_one_scan_of_the_facts(spark, small_dir):
-    assert len(columns_read(executed_plan(QUERIES["warehouse_test_suite"](spark, small_dir)), "campaign_facts")) == 8
+@pytest.mark.parametrize(
+    "name, unique", [("warehouse_test_suite", ["campaign_id"]), ("mart_test_suite", ["campaign_id", "date"])]
+)
+def test_data_tests_scan_once_for_rows_and_once_for_keys_and_multiply_no_rows(spark, small_dir, name, unique):
+    plan = executed_plan(QUERIES[name](spark, small_dir))
+    scans = re.findall(r"FileScan .*DataFilters: (.*)campaign_facts.*ReadSchema: struct<(.*)>", plan)
+    assert [len(re.findall(r"\w+:", columns)) for _, columns in scans] == [8, len(unique)]
+    assert "isnull(campaign_id" in scans[0][0]
+    assert not re.search("stack|to_json|Expand", plan) and shuffles(plan) <= 3
+
+
+def test_a_drill_through_pushes_its_ids_into_the_scan(spark, small_dir):
+    plan = executed_plan(QUERIES["campaign_drill_through"](spark, small_dir))
+    (pushed,) = re.findall(r"PushedFilters: \[(.*)\]", plan)
+    for column in ("company_id", "channel_id"):
+        assert f"GreaterThanOrEqual({column},5)" in pushed and f"LessThanOrEqual({column},5)" in pushed
+
+
+def test_correlations_become_rows_only_after_the_aggregation(spark, small_dir):
+    plan = executed_plan(QUERIES["measure_correlations"](spark, small_dir))
+    assert shuffles(plan) == 1 and "Generate" not in plan.partition("Exchange ")[2]
+
+
+def test_the_history_shuffles_the_feed_twice_and_its_runs_never(spark, small_dir):
+    messages = inputs.MESSAGES.read(spark, small_dir)
+    assert shuffles(executed_plan(history.runs_in_blocks(messages))) == 2
+    above_runs, _, _ = executed_plan(history.version_history(messages)).partition("Scan ExistingRDD")
+    assert shuffles(above_runs) == 0
+
+
+def test_published_views_freeze_no_broadcast(spark, warehouse, small_dir):
+    tables, messages = attach_star(warehouse, small_dir), warehouse.attach(inputs.MESSAGES, small_dir)
+    for view in (publish_staged_facts(warehouse, *tables), serving.publish_serving_view(warehouse, *tables, messages)):
+        assert "BROADCAST" not in spark.sql(f"SHOW CREATE TABLE {view}").first()[0]

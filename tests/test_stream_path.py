@@ -5,13 +5,14 @@ import json
 
 import pytest
 
+from promolake.functions.avro import AvroSchema
 from promolake.session import local_frame
-from promolake.sources import inputs, topics
+from promolake.sources import inputs, registry, topics
 from promolake.sources.csv_files import stream_delivery_lines
 from promolake.sources.topics import KEY_SCHEMA, VALUE_SCHEMA, folder_topic
 from promolake.streaming import consumer, producer, stream_run
 from promolake.streaming.sinks import run_streams
-from tests import plain_avro
+from tests import awkward, plain_avro
 from tests.helpers import (
     ONE_FILE_PER_BATCH,
     assert_same_rows,
@@ -99,6 +100,22 @@ def test_the_drain_counts_quarantines_and_exports_one_file(spark, warehouse, awk
     assert_same_rows(warehouse.read(consumer.DRAINED_FILE).fillna(""), wanted)
 
 
+def test_a_commit_of_the_drain_does_not_grow_with_the_batches_before_it(spark, warehouse, small_dir, tmp_path):
+    rows = input_rows(inputs.TOPIC_RECORDS, small_dir)
+    for number in range(12):
+        awkward.write_file(tmp_path, inputs.TOPIC_RECORDS.name, f"arrival-{number}", rows[number::12])
+    records = inputs.TOPIC_RECORDS.stream(spark, str(tmp_path), ONE_FILE_PER_BATCH)
+    consumer.drain(warehouse, records)
+    lose_last_commits(warehouse)
+    consumer.drain(warehouse, records)
+
+    assert_same_rows(consumer.drained_records(warehouse), readable_records(small_dir))
+    commits = list(local_path(warehouse.root(consumer.DRAINED)).glob("loads/*"))
+    sizes = {sum(path.stat().st_size for path in commit.rglob("*") if path.is_file()) for commit in commits}
+    assert len(commits) == 12 and len(sizes) == 1
+    assert warehouse.version(consumer.DRAINED).folder == "v000001"
+
+
 def test_no_records_no_files(spark, warehouse, empty_dir):
     assert consumer.drain(warehouse, inputs.TOPIC_RECORDS.stream(spark, empty_dir))["fetched"] == 0
     assert consumer.export_drained(warehouse) is None
@@ -134,6 +151,45 @@ def test_without_a_broker_the_exchange_says_that_it_used_a_folder(spark, small_d
     assert sum(row.n_landed for row in report) == expected_result("stream_end_to_end", small_dir).num_rows
 
 
+def test_a_second_exchange_through_the_same_folder_publishes_and_lands_nothing(spark, small_dir, tmp_path, caplog):
+    with settings(spark, {stream_run.EXCHANGE_FOLDER_SETTING: str(tmp_path)}):
+        first = stream_run.stream_broker_exchange(spark, small_dir).toArrow()
+        with caplog.at_level("INFO", "promolake"):
+            assert_same_rows(stream_run.stream_broker_exchange(spark, small_dir), first)
+    assert first.num_rows and "Published 0 records and landed 0" in caplog.text
+
+
+def test_a_broker_needs_a_lasting_folder(spark, small_dir):
+    # The host is made up for the test.
+    with settings(spark, {topics.SERVERS_SETTING: "broker.invalid:9092"}), pytest.raises(ValueError, match="Folder"):
+        stream_run.stream_broker_exchange(spark, small_dir)
+
+
+def test_each_record_is_decoded_by_the_schema_that_it_names(spark, warehouse, small_dir, tmp_path, monkeypatch):
+    # The hosts and the other producers' schemas are made up for the test, and the registry's answers are canned.
+    narrow = {**VALUE_SCHEMA.fields, "campaign_id": "int"}
+    theirs = AvroSchema("Report", 7, {name.title(): narrow[name] for name in reversed(narrow)})
+    unrelated = AvroSchema("Note", 8, {"Company": "string"})
+    schemas = dict(enumerate([VALUE_SCHEMA, theirs, unrelated], start=1))
+    answers = {str(no): {"id": one.schema_id, "schema": json.dumps(one.definition())} for no, one in schemas.items()}
+
+    def answer(request, timeout):
+        assert request.data is None
+        return io.StringIO(json.dumps(answers.get(request.full_url.rpartition("/")[2], list(schemas))))
+
+    monkeypatch.setattr(registry, "urlopen", answer)
+    with settings(spark, {topics.SERVERS_SETTING: "broker.invalid", topics.REGISTRY_SETTING: "http://schemas.invalid"}):
+        topic = topics.configured_topic(warehouse, publishing=False)
+
+    values = next(record for record in readable_records(small_dir) if record[0] < 2**31)
+    record = {spelling: value for name, value in zip(narrow, values) for spelling in (name, name.title())}
+    sent = [{"msg_value": plain_avro.encode(schema, record)} for schema in schemas.values()]
+    awkward.write_file(tmp_path, inputs.TOPIC_RECORDS.name, "mixed", sent)
+    consumer.drain(warehouse, inputs.TOPIC_RECORDS.stream(spark, str(tmp_path)), topic.value_schemas)
+    assert_same_rows(consumer.drained_records(warehouse), [values, values])
+    assert_same_rows(warehouse.read(consumer.UNREADABLE_RECORDS).select("reason"), [("unknown_schema",)])
+
+
 def test_a_configured_broker_takes_its_schema_ids_from_the_registry(spark, warehouse, monkeypatch):
     # The hosts are made up for the test, and the registry's answers are canned.
     requests = []
@@ -142,7 +198,7 @@ def test_a_configured_broker_takes_its_schema_ids_from_the_registry(spark, wareh
         requests.append(request)
         return io.StringIO(json.dumps({"id": 40 + len(requests)}))
 
-    monkeypatch.setattr(topics, "urlopen", answer)
+    monkeypatch.setattr(registry, "urlopen", answer)
     with settings(spark, {topics.SERVERS_SETTING: "broker.invalid:9092"}):
         with pytest.raises(ValueError, match="schemaRegistryUrl"):
             topics.configured_topic(warehouse)
