@@ -1,5 +1,6 @@
 """The guides name every job and query."""
 
+import re
 from pathlib import Path
 
 from promolake.jobs import JOBS
@@ -13,6 +14,7 @@ def test_the_readme_names_every_job():
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
 
 
-def test_the_query_guide_names_every_query():
+def test_the_query_guide_names_every_query_and_its_inputs():
     guide = (ROOT / "docs" / "queries.md").read_text("utf-8")
     assert [name for name in all_queries() if f"`{name}`" not in guide] == []
+    assert len(re.findall(r"- Reads \w", guide)) == len(all_queries())

@@ -1,7 +1,11 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+import json
+from pathlib import Path
+
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from promolake import expected
 from promolake.queries import all_queries
@@ -9,6 +13,7 @@ from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, expected_result, se
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in expected.names()]
+PROMISED_COLUMNS = json.loads(Path(__file__).with_name("result_columns.json").read_text("utf-8"))
 
 
 def results_on(request, spark, data_dir: str):
@@ -48,3 +53,9 @@ def test_on_empty_tables(empty_results, empty_dir, name):
     wanted = expected_result(name, empty_dir) if name in STATED else []
     result = empty_results[name].result()
     assert_same_rows(result.filter(pc.field("n_rows") > 0) if name == "approx_column_profile" else result, wanted)
+
+
+@pytest.mark.parametrize("name", PROMISED_COLUMNS)
+def test_columns_have_their_promised_names_and_types(empty_results, name):
+    columns = from_arrow_schema(empty_results[name].result().schema)
+    assert ", ".join(f"{each.name} {each.dataType.simpleString()}" for each in columns) == PROMISED_COLUMNS[name]
