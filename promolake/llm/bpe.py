@@ -27,7 +27,8 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, text: str = "text
     """Add `token_ids` for each whole text, without a shuffle; `docs` may be a stream.
 
     Nothing is added, cut or padded, and a special token's string becomes its id. A null or empty text
-    has no tokens. Every row gets its own result, which replaces any column of the same name.
+    has no tokens. Of equal ranks the leftmost merges first. Every row, repeated or not, gets its own
+    result, which replaces any column of the same name; an empty table stays empty.
     """
     vocabulary = load_vocabulary(tokenizer_path)
 

@@ -24,7 +24,8 @@ def fingerprint(
 
     Words are counted within the row and the lowest bids are found on the map side, so only
     signatures are shuffled. Null, empty and blank texts share one signature. A null key is a key
-    like any other, repeated rows give one row, and other columns are left out.
+    like any other, and repeated rows give one row. Long texts are read whole, tied bids give the
+    same sample, other columns are left out, and an empty table gives no rows.
     """
     aliases = [f"key_{place}" for place in range(len(keys))]
     terms = docs.select(*keys, F.xxhash64(text), text).toDF(*aliases, "version", "text")

@@ -91,8 +91,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lea
     A text is rejected, but keeps its nearest language, if its score is below `least_closeness` times
     that of a typical training text of its size, by more than the 1 / √n_features that chance explains.
     A text that is null or has no letter is `und` with score 0 and rejected, as is any text if the
-    model knows no language. Ties go to the language that sorts first. Long texts are read whole, and
-    every row gets its own result, which replaces any columns of the same names.
+    model knows no language. Ties go to the language that sorts first. Long texts are read whole. Every
+    row, repeated or not, gets its own result, which replaces any columns of the same names; an empty
+    table stays empty.
     """
     kinds = _character_kinds()
 

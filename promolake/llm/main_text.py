@@ -32,7 +32,8 @@ def with_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) ->
     Character references are decoded, and the white space in a block becomes single spaces. `sigma` is
     the width of the smoothing, in lines. A page that is null, empty or without an article gives an
     empty text. Long pages are read whole and broken markup as far as it goes. Of equally good regions,
-    the first wins. Every row gets its own result, which replaces any column of the same name.
+    the first wins. Every row, repeated or not, gets its own result, which replaces any column of the
+    same name; an empty table stays empty.
     """
     reach = np.arange(-np.ceil(3 * sigma), np.ceil(3 * sigma) + 1)
     kernel = np.exp(-(reach**2) / (2 * sigma**2))

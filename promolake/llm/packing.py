@@ -48,7 +48,8 @@ def pack(
     Pieces are dealt by hash into shards of about `shard_pieces`, each packed on its own, so the
     result depends neither on row order nor on partitioning. Equal lengths are placed in key order.
     A null, zero or negative length has no piece, and a null key is packed like any other. Repeated
-    rows are all packed, numbered from 0 in `copy_no`. Other columns are left out.
+    rows are all packed, numbered from 0 in `copy_no`. Other columns are left out, and an empty
+    table gives no rows.
     """
     if not costs or min(costs) < 1:
         raise ValueError("Name at least one sequence length, and only positive ones")

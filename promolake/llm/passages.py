@@ -64,10 +64,10 @@ def remove_repeated_passages(
     `text` loses those words, each with the white space after it. Added are `n_words` before the cut,
     `n_removed` and the `removed_spans`, counted in words from 0; they replace columns of the same names.
 
-    Every row comes back. Null texts and texts shorter than the window stay as they are. Keys are
-    integers, and null comes last. Different texts under one key are ordered by their hash, and
-    repeated rows are one document and get one result. `minimiser_words`, and the number of strings
-    that make a minimiser a `crowd`, affect only the cost.
+    Every row comes back, so an empty table stays empty. Null texts and texts shorter than the window
+    stay as they are, and long ones are read whole. Keys are integers, and null comes last. Different
+    texts under one key are ordered by their hash, and repeated rows are one document and get one result.
+    `minimiser_words`, and the number of strings that make a minimiser a `crowd`, affect only the cost.
     """
     if window < 1 or minimiser_words < 1:
         raise ValueError("A window and a minimiser need at least one word")

@@ -24,8 +24,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None, text:
     """Add `n_tokens`, as many as `bpe.encode` gives, and `n_whole_tokens`, those that needed no merging.
 
     The proof is made once, before any text is read. There is no shuffle, and `docs` may be a stream.
-    A null or empty text has no tokens, and a long one is counted whole. Every row gets its own
-    result, which replaces any columns of the same names.
+    A null or empty text has no tokens, and a long one is counted whole. Every row, repeated or not,
+    gets its own result, which replaces any columns of the same names; an empty table stays empty.
     """
     vocabulary = load_vocabulary(tokenizer_path)
     proved = whole_tokens(vocabulary)

@@ -68,8 +68,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", blo
 
     The models learn from the URLs that the rules decide. Another URL is blocked if its
     `block_probability` exceeds `block_above`, so a tie allows it, as does having nothing to learn from.
-    A null URL is judged as an empty one. Every row gets its own result, which replaces any columns
-    of the same names.
+    A null URL is judged as an empty one, and a long one is read whole. Every row, repeated or not, gets
+    its own result, which replaces any columns of the same names; an empty table stays empty.
     """
     ruled = with_rule_verdicts(pages, rules, url)
     scored = with_url_scores(ruled, train_url_model(ruled, url), url)

@@ -93,7 +93,8 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(documents, library):
 
 def test_decoding_ids_that_no_text_gave(spark, library, draw):
     lists = [[draw.randrange(300) for _ in range(30)] for _ in range(50)] + [[50256, 60000, 11]]
-    rows = [(ids, library.decode(ids, skip_special_tokens=False)) for ids in lists] + [(None, ""), ([None, -1, 64], "a")]
+    rows = [(ids, library.decode(ids, skip_special_tokens=False)) for ids in lists]
+    rows += [(None, ""), ([None, -1, 64], "a")]
     decoded = bpe.decode(local_frame(spark, rows, "token_ids array<int>, wanted string"))
     assert all(row.decoded == row.wanted for row in decoded.collect())
 

@@ -53,7 +53,8 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(documents, new
 
 def test_odd_long_and_repeated_rows(documents, new_words):
     long_text = " ".join(new_words(60_000) * 2)
-    rows = [*enumerate(plain.ODD_TEXTS), (20, "One"), (20, "One"), (None, "one"), (21, long_text), (22, long_text + " x")]
+    rows = [*enumerate(plain.ODD_TEXTS), (20, "One"), (20, "One"), (None, "one")]
+    rows += [(21, long_text), (22, long_text + " x")]
     result = fingerprint(documents(rows).withColumns({"signature": F.lit(1), "term": F.lit(2)}), n_samples=16)
     assert result.columns == ["doc_id", "signature"] and result.count() == len(rows) - 1
     found = {row.doc_id: row.signature for row in result.collect()}
@@ -64,7 +65,8 @@ def test_odd_long_and_repeated_rows(documents, new_words):
 
 def test_likeness_and_text_form(spark):
     one, other = F.lit([1, -1, 255, 7]), F.lit([1, 0, 255, 7])
-    assert spark.range(1).select(likeness(one, other), as_text(one)).first() == (0.75, "00000001ffffffff000000ff00000007")
+    found = spark.range(1).select(likeness(one, other), as_text(one)).first()
+    assert found == (0.75, "00000001ffffffff000000ff00000007")
 
 
 def test_the_plan_has_no_python_and_shuffles_only_signatures(documents):

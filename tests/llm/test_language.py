@@ -26,7 +26,7 @@ def test_held_out_documents_get_their_language_and_are_not_rejected(spark, large
     assert np.mean([row.rejected for row in held_out]) < 0.005
 
 
-def test_unknown_scripts_and_noise_are_rejected_but_keep_their_nearest_language(documents, model, draw):
+def test_unknown_scripts_and_noise_are_rejected_but_keep_a_nearest_language(documents, model, draw):
     # Strings of random letters, made up for the test.
     alphabets = ("абвгдежзиклмнопрст ", "的一是不了人我在有他", "abcdefghijklmnopqrstuvwxyz ", "kyjwzpvai ")
     rows = with_language(documents(["".join(draw.choices(each, k=800)) for each in alphabets]), model).collect()

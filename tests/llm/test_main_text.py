@@ -13,7 +13,7 @@ from promolake.session import local_frame
 from tests.helpers import assert_same_rows, input_rows
 
 TITLE = "The harbour reopens"
-FIRST = "After three months of repairs the harbour opened again on Monday, and the first ferry left at dawn. " * 2 + "So."
+FIRST = " ".join(["After three months of repairs the harbour opened again, and the first ferry left at dawn."] * 2)
 SHORT = "It was full."
 LAST = "The council expects that the new wall will last for fifty years, although the storms are getting worse."
 ARTICLE = "\n\n".join([TITLE, FIRST, SHORT, LAST])

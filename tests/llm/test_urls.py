@@ -66,7 +66,8 @@ def test_scores_are_those_of_plain_witten_bell_models(spark, as_on_a_cluster, la
     model = urls.train_url_model(pages, held_out_share=0)
     new = [(url,) for url, _ in labelled(10)] + [("",), ("HTTP://ÜBER.😀/\n",)]
     allowed, blocked = ({url for url, verdict in training if verdict == each} for each in ("allow", "block"))
-    scores = dict(urls.with_url_scores(local_frame(spark, new, "url string"), model).select("url", "log_ratio").collect())
+    scored = urls.with_url_scores(local_frame(spark, new, "url string"), model)
+    scores = dict(scored.select("url", "log_ratio").collect())
     wanted = {url: mean_log_likelihood(blocked, url) - mean_log_likelihood(allowed, url) for (url,) in new}
     assert scores == pytest.approx(wanted, abs=1e-5)
 
@@ -91,7 +92,8 @@ def test_the_sample_pages_follow_their_rule_or_else_the_models(spark, medium_dir
 
 def test_odd_long_and_repeated_rows_with_clashing_columns_and_nothing_to_learn(spark):
     rows = [(None,), ("",), ("data:" + "é0" * 50_000,), *[("http://a.org/",)] * 3]
-    pages = local_frame(spark, rows, "url string").withColumns(dict.fromkeys(["verdict", "gram", "_salt"], F.lit("old")))
+    extras = {"tags": F.create_map(), **dict.fromkeys(["verdict", "gram", "_salt"], F.lit("old"))}
+    pages = local_frame(spark, rows, "url string").withColumns(extras)
     judged = urls.judge_urls(pages, queries.CRAWL_RULES).select("url", "verdict", "block_probability", "gram", "_salt")
     assert_same_rows(judged, [(url, "allow", 0.5, "old", "old") for (url,) in rows])
     assert urls.judge_urls(pages.limit(0), queries.CRAWL_RULES).isEmpty()
