@@ -35,7 +35,7 @@ _FURNITURE_WORDS = frozenset(
     newsletter subscribe signup login share sharing social comment comments reply replies disqus""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|with|no)[-_]\S*")
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|with|no)[-_]\S*|(?:article|entry|post)-header")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 

@@ -6,7 +6,7 @@ with the most dense text, widened to the element that holds it, so that it keeps
 short paragraphs. What the markup itself declares a menu, advert or comment has a ratio of zero.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import takewhile
 
 import numpy as np
@@ -25,6 +25,10 @@ _LEAST_PLAIN_SHARE = 0.3
 _TITLE_WEIGHT = 4
 _PEER_SHARE = 0.2
 
+# In characters, and in lines.
+_LONGEST_BYLINE = 60
+_LONGEST_POST = 6
+
 
 def with_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
     """Add `text`, the blocks of each page's article joined by blank lines, without a shuffle; `pages` may be a stream.
@@ -86,7 +90,11 @@ def _allowed_lines(lines: list[Line], elements: list[Element], plain: np.ndarray
         has_title = titles_before[element.end] > titles_before[element.first]
         return has_title and 2 * (chars_before[element.end] - chars_before[element.first]) > chars_before[-1]
 
-    allowed = ~_within([each for each in elements if each.is_furniture and not wraps_page(each)], len(lines))
+    furniture = [each for each in elements if each.is_furniture and not wraps_page(each)]
+    allowed = ~_within(furniture, len(lines))
+    beside_posts = allowed & ~_within(_posts(lines, elements, plain), len(lines))
+    if plain[beside_posts & (np.diff(titles_before) == 0)].any():
+        allowed = beside_posts
     declared = allowed & _within([each for each in elements if each.tag in ARTICLES], len(lines))
     titles = allowed & (np.diff(titles_before) > 0)
     if titles.any() and not titles[declared].any():
@@ -95,6 +103,23 @@ def _allowed_lines(lines: list[Line], elements: list[Element], plain: np.ndarray
     return declared if plain[declared].any() else allowed
 
 
+def _posts(lines: list[Line], elements: list[Element], plain: np.ndarray) -> list[Element]:
+    """Comments and teasers that no name gives away: like siblings, each a link or a byline followed by text."""
+
+    def is_post(element: Element) -> bool:
+        if element.end - element.first > _LONGEST_POST or not plain[element.first + 1 : element.end].any():
+            return False
+        own = lines[element.first : element.end]
+        is_byline = own[0].element.tag not in PROSE and len(own[0].text) <= _LONGEST_BYLINE
+        return (is_byline or not plain[element.first]) and all(line.element.tag != "h1" for line in own)
+
+    siblings = defaultdict(list)
+    for element in elements:
+        if element.end - element.first > 1 and element.tag in ("div", "article", "li"):
+            siblings[element.outer, element.tag, element.classes].append(element)
+    return [each for alike in siblings.values() if len(alike) > 1 and all(map(is_post, alike)) for each in alike]
+
+
 def _content_span(lines: list[Line], plain: np.ndarray, dense: np.ndarray) -> tuple[int, int]:
     """The first line of the content and the line after its last."""
     holders = {place: _holder(lines[place]) for place in np.flatnonzero(plain).tolist()}
@@ -115,8 +140,11 @@ def _content_span(lines: list[Line], plain: np.ndarray, dense: np.ndarray) -> tu
     region = _region(best, mass, best in titled)
     first = min(element.first for element in region)
     if lines[first].element.tag not in HEADINGS and titled.isdisjoint(region):
-        before = reversed([place for place in holders if place < first])
-        first = min(takewhile(lambda place: lines[place].element.tag in HEADINGS, before), default=first)
+        # The headings just before the region belong to it, and so does a lead that follows the title.
+        before = [(place, lines[place].element.tag) for place in reversed(holders) if place < first]
+        headings = [place for place, _ in takewhile(lambda line: line[1] in HEADINGS, before)]
+        titles = [place for place, tag in takewhile(lambda line: line[1] in PROSE, before) if tag == "h1"]
+        first = min([first, *headings, *titles[:1]])
     return first, max(element.end for element in region)
 
 

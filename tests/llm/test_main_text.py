@@ -45,6 +45,10 @@ LAYOUTS = {
     "unseen": f"""<title>{OTHER}</title><style>p {{ margin: 0 }}</style><div>{HEADING}<!-- <p>{OTHER}</p> -->
         <script>write("</p><p>{OTHER}")</script><p hidden>{OTHER}</p><![if x]><noscript>{OTHER}</noscript>{BODY}
         <div style="display: none"><p>{OTHER}</p></div><button>Share</button></div>""",
+    "comments_inside": f"<div>{MENU}</div><div>{HEADING}{BODY}<div>{CHATTER}</div></div><div>{OTHER}</div>",
+    "comments_as_articles": f"<div>{HEADING}{BODY}</div>" + f"<article><b>reader</b><p>{OTHER * 30}</p></article>" * 2,
+    "lead_apart": f"""<div><div class="entry-header">{HEADING}</div><p>{FIRST}</p><p>{SHORT}</p>
+        <div><p>{LAST}</p>{MENU}</div></div><div>{OTHER}</div>""",
     "teasers": f"""<main><article>{HEADING}{BODY}</article><div><article><h2><a href="/t">Next</a></h2>
         <p>{OTHER}</p></article></div></main>""",
 }
