@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolake.functions.rows import spreader
+from promolake.operators.joins import join_null_safe
 
 # The smallest share that `freqItems` looks for.
 _LEAST_SHARE = 1e-4
@@ -19,19 +19,13 @@ def with_group_facts(rows: DataFrame, key: str, facts: Mapping[str, Column]) ->
     """Add aggregates over all rows with the same key, as a window would, without putting a hot key in one task.
 
     A key is hot if it could fill half of an average task, so there are at most 10,000 of them.
-    Their aggregates are combined on the map side and broadcast, and their rows are scattered.
-    `rows` is read three times, so it should come from a checkpoint.
+    Their aggregates are combined on the map side and broadcast, and their rows stay where they are.
+    Only the other rows are shuffled. `rows` is read four times, so it should come from a checkpoint.
     """
     share = max(_LEAST_SHARE, 0.5 / shuffle_partitions(rows))
     hashes = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], share).first()[0]
-    hot = (
-        rows.where(f"xxhash64({key}) IN ({', '.join(f'{each}L' for each in hashes or [0])})")
-        .groupBy(key)
-        .agg(F.struct(*[fact.alias(name) for name, fact in facts.items()]).alias("_hot"))
-    )
-    is_hot = F.col("_hot").isNotNull()
-    group = Window.partitionBy(key, F.when(is_hot, spreader(rows.columns)))
-    return rows.join(F.broadcast(hot), key, "left").select(
-        *rows.columns,
-        *[F.when(is_hot, F.col("_hot")[name]).otherwise(fact.over(group)).alias(name) for name, fact in facts.items()],
-    )
+    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{each}L' for each in hashes or [0])})")
+    hot, others = rows.where(is_hot), rows.where(~is_hot)
+    hot_facts = hot.groupBy(key).agg(*[fact.alias(name) for name, fact in facts.items()])
+    others = others.withColumns({name: fact.over(Window.partitionBy(key)) for name, fact in facts.items()})
+    return others.union(join_null_safe(hot, F.broadcast(hot_facts), [key]))
