@@ -138,9 +138,13 @@ def _near_links(originals: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
 
 
 def _hub_seats(spokes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Tiles that set a hub against a block of its spokes, each spoke once however many buckets they share."""
-    pairs = spokes.groupBy("hub", "id").agg(F.max("bucket_weight").alias("weight"))
-    tile = F.xxhash64("hub", F.pmod(F.xxhash64("id"), _n_blocks("weight", minhash)))
+    """Tiles that set a hub against a block of its spokes, each spoke once however many buckets they share.
+
+    Only the hub is repeated from tile to tile, so these can be a quarter of the usual size.
+    """
+    pairs = spokes.groupBy("hub", "id").agg((4 * F.max("bucket_weight")).alias("weight"))
+    n_blocks = _n_blocks("weight", minhash)
+    tile = F.xxhash64("hub", n_blocks, F.pmod(F.xxhash64("id"), n_blocks))
     seats = pairs.select(tile.alias("tile"), F.expr("stack(2, hub, true, id, false) AS (id, asks)")).distinct()
     return seats.withColumn("anchor", F.col("id"))
 
