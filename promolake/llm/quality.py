@@ -5,7 +5,7 @@ policy is a mask over those bits, so stored ledgers can be judged again, and rul
 each other, without reading any text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -96,7 +96,8 @@ def with_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     - `n_stutters`: the words that equal the word before them.
 
     A null text is an empty one: it measures zero and has too few words. A long text costs one sort
-    of its windows. Every row gets its own result, which replaces any columns of the same names.
+    of its windows. A measurement exactly at a rule's limit passes. Every row, repeated or not, gets
+    its own result, which replaces any columns of the same names; an empty table stays empty.
     """
 
     def with_bits(measured: Column) -> Column:
@@ -183,22 +184,38 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side. In text order, each then adds the words that the last didn't cover."""
-    starts = places(1, F.size(words) - (REPEAT_WINDOW - 1))
+    """The words in windows that occur more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(each: Column, at: Column) -> Column:
-            return each["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    Sorting plain numbers, each half a window's hash and half its start, finds the few windows that may
+    have a twin. Sorting those by their words settles it. Each then adds the words that the last didn't cover.
+    """
+    low_half = (1 << 32) - 1
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
 
-    def covered(repeated: Column) -> Column:
-        added = F.transform(repeated, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(repeated, at - 1)))
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(low_half).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        added = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, at - 1)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+    every_start = places(0, F.size(words) - REPEAT_WINDOW)
+    numbers = F.transform(every_start, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = _twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _twins(F.transform(suspects, spelled_out), lambda each: each["words"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that, once sorted, have the same key as a neighbour."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(each: Column, at: Column) -> Column:
+            return (key(each) == key(F.get(ordered, at - 1))) | (key(each) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))), count)
+    return let(F.sort_array(items), beside_a_twin)
