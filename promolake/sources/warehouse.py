@@ -113,8 +113,8 @@ class Warehouse:
                 return version
         return None
 
-    def exists(self, table: Table) -> bool:
-        return self.version(table) is not None
+    def exists(self, table: Table | View) -> bool:
+        return all(map(self.exists, table.sources)) if isinstance(table, View) else self.version(table) is not None
 
     def location(self, table: Table) -> str:
         """The folder of the newest complete version."""
@@ -162,10 +162,7 @@ class Warehouse:
     def refresh(self, table: Table | View) -> str:
         """Make the catalog show the table's newest complete version, and return its qualified name."""
         if isinstance(table, View):
-            query = table.query.format(*map(self.refresh, table.sources))
-            if table.name not in self._published:
-                self._published[table.name] = self.publish_view(table.name, query)
-            return self._published[table.name]
+            return self._refresh_view(table)
         version, root = self._required_version(table), self.root(table)
         shown, external = self._declared.get(table.name, (None, None))
         if shown != version:
@@ -213,6 +210,15 @@ class Warehouse:
         tables = [Table(name, zone) for zone, name in sorted(roots)]
         return [folder for table in tables if self.exists(table) for folder in self.superseded(table)]
 
+    def _refresh_view(self, view: View) -> str:
+        is_new = view.name not in self._published
+        if is_new and not self.exists(view):
+            raise TableNotLoadedError(f"Table {view.name} has not been loaded under {self.base}")
+        query = view.query.format(*map(self.refresh, view.sources))
+        if is_new:
+            self._published[view.name] = self.publish_view(view.name, query)
+        return self._published[view.name]
+
     def _own_newest(self, table: Table) -> Version | None:
         """The version last written here, if none has followed. It spares a stream from listing all its batches."""
         version = self._written.get(table.name)
