@@ -62,12 +62,15 @@ class FolderTopic:
         Files(messages.sparkSession, self.path).add_once(self.path, drafts, writer.parquet, "partition_no=*/part-*")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        # A consumer may start before the producer has made the folder.
-        Files(spark, self.path).create_folder(self.path)
-        return spark.readStream.schema(TOPIC_RECORDS.ddl).options(**self.batch_size).parquet(self.path)
+        return spark.readStream.schema(TOPIC_RECORDS.ddl).options(**self.batch_size).parquet(self._folder(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_RECORDS.ddl).parquet(self.path)
+        return spark.read.schema(TOPIC_RECORDS.ddl).parquet(self._folder(spark))
+
+    def _folder(self, spark: SparkSession) -> str:
+        """A reader may come before the producer has made the folder."""
+        Files(spark, self.path).create_folder(self.path)
+        return self.path
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,6 @@ watermarks, so state is kept in tables and not in the executors' memory. Rows pe
 appended and read through a view that combines them. Only sums per period are rewritten.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,17 +18,16 @@ from promolake.sources.warehouse import Table, View, Warehouse
 _POLL_SECONDS = 1
 
 
-def run_streams(*jobs: DataStreamWriter, every: str | None = None) -> Counter:
-    """Run jobs until nothing new is left or, given an interval such as '1 minute', until one fails.
-
-    Returns the totals of the counts that the jobs `observe`.
-    """
+def run_streams(*jobs: DataStreamWriter, every: str | None = None) -> None:
+    """Run jobs until nothing new is left or, given an interval such as '1 minute', until one fails."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
         for job in jobs:
             queries.append(job.trigger(**trigger).start())
-        return _await_totals(queries)
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
@@ -102,20 +100,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def _await_totals(queries: list[StreamingQuery]) -> Counter:
-    """Spark keeps only a query's latest progress reports, so they are added up while it runs."""
-    totals: Counter = Counter()
-    counted = dict.fromkeys(queries, -1)
-    while counted:
-        for query in list(counted):
-            has_ended = query.awaitTermination(_POLL_SECONDS)
-            for progress in query.recentProgress:
-                if progress.observedMetrics and progress.batchId > counted[query]:
-                    counted[query] = progress.batchId
-                    for counts in progress.observedMetrics.values():
-                        totals.update(counts.asDict())
-            if has_ended:
-                del counted[query]
-    return totals
