@@ -84,7 +84,8 @@ def find_components(
     too few words for a shingle has one of them all. Shingles are compared by 64-bit hashes.
 
     A null or wordless text is linked with nothing, and so is a row with a null key, which is kept.
-    Keys are integers. Rows with one key are one document, which any of their texts can link.
+    Keys are integers. Rows with one key are one document, which any of their texts can link. A pair
+    exactly at the limit is linked, long texts are read whole, and an empty table gives no rows.
     """
     texts = in_small_batches(docs).select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     summaries = with_fields(texts, _sketch(minhash, with_shingles=False))
