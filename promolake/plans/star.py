@@ -46,6 +46,11 @@ def rebuild_dimension(warehouse: Warehouse, cleaned: DataFrame, dimension: Dimen
     return stored.orderBy(F.asc_nulls_last(dimension.id_column), dimension.name_column)
 
 
+def rebuild_facts(warehouse: Warehouse, cleaned: DataFrame) -> DataFrame:
+    """Replace the fact table. Each file is in id order, so that a search by campaign skips most of its pages."""
+    return warehouse.replace(FACT_TABLE, fact_rows(cleaned).sortWithinPartitions("campaign_id"))
+
+
 def rebuild_star(warehouse: Warehouse) -> None:
     """Replace the six dimensions, all from one scan of the cleaned table, and then the fact table."""
     cleaned = warehouse.read(CLEANED)
@@ -56,7 +61,7 @@ def rebuild_star(warehouse: Warehouse) -> None:
         warehouse.replace(DIMENSION_TABLES[dimension], dimension_rows(names, dimension))
 
     map_concurrently(warehouse.spark, store, DIMENSIONS)
-    warehouse.replace(FACT_TABLE, fact_rows(cleaned))
+    rebuild_facts(warehouse, cleaned)
 
 
 def stored_dimensions(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -119,8 +124,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from the landed records, and return it in campaign order."""
-    facts = fact_rows(clean(inputs.RAW_CAMPAIGNS.read(spark, data_dir)))
-    return sort_evenly(Warehouse.temporary(spark).replace(FACT_TABLE, facts), [F.asc_nulls_last("campaign_id")])
+    facts = rebuild_facts(Warehouse.temporary(spark), clean(inputs.RAW_CAMPAIGNS.read(spark, data_dir)))
+    return sort_evenly(facts, [F.asc_nulls_last("campaign_id")])
 
 
 def dim_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
