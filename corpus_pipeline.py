@@ -3,14 +3,18 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but
 the last return the columns of `docs`. Null and empty texts leave in the first stage, and an empty
 table stays empty throughout. The operators' docstrings give the other cases.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.llm import language, near_duplicates, packing, passages, quality, token_counts
 from promolake.llm.queries import DOCUMENTS
-from promolake.session import shared_folder
+from promolake.session import build_session, shared_folder
 from promolake.sources.files import Files
 
 
@@ -52,11 +56,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder and read by the next."""
-    folder = Files(spark, shared_folder(spark)).create_temporary_folder("corpus-")
+    """Apply the stages to `documents`, keeping their results in the shared folder while the application lasts."""
+    return run_into(spark, sf_dir, Files(spark, shared_folder(spark)).create_temporary_folder("corpus-"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Store each stage's result as Parquet under its name, from where the next one reads it, and return the last."""
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for every stage's result")
+    options = parser.parse_args()
+    run_into(build_session("promolake corpus"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
