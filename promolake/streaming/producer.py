@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from promolake.functions import avro
 from promolake.functions.text import strip_currency
 from promolake.plans.ingest import ACCEPTED, REJECTION, is_record_line, judged_lines
 from promolake.schema import RECORD
+from promolake.session import map_concurrently
 from promolake.sources import inputs
 from promolake.sources.csv_files import numbered
 from promolake.sources.topics import TOPIC_PARTITIONS, Topic, folder_topic
@@ -41,15 +43,18 @@ def publish(warehouse: Warehouse, lines: DataFrame, topic: Topic, every: str | N
     empty number is a fault here. Every task writes to all partitions, so ten of them don't mean ten tasks.
     """
     counts: Counter = Counter()
-    job_name, is_accepted = f"{topic.transport}_producer", F.col("outcome") == ACCEPTED
+    job_name, is_accepted = f"{topic.transport}_producer", F.isnull("refusal")
+    refusal = F.when(F.col("outcome") != ACCEPTED, F.struct(*REJECTION)).alias("refusal")
 
     def send(batch: DataFrame, batch_no: int) -> None:
-        with cached(judged_lines(numbered(batch).where(is_record_line()), numbers_required=True)) as judged:
-            delivered, failed = judged.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
+        judged = judged_lines(numbered(batch).where(is_record_line()), numbers_required=True)
+        with cached(judged.select(*RECORD, refusal)) as judged:
+            delivered, failed = judged.agg(F.count_if(is_accepted), F.count("refusal")).first()
+            writes = [partial(topic.send, encode_records(judged.where(is_accepted), topic), batch_no)]
             if failed:
-                refused = judged.where(~is_accepted).select(*REJECTION)
-                warehouse.append(UNPUBLISHED_LINES, refused, f"{job_name}-{batch_no}")
-            topic.send(encode_records(judged.where(is_accepted).select(*RECORD), topic), batch_no)
+                refused = judged.where(~is_accepted).select("refusal.*")
+                writes.append(partial(warehouse.append, UNPUBLISHED_LINES, refused, f"{job_name}-{batch_no}"))
+            map_concurrently(warehouse.spark, lambda write: write(), writes)
         counts.update(delivered=delivered, failed=failed)
 
     run_streams(resumable(lines.writeStream.foreachBatch(send), warehouse, job_name), every=every)
