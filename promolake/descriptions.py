@@ -54,6 +54,30 @@ COLUMNS = {
     "engagement_score": "Engagement, from 0 to 100.",
     "date": "The day on which the campaign starts.",
     "month_date": "The first day of the month in which the campaign starts.",
+    "campaign_type_name": "The kind of campaign, such as Search.",
+    "company_name": "The company that runs the campaign.",
+    "audience_type": "The gender and age group aimed at.",
+    "channel_type": "Where the campaign is shown, such as Email.",
+    "language_type": "The language in which the campaign runs.",
+    "customer_segment_type": "The interest group aimed at.",
+    "duration_bucket": "Short, Medium, Long or Extra-long for 15, 30, 45 or 60 days; else Undefined.",
+    "total_campaigns": "The number of different campaigns.",
+    "total_clicks": "The sum of their clicks.",
+    "total_impressions": "The sum of their impressions.",
+    "successful_campaigns": "The number of facts with clicks.",
+    "unsuccessful_campaigns": "The number of facts with zero clicks.",
+    "campaigns_with_impressions": "The number of facts with impressions.",
+    "campaigns_without_impressions": "The number of facts with zero impressions.",
+    "high_conversion_campaigns": "The number of facts converting above five percent.",
+    "low_conversion_campaigns": "The number of facts converting at most five percent.",
+    "positive_roi_campaigns": "The number of facts with a positive return.",
+    "negative_roi_campaigns": "The number of facts with a return of zero or less.",
+    "high_engagement_campaigns": "The number of facts with engagement above 50.",
+    "low_engagement_campaigns": "The number of facts with engagement of at most 50.",
+    "avg_conversion_rate": "The mean conversion rate of the facts that have one.",
+    "avg_engagement_score": "The mean engagement score of the facts that have one.",
+    "avg_roi": "The mean return of the facts that have one.",
+    "avg_acquisition_cost": "The mean acquisition cost of the facts that have one.",
 }
 
 

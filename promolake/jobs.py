@@ -11,6 +11,7 @@ from promolake.plans import (
     batch_run,
     campaign_marts,
     cleaning,
+    dictionary,
     exports,
     history,
     incremental,
@@ -19,6 +20,7 @@ from promolake.plans import (
     remote_landing,
     serving,
     star,
+    weekly_load,
 )
 from promolake.quality import suites
 from promolake.run import Run
@@ -39,6 +41,7 @@ from promolake.streaming.sinks import run_streams
 
 DEPOSIT_SCORES = Table("deposit_scores", "marts")
 PREDICTED_RETURNS = Table("predicted_returns", "marts")
+DATA_DICTIONARY = Table("data_dictionary", "marts")
 CLICK_OUTLOOK = Table("click_outlook", "marts")
 
 
@@ -73,6 +76,18 @@ def land_deliveries(run: Run) -> None:
     ingest.add_deliveries(run.warehouse, run.lines())
 
 
+@job
+def load_week(run: Run) -> None:
+    """Take the new and late files through to the facts, tests and marts, without a rebuild."""
+    weekly_load.load_new_files(run.warehouse, run.lines())
+
+
+@job
+def build_dictionary(run: Run) -> None:
+    """Store the list of the star's and the marts' columns, with their meanings."""
+    run.warehouse.replace(DATA_DICTIONARY, dictionary.data_dictionary(run.warehouse))
+
+
 @job
 def land_export(run: Run) -> None:
     """Copy a Parquet export into the raw zone."""

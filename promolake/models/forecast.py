@@ -81,3 +81,8 @@ def channel_clicks_forecast(
 ) -> DataFrame:
     """Each channel's daily clicks forecast four weeks ahead, tested on the latest four weeks."""
     return backtest(inputs.FACTS.read(spark, data_dir), memory=Memory(level_weeks, pattern_weeks))
+
+
+def channel_clicks_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's expected daily clicks for the four weeks after the latest fact."""
+    return outlook(inputs.FACTS.read(spark, data_dir))

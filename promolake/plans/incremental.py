@@ -32,11 +32,12 @@ STORED_CHANNEL_MART = Table("stored_channel_mart", "marts", ("month_date",))
 FACTS_WITHOUT_ID = Table("facts_without_id", "quarantine")
 FACTS_WITHOUT_DATE = Table("facts_without_date", "quarantine")
 
+DECIDING = ("date", "impressions", *[name for name in FACT if name not in ("campaign_id", "date", "impressions")])
+
 
 def newest_per_campaign(facts: DataFrame) -> DataFrame:
     """Each campaign's row with the greatest date, then impressions, then other columns from left to right."""
-    deciding = ["date", "impressions", *[name for name in FACT if name not in ("campaign_id", "date", "impressions")]]
-    newest = facts.groupBy("campaign_id").agg(F.max(F.struct(*deciding)).alias("newest"))
+    newest = facts.groupBy("campaign_id").agg(F.max(F.struct(*DECIDING)).alias("newest"))
     return newest.select("campaign_id", "newest.*").select(*FACT)
 
 
@@ -50,7 +51,7 @@ def upsert_facts(warehouse: Warehouse, initial_facts: DataFrame, incoming: DataF
         FACTS_BY_CAMPAIGN, initial_facts.withColumns({"action": F.lit("kept"), "campaign_bucket": campaign_bucket()})
     )
     has_id = F.col("campaign_id").isNotNull()
-    _set_aside(warehouse, FACTS_WITHOUT_ID, incoming.where(~has_id))
+    set_aside(warehouse, FACTS_WITHOUT_ID, incoming.where(~has_id))
 
     winners = checkpointed(newest_per_campaign(incoming.where(has_id)).withColumn("campaign_bucket", campaign_bucket()))
     is_touched = in_partitions("campaign_bucket", partition_values(winners, "campaign_bucket"))
@@ -74,7 +75,7 @@ def reload_months(warehouse: Warehouse, initial_facts: DataFrame, incoming: Data
     """
     warehouse.ensure(FACTS_BY_MONTH, _with_month(initial_facts))
     has_date = F.col("date").isNotNull()
-    _set_aside(warehouse, FACTS_WITHOUT_DATE, incoming.where(~has_date))
+    set_aside(warehouse, FACTS_WITHOUT_DATE, incoming.where(~has_date))
 
     before = warehouse.version(FACTS_BY_MONTH).partitions
     stored = warehouse.replace_partitions(FACTS_BY_MONTH, _with_month(incoming.where(has_date)))
@@ -165,7 +166,7 @@ def dimension_add_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_members(Warehouse.temporary(spark), members, records)
 
 
-def _set_aside(warehouse: Warehouse, quarantine: Table, rows: DataFrame) -> None:
+def set_aside(warehouse: Warehouse, quarantine: Table, rows: DataFrame) -> None:
     """Add rows to those of earlier loads. They are named by their digest, so a repeated load adds nothing."""
     rows = checkpointed(rows)
     digest = rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()[0]

@@ -60,7 +60,7 @@ class Mart:
 
     def publish(self, warehouse: Warehouse, staged: str) -> str:
         """Publish the mart as a view. It is left unsorted, or every reader would pay for the sort."""
-        return warehouse.publish_view(self.name, self.query(staged))
+        return warehouse.publish_view(self.name, self.query(staged), [*self.keys, *self.measures])
 
     def published(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.spark.table(warehouse.qualified(self.name))

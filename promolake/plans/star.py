@@ -33,10 +33,10 @@ def dimension_rows(names: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def fact_rows(cleaned: DataFrame) -> DataFrame:
-    """One fact per cleaned record, with ids in place of the six category names."""
+def fact_rows(cleaned: DataFrame, *also: str) -> DataFrame:
+    """One fact per cleaned record, with ids in place of the six category names, and the columns named in `also`."""
     ids = {dimension.id_column: dimension.listed_id(F.col(dimension.record_column)) for dimension in DIMENSIONS}
-    return cleaned.withColumns(ids).select(*FACT)
+    return cleaned.withColumns(ids).select(*FACT, *also)
 
 
 def rebuild_dimension(warehouse: Warehouse, cleaned: DataFrame, dimension: Dimension) -> DataFrame:

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from promolake.descriptions import TABLES
+from promolake.descriptions import COLUMNS, TABLES
 from promolake.session import ConfigurationError
 
 
@@ -24,15 +24,23 @@ class Catalog:
     def qualified(self, name: str) -> str:
         return f"`{self._database}`.`{name}`"
 
-    def publish_view(self, name: str, query: str) -> str:
-        """Create or change a view, and return its qualified name. `CREATE OR REPLACE` would drop it first."""
+    def publish_view(self, name: str, query: str, described: Sequence[str] = ()) -> str:
+        """Create or change a view, and return its qualified name.
+
+        `CREATE OR REPLACE` drops a view first, and `ALTER VIEW` forgets the comments of computed columns.
+        So only a view whose columns are `described` is replaced, and only when its query has changed.
+        """
         view = self.qualified(name)
-        if self._is_view(view):
-            self._spark.sql(f"ALTER VIEW {view} AS {query}")
-        else:
+        if not self._is_view(view):
             self._drop_external(view)
-            comment = f" COMMENT {sql_text(TABLES[name])}" if name in TABLES else ""
-            self._spark.sql(f"CREATE VIEW {view}{comment} AS {query}")
+        elif not described:
+            self._spark.sql(f"ALTER VIEW {view} AS {query}")
+            return view
+        elif self._spark.sql(f"SHOW CREATE TABLE {view}").first()[0].rstrip().endswith(query):
+            return view
+        columns = ", ".join(f"{column} COMMENT {sql_text(COLUMNS[column])}" for column in described)
+        comment = f" COMMENT {sql_text(TABLES[name])}" if name in TABLES else ""
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view}{columns and f' ({columns})'}{comment} AS {query}")
         return view
 
     def publish_files(self, name: str, definition: str, partitions: Mapping[str, str]) -> str:

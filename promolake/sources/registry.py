@@ -8,6 +8,7 @@ from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 from promolake.functions.avro import AvroSchema
+from promolake.sources.files import Files
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,13 @@ def writer_schemas(registry_url: str, subject: str, reader: AvroSchema) -> list[
     return schemas
 
 
+def folder_schemas(folder: Files, reader: AvroSchema) -> list[AvroSchema]:
+    """`writer_schemas` from a folder that stands in for the registry, with one file `<id>.avsc` per schema."""
+    texts = {name: folder.read_text(f"{folder.root}/{name}") for name in folder.matching(folder.root, "[0-9]*.avsc")}
+    schemas = [AvroSchema.parse(int(name.removesuffix(".avsc")), json.loads(text)) for name, text in texts.items()]
+    return [schema for schema in schemas if schema and schema.provides(reader)]
+
+
 def _versions_url(registry_url: str, subject: str) -> str:
     return f"{registry_url.rstrip('/')}/subjects/{quote(subject, safe='')}/versions"
 

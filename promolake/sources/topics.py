@@ -22,6 +22,11 @@ TOPIC_PARTITIONS = 10
 KEY_SCHEMA = AvroSchema("CampaignKey", 1, {"campaign_id": "bigint"})
 VALUE_SCHEMA = AvroSchema("CampaignRecord", 2, STREAM_RECORD)
 
+# What older producers write: capitalised names, and a campaign id of 32 bits.
+NARROW_VALUE_SCHEMA = AvroSchema(
+    "CampaignRecord", 7, {name.title(): kind for name, kind in {**STREAM_RECORD, "campaign_id": "int"}.items()}
+)
+
 SERVERS_SETTING = "spark.promolake.kafka.bootstrapServers"
 REGISTRY_SETTING = "spark.promolake.kafka.schemaRegistryUrl"
 TOPIC_SETTING = "spark.promolake.kafka.topic"

@@ -8,7 +8,7 @@ table that it replaces. Earlier folders are never deleted here; `superseded` lis
 
 import atexit
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -182,9 +182,9 @@ class Warehouse:
         self._catalog.publish_files(source.name, table_definition(source.ddl, location, "parquet", {}, ()), {})
         return self.qualified(source.name)
 
-    def publish_view(self, name: str, query: str) -> str:
-        """Create or change a view, and return its qualified name."""
-        return self._catalog.publish_view(name, query)
+    def publish_view(self, name: str, query: str, columns: Sequence[str] = ()) -> str:
+        """Create or change a view, and return its qualified name. Naming its `columns` has them described."""
+        return self._catalog.publish_view(name, query, columns)
 
     def superseded(self, table: Table) -> list[str]:
         """The earlier folders that the table no longer reads, for the storage's retention rules to expire.

@@ -1,10 +1,11 @@
 """The consumer: topic records are checked against their schemas, decoded and landed as CSV."""
 
+import json
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +16,9 @@ from promolake.schema import STREAM_RECORD, ddl
 from promolake.session import local_frame
 from promolake.sources import inputs
 from promolake.sources.csv_files import csv_table, export_csv
-from promolake.sources.topics import KEY_SCHEMA, VALUE_SCHEMA
+from promolake.sources.files import Files
+from promolake.sources.registry import folder_schemas
+from promolake.sources.topics import KEY_SCHEMA, NARROW_VALUE_SCHEMA, VALUE_SCHEMA
 from promolake.sources.warehouse import Table, Warehouse
 from promolake.streaming.sinks import append_batch, appending, cached, maintaining, run_streams
 
@@ -23,6 +26,7 @@ log = logging.getLogger(__name__)
 
 DRAINED = csv_table("drained_campaigns", "raw")
 DRAINED_FILE = csv_table("drained_campaigns_file", "raw")
+DECODED = Table("decoded_campaigns", "raw")
 UNREADABLE_RECORDS = Table("unreadable_records", "quarantine")
 FAULTY_RECORDS = Table("faulty_records", "quarantine")
 
@@ -74,12 +78,11 @@ def drain(
     """
     counts: Counter = Counter()
     is_readable = F.col("reason").isNull()
-    fields = [F.col("record")[name].cast(kind).alias(name) for name, kind in STREAM_RECORD.items()]
     # Only the unreadable records need their original bytes in the cache.
     as_sent = F.when(~is_readable, F.struct(*_QUARANTINED)).alias("as_sent")
 
     def land(batch: DataFrame, batch_no: int) -> None:
-        with cached(decode_values(batch, schemas()).select(*fields, "reason", as_sent)) as decoded:
+        with cached(decode_values(batch, schemas()).select(*_fields(), "reason", as_sent)) as decoded:
             fetched, readable = decoded.agg(F.count("*"), F.count_if(is_readable)).first()
             if readable:
                 append_batch(warehouse, DRAINED, decoded.where(is_readable).select(*STREAM_RECORD), batch_no)
@@ -92,6 +95,23 @@ def drain(
     return counts
 
 
+def decoding_job(
+    warehouse: Warehouse, records: DataFrame, schemas: Callable[[], Sequence[AvroSchema]]
+) -> DataStreamWriter:
+    """Append each readable record to a Parquet table with its record_id and schema_id, and quarantine the others."""
+    is_readable = F.col("reason").isNull()
+    schema_id = F.conv(F.hex(F.substring("msg_value", 2, 4)), 16, 10).cast("int").alias("schema_id")
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        with cached(decode_values(batch, schemas())) as decoded:
+            readable = decoded.where(is_readable).select("record_id", schema_id, *_fields())
+            append_batch(warehouse, DECODED, readable, batch_no)
+            unreadable = decoded.where(~is_readable).select(*_QUARANTINED)
+            warehouse.append(UNREADABLE_RECORDS, unreadable, f"{DECODED.name}-{batch_no}")
+
+    return maintaining(warehouse, DECODED, records, append)
+
+
 def drained_records(warehouse: Warehouse) -> DataFrame:
     """The landed CSV read back. Topic records have no nulls, so an empty cell is empty text."""
     if not warehouse.exists(DRAINED):
@@ -111,6 +131,17 @@ def stream_drain_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return drained_records(warehouse)
 
 
+def stream_decode_by_schema_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode each topic record by the schema that it names, of the two that a folder registry holds."""
+    warehouse = Warehouse.temporary(spark)
+    registry = Files(spark, f"{warehouse.base}/registry")
+    for schema in (VALUE_SCHEMA, NARROW_VALUE_SCHEMA):
+        registry.create_text(f"{registry.root}/{schema.schema_id}.avsc", json.dumps(schema.definition()))
+    source = inputs.Input(inputs.TOPIC_RECORDS.name, {"record_id": "bigint", **inputs.TOPIC_RECORDS.columns})
+    run_streams(decoding_job(warehouse, source.stream(spark, data_dir), lambda: folder_schemas(registry, VALUE_SCHEMA)))
+    return warehouse.read(DECODED)
+
+
 def stream_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the topic records that break the key or value schema, and return their place and cause."""
     warehouse = Warehouse.temporary(spark)
@@ -118,3 +149,7 @@ def stream_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FAULTY_RECORDS).select(
         "partition_no", "offset_no", "reason", F.length("msg_value").alias("value_bytes")
     )
+
+
+def _fields() -> list[Column]:
+    return [F.col("record")[name].cast(kind).alias(name) for name, kind in STREAM_RECORD.items()]

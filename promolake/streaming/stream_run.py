@@ -6,6 +6,9 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolake.plans.cleaning import run_cleaning
+from promolake.plans.ingest import run_ingest
+from promolake.schema import RECORD
 from promolake.session import ConfigurationError
 from promolake.sources import inputs
 from promolake.sources.topics import SERVERS_SETTING, FolderTopic, Topic, configured_topic, folder_topic
@@ -32,6 +35,14 @@ def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return drained_records(warehouse)
 
 
+def clean_batch_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the deliveries, drain the topic, and return the one table that cleaning makes of both."""
+    warehouse = Warehouse.temporary(spark)
+    landed = run_ingest(warehouse, inputs.DELIVERY_LINES.read(spark, data_dir))
+    drain(warehouse, inputs.TOPIC_RECORDS.stream(spark, data_dir))
+    return run_cleaning(warehouse, landed.select(*RECORD).union(drained_records(warehouse)))
+
+
 def stream_broker_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the delivered files through the configured broker, and compare each partition with what was landed.
 

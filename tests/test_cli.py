@@ -31,6 +31,7 @@ CHAINS = {
 }
 TESTED_ALONE = {"run-batch", "run-stream", "check-star", "compact", "list-superseded"}.union(*CHAINS.values())
 PREREQUISITES = {
+    "build-dictionary": "run-batch",
     "score-calls": "train-deposit-model",
     "predict-returns": "train-campaign-models",
     "score-messages": "train-campaign-models",

@@ -52,7 +52,8 @@ def test_on_awkward_data_without_broadcasts(awkward_results, awkward_dir, name):
 def test_on_empty_tables(empty_results, empty_dir, name):
     wanted = expected_result(name, empty_dir) if name in STATED else []
     result = empty_results[name].result()
-    assert_same_rows(result.filter(pc.field("n_rows") > 0) if name == "approx_column_profile" else result, wanted)
+    lists_columns = name in ("approx_column_profile", "warehouse_data_dictionary")
+    assert_same_rows(result.filter(pc.field("n_rows") > 0) if lists_columns else result, wanted)
 
 
 @pytest.mark.parametrize("name", PROMISED_COLUMNS)

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from promolake.functions.avro import AvroSchema
+from promolake.plans.cleaning import clean
 from promolake.session import local_frame
 from promolake.sources import inputs, registry, topics
 from promolake.sources.csv_files import stream_delivery_lines
@@ -70,6 +71,23 @@ def test_drained_records(spark, data_dir):
     assert_same_rows(consumer.stream_drain_to_csv(spark, data_dir), readable_records(data_dir))
 
 
+def test_records_of_both_registered_schemas_are_decoded(spark, medium_dir):
+    wanted = [
+        (row["record_id"], schema.schema_id, *record.values())
+        for row in input_rows(inputs.TOPIC_RECORDS, medium_dir)
+        for schema in (VALUE_SCHEMA, topics.NARROW_VALUE_SCHEMA)
+        if (record := plain_avro.decode(schema, row["msg_value"]))
+    ]
+    assert {row[1] for row in wanted} == {2, 7}
+    assert_same_rows(consumer.stream_decode_by_schema_id(spark, medium_dir), wanted)
+
+
+def test_deliveries_and_topic_are_cleaned_together(spark, small_dir):
+    landed = [tuple(row.values())[1:] for row in expected_result("weekly_csv_ingest", small_dir).to_pylist()]
+    together = local_frame(spark, landed + readable_records(small_dir), inputs.RAW_CAMPAIGNS.ddl)
+    assert_same_rows(stream_run.clean_batch_and_stream(spark, small_dir), clean(together).toArrow())
+
+
 def test_quarantined_records(spark, data_dir):
     wanted = [
         (row["partition_no"], row["offset_no"], reason, None if row["msg_value"] is None else len(row["msg_value"]))
