@@ -62,7 +62,7 @@ def typed_record(line: Column, numbers_required: bool = False) -> Column:
 
     def checked(cells: Cells) -> Column:
         typed = F.struct(*[cells[name].try_cast(kind).alias(name) for name, kind in RECORD.items()])
-        return F.when(_first_bad_number(cells, numbers_required).isNull(), typed)
+        return F.when(first_bad_number(cells, numbers_required).isNull(), typed)
 
     by_parser, by_pattern = F.from_csv(line, ddl(RECORD), _PARSER_OPTIONS), _from_cells(line, checked)
     return F.when(is_plain_record(line, numbers_required), by_parser).when(has_record_shape(line), by_pattern)
@@ -71,7 +71,7 @@ def typed_record(line: Column, numbers_required: bool = False) -> Column:
 def fault(line: Column, numbers_required: bool = False) -> tuple[Column, Column]:
     """Why `typed_record` refuses a line and, for 'bad_number', the leftmost column at fault. Null for a sound line."""
     bad_column = F.when(
-        has_record_shape(line), _from_cells(line, lambda cells: _first_bad_number(cells, numbers_required))
+        has_record_shape(line), _from_cells(line, lambda cells: first_bad_number(cells, numbers_required))
     )
     reason = (
         F.when(is_plain_record(line, numbers_required), None)
@@ -82,7 +82,9 @@ def fault(line: Column, numbers_required: bool = False) -> tuple[Column, Column]
     return reason, bad_column
 
 
-def _first_bad_number(cells: Cells, required: bool) -> Column:
+def first_bad_number(cells: Cells, required: bool) -> Column:
+    """The first numeric column whose cell doesn't fit it, or null."""
+
     def is_bad(cell: Column, kind: str) -> Column:
         is_missing = (parse_double(cell) if kind == "double" else parse_integer(cell, kind)).isNull()
         return is_missing if required else cell.isNotNull() & is_missing
@@ -90,15 +92,20 @@ def _first_bad_number(cells: Cells, required: bool) -> Column:
     return F.coalesce(*[F.when(is_bad(cells[name], RECORD[name]), name) for name in NUMERIC_FIELDS])
 
 
-def _from_cells(line: Column, build: Callable[[Cells], Column]) -> Column:
-    """An expression of the line's cells. Binding them to a lambda's argument has the line split only once."""
+def cell_array(line: Column) -> Column:
+    """The unquoted cells of a well-formed line, however many, null where empty."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), unquoted)
+
+
+def _from_cells(line: Column, build: Callable[[Cells], Column]) -> Column:
+    """An expression of the line's cells. Binding them to a lambda's argument has the line split only once."""
+
     def built(cells: Column) -> Column:
         return build({name: F.get(cells, place) for place, name in enumerate(RECORD)})
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.transform(F.array(F.transform(fields, unquoted)), built)[0]
+    return F.transform(F.array(cell_array(line)), built)[0]

@@ -13,6 +13,7 @@ from promolake.plans import (
     cleaning,
     dictionary,
     exports,
+    header_ingest,
     history,
     incremental,
     ingest,
@@ -70,6 +71,13 @@ def ingest_csv(run: Run) -> None:
     ingest.run_ingest(run.warehouse, run.lines())
 
 
+@job
+def ingest_by_header(run: Run) -> None:
+    """Land the delivered CSV files by the names in their headers, and report those that differ."""
+    lines = run.lines()
+    header_ingest.ingest_by_header(run.warehouse, lines.withColumn("line_id", lines["line_no"]))
+
+
 @job
 def land_deliveries(run: Run) -> None:
     """Add deliveries and their receipts to the external tables, leaving earlier ones untouched."""

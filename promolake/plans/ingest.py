@@ -34,21 +34,22 @@ _SKIPPED_FILES = (
 )
 
 
-def _lines_of(outcome: str, *columns: str) -> str:
+def lines_of(outcome: str, *columns: str) -> str:
+    """The query of a view that shows the stored lines of one outcome."""
     return f"SELECT {', '.join(columns)} FROM {{0}} WHERE outcome = '{outcome}'"
 
 
 # What the latest ingest has stored.
 INGESTED_LINES = Table("ingested_lines", "raw", ("outcome",), lanes=None)
-LANDED = View("landed_campaigns", (INGESTED_LINES,), _lines_of(ACCEPTED, "file_name", *RECORD))
-REJECTED_LINES = View("rejected_lines", (INGESTED_LINES,), _lines_of(REJECTED, *REJECTION))
+LANDED = View("landed_campaigns", (INGESTED_LINES,), lines_of(ACCEPTED, "file_name", *RECORD))
+REJECTED_LINES = View("rejected_lines", (INGESTED_LINES,), lines_of(REJECTED, *REJECTION))
 SKIPPED_FILES = View("skipped_files", (INGESTED_LINES,), _SKIPPED_FILES)
 
 # What all loads of deliveries have stored.
 DELIVERED_LINES = Table("delivered_lines", "raw", ("delivered_on", "load_no", "outcome"), lanes=None)
-LANDED_DELIVERIES = View("landed_deliveries", (DELIVERED_LINES,), _lines_of(ACCEPTED, *_PLACE, *RECORD))
+LANDED_DELIVERIES = View("landed_deliveries", (DELIVERED_LINES,), lines_of(ACCEPTED, *_PLACE, *RECORD))
 REJECTED_DELIVERY_LINES = View(
-    "rejected_delivery_lines", (DELIVERED_LINES,), _lines_of(REJECTED, "delivered_on", *REJECTION)
+    "rejected_delivery_lines", (DELIVERED_LINES,), lines_of(REJECTED, "delivered_on", *REJECTION)
 )
 SKIPPED_DELIVERY_FILES = View("skipped_delivery_files", (DELIVERED_LINES,), _SKIPPED_FILES)
 RECEIPTS = Table("delivery_receipts", "quality")

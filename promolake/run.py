@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from promolake.operators.members import listed_members, with_member_ids
-from promolake.plans import cleaning, incremental, ingest, remote_landing, staging, star
+from promolake.plans import cleaning, header_ingest, incremental, ingest, remote_landing, staging, star, weekly_load
 from promolake.schema import FACT, RECORD
 from promolake.session import ConfigurationError
 from promolake.sources import csv_files, inputs
@@ -20,12 +20,19 @@ from promolake.streaming import consumer, live_warehouse
 log = logging.getLogger(__name__)
 
 # The tables that hold landed records, and those that hold facts; the first of each is the default.
-LANDED_TABLES = (ingest.LANDED, ingest.LANDED_DELIVERIES, remote_landing.LANDED_EXPORT, consumer.DRAINED)
+LANDED_TABLES = (
+    ingest.LANDED,
+    ingest.LANDED_DELIVERIES,
+    header_ingest.LANDED,
+    remote_landing.LANDED_EXPORT,
+    consumer.DRAINED,
+)
 FACT_TABLES = (
     star.FACT_TABLE,
     incremental.FACTS_BY_CAMPAIGN,
     incremental.FACTS_BY_MONTH,
     incremental.FACTS_BY_LOAD,
+    weekly_load.FACTS_BY_DELIVERY,
     live_warehouse.LIVE_FACTS,
 )
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from promolake.plans import ingest
+from promolake.plans import header_ingest, ingest
 from promolake.schema import RECORD
 from promolake.session import local_frame
 from promolake.sources import inputs
@@ -146,3 +146,20 @@ def test_batch_and_stream_agree_on_missing_quoted_and_repeated_headers(spark, wa
         assert_same_rows(warehouse.read(quarantine).select("file_name", "line_no"), [("repeated.csv", 3)])
     flagged = warehouse.read(ingest.RECEIPTS).where("header_differs")
     assert_same_rows(flagged.select("file_name"), [("headerless.csv",), ("swapped.csv",)])
+
+
+def test_columns_are_found_by_each_files_own_header(spark, warehouse, tmp_path):
+    # Damaged lines made up for the test.
+    files = {
+        "other.csv": ['note," CLICKS ",company,Campaign_ID,company', "x, 5 ,,9,Late", "x,5k,A,9,B", "x,5", 'x,5,A",9,'],
+        "no_id.csv": ["company,clicks", "A,1"],
+        "usual.csv": [HEADER, SOUND],
+    }
+    lines = read_delivery_lines(spark, deliver(tmp_path / "in", files)).withColumn("line_id", F.col("line_no"))
+    landed = header_ingest.ingest_by_header(warehouse, lines)
+    wanted = [(True, 9, "", 5, None), (False, 1, "TechCorp", 10, "Town")]
+    assert_same_rows(landed.select("header_differs", "campaign_id", "company", "clicks", "location"), wanted)
+    reasons = [("bad_number",), ("field_count",), ("bad_quoting",), ("bad_header",)]
+    assert_same_rows(warehouse.read(header_ingest.REJECTED_LINES).select("reason"), reasons)
+    layout = warehouse.read(header_ingest.FILE_LAYOUTS).where("file_name = 'other.csv'").first()
+    assert layout.unknown_columns == ["note"] and len(layout.missing_columns) == 13
