@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from promolake.jobs import JOBS, FailedTestsError
 from promolake.queries import all_queries, parameters_of
-from promolake.run import FACT_TABLES, LANDED_TABLES, Run
+from promolake.run import APPENDED_TABLES, FACT_TABLES, LANDED_TABLES, Run
 from promolake.session import ConfigurationError, build_session
 from promolake.sources.object_store import BUCKET_SETTING, connect_bucket
 from promolake.sources.warehouse import TableNotLoadedError, Warehouse
@@ -53,6 +53,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace, base: str | None)
         run_id=options.run_id,
         every=options.every,
         single_file=options.single_file,
+        appended_tables=[table for table in APPENDED_TABLES if table.name in options.tables],
+        target_bytes=options.target_bytes,
     )
     JOBS[options.command](run)
 
@@ -83,6 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     of_jobs.add_argument("--run-id", help="the batch run to start or resume")
     of_jobs.add_argument("--every", help="keep a streaming job running at this interval, such as '1 minute'")
     of_jobs.add_argument("--single-file", action="store_true", help="write CSV as one file")
+    appended = [table.name for table in APPENDED_TABLES]
+    of_jobs.add_argument("--tables", nargs="+", choices=appended, default=appended, help="the tables to keep up")
+    of_jobs.add_argument("--target-bytes", type=int, default=Run.target_bytes, help="the size of a merged file")
 
     of_queries = argparse.ArgumentParser(add_help=False, parents=[shared])
     of_queries.add_argument("--data", required=True, help="folder of input tables")

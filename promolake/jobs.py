@@ -24,11 +24,12 @@ from promolake.plans import (
     weekly_load,
 )
 from promolake.quality import suites
-from promolake.run import Run
-from promolake.sources import inputs
+from promolake.run import LIVE_LOGS, Run
+from promolake.sources import inputs, small_files
 from promolake.sources.topics import configured_topic
 from promolake.sources.warehouse import Table
 from promolake.streaming import (
+    archive,
     campaign_activity,
     consumer,
     feed_monitors,
@@ -300,11 +301,24 @@ def score_messages(run: Run) -> None:
     run_streams(scoring.scoring_job(run.warehouse, run.stream(inputs.MESSAGES), run.members()), every=run.every)
 
 
+@job
+def archive_messages(run: Run) -> None:
+    """Keep every message as it arrived."""
+    run_streams(archive.archiving_job(run.warehouse, run.stream(inputs.MESSAGES)), every=run.every)
+
+
+@job
+def merge_files(run: Run) -> None:
+    """Merge the appended tables' small files, leaving rows and large files alone. Stop their writers first."""
+    for table in filter(run.warehouse.exists, run.appended_tables):
+        small_files.merge_small_files(run.warehouse, table, run.target_bytes)
+
+
 @job
 def compact(run: Run) -> None:
     """Reduce what micro-batches have appended to few files of current rows. Run it while the streams are stopped."""
-    for table, current in (*live_warehouse.COMPACTED, *campaign_activity.COMPACTED, *feed_monitors.COMPACTED):
-        if run.warehouse.exists(table):
+    for table, current in LIVE_LOGS:
+        if table in run.appended_tables and run.warehouse.exists(table):
             run.warehouse.compact(table, run.warehouse.read(current))
 
 

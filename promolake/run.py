@@ -13,9 +13,10 @@ from promolake.schema import FACT, RECORD
 from promolake.session import ConfigurationError
 from promolake.sources import csv_files, inputs
 from promolake.sources.files import Files
+from promolake.sources.small_files import TARGET_FILE_BYTES
 from promolake.sources.topics import Topic
 from promolake.sources.warehouse import Table, View, Warehouse
-from promolake.streaming import consumer, live_warehouse
+from promolake.streaming import archive, campaign_activity, consumer, feed_monitors, live_warehouse, producer, scoring
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,22 @@ FACT_TABLES = (
     live_warehouse.LIVE_FACTS,
 )
 
+# The logs behind the live tables, each with its current rows, and all tables that grow by appends.
+LIVE_LOGS = (*live_warehouse.COMPACTED, *campaign_activity.COMPACTED, *feed_monitors.COMPACTED)
+APPENDED_TABLES = (
+    archive.MESSAGE_ARCHIVE,
+    consumer.DRAINED,
+    consumer.DECODED,
+    consumer.UNREADABLE_RECORDS,
+    consumer.FAULTY_RECORDS,
+    producer.UNPUBLISHED_LINES,
+    scoring.CONVERSION_SCORES,
+    ingest.RECEIPTS,
+    incremental.FACTS_WITHOUT_ID,
+    incremental.FACTS_WITHOUT_DATE,
+    *[table for table, _ in LIVE_LOGS],
+)
+
 
 class MissingInputError(ConfigurationError):
     """A job was started without an input that it needs."""
@@ -54,6 +71,8 @@ class Run:
     run_id: str | None = None
     every: str | None = None
     single_file: bool = False
+    appended_tables: Sequence[Table] = APPENDED_TABLES
+    target_bytes: int = TARGET_FILE_BYTES
 
     def is_given(self, source: inputs.Input) -> bool:
         """Whether the data folder holds an input. A folder that doesn't exist is a mistake, not an empty one."""

@@ -43,9 +43,10 @@ class Catalog:
         self._spark.sql(f"CREATE OR REPLACE VIEW {view}{columns and f' ({columns})'}{comment} AS {query}")
         return view
 
-    def publish_files(self, name: str, definition: str, partitions: Mapping[str, str]) -> str:
+    def publish_files(self, name: str, definition: str, partitions: Mapping[str, str], kept: Mapping[str, int]) -> str:
         """Declare an external table in full, switch the stable name to it, and return the table's own name.
 
+        `kept` maps the definitions of earlier folders to the size from which the name shows their files too.
         The table shown until now stays declared for the queries that are reading it. Older ones are dropped.
         """
         view = self.qualified(name)
@@ -55,14 +56,26 @@ class Catalog:
                 if entry.tableName not in shown:
                     self._drop_external(self.qualified(entry.tableName))
 
-        table = self.qualified(f"{name}__files_{hashlib.sha256(definition.encode()).hexdigest()[:12]}")
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+        table = self._declare(name, definition)
         clauses = [f"PARTITION ({_partition_spec(part)}) LOCATION {sql_text(at)}" for part, at in partitions.items()]
         if clauses:
             self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
-        self.publish_view(name, f"SELECT * FROM {table}")
+        earlier = [self._large_files(self._declare(name, each), least_bytes) for each, least_bytes in kept.items()]
+        self.publish_view(name, " UNION ALL ".join([f"SELECT * FROM {table}", *earlier]))
         return table
 
+    def _declare(self, name: str, definition: str) -> str:
+        table = self.qualified(f"{name}__files_{hashlib.sha256(definition.encode()).hexdigest()[:12]}")
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+        return table
+
+    def _large_files(self, table: str, least_bytes: int) -> str:
+        """A query for the rows in a table's large files. Spark applies it to the file list, and opens no other."""
+        if any(column.isPartition for column in self._spark.catalog.listColumns(table)):
+            self._spark.catalog.recoverPartitions(table)
+        self._spark.catalog.refreshTable(table)
+        return f"SELECT * FROM {table} WHERE _metadata.file_size >= {least_bytes}"
+
     def _is_view(self, name: str) -> bool:
         return self._spark.catalog.tableExists(name) and self._spark.catalog.getTable(name).tableType == "VIEW"
 

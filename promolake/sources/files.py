@@ -4,7 +4,16 @@ import uuid
 from collections.abc import Callable
 from fnmatch import fnmatchcase
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` (as a URI), `n_bytes` and `modified_at` of the data files below a folder. None is opened."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size AS n_bytes",
+        "_metadata.file_modification_time AS modified_at",
+    )
 
 
 class Files:

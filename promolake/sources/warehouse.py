@@ -10,6 +10,7 @@ import atexit
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from promolake.descriptions import described
 from promolake.session import shared_folder
 from promolake.sources.catalog import Catalog, table_definition
-from promolake.sources.files import Files
+from promolake.sources.files import Files, listed_files
 from promolake.sources.inputs import Input
 
 DETAIL_LANES = 6
@@ -64,13 +65,15 @@ class Version:
 
     `partitions` maps each partition's folder name to the version folder that holds it. It is
     None for a version that is appended to in place. `label` is the writer's own note of what it
-    loaded, by which it can recognise a replay.
+    loaded, by which it can recognise a replay. `kept` maps earlier folders to the size from which
+    their files still belong to the table; the smaller ones have been merged.
     """
 
     folder: str
     columns: str
     partitions: dict[str, str] | None
     label: str | None = None
+    kept: dict[str, int] = field(default_factory=dict)
 
     def locations(self, root: str) -> dict[str, str]:
         """The path of each partition, given the table's root."""
@@ -152,13 +155,25 @@ class Warehouse:
         self.refresh(table)
 
     def compact(self, table: Table, rows: DataFrame | None = None) -> None:
-        """Rewrite the small files that `append` leaves as few, or as the `rows` that stand for them all."""
-        stored, folder = self.read(table), self._next_folder(table)
+        """Rewrite all that `append` has left, as it is or as the `rows` that stand for it."""
+        stored = self.read(table)
         rows = stored if rows is None else rows.to(stored.schema)
-        _writer(table, rows.hint("rebalance")).save(f"{self.root(table)}/{folder}")
-        self._mark_complete(table, Version(folder, self.version(table).columns, None))
+        self.continue_with(table, _in_lanes(table, rows.hint("rebalance")), {})
+
+    def continue_with(self, table: Table, rows: DataFrame, kept: dict[str, int]) -> None:
+        """Let an appended table go on from these rows, written as they are laid out, and from its `kept` files."""
+        folder = self._next_folder(table)
+        _plain_writer(table, rows).save(f"{self.root(table)}/{folder}")
+        self._mark_complete(table, Version(folder, self.version(table).columns, None, kept=kept))
         self.refresh(table)
 
+    def appended_folders(self, table: Table) -> dict[str, int]:
+        """The folders that make up an appended table, each with the size from which its files count."""
+        version = self._required_version(table)
+        if version.partitions is not None:
+            raise ValueError(f"Table {table.name} is replaced, not appended to")
+        return {**version.kept, version.folder: 0}
+
     def refresh(self, table: Table | View) -> str:
         """Make the catalog show the table's newest complete version, and return its qualified name."""
         if isinstance(table, View):
@@ -168,7 +183,8 @@ class Warehouse:
         if shown != version:
             layout = table.file_format, table.options, table.partition_by
             definition = table_definition(version.columns, f"{root}/{version.folder}", *layout)
-            external = self._catalog.publish_files(table.name, definition, version.locations(root))
+            kept = {table_definition(version.columns, f"{root}/{at}", *layout): n for at, n in version.kept.items()}
+            external = self._catalog.publish_files(table.name, definition, version.locations(root), kept)
             self._declared[table.name] = version, external
         if version.partitions is None:
             if table.partition_by:
@@ -179,7 +195,7 @@ class Warehouse:
     def attach(self, source: Input, data_dir: str) -> str:
         """Declare an input as an external table where it lies, and return its qualified name."""
         location = Files(self.spark, source.path(data_dir)).root
-        self._catalog.publish_files(source.name, table_definition(source.ddl, location, "parquet", {}, ()), {})
+        self._catalog.publish_files(source.name, table_definition(source.ddl, location, "parquet", {}, ()), {}, {})
         return self.qualified(source.name)
 
     def publish_view(self, name: str, query: str, columns: Sequence[str] = ()) -> str:
@@ -189,7 +205,8 @@ class Warehouse:
     def superseded(self, table: Table) -> list[str]:
         """The earlier folders that the table no longer reads, for the storage's retention rules to expire.
 
-        A version that still holds a current partition contributes only its replaced partitions.
+        A version that still holds a current partition contributes only its replaced partitions,
+        and one that still holds large files only its merged small ones.
         """
         current, root = self._required_version(table), self.root(table)
         holders = current.partitions or {}
@@ -197,6 +214,10 @@ class Warehouse:
         for folder in self._folders(table):
             if folder == current.folder:
                 break
+            if folder in current.kept:
+                merged = listed_files(self.spark, f"{root}/{folder}").where(F.col("n_bytes") < current.kept[folder])
+                unused += sorted(unquote(file.path) for file in merged.toLocalIterator())
+                continue
             if folder not in holders.values():
                 unused.append(f"{root}/{folder}")
                 continue
@@ -266,10 +287,18 @@ def drop_temporary_warehouses() -> None:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    if table.partition_by and table.lanes:
-        # Rebalancing gives small lanes to one task and splits a large lane among many.
-        lane = F.spark_partition_id() % table.lanes
-        rows = rows.withColumn("_lane", lane).hint("rebalance", *table.partition_by, "_lane").drop("_lane")
+    return _plain_writer(table, _in_lanes(table, rows))
+
+
+def _in_lanes(table: Table, rows: DataFrame) -> DataFrame:
+    if not (table.partition_by and table.lanes):
+        return rows
+    # Rebalancing gives small lanes to one task and splits a large lane among many.
+    lane = F.spark_partition_id() % table.lanes
+    return rows.withColumn("_lane", lane).hint("rebalance", *table.partition_by, "_lane").drop("_lane")
+
+
+def _plain_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     writer = rows.write.format(table.file_format).options(**table.options)
     return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 

@@ -37,11 +37,16 @@ def resumable(writer: DataStreamWriter, warehouse: Warehouse, job_name: str) ->
     return writer.option("checkpointLocation", f"{warehouse.base}/checkpoints/{job_name}")
 
 
-def appending(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataStreamWriter:
-    """A job that appends a stream to an unpartitioned table, each row exactly once."""
-    folder = warehouse.open_for_appends(table, rows.schema)
+def appending(
+    warehouse: Warehouse, table: Table, rows: DataFrame, lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataStreamWriter:
+    """A job that appends a stream to a table, each row exactly once. `lay_out` deals a micro-batch into files.
+
+    Spark's own file sink would tie the table to a log of its files, so that they could never be merged.
+    """
+    warehouse.open_for_appends(table, rows.schema)
     warehouse.refresh(table)
-    return resumable(rows.writeStream.format(table.file_format).option("path", folder), warehouse, table.name)
+    return maintaining(warehouse, table, rows, lambda batch, no: append_batch(warehouse, table, lay_out(batch), no))
 
 
 def maintaining(

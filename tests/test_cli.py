@@ -11,8 +11,9 @@ from promolake.plans import cleaning
 from promolake.plans.monthly_marts import BY_CHANNEL
 from promolake.schema import MEASURES
 from promolake.sources import inputs
+from promolake.sources.small_files import data_files
 from promolake.sources.topics import SERVERS_SETTING
-from promolake.streaming import consumer, live_warehouse
+from promolake.streaming import archive, consumer, live_warehouse
 from tests import awkward
 from tests.helpers import (
     assert_same_rows,
@@ -29,7 +30,8 @@ CHAINS = {
     "batch": ["ingest-csv", "clean", "build-star", "build-campaign-marts", "build-monthly-marts"],
     "stream": ["publish", "drain"],
 }
-TESTED_ALONE = {"run-batch", "run-stream", "check-star", "compact", "list-superseded"}.union(*CHAINS.values())
+UPKEEP = {"merge-files", "compact", "list-superseded"}
+TESTED_ALONE = {"run-batch", "run-stream", "check-star", "archive-messages"}.union(UPKEEP, *CHAINS.values())
 PREREQUISITES = {
     "build-dictionary": "run-batch",
     "score-calls": "train-deposit-model",
@@ -118,6 +120,19 @@ def test_a_new_channel_reaches_the_marts_without_a_rebuild(run, warehouse, tmp_p
     assert listed == ["/raw/landed_export/v000001", "/star/facts_by_campaign/v000001"]
 
 
+def test_files_are_merged_in_the_named_tables_or_in_all(run, warehouse, small_dir, tmp_path):
+    def n_files() -> int:
+        return data_files(warehouse, archive.MESSAGE_ARCHIVE).count()
+
+    messages = input_rows(inputs.MESSAGES, small_dir)[::40]
+    feed = awkward.write_tables(tmp_path / "feed", {inputs.MESSAGES.name: messages})
+    assert run("archive-messages", "--data", feed) == 0
+    assert run("merge-files", "--target-bytes", "0") == cli.BADLY_CONFIGURED
+    assert run("merge-files", "--tables", consumer.DRAINED.name) == 0 and n_files() > 1
+    assert run("merge-files") == 0 and n_files() == 1
+    assert warehouse.read(archive.MESSAGE_ARCHIVE).count() == len(messages)
+
+
 def test_a_message_feed_is_merged_into_the_warehouses_own_facts(run, warehouse, small_dir, tmp_path):
     assert run("clean", "--data", small_dir) == run("build-star") == 0
     message = {**input_rows(inputs.MESSAGES, small_dir)[0], **dict.fromkeys(MEASURES, 1)}
