@@ -38,6 +38,11 @@ def evaluated_once(value: Column) -> Column:
     return F.inline(F.array(F.struct(value)))
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that finds it, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unused_name(rows: DataFrame, name: str = "_result") -> str:
     """A name for a working column, with which no column of `rows` begins."""
     while any(column.lower().startswith(name) for column in rows.columns):

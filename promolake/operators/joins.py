@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolake.functions.rows import array_literal, spreader, unused_name
+from promolake.functions.rows import array_literal, quoted, spreader, unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.promolake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
@@ -85,7 +85,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     salt = F.when(is_hot, F.pmod(spreader(hashable), F.lit(n_salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     name = unused_name(rows, "_salt")

@@ -95,3 +95,8 @@ def test_the_partition_filter_is_never_null(spark, values):
     rows = spark.range(3).select(F.nullif("id", F.lit(0)).alias("part"))
     wanted = [(part, part in values) for part in (None, 1, 2)]
     assert_same_rows(rows.select("part", in_partitions("part", values)), wanted)
+
+
+def test_a_salted_join_passes_on_columns_of_any_name(spark, lookup, as_on_a_cluster):
+    rows = spark.range(3, 4).selectExpr("id", "1", "2", "5").toDF("key", "a.b", "back`tick", "_salt")
+    assert_same_rows(lookup_join(rows, lookup, ["key"]), [(3, 1, 2, 5, 6)])
