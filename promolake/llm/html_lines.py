@@ -19,23 +19,28 @@ _BLOCKS |= frozenset("ul ol dl table caption tr th figure figcaption address det
 
 # Elements whose content a reader doesn't see as text, and those that have no content.
 _UNSEEN = frozenset(
-    "title script style noscript template svg iframe object canvas audio video select textarea button".split()
+    "title script style noscript template svg iframe object canvas audio video select textarea button label".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 
-# Words by which a class, id or role marks an element as no part of the article.
-_FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
+# Words by which a class, id or role marks a block as no part of the article. Those for adverts also count inline.
+_ADVERT_WORDS = frozenset(
+    "ad ads adbox adsbygoogle advert adverts advertisement advertising sponsor sponsored promo".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """nav navbar navigation topnav subnav menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar tags
     header masthead banner footer contentinfo copyright sidebar aside complementary related recommended
     cookie cookies consent gdpr notice alert disclaimer popup modal dialog
-    ad ads adbox advert adverts advertisement advertising sponsor sponsored promo
-    newsletter subscribe signup login share sharing social comment comments reply replies disqus""".split()
+    newsletter subscribe signup login share sharing social comment comments commentlist reply replies disqus""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|with|no)[-_]\S*|(?:article|entry|post)-header")
+_DESCRIBING_NAME = re.compile(
+    r"(?<!\S)(?:(?:category|tag)-\S*|\S*-(?:enabled|disabled))|\b(?:has|with|no)[-_]\S*|(?:article|entry|post)-header"
+)
+_HIDING_CLASSES = frozenset(("sr-only", "screen-reader-text", "visually-hidden"))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -97,19 +102,25 @@ class _LineReader(HTMLParser):
             return
         attributes = {name: value or "" for name, value in attrs}
         unseen = tag in _UNSEEN or bool(attributes) and tag not in ("html", "body") and _is_hidden(attributes)
-        if tag in _BLOCKS:
+        if is_block := _is_block(tag):
             self._open_block(tag, attributes)
+        elif attributes and tag not in ("html", "body"):
+            unseen |= not _ADVERT_WORDS.isdisjoint(_name_words(tag, attributes))
+        if tag == "a" and self._open and self._open[-1][0] == "a":
+            self.handle_endtag("a")
         self._n_tags += 1
-        if tag in _BLOCKS or unseen or self._n_unseen or tag == "a" and "href" in attributes:
+        if is_block or unseen or self._n_unseen or tag == "a" and self._leads_away(attributes.get("href")):
             self._open.append((tag, unseen))
             self._depths[tag] += 1
             self._n_unseen += unseen
 
     def handle_endtag(self, tag):
+        if tag == "p" and not self._depths["p"]:
+            self._end_line()
         closed = None
         while self._depths[tag] and closed != tag:
             closed, unseen = self._open.pop()
-            if closed in _BLOCKS:
+            if _is_block(closed):
                 self._end_line()
                 self._blocks.pop().end = len(self.lines)
             self._depths[closed] -= 1
@@ -127,6 +138,10 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self):
+        # A tag or comment that never ends takes the rest of the page, as in a browser. Some versions of
+        # the parser would try again from every later "<", at a cost that is the square of their number.
+        if self.rawdata.startswith("<") and len(self.rawdata) > 1:
+            self.rawdata = ""
         super().close()
         self._n_unseen = 0
         self._end_line()
@@ -138,12 +153,9 @@ class _LineReader(HTMLParser):
             if self._blocks[-1].tag == implied and self._open[-1][0] not in _UNSEEN:
                 self.handle_endtag(implied)
         self._end_line()
-        marks = {tag} & _FURNITURE
+        marks = {tag} & _FURNITURE if tag in _BLOCKS else _FURNITURE_WORDS.intersection(tag.split("-"))
         if attributes:
-            # The id of a heading is usually made from its text, and says nothing of its role.
-            naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-            names = _DESCRIBING_NAME.sub("", " ".join(attributes.get(name, "") for name in naming))
-            marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+            marks |= _FURNITURE_WORDS & _name_words(tag, attributes)
         if tag in HEADINGS or self._depths["article"] or self._depths["main"]:
             marks -= {"header"}
         role = attributes.get("role") if tag in _CONTAINERS and attributes.get("role") in ARTICLES else tag
@@ -151,6 +163,11 @@ class _LineReader(HTMLParser):
         self.elements.append(element)
         self._blocks.append(element)
 
+    def _leads_away(self, target: str | None) -> bool:
+        """Whether an anchor is a link. One by which a heading points to its own place is not."""
+        is_own_place = self._blocks[-1].tag in HEADINGS and re.match("#.", target or "")
+        return target is not None and not is_own_place
+
     def _end_line(self) -> None:
         if self._n_unseen or not self._pieces:
             return
@@ -160,6 +177,19 @@ class _LineReader(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
+def _is_block(tag: str) -> bool:
+    """A custom element counts as a block if it is named like furniture, as `cookie-banner` is."""
+    return tag in _BLOCKS or "-" in tag and not _FURNITURE_WORDS.isdisjoint(tag.split("-"))
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    # The id of a heading or of an inline element is usually made from its text, and says nothing of its role.
+    naming = ("class", "role", "id") if tag in _BLOCKS and tag not in HEADINGS else ("class", "role")
+    names = _DESCRIBING_NAME.sub("", " ".join(attributes.get(name, "") for name in naming))
+    return set(map(str.lower, _NAME_WORD.findall(names)))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    hidden |= not _HIDING_CLASSES.isdisjoint(attributes.get("class", "").split())
     return hidden or bool(_HIDING_STYLE.search(attributes.get("style", "")))

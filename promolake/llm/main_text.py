@@ -7,6 +7,7 @@ short paragraphs. What the markup itself declares a menu, advert or comment has
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 
 import numpy as np
@@ -75,34 +76,55 @@ def _main_text(html: str, kernel: np.ndarray) -> str:
     first, end = _content_span(lines, plain, dense)
     is_prose = np.array([line.element.tag == "p" or line.element.tag in HEADINGS for line in lines])
     wanted = (plain > 0) | allowed & dense & is_prose
-    return "\n\n".join(lines[place].text for place in range(first, end) if wanted[place])
+    places = [place for place in range(first, end) if wanted[place]]
+    # A closing heading over lines that are all left out belongs to them.
+    while len(places) > 1 and places[-1] < end - 1 and lines[places[-1]].element.tag in HEADINGS:
+        places.pop()
+    return "\n\n".join(lines[place].text for place in places)
 
 
 def _allowed_lines(lines: list[Line], elements: list[Element], plain: np.ndarray) -> np.ndarray:
     """The lines outside the page's furniture; only those in its articles, if it declares any with text."""
-    chars_before = offsets_of(plain)
-    titles_before = offsets_of([line.element.tag == "h1" for line in lines])
-    main = next((each for each in elements if each.tag == "main" and each.end > each.first), None)
-
-    def wraps_page(element: Element) -> bool:
-        if main is not None:
-            return element.first <= main.first and main.end <= element.end
-        has_title = titles_before[element.end] > titles_before[element.first]
-        return has_title and 2 * (chars_before[element.end] - chars_before[element.first]) > chars_before[-1]
-
-    furniture = [each for each in elements if each.is_furniture and not wraps_page(each)]
-    allowed = ~_within(furniture, len(lines))
+    is_title = np.array([line.element.tag == "h1" for line in lines])
+    allowed = ~_within(_furniture(lines, elements, plain, is_title), len(lines))
     beside_posts = allowed & ~_within(_posts(lines, elements, plain), len(lines))
-    if plain[beside_posts & (np.diff(titles_before) == 0)].any():
+    if plain[beside_posts & ~is_title].any():
         allowed = beside_posts
-    declared = allowed & _within([each for each in elements if each.tag in ARTICLES], len(lines))
-    titles = allowed & (np.diff(titles_before) > 0)
+
+    titles, articles = allowed & is_title, [each for each in elements if each.tag in ARTICLES]
+    n_titles = _totals(titles)
+    titled = allowed & _within([each for each in articles if each.tag == "article" and n_titles(each)], len(lines))
+    if plain[titled & ~is_title].any():
+        return titled
+    declared = allowed & _within(articles, len(lines))
     if titles.any() and not titles[declared].any():
         # Articles without the title and with little of the text are teasers beside the real one.
         return declared | titles if 2 * plain[declared].sum() >= plain[allowed].sum() else allowed
     return declared if plain[declared].any() else allowed
 
 
+def _furniture(lines: list[Line], elements: list[Element], plain: np.ndarray, is_title: np.ndarray) -> list[Element]:
+    """The elements marked as furniture, but for those that turn out to hold the article or its title."""
+    n_chars, n_titles = _totals(plain), _totals(is_title)
+    n_headings = _totals([line.element.tag in HEADINGS for line in lines])
+    body, main = elements[0], next((each for each in elements if each.tag == "main" and each.end > each.first), None)
+
+    def wraps_page(element: Element) -> bool:
+        if main is not None:
+            return element.first <= main.first and main.end <= element.end
+        if n_titles(element):
+            return 2 * n_chars(element) > n_chars(body)
+        return element.container is element and n_headings(element) > 0 and element.end - element.first == len(lines)
+
+    def heads_article(element: Element) -> bool:
+        if element.tag != "header" or element.end == len(lines) or not n_titles(element) == n_titles(body) == 1:
+            return False
+        following = lines[element.end].element
+        return following.tag == "p" and following.outer is element.outer is not body
+
+    return [each for each in elements if each.is_furniture and not wraps_page(each) and not heads_article(each)]
+
+
 def _posts(lines: list[Line], elements: list[Element], plain: np.ndarray) -> list[Element]:
     """Comments and teasers that no name gives away: like siblings, each a link or a byline followed by text."""
 
@@ -175,6 +197,12 @@ def _holder(line: Line) -> Element:
     return holder
 
 
+def _totals(amounts: Sequence[int]) -> Callable[[Element], int]:
+    """A function that sums these amounts, one per line, over an element."""
+    before = offsets_of(amounts)
+    return lambda element: before[element.end] - before[element.first]
+
+
 def _within(elements: list[Element], n_lines: int) -> np.ndarray:
     depths = np.zeros(n_lines + 1, int)
     for element in elements:

@@ -51,6 +51,25 @@ LAYOUTS = {
         <div><p>{LAST}</p>{MENU}</div></div><div>{OTHER}</div>""",
     "teasers": f"""<main><article>{HEADING}{BODY}</article><div><article><h2><a href="/t">Next</a></h2>
         <p>{OTHER}</p></article></div></main>""",
+    "inline_extras": f"""<article>{HEADING}<span class="sr-only">Skip</span><p>{FIRST} <span class="ad">Buy</span></p>
+        <ins class="adsbygoogle">{OTHER}</ins><p><span id="Advertising">{SHORT}</span></p><p>{LAST}</p>
+        <label>Your address</label><input><div class="tags"><a href="/a">a</a>, <a href="/b">b</a></div></article>""",
+    "custom_elements": f"""<cookie-banner>{OTHER * 5}</cookie-banner><div>{HEADING}<p>{FIRST}</p>
+        <amp-ad>{OTHER}</amp-ad><p>It <rich-text>was</rich-text> full.</p><p>{LAST}</p></div>""",
+    "describing_class": f"""<div class="post comments-enabled">{HEADING}{BODY}</div>
+        <div class="commentlist"><p>{OTHER * 9}</p></div>""",
+    "wrapped_without_h1": f"""<div class="layout sidebar-left"><div class="sidebar">{MENU}</div>
+        <div><h2>{TITLE}</h2>{BODY}</div></div>""",
+    "one_long_comment": f"""<main><article>{HEADING}{BODY}</article><section><h3>1 comment</h3>
+        <div><b>reader</b><p>{OTHER * 30}</p><p>{OTHER * 30}</p></div></section></main>""",
+    "title_in_a_header": f"<header>{MENU}</header><div><header>{HEADING}</header>{BODY}</div>",
+    "headed_extras": f"<div>{HEADING}{BODY}<h3>Read more</h3>{MENU}<div><h3>6 comments</h3>{CHATTER}</div></div>",
+    "self_linked_headings": f"""<article><div class="part"><h2><a href="#a">{TITLE}</a></h2><p>{FIRST}</p></div>
+        <div class="part"><h2><a href="#b">{SHORT}</a></h2><p>{LAST}</p></div></article>""",
+    "unclosed_link": f'<a href="/">Home <a href="/news">News</a><div>{HEADING}{BODY}</div>',
+    "unopened_paragraphs": f"<div>{HEADING}{FIRST}</p>{SHORT}</p>{LAST}</div>",
+    "endless_tag": f"<div>{HEADING}{BODY}" + "<a " * 100_000,
+    "endless_comment": f"<div>{HEADING}{BODY}" + "<!-- >" * 100_000,
 }
 
 
