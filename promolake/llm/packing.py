@@ -15,9 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolake.operators.joins import join_null_safe, salted_join
+from promolake.operators.ordering import with_running_total
 from promolake.session import checkpointed
 
 _PLACE_COLUMNS = ("sequence_id", "sequence_length", "sequence_tokens", "sequence_offset")
+_COPIES_AT_ONCE = 4096
 
 
 def training_costs(lengths: Iterable[int], overhead: float = 64, attention_parity: int = 65_536) -> dict[int, float]:
@@ -42,14 +45,14 @@ def pack(
     """Return one row per piece of a document, with its place in a sequence.
 
     `costs` maps each permitted length to the cost of one such sequence. A piece is `n_tokens` tokens
-    of the document `key`, from `token_start` on. It lies at `sequence_offset` in the sequence
-    `sequence_id`, whose `sequence_length` places hold `sequence_tokens` tokens in all.
+    of the `doc_tokens` of the document `key`, from `token_start` on. It lies at `sequence_offset` in the
+    sequence `sequence_id`, whose `sequence_length` places hold `sequence_tokens` tokens in all.
 
     Pieces are dealt by hash into shards of about `shard_pieces`, each packed on its own, so the
     result depends neither on row order nor on partitioning. Equal lengths are placed in key order.
-    A null, zero or negative length has no piece, and a null key is packed like any other. Repeated
-    rows are all packed, numbered from 0 in `copy_no`. Other columns are left out, and an empty
-    table gives no rows.
+    A null, zero or negative length has no piece, and a null key is packed like any other. Rows with
+    one key and length are all packed, numbered from 0 in `copy_no`. Other columns are left out, and
+    an empty table gives no rows.
     """
     if not costs or min(costs) < 1:
         raise ValueError("Name at least one sequence length, and only positive ones")
@@ -58,17 +61,15 @@ def pack(
     counted = checkpointed(sized.groupBy("id", "size").agg(F.count("*").alias("n_copies")))
     n_pieces = counted.agg(F.sum(F.ceil(F.col("size") / longest) * F.col("n_copies"))).first()[0] or 1
 
-    # Copies are numbered in two steps, so that no array grows with their number.
     pieces = (
-        counted.selectExpr("*", f"explode(sequence(0, n_copies - 1, {shard_pieces})) AS base")
-        .selectExpr("*", f"explode(sequence(base, least(base + {shard_pieces}, n_copies) - 1)) AS copy_no")
-        .selectExpr("*", f"explode(sequence(0, size - 1, {longest})) AS token_start")
-        .selectExpr("id", "copy_no", "token_start", f"least(size - token_start, {longest}) AS n_tokens")
+        _each_copy(counted)
+        .selectExpr("id", "size AS doc_tokens", "copy_no", f"explode(sequence(0, size - 1, {longest})) AS token_start")
+        .selectExpr("*", f"least(doc_tokens - token_start, {longest}) AS n_tokens")
         .withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(math.ceil(n_pieces / shard_pieces))))
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("id", "copy_no", "token_start")]
+        ties = [(name, "ascending") for name in ("id", "doc_tokens", "copy_no", "token_start")]
         shard = shard.sort_by([("n_tokens", "descending"), *ties])
         bins, offsets, lengths, loads = map(np.array, best_fit(shard["n_tokens"].to_numpy().tolist(), costs))
         places = [shard["shard"][0].as_py() << 32 | bins, lengths[bins], loads[bins], offsets]
@@ -76,7 +77,7 @@ def pack(
 
     schema = pieces.withColumns({name: F.lit(None).cast("bigint") for name in _PLACE_COLUMNS}).schema
     placed = pieces.groupBy("shard").applyInArrow(pack_shard, schema.toNullable())
-    return placed.drop("shard").withColumnRenamed("id", key)
+    return placed.select(F.col("id").alias(key), "copy_no", "token_start", "n_tokens", *_PLACE_COLUMNS, "doc_tokens")
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int], list[int]]:
@@ -100,16 +101,24 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
 
 
 def assemble(placements: DataFrame, encoded: DataFrame, pad_id: int, key: str = "doc_id") -> DataFrame:
-    """Build the sequences that `pack` planned from `encoded`, which has `token_ids` in one row per key.
+    """Build the sequences that `pack` planned from `encoded`, the same rows with their `token_ids`.
 
     Return `sequence_id`, its padded `token_ids`, and the `pieces` in it, from which to mask attention.
+    Every row's tokens appear once, also where rows are repeated or share a key, null included.
     """
-    tokens = encoded.select(F.col(key).alias("_key"), "token_ids")
+    tokens = encoded.select(F.col(key).alias("id"), F.xxhash64("token_ids").alias("version"), "token_ids")
+    tokens = checkpointed(tokens.groupBy(*tokens.columns).agg(F.count("*").alias("n_copies")))
+    sized = tokens.selectExpr("id", "version", "n_copies", "bigint(size(token_ids)) AS doc_tokens")
+    sized = sized.where("doc_tokens > 0")
+    copies = _each_copy(with_running_total(sized, ["id", "doc_tokens"], ["version"], "n_copies"))
+    copies = copies.selectExpr("id", "doc_tokens", "running_total - n_copies + copy_no AS copy_no", "version")
+    pieces = join_null_safe(placements.withColumnRenamed(key, "id"), copies, ["id", "doc_tokens", "copy_no"])
+
     own_tokens = F.slice("token_ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
-    piece = F.struct("sequence_offset", key, "token_start", "n_tokens")
+    piece = F.struct("sequence_offset", F.col("id").alias(key), "token_start", "n_tokens")
     padding = F.array_repeat(F.lit(pad_id), (F.col("sequence_length") - F.col("sequence_tokens")).cast("int"))
     return (
-        placements.join(tokens, F.col(key).eqNullSafe(F.col("_key")))
+        salted_join(checkpointed(pieces), tokens, ["id", "version"])
         .groupBy("sequence_id", "sequence_length", "sequence_tokens")
         .agg(F.sort_array(F.collect_list(F.struct(piece.alias("piece"), own_tokens.alias("ids")))).alias("parts"))
         .select(
@@ -118,3 +127,9 @@ def assemble(placements: DataFrame, encoded: DataFrame, pad_id: int, key: str =
             F.col("parts.piece").alias("pieces"),
         )
     )
+
+
+def _each_copy(counted: DataFrame) -> DataFrame:
+    """Repeat each row `n_copies` times with its `copy_no`, in two steps so that the arrays stay short."""
+    blocks = counted.selectExpr("*", f"explode(sequence(0, n_copies - 1, {_COPIES_AT_ONCE})) AS base")
+    return blocks.selectExpr("*", f"explode(sequence(base, least(base + {_COPIES_AT_ONCE}, n_copies) - 1)) AS copy_no")

@@ -76,3 +76,15 @@ def test_assembled_sequences_give_back_the_documents(spark, draw):
         for offset, doc_id, start, size in row.pieces:
             rebuilt[doc_id][start : start + size] = row.token_ids[offset : offset + size]
     assert rebuilt == ids
+
+
+def test_repeated_rows_and_shared_keys_are_each_assembled_once(spark):
+    rows = [*[(1, [1, 2, 3])] * 3, (1, [4, 5, 6]), (1, [7, 8]), (None, [9]), (None, [10]), (2, None), (3, [])]
+    rows += [(4, list(range(11, 31))), (4, list(range(31, 52)))]
+    encoded = local_frame(spark, rows, "doc_id bigint, token_ids array<int>")
+    placements = packing.pack(encoded.selectExpr("doc_id", "size(token_ids) AS n_tokens"), {4: 5, 8: 9})
+    sequences = packing.assemble(placements, encoded, pad_id=0).collect()
+    assert {len(row.token_ids) for row in sequences} <= {4, 8}
+    found = sorted(token for row in sequences for token in row.token_ids if token)
+    assert found == sorted(token for _, tokens in rows for token in tokens or [])
+    assert packing.assemble(placements.limit(0), encoded.limit(0), pad_id=0).isEmpty()
