@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding, with the same results as the `tokenizers` library.
+"""Byte-level BPE encoding and decoding, with the same results as the `tokenizers` and `tiktoken` libraries.
 
 Each distinct word of a batch is merged once. A short word is a row in two contiguous arrays: its
 parts, and the rank of the boundary after each part. A step scans every row for its lowest rank,
@@ -73,6 +73,11 @@ def merge_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
         found = np.asarray(pc.equal(words, token.encode()))
         ids[offsets[:-1][found]] = token_id
         is_plain &= ~found
+    if vocabulary.listed_words_win:
+        listed = pc.index_in(words.cast(pa.binary()), vocabulary.tokens)
+        found = np.asarray(listed.is_valid(), bool) & (lengths > 0)
+        ids[offsets[:-1][found]] = listed.filter(found)
+        is_plain &= ~found
     is_short = is_plain & (lengths <= SHORT_WORD_BYTES)
     _merge_short_words(byte_ids, offsets[:-1][is_short], lengths[is_short], vocabulary, ids)
     for word in np.flatnonzero(is_plain & ~is_short):

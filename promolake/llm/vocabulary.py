@@ -1,5 +1,6 @@
 """A byte-level BPE vocabulary as flat arrays, and the cutting of texts into pre-tokens."""
 
+import base64
 import json
 import os
 import re
@@ -26,7 +27,10 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What a task needs of a tokenizer. Its size, a few megabytes, is fixed by the tokenizer's file."""
+    """What a task needs of a tokenizer. Its size, a few megabytes, is fixed by the tokenizer's file.
+
+    With `listed_words_win`, a pre-token that is itself listed is that token, whatever merging would make of it.
+    """
 
     tokens: pa.BinaryArray
     byte_ids: np.ndarray
@@ -34,6 +38,7 @@ class Vocabulary:
     merged_ids: np.ndarray
     special_ids: dict[str, int]
     character_kinds: np.ndarray
+    listed_words_win: bool = False
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The place of each pair of token ids in the list of merges, or `NO_MERGE`."""
@@ -69,14 +74,42 @@ def pair_key(left, right):
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a `tokenizers` JSON file, by default `$TOKENIZER_DIR/byte_bpe_50k.json`. Executors needn't see the file."""
+    """Read a `tokenizers` JSON file, by default `$TOKENIZER_DIR/byte_bpe_50k.json`, or a `.tiktoken` file of ranks.
+
+    A file of ranks names no special tokens and no split pattern; its texts are cut by the byte-level one.
+    Executors needn't see the file.
+    """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ConfigurationError("Pass the path of a tokenizer file, or set TOKENIZER_DIR")
-    return _parse(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8"))
+    file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    parse = _parse_ranks if file.suffix == ".tiktoken" else _parse_json
+    return parse(file.read_text("utf-8"))
 
 
 @lru_cache(maxsize=2)
-def _parse(content: str) -> Vocabulary:
+def _parse_ranks(content: str) -> Vocabulary:
+    """Any two tokens that spell a third may merge, at that one's rank."""
+    ids = {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.strip().splitlines())}
+    tokens = {rank: token for token, rank in ids.items()}
+    merges = {
+        pair_key(ids[token[:cut]], ids[token[cut:]]): rank
+        for rank, token in sorted(tokens.items())
+        for cut in range(1, len(token))
+        if token[:cut] in ids and token[cut:] in ids
+    }
+    return Vocabulary(
+        tokens=_by_id(tokens),
+        byte_ids=np.array([ids[bytes([byte])] for byte in range(256)], np.int32),
+        pairs=pd.Index(list(merges), dtype=np.int64),
+        merged_ids=np.array(list(merges.values()), np.int32),
+        special_ids={},
+        character_kinds=_character_kinds(),
+        listed_words_win=True,
+    )
+
+
+@lru_cache(maxsize=2)
+def _parse_json(content: str) -> Vocabulary:
     settings = json.loads(content)
     _require_plain_byte_level(settings)
     ids, merges = settings["model"]["vocab"], settings["model"]["merges"]
@@ -91,7 +124,7 @@ def _parse(content: str) -> Vocabulary:
     tokens |= {at: token.translate(to_bytes).encode("latin-1") for token, at in ids.items() if at not in tokens}
 
     return Vocabulary(
-        tokens=pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 1)], pa.binary()),
+        tokens=_by_id(tokens),
         byte_ids=np.array([ids[spelling] for spelling in spellings], np.int32),
         pairs=pd.Index([pair_key(ids[left], ids[right]) for left, right in merges], dtype=np.int64),
         merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
@@ -100,6 +133,10 @@ def _parse(content: str) -> Vocabulary:
     )
 
 
+def _by_id(tokens: dict[int, bytes]) -> pa.BinaryArray:
+    return pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 1)], pa.binary())
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
     unsupported = [

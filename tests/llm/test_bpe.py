@@ -1,5 +1,6 @@
 """Encoding, decoding and counting against the `tokenizers` library."""
 
+import base64
 import hashlib
 import json
 import os
@@ -8,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from promolake.session import ConfigurationError, local_frame
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm import plain
 
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENTS = [*" \n\t'stmdlrve1é²!\u00a0\u3000\u0301", "  ", "'ll", "'re", "<|endoftext|>", "<|", "the", "😀"]
 
 
@@ -110,6 +113,21 @@ def test_a_listed_string_that_merges_otherwise_is_no_whole_token(documents, toke
     assert_same_rows(counted, [(0, "abc", 2, 0), (1, "ab", 1, 1)])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_file_of_ranks_encodes_as_its_own_library_does(documents, tokenizer_file, sample_texts, draw, name):
+    path = str(tokenizer_file.with_name(name))
+    lines = map(str.split, Path(path).read_text().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    encoding = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [*sample_texts.values(), *plain.ODD_TEXTS, "\n".join(token.decode(errors="ignore") for token in ranks)]
+    texts += ["".join(draw.choices(letters, k=2000)) for letters in (FRAGMENTS, "a", "etaoinsh", "01")]
+    ids = [encoding.encode_ordinary(text or "") for text in texts]
+
+    result = with_token_counts(bpe.decode(bpe.encode(documents(texts), path), path), path)
+    wanted = [(doc_id, own, text or "", len(own)) for doc_id, (text, own) in enumerate(zip(texts, ids))]
+    assert_same_rows(result.select("doc_id", "token_ids", "decoded", "n_tokens"), wanted)
+
+
 def test_other_kinds_of_tokenizer_are_refused(tokenizer_file):
     with pytest.raises(ConfigurationError, match="byte-level"):
         load_vocabulary(str(tokenizer_file.with_name("word_bpe_49k.json")))
