@@ -6,6 +6,7 @@ registers need not average out. Short texts lie further from every centroid than
 a text's distance is judged against that of training texts of its size.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
@@ -13,13 +14,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.llm.batches import code_points, every_character, in_small_batches
 from promolake.llm.columns import with_fields
 from promolake.operators.joins import broadcast_if_small
-from promolake.session import checkpointed
+from promolake.session import checkpointed, local_frame
 
 UNDETERMINED = "und"
 
@@ -27,6 +28,7 @@ _LONGEST_GRAM = 3
 _FEATURE_BITS = 14
 _N_FEATURES = 1 << _FEATURE_BITS
 _SEPARATOR, _MARK, _LETTER = range(3)
+_STORED_MODEL = "idf array<float>, centroids array<float>, languages array<string>, typical string"
 
 # Features in fewer of the texts than this weigh alike, or one foreign name would count for more the larger the corpus.
 _LEAST_SHARE = 0.01
@@ -111,10 +113,24 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lea
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, label: str = "lang", text: str = "text") -> DataFrame:
-    """The rows that `with_language` doesn't reject. A missing `label` is filled with the prediction."""
+    """The rows that `with_language` doesn't reject. If they have a `label`, a null one becomes the prediction."""
     judged = with_language(docs.select(F.struct("*").alias("row")), model, f"row.{text}").where(~F.col("rejected"))
-    row = F.col("row").withField(label, F.coalesce(f"row.{label}", "lang_pred"))
-    return judged.select(row.alias("row")).select("row.*")
+    if label in docs.columns:
+        judged = judged.withColumn("row", F.col("row").withField(label, F.coalesce(f"row.{label}", "lang_pred")))
+    return judged.select("row.*")
+
+
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store a model as one Parquet row in a new folder, so that later runs and streams judge texts alike."""
+    row = model.idf, model.centroids.ravel(), [*map(str, model.languages)], json.dumps(model.typical)
+    local_frame(spark, [row], _STORED_MODEL).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    idf, centroids, languages, typical = spark.read.schema(_STORED_MODEL).parquet(path).first()
+    centroids = np.array(centroids, np.float32).reshape(_N_FEATURES, len(languages))
+    typical = {language: tuple(curve) for language, curve in json.loads(typical).items()}
+    return LanguageModel(np.array(idf, np.float32), centroids, tuple(languages), typical)
 
 
 def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:

@@ -13,13 +13,13 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.functions.rows import unused_name
 from promolake.llm.columns import let, or_empty, with_fields
 from promolake.operators.joins import lookup_join, salted_join
-from promolake.session import checkpointed
+from promolake.session import checkpointed, local_frame
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -137,6 +137,19 @@ def with_url_scores(pages: DataFrame, model: UrlModel, url: str = "url") -> Data
     return with_fields(scored, F.col(name)).drop(name, f"{name}_url")
 
 
+def save_url_model(spark: SparkSession, model: UrlModel, path: str) -> None:
+    """Store a model as Parquet tables in a new folder. Its settings come last, so half a model can't be loaded."""
+    model.grams.write.parquet(f"{path}/grams")
+    model.contexts.write.parquet(f"{path}/contexts")
+    settings = [(model.order, model.slope, model.intercept)]
+    local_frame(spark, settings, "order int, slope double, intercept double").write.parquet(f"{path}/settings")
+
+
+def load_url_model(spark: SparkSession, path: str) -> UrlModel:
+    settings, grams, contexts = (spark.read.parquet(f"{path}/{part}") for part in ("settings", "grams", "contexts"))
+    return UrlModel(grams=grams, contexts=contexts, **settings.first().asDict())
+
+
 def _log_ratios(urls: DataFrame, model: UrlModel) -> DataFrame:
     """Add `log_ratio` to distinct rows. The smoothing is worked out once for each sequence that they hold."""
     occurrences = urls.withColumn("longest", F.explode(_grams("url", model.order)))

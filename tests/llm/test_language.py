@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from promolake.llm import queries
+from promolake.llm import language, queries
 from promolake.llm.language import drop_unidentified, train_language_model, with_language
 from promolake.session import local_frame
 from tests.helpers import assert_same_rows, input_rows
@@ -75,3 +75,12 @@ def test_with_nothing_to_learn_from_every_text_is_undetermined(spark, documents,
 def test_a_tie_goes_to_the_first_language(spark):
     docs = local_frame(spark, [("b", "same text"), ("a", "same text")], "lang string, text string")
     assert {row.lang_pred for row in with_language(docs, train_language_model(docs)).collect()} == {"a"}
+
+
+def test_a_stored_model_judges_unlabelled_texts_as_the_trained_one(spark, documents, model, sample_texts, tmp_path):
+    language.save_language_model(spark, model, str(tmp_path / "model"))
+    stored = language.load_language_model(spark, str(tmp_path / "model"))
+    docs = documents([sample_texts[1], "абвгдежзик лмнопрст " * 9, None])
+    assert_same_rows(with_language(docs, stored), with_language(docs, model).toArrow())
+    assert_same_rows(drop_unidentified(docs, stored), [(0, sample_texts[1])])
+    assert stored.typical == model.typical

@@ -97,3 +97,13 @@ def test_odd_long_and_repeated_rows_with_clashing_columns_and_nothing_to_learn(s
     judged = urls.judge_urls(pages, queries.CRAWL_RULES).select("url", "verdict", "block_probability", "gram", "_salt")
     assert_same_rows(judged, [(url, "allow", 0.5, "old", "old") for (url,) in rows])
     assert urls.judge_urls(pages.limit(0), queries.CRAWL_RULES).isEmpty()
+
+
+def test_a_stored_model_is_the_trained_one(spark, tmp_path):
+    rows = [(f"https://{verdict}.example/{'x' * n}", verdict) for verdict in ("allow", "block") for n in range(30)]
+    model = urls.train_url_model(local_frame(spark, rows, "url string, verdict string"), order=3)
+    urls.save_url_model(spark, model, str(tmp_path / "model"))
+    stored = urls.load_url_model(spark, str(tmp_path / "model"))
+    assert (stored.order, stored.slope, stored.intercept) == (3, model.slope, model.intercept)
+    assert_same_rows(stored.grams, model.grams.toArrow())
+    assert_same_rows(stored.contexts, model.contexts.toArrow())
