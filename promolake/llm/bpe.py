@@ -23,12 +23,15 @@ SHORT_WORD_BYTES = 256
 _NO_TOKEN = -1
 
 
-def encode(docs: DataFrame, tokenizer_path: str | None = None, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str | None = None, text: str = "text", chained: bool = False) -> DataFrame:
     """Add `token_ids` for each whole text, without a shuffle; `docs` may be a stream.
 
     Nothing is added, cut or padded, and a special token's string becomes its id. A null or empty text
     has no tokens. Of equal ranks the leftmost merges first. Every row, repeated or not, gets its own
     result, which replaces any column of the same name; an empty table stays empty.
+
+    Pass `chained` if only one Arrow UDF, such as that of `decode`, reads the ids. Spark then runs both in
+    one Python worker and the ids never leave it, but any further reader may have the text encoded again.
     """
     vocabulary = load_vocabulary(tokenizer_path)
 
@@ -38,23 +41,31 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, text: str = "text
         ids = merge_words(pieces.dictionary, vocabulary).take(pieces.indices)
         return list_array(ids.flatten(), list_offsets(ids)[text_offsets])
 
+    if chained:
+        return in_small_batches(docs).withColumn("token_ids", token_ids(text))
     return with_fields(in_small_batches(docs), F.struct(token_ids(text).alias("token_ids")))
 
 
-def decode(docs: DataFrame, tokenizer_path: str | None = None, ids: str = "token_ids") -> DataFrame:
+def decode(
+    docs: DataFrame, tokenizer_path: str | None = None, ids: str = "token_ids", with_ids: bool = False
+) -> DataFrame:
     """Add `decoded`, the text that the ids spell, special tokens included.
 
     A null list gives an empty text, null and unknown ids are skipped, and bytes that form no
     character become U+FFFD. Every row gets its own result, which replaces any column of the same name.
+
+    `with_ids` makes `decoded` a struct of the `ids` and their `text`. Spark chains only UDFs of one
+    argument, so this lets a later Arrow UDF read both in the same worker.
     """
     tokens = load_vocabulary(tokenizer_path).tokens
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("ids array<int>, text string" if with_ids else "string")
     def decoded(lists: pa.Array) -> pa.Array:
         flat = lists.flatten()
         known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
-        texts = pc.binary_join(list_array(tokens.take(known).fill_null(b""), list_offsets(lists)), b"")
-        return pa.array([data.decode(errors="replace") for data in texts.to_pylist()], pa.string())
+        joined = pc.binary_join(list_array(tokens.take(known).fill_null(b""), list_offsets(lists)), b"")
+        texts = pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+        return pa.StructArray.from_arrays([lists, texts], ["ids", "text"]) if with_ids else texts
 
     return in_small_batches(docs).withColumn("decoded", decoded(ids))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    docs = bpe.decode(bpe.encode(DOCUMENTS.read(spark, data_dir), tokenizer_path), tokenizer_path)
-    return docs.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(DOCUMENTS.read(spark, data_dir), tokenizer_path, chained=True)
+    docs = bpe.decode(encoded, tokenizer_path, with_ids=True).select("doc_id", "decoded")
+    return docs.select("doc_id", _digests("decoded").alias("digests")).select("doc_id", "digests.*")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +106,16 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     return packing.pack(token_counts.with_token_counts(DOCUMENTS.read(spark, data_dir), tokenizer_path))
 
 
-def _ids_digest(ids: str) -> Column:
-    """SHA-256 of the ids as little-endian 32-bit integers."""
+def _digests(decoded: str) -> Column:
+    """The number of ids, SHA-256 of them as little-endian 32-bit integers, and SHA-256 of their text."""
 
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(pairs: pa.Array) -> pa.Array:
+        lists, texts = pairs.field("ids"), pairs.field("text").cast(pa.binary())
         flat, offsets = lists.flatten().to_numpy().astype("<u4"), list_offsets(lists)
-        digests = [hashlib.sha256(flat[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])]
-        return pa.array(digests, pa.string())
+        of_ids = [hashlib.sha256(flat[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])]
+        of_texts = [hashlib.sha256(data).hexdigest() for data in texts.to_pylist()]
+        columns = [np.diff(offsets), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return ids_digest(ids)
+    return digests(decoded)

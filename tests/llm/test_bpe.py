@@ -84,6 +84,19 @@ def test_the_sample_documents(spark, library, medium_dir, sample_texts):
     assert_same_rows(counts, [(at, len(data), len(own), len(own) > 1024) for at, data, own in rows])
 
 
+def test_the_round_trip_needs_one_python_worker_per_task(spark, documents, library, tmp_path):
+    texts = [*plain.ODD_TEXTS, "a<|endoftext|> b", "It's a long text. " * 30_000]
+    documents(texts).write.parquet(queries.DOCUMENTS.path(str(tmp_path)))
+    wanted = [
+        (at, len(ids), *[hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4"), (text or "").encode())])
+        for at, (text, ids) in enumerate(zip(texts, library_ids(library, texts)))
+    ]
+    round_trip = queries.bpe_round_trip(spark, str(tmp_path))
+    assert_same_rows(round_trip, wanted)
+    plan = executed_plan(round_trip)
+    assert plan.count("ArrowEvalPython") == plan.count("decoded(token_ids(") == 1
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(documents, library):
     rows = [*enumerate(plain.ODD_TEXTS), (None, "a<|endoftext|> b"), (3, "one"), (20, "It's a long text. " * 30_000)]
     docs = documents(rows).withColumns(dict.fromkeys(["token_ids", "decoded", "N_TOKENS", "_result"], F.lit("old")))
@@ -102,6 +115,12 @@ def test_decoding_ids_that_no_text_gave(spark, library, draw):
     assert all(row.decoded == row.wanted for row in decoded.collect())
 
 
+def test_decoding_can_keep_the_ids_beside_their_text(spark):
+    rows = [([64, 65], "ab"), ([], ""), (None, ""), ([None, -1, 64], "a")]
+    decoded = bpe.decode(local_frame(spark, rows, "token_ids array<int>, wanted string"), with_ids=True)
+    assert_same_rows(decoded.select("decoded.ids", "decoded.text"), rows)
+
+
 def test_a_listed_string_that_merges_otherwise_is_no_whole_token(documents, tokenizer_file, tmp_path):
     small = json.loads(tokenizer_file.read_text("utf-8"))
     single_bytes = {token: at for token, at in small["model"]["vocab"].items() if at < 256}
