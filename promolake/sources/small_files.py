@@ -3,11 +3,16 @@
 A file is small below half the target size. The small files are lined up by age and cut into runs
 of the target size, and each run is written as one file in the table's next folder. One switch of
 the table's view then shows that folder, and of the earlier folders only the large files.
+
+Rows pass from the shuffle straight into their file, in no fixed order. A sort would hold the whole
+run uncompressed in one task, at ten times the file's size or more.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promolake.operators.joins import lookup_join
@@ -17,6 +22,8 @@ from promolake.sources.warehouse import Table, Warehouse
 
 TARGET_FILE_BYTES = 128 << 20
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def data_files(warehouse: Warehouse, table: Table) -> DataFrame:
     """The `path`, `n_bytes`, `modified_at` and version `folder` of each file that makes up an appended table."""
@@ -44,16 +51,32 @@ def merge_small_files(warehouse: Warehouse, table: Table, target_bytes: int = TA
     if n_runs == n_small:
         return
 
-    routes = small.select(F.col("path").alias("_path"), F.col("run").alias("_run"), F.col("start").alias("_start"))
+    routes = small.select(F.col("path").alias("_path"), F.col("run").alias("_run"))
     merged = (
         lookup_join(_rows_of_files_below(warehouse, table, large_bytes), routes, ["_path"])
         .repartitionById(n_runs, "_run")
-        .sortWithinPartitions(*table.partition_by, "_start")
         .drop(*routes.columns)
     )
     before = warehouse.appended_folders(table)
     holders = files.where(F.col("n_bytes") >= large_bytes).select("folder").distinct().collect()
-    warehouse.continue_with(table, merged, {folder: max(before[folder], large_bytes) for (folder,) in sorted(holders)})
+    kept = {folder: max(before[folder], large_bytes) for (folder,) in sorted(holders)}
+    with _writing_unsorted(warehouse.spark):
+        warehouse.continue_with(table, merged, kept)
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Spare the sort by partition columns that Spark adds to a write; a run lies in one partition anyway."""
+    before = spark.conf.get(_OPEN_FILES_SETTING, None)
+    # Spark falls back to sorting as soon as a task has this many files open.
+    spark.conf.set(_OPEN_FILES_SETTING, "2")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+        else:
+            spark.conf.set(_OPEN_FILES_SETTING, before)
 
 
 def _with_runs(files: DataFrame, partition_depth: int, target_bytes: int) -> DataFrame:

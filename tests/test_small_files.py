@@ -59,6 +59,25 @@ def test_large_files_stay_and_later_loads_count_once(warehouse, rows, table):
     assert_same_rows(warehouse.read(table), rows(0, 2040).toArrow())
 
 
+@pytest.mark.parametrize("table", [PLAIN, PARTED], ids=lambda table: table.name)
+def test_no_task_holds_a_merged_file_to_sort_it(spark, warehouse, rows, monkeypatch, table):
+    append_between(warehouse, table, rows, [0, 10, 20])
+    twin, write, plans = warehouse.qualified("twin"), warehouse.continue_with, []
+    rows(0, 0).write.saveAsTable(twin, partitionBy=list(table.partition_by) or None)
+
+    def explain_and_write(table, merged, kept):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {twin} SELECT * FROM {{merged}}", merged=merged).first()[0])
+        write(table, merged, kept)
+
+    monkeypatch.setattr(warehouse, "continue_with", explain_and_write)
+    settings_before = spark.conf.getAll
+    merge_small_files(warehouse, table, TARGET)
+    (writing_stage,) = [plan.partition("Exchange")[0] for plan in plans]
+    assert "WriteFiles" in writing_stage and "Sort" not in writing_stage
+    assert spark.conf.getAll == settings_before
+    assert_same_rows(warehouse.read(table), rows(0, 20).toArrow())
+
+
 def test_another_target_neither_loses_nor_revives_a_file(warehouse, rows):
     warehouse.append(PLAIN, rows(0, 3000).repartition(15), "first")
     append_between(warehouse, PLAIN, rows, [3000, 4000])
