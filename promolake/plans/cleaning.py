@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from promolake.dimensions import AUDIENCE
+from promolake.dimensions import AUDIENCE, DIMENSIONS
 from promolake.functions import text
 from promolake.functions.measures import as_ratio, has_valid_measures
 from promolake.schema import MEASURES, RECORD
@@ -51,10 +51,18 @@ def normalised(records: DataFrame) -> DataFrame:
 
 
 def deduplicated(records: DataFrame) -> DataFrame:
-    """Keep each record once. Gender and age group are derived afterwards, so they aren't shuffled."""
+    """Keep each record once.
+
+    Listed category names are shuffled as their ids. Gender and age group are derived after the shuffle.
+    """
+    # Side by side, the categories compress best. `distinct` would reorder them, so it serves only streams.
+    categories = [dimension.record_column for dimension in DIMENSIONS]
+    short = _swap_names_and_ids(records.select(*categories, *[name for name in RECORD if name not in categories]))
+    unique = short.distinct() if short.isStreaming else short.groupBy(*short.columns).agg({})
+
     audience = F.col("target_audience")
     derived = {"gender": AUDIENCE.derive(text.gender, audience), "age_group": AUDIENCE.derive(text.age_group, audience)}
-    return records.select(*RECORD).distinct().withColumns(derived)
+    return _swap_names_and_ids(unique).select(*RECORD).withColumns(derived)
 
 
 def valid_reports(records: DataFrame) -> DataFrame:
@@ -117,3 +125,12 @@ def null_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each company's landed rows cleaning keeps, and why it removes the others."""
     return audit(inputs.RAW_CAMPAIGNS.read(spark, data_dir))
+
+
+def _swap_names_and_ids(records: DataFrame) -> DataFrame:
+    """Write each listed name as its id, and a text that spells an id as that name. Swapping again restores any text."""
+    for dimension in DIMENSIONS:
+        names = {str(listed_id): name.lower() for listed_id, name in enumerate(dimension.listed, start=1)}
+        ids = {name: listed_id for listed_id, name in names.items()}
+        records = records.replace(ids | names, subset=dimension.record_column)
+    return records

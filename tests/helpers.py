@@ -105,6 +105,19 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(rows) -> int:
+    """The size, before compression, of all that is shuffled to compute these rows."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+        return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}
