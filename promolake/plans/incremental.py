Find new campaigns without joining rows to every stored id

Symptom: monthly_mart_incremental_refresh shuffled 292 MB, written and read, for 0.05 GB of input, and broadcast 128 MB.
Evidence: All stored campaign ids were broadcast, so a task held 172 MB; once they outgrew the broadcast limit, the export was cleaned twice and shuffled a third time for the join.
Fix: Rows above the last stored id skip the join. The other ids are compared on their own, and whole rows meet only those that come late; if even these are too many to broadcast, the rows are cleaned once and joined with salt.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 827 -> 735 s, shuffle 6.19 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.10 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 3937 -> 3616 s, shuffle 37.29 -> 26.06 GB, spill 3.63 -> 0.00 GB, read 6.95 -> 6.32 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 940 -> 1107 MB; with hot keys, at 1 GB of input CPU 884 -> 792 s, shuffle 6.18 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.10 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from promolake.functions.measures import has_valid_measures
 from promolake.functions.periods import month_of
-from promolake.operators.joins import broadcast_if_small, lookup_join
+from promolake.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from promolake.operators.members import unknown_categories
 from promolake.operators.ordering import with_running_total
 from promolake.operators.partitions import in_partitions, partition_values
@@ -96,6 +96,25 @@ def reload_months(warehouse: Warehouse, initial_facts: DataFrame, incoming: Data
     )
 
 
+def of_new_campaigns(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows whose campaign id is neither null nor among the stored ones.
+
+    An id above the last stored one is new without a join. The others are compared as bare ids, so
+    whole rows meet only the ids that come late, however large the stored table is.
+    """
+    campaign = F.col("campaign_id")
+    last_id = stored.agg(F.max(campaign)).first()[0]
+    if last_id is None:
+        return incoming.where(campaign.isNotNull())
+
+    earlier = incoming.where(campaign <= last_id)
+    late_ids = checkpointed(_ids_not_stored(earlier, stored))
+    if not fits_broadcast(late_ids):
+        # A salted join reads its rows twice.
+        earlier = checkpointed(earlier)
+    return incoming.where(campaign > last_id).union(lookup_join(earlier, late_ids, ["campaign_id"], "left_semi"))
+
+
 def append_new_campaigns(
     warehouse: Warehouse, initial_facts: DataFrame, members: DataFrame, incoming: DataFrame
 ) -> DataFrame:
@@ -107,9 +126,7 @@ def append_new_campaigns(
     stored = warehouse.ensure(FACTS_BY_LOAD, _with_month(initial_facts).withColumn("load_no", F.lit(0)))
     mart = warehouse.ensure(STORED_CHANNEL_MART, BY_CHANNEL.compute(stored.select(*FACT), members))
 
-    identified = incoming.where(F.col("campaign_id").isNotNull())
-    stored_ids = checkpointed(stored.select("campaign_id").distinct())
-    new = checkpointed(_with_month(lookup_join(identified, stored_ids, ["campaign_id"], "left_anti")))
+    new = checkpointed(_with_month(of_new_campaigns(incoming, stored)))
     months = partition_values(new, "month_date")
     is_refreshed = in_partitions("month_date", months)
     if months:
@@ -173,5 +190,14 @@ def set_aside(warehouse: Warehouse, quarantine: Table, rows: DataFrame) -> None:
     warehouse.append(quarantine, rows, f"rows-{digest or 0}")
 
 
+def _ids_not_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The campaign ids that only `incoming` has. One grouping finds them; an anti join would also sort both sides."""
+    # Asked for distinct ids, Catalyst drops the de-duplication of whole rows that may lie beneath.
+    incoming_ids = incoming.select("campaign_id").distinct().withColumn("is_stored", F.lit(False))
+    ids = incoming_ids.union(stored.select("campaign_id", F.lit(True)))
+    found = ids.groupBy("campaign_id").agg(F.max("is_stored").alias("is_stored"))
+    return found.where(~F.col("is_stored")).select("campaign_id")
+
+
 def _with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("month_date", month_of("date"))
