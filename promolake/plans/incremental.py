@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from promolake.functions.measures import has_valid_measures
 from promolake.functions.periods import month_of
-from promolake.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
+from promolake.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe, lookup_join
 from promolake.operators.members import unknown_categories
 from promolake.operators.ordering import with_running_total
 from promolake.operators.partitions import in_partitions, partition_values
@@ -87,13 +87,16 @@ def reload_months(warehouse: Warehouse, initial_facts: DataFrame, incoming: Data
         .when(partition.isin([name for name in before if before[name] != after[name]]), "replaced")
         .otherwise("untouched")
     )
-    return stored.groupBy("month_date").agg(
-        origin.alias("origin"),
+    # Beside a distinct count, the sums would be shuffled with every campaign id. Both results have one row per month.
+    months = stored.groupBy("month_date")
+    campaigns = months.agg(F.count_distinct("campaign_id").alias("n_campaigns"))
+    sums = months.agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("campaign_id").alias("n_campaigns"),
         F.sum("clicks").alias("total_clicks"),
         F.sum("acquisition_cost").alias("total_cost"),
     )
+    totals = join_null_safe(campaigns, F.broadcast(sums), ["month_date"])
+    return totals.select("month_date", origin.alias("origin"), "n_rows", "n_campaigns", "total_clicks", "total_cost")
 
 
 def of_new_campaigns(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """What the incremental loads shuffle, and how they treat odd ids. All rows are made up for the tests."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +58,30 @@ def test_a_salted_join_does_not_clean_the_export_again(spark, as_on_a_cluster, e
     new = incremental.of_new_campaigns(export, with_ids(spark, [GREATEST]))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert executed_plan(new).count("FileScan") == 1
+
+
+def test_month_totals_are_not_shuffled_with_each_campaign(warehouse, export):
+    months = incremental.reload_months(warehouse, export, export)
+    bare_ids = warehouse.read(incremental.FACTS_BY_MONTH).select("month_date", "campaign_id").distinct()
+    assert shuffled_bytes(months) < 1.2 * shuffled_bytes(bare_ids)
+
+
+def test_month_totals_count_repeats_and_keep_the_month_without_dates(spark, warehouse):
+    def facts(*rows):
+        return as_facts(local_frame(spark, rows, "campaign_id bigint, clicks int, date date"))
+
+    may, june, july = (date(2024, month, 1) for month in (5, 6, 7))
+    stored = facts((1, 2, None), (1, 2, None), (2, 9, may), (None, None, june))
+    incoming = facts((3, 1, may), (3, 1, may), (None, 5, may), (3, None, july), (4, 7, None))
+    incoming = incoming.withColumn("acquisition_cost", F.lit(1.5).cast(FACT["acquisition_cost"]))
+    wanted = [
+        (None, "untouched", 2, 1, 4, None),
+        (may, "replaced", 3, 1, 7, Decimal("4.50")),
+        (june, "untouched", 1, 0, None, None),
+        (july, "added", 1, 1, None, Decimal("1.50")),
+    ]
+    assert_same_rows(incremental.reload_months(warehouse, stored, incoming), wanted)
+
+
+def test_reloading_nothing_into_nothing_gives_no_months(spark, warehouse):
+    assert incremental.reload_months(warehouse, with_ids(spark, []), with_ids(spark, [])).isEmpty()
