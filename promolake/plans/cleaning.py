@@ -132,5 +132,8 @@ def _swap_names_and_ids(records: DataFrame) -> DataFrame:
     for dimension in DIMENSIONS:
         names = {str(listed_id): name.lower() for listed_id, name in enumerate(dimension.listed, start=1)}
         ids = {name: listed_id for listed_id, name in names.items()}
-        records = records.replace(ids | names, subset=dimension.record_column)
+        # `replace` would compile to a branch per name, and the JVM leaves very long methods unoptimised.
+        swaps = F.create_map(*[F.lit(part) for pair in (ids | names).items() for part in pair])
+        value = F.col(dimension.record_column)
+        records = records.withColumn(dimension.record_column, F.coalesce(F.try_element_at(swaps, value), value))
     return records

@@ -7,7 +7,7 @@ from promolake.plans import cleaning
 from promolake.schema import MEASURES, RECORD
 from promolake.session import local_frame
 from promolake.sources import inputs
-from tests.helpers import assert_same_rows, shuffled_bytes
+from tests.helpers import assert_same_rows, executed_plan, shuffled_bytes
 
 # A record made up for the tests.
 USUAL = dict.fromkeys(RECORD) | dict.fromkeys(MEASURES, 1) | {each.record_column: each.listed[0] for each in DIMENSIONS}
@@ -22,6 +22,10 @@ def test_listed_names_are_not_shuffled_as_text(spark, small_dir):
     assert shuffled_bytes(cleaning.deduplicated(reports)) < 0.9 * shuffled_bytes(reports.distinct())
 
 
+def test_the_plan_has_no_branch_per_listed_name(spark, small_dir):
+    assert "CASE WHEN" not in executed_plan(cleaning.deduplicated(inputs.RAW_CAMPAIGNS.read(spark, small_dir)))
+
+
 def test_copies_are_combined_before_the_shuffle(spark):
     once, often = (shuffled_bytes(cleaning.clean(landed(spark, [USUAL] * n).coalesce(2))) for n in (2, 1000))
     assert often == once > 0
